@@ -1,0 +1,43 @@
+"""Literals and constructors for composing Spark SQL expressions."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def exprs(*expressions: str) -> list[Column]:
+    """Parse several expressions, for methods such as `agg` that only take columns."""
+    return [F.expr(expression) for expression in expressions]
+
+
+def number(value: float | None) -> str:
+    """A double literal that keeps every bit of `value`."""
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+
+
+def string(value: str) -> str:
+    """A string literal."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
+def array(items: Iterable[str]) -> str:
+    """An array of the given expressions."""
+    return f"array({', '.join(items)})"
+
+
+def struct(**fields: str) -> str:
+    """A struct with one named field per expression."""
+    members = ", ".join(f"{string(name)}, {value}" for name, value in fields.items())
+    return f"named_struct({members})"
+
+
+def as_rows(structs: Iterable[str]) -> str:
+    """A generator that turns each of the given structs into a row."""
+    return f"inline({array(structs)})"
+
+
+def is_one_of(value: str, names: Iterable[str]) -> str:
+    """Whether the text `value` is among `names`."""
+    return f"array_contains({array(map(string, names))}, {value})"

@@ -1,0 +1,157 @@
+"""The top levels of a forest's trees, which cut the feature space into cells that fit a task.
+
+Trees come in groves that share one crown. Spark routes every point through each crown and
+shuffles it to its cell, where the rest of the grove's trees is grown. The idea is that of
+Gieseke and Igel, "Training Big Random Forests with Little Resources" (KDD 2018).
+"""
+
+import itertools
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
+
+from cardiflow.functions.draws import uniform
+from cardiflow.functions.sql import exprs
+from cardiflow.models.trees import LEAF, Trees, grow_trees
+from cardiflow.session import CELL_POINTS
+
+CLASS_COUNTS = ("n_healthy", "n_ill")
+
+# Crowns are broadcast. Cells grow beyond their usual size rather than let the number of full
+# cells pass this bound, which keeps the crowns below about 100 MB.
+_MAX_FULL_CELLS = 1_000_000
+_CELL_FILL = 0.8
+_MAX_FAN_OUT = 256
+_CELLS_PER_TASK = 4
+_MAX_TASKS = 100_000
+
+
+def as_matrix(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
+    """The given columns of an Arrow table as the rows of a matrix."""
+    return np.stack([table[name].to_numpy() for name in columns])
+
+
+def training_arrays(points: pa.Table, inputs: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A cell's points and class counts, sorted so that the order of arrival does not matter."""
+    x = as_matrix(points, inputs)
+    order = np.lexsort(x)
+    return x.take(order, axis=1), as_matrix(points, CLASS_COUNTS).take(order, axis=1)
+
+
+def deal_to_tasks(rows: DataFrame, key: str, n_groups: int) -> GroupedData:
+    """Group by a small integer, with a few groups per task.
+
+    The groups are light in bytes but heavy in work, so their placement is not left to adaptive
+    execution, which would merge them by size.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(n_groups, max(3 * cores, n_groups // _CELLS_PER_TASK), _MAX_TASKS)
+    return rows.repartitionById(max(n_tasks, 1), key).groupBy(key)
+
+
+class Crowns:
+    """One crown per grove. A cell is identified by the node number of its leaf."""
+
+    def __init__(self, spark: SparkSession, trees: Trees):
+        self.trees = trees
+        self.cells = np.flatnonzero(trees.feature == LEAF)
+        self.shared = spark.sparkContext.broadcast(tuple(trees))
+
+    @classmethod
+    def grow(
+        cls, points: DataFrame, n_points: int, inputs: Sequence[str], n_groves: int, seed: int
+    ) -> "Crowns":
+        """Divide cells until an exact count shows that none has too many distinct points.
+
+        Points that fit one task need no division, and the forest is then an ordinary one. Each
+        pass divides a cell up to a few hundred ways, so a trillion points take about three.
+        """
+        spark = points.sparkSession
+        limit = max(CELL_POINTS.of(spark), n_points * n_groves // _MAX_FULL_CELLS)
+        crowns = cls(spark, Trees.leaves(n_groves))
+        if n_points <= limit:
+            return crowns
+        oversized = pa.table({"cell": crowns.cells, "n_points": np.full(n_groves, n_points)})
+        for attempt in itertools.count():
+            crowns = crowns._divided(points, inputs, oversized, limit, seed + attempt)
+            sums = (f"sum({name}) AS {name}" for name in CLASS_COUNTS)
+            by_cell = crowns.route(points, inputs).groupBy("cell")
+            census = by_cell.agg(*exprs("count(*) AS n_points", *sums)).toArrow()
+            oversized = census.select(["cell", "n_points"]).filter(census["n_points"].to_numpy() > limit)
+            if not oversized:
+                return cls(spark, _with_exact_counts(crowns.trees, census))
+
+    def route(self, points: DataFrame, inputs: Sequence[str]) -> DataFrame:
+        """One row per point and `grove`, with the `cell` that the point falls in."""
+        n_groves, shared = self.trees.n_trees, self.shared
+
+        @F.arrow_udf("array<int>")
+        def cells_of(*columns: pa.Array) -> pa.Array:
+            x = np.stack([column.to_numpy() for column in columns])
+            cells = Trees(*shared.value).descend(x, np.arange(n_groves)[:, None])
+            offsets = np.arange(0, cells.size + 1, n_groves)
+            return pa.ListArray.from_arrays(offsets, cells.T.astype(np.int32).ravel())
+
+        undivided = len(self.cells) == n_groves
+        cells = F.expr(f"sequence(0, {n_groves - 1})") if undivided else cells_of(*inputs)
+        return points.select("*", F.posexplode_outer(cells).alias("grove", "cell"))
+
+    def _divided(
+        self, points: DataFrame, inputs: Sequence[str], oversized: pa.Table, limit: int, seed: int
+    ) -> "Crowns":
+        """Extend the crowns below the oversized cells.
+
+        The cuts are placed on at most about `limit` points of a cell, much as a range
+        partitioner places its bounds. All points then take part in growing the trees below.
+        """
+        spark, shared = points.sparkSession, self.shared
+        draw = uniform(f"cell, {', '.join(inputs)}", seed, "crown")
+        guides = (
+            self.route(points, inputs)
+            .join(F.broadcast(spark.createDataFrame(oversized)), "cell")
+            .where(f"{draw} * n_points <= {limit}")
+        )
+
+        def divide(cell_points: pa.Table) -> pa.Table:
+            cell, n_points = cell_points["cell"][0].as_py(), cell_points["n_points"][0].as_py()
+            top = grow_trees(
+                *training_arrays(cell_points, inputs),
+                n_trees=1,
+                rng=np.random.default_rng([seed, cell, 0]),
+                root_depth=Trees(*shared.value).depth[cell],
+                max_leaf_share=max(_CELL_FILL * limit / n_points, 1 / _MAX_FAN_OUT),
+            )
+            return pa.table({"cell": [cell], "nodes": [top.to_bytes()]})
+
+        by_cell = deal_to_tasks(guides, "cell", len(oversized))
+        tops = by_cell.applyInArrow(divide, "cell bigint, nodes array<binary>").collect()
+        grafts = [(row.cell, Trees.from_bytes(row.nodes)) for row in sorted(tops)]
+        return Crowns(spark, _graft(self.trees, grafts))
+
+
+def _graft(trees: Trees, grafts: Sequence[tuple[int, Trees]]) -> Trees:
+    """Put single trees in the place of leaves."""
+    stock = Trees(*map(np.copy, trees))
+    parts, n_nodes = [stock], len(trees.feature)
+    for leaf, top in grafts:
+        moved = top._replace(left=top.left + n_nodes - 1)
+        for column, grafted in zip(stock, moved):
+            column[leaf] = grafted[0]
+        parts.append([column[1:] for column in moved])
+        n_nodes += len(top.feature) - 1
+    return Trees(*map(np.concatenate, zip(*parts)))
+
+
+def _with_exact_counts(trees: Trees, census: pa.Table) -> Trees:
+    """Sum the cells' class counts up through the crowns."""
+    counts = np.zeros((2, len(trees.feature)))
+    counts[:, census["cell"].to_numpy()] = as_matrix(census, CLASS_COUNTS)
+    for depth in reversed(range(trees.depth.max())):
+        splits = np.flatnonzero((trees.depth == depth) & (trees.feature != LEAF))
+        counts[:, splits] = counts[:, trees.left[splits]] + counts[:, trees.left[splits] + 1]
+    weight = counts.sum(axis=0)
+    probability = counts[1] / np.maximum(weight, 1)
+    return trees._replace(weight=weight.astype("f4"), probability=probability.astype("f4"))

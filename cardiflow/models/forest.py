@@ -1,0 +1,293 @@
+"""Random forests of fully grown trees that stay distributed while they are grown and applied.
+
+A fully grown tree has about as many nodes as there are training rows. MLlib gathers all nodes in
+one JVM and passes over the data again for every batch of them, which limits it to shallow trees.
+Here only the bounded crowns (see `crowns`) are ever gathered. The branches below them are grown
+cell by cell after one shuffle, are kept as a table, and meet the rows to score in a cogroup.
+"""
+
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cardiflow.functions.sql import array, exprs
+from cardiflow.models.base import Classifier, Learner
+from cardiflow.models.crowns import Crowns, as_matrix, deal_to_tasks, training_arrays
+from cardiflow.models.trees import Trees, grow_trees
+from cardiflow.operators.joins import lookup_join
+from cardiflow.session import GROUP_ROWS, materialize, materialize_counted
+from cardiflow.sources.tables import literal_table
+from cardiflow.spec import SEED
+
+TREES_PER_GROVE = 10
+
+_POINTS_PER_BATCH = 80_000
+_NODES_SCHEMA = "nodes array<binary>"
+_BRANCHES_SCHEMA = f"cell bigint, first_tree bigint, {_NODES_SCHEMA}"
+
+# The trees below one cell in batches, each with the number of its first tree in the forest.
+Branches = Iterable[tuple[int, Trees]]
+# The number of trees, the maximum depth and the minimum split size.
+Limits = tuple[int, float, int]
+
+
+@dataclass(frozen=True)
+class RandomForest(Learner):
+    """Bootstrapped Gini trees that try the square root of the features at each split.
+
+    Attributes:
+        n_trees: the size of the forest.
+        max_depth: None for no limit.
+        min_split: a node with fewer bootstrap records than this is not split.
+        seed: with the same rows it gives the same forest, however they are partitioned.
+    """
+
+    n_trees: int = 100
+    max_depth: int | None = None
+    min_split: int = 2
+    seed: int = SEED
+
+    @property
+    def limits(self) -> Limits:
+        """The settings that only say where growing stops."""
+        return self.n_trees, math.inf if self.max_depth is None else self.max_depth, self.min_split
+
+    def fit(self, training: DataFrame, inputs: Sequence[str]) -> "PartitionedForest":
+        crowns, cells, grow = self._plant(training, inputs)
+
+        def store(points: pa.Table) -> pa.Table:
+            cell = points["cell"][0].as_py()
+            return pa.Table.from_pylist(
+                [
+                    {"cell": cell, "first_tree": first_tree, "nodes": trees.to_bytes()}
+                    for first_tree, trees in grow(points)
+                ]
+            )
+
+        by_cell = deal_to_tasks(cells, "cell", len(crowns.cells))
+        branches = materialize(by_cell.applyInArrow(store, _BRANCHES_SCHEMA))
+        return PartitionedForest(crowns, branches, self.limits)
+
+    def validate(
+        self, training: DataFrame, validation: DataFrame, inputs: Sequence[str]
+    ) -> DataFrame:
+        return _decide(validate_forests([self], training, validation, inputs))
+
+    def importances(self, training: DataFrame, inputs: Sequence[str]) -> list[float]:
+        """Each input's share of the forest's impurity decrease; equal shares if nothing is split."""
+        crowns, cells, grow = self._plant(training, inputs)
+        n_inputs = len(inputs)
+
+        def measure(points: pa.Table) -> pa.Table:
+            decrease = sum(trees.impurity_decrease(n_inputs) for _, trees in grow(points))
+            return pa.table({"input_no": np.arange(n_inputs), "decrease": decrease})
+
+        in_branches = (
+            deal_to_tasks(cells, "cell", len(crowns.cells))
+            .applyInArrow(measure, "input_no bigint, decrease double")
+            .groupBy("input_no")
+            .sum("decrease")
+        )
+        decrease = crowns.trees.impurity_decrease(n_inputs) * self.n_trees / crowns.trees.n_trees
+        for input_no, amount in in_branches.collect():
+            decrease[input_no] += amount
+        return (decrease / decrease.sum()).tolist() if decrease.any() else [1 / n_inputs] * n_inputs
+
+    def _plant(
+        self, training: DataFrame, inputs: Sequence[str]
+    ) -> tuple[Crowns, DataFrame, Callable[[pa.Table], Branches]]:
+        """The crowns, the training points routed to their cells, and how to grow one cell.
+
+        Records with equal inputs are one point with class counts, so a frequent one weighs much
+        but takes no room.
+        """
+        axes = _axes(inputs)
+        points, n_points = materialize_counted(
+            _with_axes(training, inputs)
+            .groupBy(*axes)
+            .agg(*exprs("count_if(label = 0) AS n_healthy", "count_if(label = 1) AS n_ill"))
+        )
+        n_groves = math.ceil(self.n_trees / TREES_PER_GROVE)
+        crowns = Crowns.grow(points, n_points, axes, n_groves, self.seed)
+        grow = partial(_grow_cell, crowns.shared, axes, self.limits, self.seed)
+        return crowns, crowns.route(points, axes), grow
+
+
+@dataclass(frozen=True)
+class PartitionedForest(Classifier):
+    """A fitted forest: its crowns, and a table of the branches below each cell."""
+
+    crowns: Crowns
+    branches: DataFrame
+    limits: Limits
+
+    family = "partitioned_forest"
+    _CROWNS_SCHEMA = f"{_NODES_SCHEMA}, n_trees int, max_depth double, min_split int"
+
+    def predict(self, rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+        return _decide(_poll(rows, inputs, self.crowns, self.branches, _read_cell, [self.limits]))
+
+    def to_record(self, spark: SparkSession, parts_dir: str) -> dict[str, Any]:
+        crowns = [(self.crowns.trees.to_bytes(), *self.limits)]
+        literal_table(spark, crowns, self._CROWNS_SCHEMA).write.parquet(f"{parts_dir}/crowns")
+        self.branches.write.parquet(f"{parts_dir}/branches")
+        return {}
+
+    @classmethod
+    def from_record(
+        cls, spark: SparkSession, record: Mapping[str, Any], parts_dir: str
+    ) -> "PartitionedForest":
+        nodes, *limits = spark.read.schema(cls._CROWNS_SCHEMA).parquet(f"{parts_dir}/crowns").first()
+        branches = spark.read.schema(_BRANCHES_SCHEMA).parquet(f"{parts_dir}/branches")
+        return cls(Crowns(spark, Trees.from_bytes(nodes)), branches, tuple(limits))
+
+
+def validate_forests(
+    forests: Sequence[RandomForest],
+    training: DataFrame,
+    validation: DataFrame,
+    inputs: Sequence[str],
+) -> DataFrame:
+    """Add `probabilities` to `validation`, one per forest, for the price of the largest forest.
+
+    Fewer trees are a prefix of more, and tighter limits only stop a tree earlier, so one forest
+    with the loosest settings contains all the others. Its trees vote in the task that grew them
+    and are never stored.
+    """
+    seeds = {forest.seed for forest in forests}
+    if len(seeds) != 1:
+        raise ValueError(f"The forests must share one seed, not {sorted(seeds)}")
+    limits = [forest.limits for forest in forests]
+    sizes, depths, min_splits = zip(*limits)
+    max_depth = None if math.inf in depths else max(depths)
+    loosest = RandomForest(max(sizes), max_depth, min(min_splits), seeds.pop())
+    return _poll(validation, inputs, *loosest._plant(training, inputs), limits)
+
+
+def _axes(inputs: Sequence[str]) -> list[str]:
+    return [f"_axis{place}" for place in range(len(inputs))]
+
+
+def _with_axes(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Add the inputs in single precision, in which trees are grown and applied."""
+    axes = (f"float({name}) AS {axis}" for name, axis in zip(inputs, _axes(inputs)))
+    return rows.selectExpr("*", *axes)
+
+
+def _decide(polled: DataFrame) -> DataFrame:
+    return polled.selectExpr(
+        "* EXCEPT (probabilities)",
+        "int(probabilities[0] > 0.5D) AS prediction",
+        "probabilities[0] AS probability_disease",
+    )
+
+
+def _grow_cell(
+    crowns: Broadcast, axes: Sequence[str], limits: Limits, seed: int, points: pa.Table
+) -> Iterator[tuple[int, Trees]]:
+    """Grow a grove's trees below one cell, as many at a time as fit the processor's cache."""
+    n_trees, max_depth, min_split = limits
+    grove, cell = points["grove"][0].as_py(), points["cell"][0].as_py()
+    x, counts = training_arrays(points, axes)
+    depth = Trees(*crowns.value).depth[cell]
+    rng = np.random.default_rng([seed, cell, 1])
+    numbers = range(grove * TREES_PER_GROVE, min((grove + 1) * TREES_PER_GROVE, n_trees))
+    n_batches = min(math.ceil(len(numbers) * len(points) / _POINTS_PER_BATCH), len(numbers))
+    for batch in np.array_split(numbers, n_batches):
+        yield int(batch[0]), grow_trees(x, counts, len(batch), rng, depth, max_depth, min_split)
+
+
+def _read_cell(branches: pa.Table) -> Iterator[tuple[int, Trees]]:
+    for row in branches.sort_by("first_tree").to_pylist():
+        yield row["first_tree"], Trees.from_bytes(row["nodes"])
+
+
+def _poll(
+    rows: DataFrame,
+    inputs: Sequence[str],
+    crowns: Crowns,
+    cells: DataFrame,
+    branches_of: Callable[[pa.Table], Branches],
+    limits: Sequence[Limits],
+) -> DataFrame:
+    """Add `probabilities`: the mean vote of the trees, under each of the given limits.
+
+    Each distinct point is sent to its cell in every grove, where `branches_of` turns that cell's
+    rows of `cells` into trees. `rows` is read twice.
+    """
+    axes, shared = _axes(inputs), crowns.shared
+    votes = [f"_votes{place}" for place in range(len(limits))]
+    keyed = _with_axes(rows, inputs)
+    points, n_points = materialize_counted(keyed.select(*axes).distinct())
+    routed = crowns.route(points, axes)
+    booths, n_booths = _booths(routed, n_points, crowns)
+    asking = routed.join(booths, "cell").selectExpr(
+        *axes, "cell", f"int(first_booth + pmod(xxhash64({', '.join(axes)}), n_booths)) AS booth"
+    )
+    answering = cells.join(booths, "cell").selectExpr(
+        *cells.columns, "explode(sequence(first_booth, first_booth + n_booths - 1)) AS booth"
+    )
+
+    def vote(asked: pa.Table, cell_rows: pa.Table) -> pa.Table:
+        x, cell = as_matrix(asked, axes), asked["cell"][0].as_py()
+        sums = _sum_votes(x, Trees(*shared.value), cell, branches_of(cell_rows), limits)
+        return pa.table([*x, *sums], names=[*axes, *votes])
+
+    schema = ", ".join([*(f"{axis} float" for axis in axes), *(f"{it} double" for it in votes)])
+    means = array(f"sum({name}) / {n_trees}" for name, (n_trees, *_) in zip(votes, limits))
+    polled = (
+        deal_to_tasks(asking, "booth", n_booths)
+        .cogroup(deal_to_tasks(answering, "booth", n_booths))
+        .applyInArrow(vote, schema)
+        .groupBy(*axes)
+        .agg(F.expr(f"{means} AS probabilities"))
+    )
+    return lookup_join(keyed, polled, axes).drop(*axes)
+
+
+def _booths(routed: DataFrame, n_points: int, crowns: Crowns) -> tuple[DataFrame, int]:
+    """Give each cell as many booths, numbered from `first_booth`, as its points to score need.
+
+    New patients need not be spread like the training rows, so any cell may get most of them.
+    The table has a row per cell and is bounded as the crowns are.
+    """
+    spark = routed.sparkSession
+    limit = GROUP_ROWS.of(spark)
+    cells, needed = crowns.cells, np.ones(len(crowns.cells), np.int32)
+    if n_points > limit:
+        cells, sizes = as_matrix(routed.groupBy("cell").count().toArrow(), ["cell", "count"])
+        needed = np.ceil(sizes / limit).astype(np.int32)
+    first = np.cumsum(needed, dtype=np.int32) - needed
+    booths = pa.table({"cell": cells, "first_booth": first, "n_booths": needed})
+    return F.broadcast(spark.createDataFrame(booths)), int(needed.sum())
+
+
+def _sum_votes(
+    x: np.ndarray, crowns: Trees, cell: int, branches: Branches, limits: Sequence[Limits]
+) -> np.ndarray:
+    """Per limits and point of one cell, the sum of the probabilities at which its trees stop."""
+    sums = np.zeros((len(limits), x.shape[1]))
+    tightest_first = sorted({it[1:] for it in limits}, key=lambda stop: (stop[0], -stop[1]))
+    for first_tree, trees in branches:
+        reached = {(0, math.inf): np.arange(trees.n_trees)[:, None]}
+        for max_depth, min_split in tightest_first:
+            start = [nodes for stop, nodes in reached.items() if stop[1] >= min_split][-1]
+            reached[max_depth, min_split] = trees.pruned(max_depth, min_split).descend(x, start)
+        for total, (n_trees, max_depth, min_split) in zip(sums, limits):
+            voters = reached[max_depth, min_split][: max(n_trees - first_tree, 0)]
+            if max_depth >= crowns.depth[cell]:
+                total += trees.probability.take(voters).sum(axis=0, dtype=float)
+            else:
+                node = first_tree // TREES_PER_GROVE
+                while crowns.depth[node] < max_depth:
+                    node = crowns.left[node] + (x[crowns.feature[node], 0] > crowns.threshold[node])
+                total += len(voters) * float(crowns.probability[node])
+    return sums
