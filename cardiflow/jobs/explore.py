@@ -14,7 +14,8 @@ from cardiflow.operators.cleaning import distinct_records, duplicates_by_source,
 from cardiflow.operators.ranges import check_ranges
 from cardiflow.operators.splits import holdout, summarize_split
 from cardiflow.session import concurrently, materialize
-from cardiflow.sources.files import require, write_table
+from cardiflow.sources.files import require
+from cardiflow.sources.sinks import write_table
 from cardiflow.sources.tables import read_table, table_path
 from cardiflow.spec import HEART_EXAMS, TableSpec
 
@@ -33,7 +34,8 @@ def explore(raw: DataFrame, report_dir: str, spec: TableSpec = HEART_EXAMS) -> D
     fails if it loses rows, leaves gaps or does not repeat.
     """
     labelled = with_label(distinct_records(raw, spec), spec)
-    records = materialize(labelled.select("record_id", "source", "n_copies", *spec.features, "label"))
+    kept = ["record_id", "source", "n_copies", *spec.features, "label"]
+    records = materialize(labelled.select(*kept))
     by_label = distributions.ValueCounts.of(records, spec.features, ["label"])
     continuous = by_label.only(spec.continuous)
 
@@ -55,7 +57,7 @@ def explore(raw: DataFrame, report_dir: str, spec: TableSpec = HEART_EXAMS) -> D
     }
 
     def write(name: str) -> DataFrame:
-        return write_table(reports[name](), table_path(report_dir, name))
+        return write_table(reports[name](), report_dir, name)
 
     def try_preprocessing() -> None:
         fitted = Preprocessor(spec).fit(records)

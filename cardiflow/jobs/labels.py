@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from cardiflow.operators.predictions import label_predictions
-from cardiflow.sources.files import write_table
+from cardiflow.sources.sinks import write_table
 from cardiflow.sources.tables import table_path
 
 
@@ -18,4 +18,4 @@ def merge_outcomes(predictions: DataFrame, delivery: DataFrame, store_dir: str)
     delivery.write.parquet(ledger, mode="append")
     outcomes = delivery.sparkSession.read.schema(delivery.schema).parquet(ledger)
     labelled = label_predictions(predictions, outcomes)
-    return write_table(labelled, table_path(store_dir, "labelled_predictions"))
+    return write_table(labelled, store_dir, "labelled_predictions")

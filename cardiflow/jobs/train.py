@@ -28,10 +28,10 @@ from cardiflow.models.svc import RadialSVC
 from cardiflow.models.validation import cross_validate
 from cardiflow.operators import evaluation
 from cardiflow.operators.splits import holdout_and_folds
-from cardiflow.session import concurrently, materialize
-from cardiflow.sources.files import write_csv
-from cardiflow.sources.run_log import RunRecord, append_runs, clock_id
-from cardiflow.sources.tables import doubles, literal_table, table_path
+from cardiflow.session import concurrently, literal_table, materialize
+from cardiflow.sources.run_log import RunRecord, append_runs, clock_id, write_confusion_matrices
+from cardiflow.sources.sinks import write_csv
+from cardiflow.sources.tables import doubles
 from cardiflow.spec import HEART_EXAMS, SEED, TableSpec
 
 logger = logging.getLogger(__name__)
@@ -59,7 +59,10 @@ def forest_candidate(name: str, forest: RandomForest, tuned: bool = False) -> Ca
 
 
 LOGISTIC = Candidate(
-    "LogisticRegression", "LogisticRegression", LogisticRegression(max_iter=1000), {"max_iter": 1000}
+    "LogisticRegression",
+    "LogisticRegression",
+    LogisticRegression(),
+    {"max_iter": LogisticRegression.max_iter},
 )
 SVC = Candidate("SVC", "SVC", RadialSVC(), {"kernel": "rbf"})
 FOREST = forest_candidate("RandomForest", RandomForest())
@@ -82,23 +85,26 @@ class Run:
     model: ScreeningModel
     holdout: Row
 
+    def as_record(self, cv_means: Mapping[str, float]) -> RunRecord:
+        """What the tracker keeps of this run."""
+        candidate, holdout = self.candidate, self.holdout
+        return RunRecord(
+            candidate.name,
+            tags={"model_family": candidate.family} | ({"tuned": True} if candidate.tuned else {}),
+            params={"model": candidate.name, "random_state": SEED, **candidate.params},
+            metrics={**{name: holdout[name] for name in SCORES}, **cv_means},
+            artifacts={
+                "confusion_matrix": holdout.matrix_json,
+                "selected_features": ", ".join(self.model.features),
+            },
+        )
+
 
 def best_model_path(model_dir: str) -> str:
     """Where the chosen model lies in a model folder."""
     return f"{model_dir}/best"
 
 
-def split_path(model_dir: str) -> str:
-    """Where the split of the chosen model lies in a model folder."""
-    return table_path(model_dir, "split")
-
-
-def write_confusion_matrices(matrices: DataFrame, by: Sequence[str], path: str) -> None:
-    """Write one JSON line per matrix: the columns `by` and `confusion_matrix`, truth by row."""
-    nested = matrices.selectExpr(*by, "array(array(tn, fp), array(fn, tp)) AS confusion_matrix")
-    nested.write.json(str(path), mode="overwrite")
-
-
 class Experiment:
     """One execution of training: a split, the inputs learned from its training side, and its runs.
 
@@ -133,8 +139,8 @@ class Experiment:
             [
                 scores.first,
                 partial(save_model, self.spark, model, run_dir),
-                partial(write_confusion_matrices, scores, [], f"{run_dir}/confusion_matrix.json"),
-                partial(write_csv, per_class, f"{run_dir}/per_class_report.csv"),
+                partial(write_confusion_matrices, scores, [], run_dir),
+                partial(write_csv, per_class, run_dir, "per_class_report"),
             ],
         )
         figures = ", ".join(f"{name} {holdout[name]:.4f}" for name in SCORES)
@@ -145,20 +151,7 @@ class Experiment:
         self, runs: Sequence[Run], cv_means: Mapping[str, Mapping[str, float]] | None = None
     ) -> None:
         """Append runs to the tracker, with the cross-validation means of those that have any."""
-        records = [
-            RunRecord(
-                run.candidate.name,
-                {"model_family": run.candidate.family} | ({"tuned": True} if run.candidate.tuned else {}),
-                {"model": run.candidate.name, "random_state": SEED, **run.candidate.params},
-                {name: run.holdout[name] for name in SCORES}
-                | dict((cv_means or {}).get(run.candidate.name, {})),
-                {
-                    "confusion_matrix": run.holdout.matrix_json,
-                    "selected_features": ", ".join(run.model.features),
-                },
-            )
-            for run in runs
-        ]
+        records = [run.as_record((cv_means or {}).get(run.candidate.name, {})) for run in runs]
         append_runs(self.spark, self.model_dir, self.round_id, records)
 
 
@@ -195,7 +188,7 @@ def train_and_select(
 
     best = max(runs, key=lambda run: run.holdout.recall)
     logger.info("Best model: %s, with recall %.4f", best.candidate.name, best.holdout.recall)
-    n_train = write_split(experiment.split, split_path(model_dir)).where("NOT is_test").count()
+    n_train = write_split(experiment.split, model_dir).where("NOT is_test").count()
     save_model(spark, best.model, best_model_path(model_dir))
 
     comparison = [
@@ -259,11 +252,12 @@ def tune_forest(
 def cross_validate_candidates(
     dealt: DataFrame, candidates: Sequence[Candidate] = CANDIDATES, spec: TableSpec = HEART_EXAMS
 ) -> DataFrame:
-    """Confusion counts and scores per `run_name` and `fold`; the means over the folds are logged."""
+    """Confusion counts and scores per `run_name` and `fold`; each run's means are logged."""
     fold_scores = cross_validate(dealt, [candidate.learner for candidate in candidates], spec)
     for means in sorted(evaluation.fold_means(fold_scores, ["learner_no"]).collect()):
         figures = ", ".join(f"{name} {means[f'cv_{name}_mean']:.4f}" for name in SCORES)
-        logger.info("%s over %d folds: %s", candidates[means.learner_no].name, means.n_folds, figures)
+        run_name = candidates[means.learner_no].name
+        logger.info("%s over %d folds: %s", run_name, means.n_folds, figures)
     names = enumerate(candidate.name for candidate in candidates)
     named = literal_table(dealt.sparkSession, names, "learner_no int, run_name string")
     return fold_scores.join(named, "learner_no").select("run_name", "fold", *CONFUSION, *SCORES)

@@ -19,11 +19,11 @@ class Classifier(ABC):
 
     @abstractmethod
     def predict(self, rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-        """Add `prediction` and the unrounded `probability_disease`, and `margin` if there is one."""
+        """Add `prediction`, the unrounded `probability_disease` and, if there is one, `margin`."""
 
     @abstractmethod
     def to_record(self, spark: SparkSession, parts_dir: str) -> dict[str, Any]:
-        """This family's fields of a saved model; what is too large for a row goes to `parts_dir`."""
+        """This family's fields of a saved model; what does not fit a row goes to `parts_dir`."""
 
     @classmethod
     @abstractmethod

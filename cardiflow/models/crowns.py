@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,7 +81,7 @@ class Crowns:
             sums = (f"sum({name}) AS {name}" for name in CLASS_COUNTS)
             by_cell = crowns.route(points, inputs).groupBy("cell")
             census = by_cell.agg(*exprs("count(*) AS n_points", *sums)).toArrow()
-            oversized = census.select(["cell", "n_points"]).filter(census["n_points"].to_numpy() > limit)
+            oversized = census.select(["cell", "n_points"]).filter(pc.field("n_points") > limit)
             if not oversized:
                 return cls(spark, _with_exact_counts(crowns.trees, census))
 

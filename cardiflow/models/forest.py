@@ -23,8 +23,7 @@ from cardiflow.models.base import Classifier, Learner
 from cardiflow.models.crowns import Crowns, as_matrix, deal_to_tasks, training_arrays
 from cardiflow.models.trees import Trees, grow_trees
 from cardiflow.operators.joins import lookup_join
-from cardiflow.session import GROUP_ROWS, materialize, materialize_counted
-from cardiflow.sources.tables import literal_table
+from cardiflow.session import GROUP_ROWS, literal_table, materialize, materialize_counted
 from cardiflow.spec import SEED
 
 TREES_PER_GROVE = 10
@@ -82,7 +81,7 @@ class RandomForest(Learner):
         return _decide(validate_forests([self], training, validation, inputs))
 
     def importances(self, training: DataFrame, inputs: Sequence[str]) -> list[float]:
-        """Each input's share of the forest's impurity decrease; equal shares if nothing is split."""
+        """Each input's share of the forest's impurity decrease; equal if nothing is split."""
         crowns, cells, grow = self._plant(training, inputs)
         n_inputs = len(inputs)
 
@@ -145,7 +144,8 @@ class PartitionedForest(Classifier):
     def from_record(
         cls, spark: SparkSession, record: Mapping[str, Any], parts_dir: str
     ) -> "PartitionedForest":
-        nodes, *limits = spark.read.schema(cls._CROWNS_SCHEMA).parquet(f"{parts_dir}/crowns").first()
+        crowns = spark.read.schema(cls._CROWNS_SCHEMA).parquet(f"{parts_dir}/crowns")
+        nodes, *limits = crowns.first()
         branches = spark.read.schema(_BRANCHES_SCHEMA).parquet(f"{parts_dir}/branches")
         return cls(Crowns(spark, Trees.from_bytes(nodes)), branches, tuple(limits))
 

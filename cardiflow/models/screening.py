@@ -41,7 +41,8 @@ class ScreeningModel(Model):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         inputs = [f"_input{place}" for place in range(len(self.features))]
-        return self.classifier.predict(self.preprocessor.code(dataset, inputs), inputs).drop(*inputs)
+        coded = self.preprocessor.code(dataset, inputs)
+        return self.classifier.predict(coded, inputs).drop(*inputs)
 
 
 class ScreeningEstimator(Estimator):

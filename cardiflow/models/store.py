@@ -22,8 +22,8 @@ from cardiflow.models.preprocessing import InputCoding, PreprocessorModel
 from cardiflow.models.screening import ScreeningModel
 from cardiflow.models.svc import KernelClassifier
 from cardiflow.operators.encoding import Codebook
+from cardiflow.session import literal_table
 from cardiflow.sources.files import is_table, require
-from cardiflow.sources.tables import literal_table
 from cardiflow.spec import DEPLOYED_VERSION
 
 logger = logging.getLogger(__name__)
@@ -33,7 +33,13 @@ MAX_INLINE_PARAMETERS = 1_000_000
 
 _FAMILIES = {
     kind.family: kind
-    for kind in (LinearClassifier, KernelClassifier, CompactForest, PartitionedForest, MllibClassifier)
+    for kind in (
+        LinearClassifier,
+        KernelClassifier,
+        CompactForest,
+        PartitionedForest,
+        MllibClassifier,
+    )
 }
 
 # The columns of a model table, each with its type and the value it has when unused.
@@ -138,9 +144,10 @@ def _restore_inputs(spark: SparkSession, record: Mapping[str, Any], path: str) -
         if not feature.isidentifier():
             raise ValueError(f"{feature!r} in {path} is not a feature name")
         if entry["categories"] is None and record["parts"] is not None:
-            codebook = Codebook(spark.read.parquet(f"{path}/{record['parts']}/codes/{feature}"), fill)
-        categories = tuple(entry["categories"] or ())
-        codings.append(InputCoding(feature, fill, entry["center"], entry["spread"], categories, codebook))
+            codes = spark.read.parquet(f"{path}/{record['parts']}/codes/{feature}")
+            codebook = Codebook(codes, fill)
+        scaling, categories = (entry["center"], entry["spread"]), tuple(entry["categories"] or ())
+        codings.append(InputCoding(feature, fill, *scaling, categories, codebook))
     return PreprocessorModel(codings)
 
 
@@ -153,7 +160,7 @@ def _read_records(spark: SparkSession, path: str, **wanted: str | None) -> list[
     """Fetch the matching rows of a model table, checking their number and size on the way."""
     table = str(path) if is_table(path) else f"{path}/model"
     require(spark, table, "saved model")
-    conditions = [f"{name} = {string(value)}" for name, value in wanted.items() if value is not None]
+    conditions = [f"{name} = {string(text)}" for name, text in wanted.items() if text is not None]
     matching = " AND ".join(conditions) or "true"
     fits = f"size(vectors) + size(nodes) <= {MAX_INLINE_PARAMETERS}"
     found = spark.read.schema(_SCHEMA).parquet(table).where(matching)

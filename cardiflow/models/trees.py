@@ -129,7 +129,7 @@ def grow_trees(
         candidates = rng.random((len(nodes), len(x))).argsort(axis=1).T[:n_tried]
         residual = ill - weight * share[is_open].take(slot)
         feature, threshold = _best_splits(
-            x, ranks, candidates, slot, point, weight, residual, sizes[is_open], max_leaf is not None
+            x, ranks, candidates, slot, point, weight, residual, sizes[is_open], bool(max_leaf)
         )
 
         # A node whose candidates were all constant keeps its points and draws again.
@@ -181,7 +181,8 @@ def _best_splits(
         sides = np.maximum((passed - weight_before) * (weight_through - passed), 1)
         gain = np.square(np.cumsum(residual.take(order))) / sides
         if favour_even:
-            on_left = (np.arange(len(order)) + 1 - np.repeat(starts, sizes)) / np.repeat(sizes, sizes)
+            n_left = np.arange(1, len(order) + 1) - np.repeat(starts, sizes)
+            on_left = n_left / np.repeat(sizes, sizes)
             gain += 4 * _EVEN_SPLIT_BONUS * on_left * (1 - on_left)
         rank = rank.take(order)
         gain[:-1] -= 2.0 * (rank[:-1] == rank[1:])

@@ -15,8 +15,7 @@ from cardiflow.functions.sql import exprs, is_one_of, string
 from cardiflow.functions.values import class_name, finite, percent
 from cardiflow.operators.joins import as_lookup
 from cardiflow.operators.ordering import running_totals
-from cardiflow.session import materialize_counted
-from cardiflow.sources.tables import literal_table
+from cardiflow.session import literal_table, materialize_counted
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -92,7 +91,7 @@ class ValueCounts:
         return replace(self, table=table, by=tuple(groups))._with_every_feature()
 
     def _with_every_feature(self) -> "ValueCounts":
-        """Ungrouped counts of an empty table still name each feature, as a global aggregate does."""
+        """Ungrouped counts of an empty table still name each feature, like a global sum."""
         if self.by or self.max_rows:
             return self
         nothing = [(name, None, 0) for name in self.features]
@@ -178,8 +177,8 @@ def fence(counts: ValueCounts) -> DataFrame:
 
 def outlier_summary(counts: ValueCounts) -> DataFrame:
     """Quartiles, fences and the number and percentage of outliers of each distribution."""
-    figures = ["q1", "q3", "iqr", "lower_bound", "upper_bound", "outlier_count", "outlier_ratio_pct"]
-    return fence(counts).select(*counts.keys, *figures)
+    fences = ["q1", "q3", "iqr", "lower_bound", "upper_bound"]
+    return fence(counts).select(*counts.keys, *fences, "outlier_count", "outlier_ratio_pct")
 
 
 def outlying_values(rows: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:

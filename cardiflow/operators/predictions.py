@@ -36,9 +36,10 @@ _DISAGREES = """(prediction = 1 AND probability_disease < 0.5D)
 
 
 def number_patients(predictions: DataFrame) -> DataFrame:
-    """The clinician's list: each patient's number within the call, finding and chance of disease."""
+    """The clinician's list: each patient's number in the call, finding and chance of disease."""
+    columns = [*CALL, "prediction", "probability_disease"]
     patients, n_patients = materialize_counted(
-        drop_redeliveries(predictions, "prediction_id", [*CALL, "prediction", "probability_disease"])
+        drop_redeliveries(predictions, "prediction_id", columns)
     )
     return row_numbers(patients, CALL, "prediction_id", "patient_no", n_patients).selectExpr(
         "prediction_id",

@@ -10,8 +10,7 @@ from cardiflow.functions.values import finite, percent
 from cardiflow.operators.distributions import long_form
 from cardiflow.operators.joins import lookup_join
 from cardiflow.operators.ordering import row_numbers
-from cardiflow.session import materialize_counted
-from cardiflow.sources.tables import literal_table
+from cardiflow.session import literal_table, materialize_counted
 from cardiflow.spec import CLASS_NAMES
 
 MAX_MISSING_SHARE = 0.3

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 
 from cardiflow.functions.sql import array, exprs, number, string, struct
 from cardiflow.functions.values import finite
-from cardiflow.session import materialize
-from cardiflow.sources.tables import literal_table
+from cardiflow.session import literal_table, materialize
 from cardiflow.spec import HEART_EXAMS, TableSpec
 
 logger = logging.getLogger(__name__)

@@ -82,7 +82,7 @@ def approx_distances(
         .groupBy("feature", "is_current")
         .agg(*exprs("count(*) AS n_values", f"{_sketched(shares, max_error / 4)} AS quantiles"))
     )
-    stand_ins = sketches.selectExpr("feature", "is_current", "1 AS n", "explode(quantiles) AS value")
+    stand_ins = sketches.selectExpr("*", "1 AS n", "explode(quantiles) AS value")
     gaps = largest_gaps(stand_ins, by=()).select("feature", "stat")
     sizes = sketches.groupBy("feature").agg(
         *exprs(

@@ -52,7 +52,8 @@ def compare_runs(entries: DataFrame) -> DataFrame:
 def best_runs(entries: DataFrame) -> DataFrame:
     """Per `round_id`, the run with the highest recall; ties go to the run that started first."""
     metrics = (f"{_item('metric', name)} AS {name}" for name in SCORES)
-    runs = current_items(entries).groupBy(*RUN).agg(*exprs("min(first_entry_id) AS start", *metrics))
+    by_run = current_items(entries).groupBy(*RUN)
+    runs = by_run.agg(*exprs("min(first_entry_id) AS start", *metrics))
     best = f"min_by(struct(run_name, {', '.join(SCORES)}), struct(-recall, start))"
     return (
         runs.where("recall IS NOT NULL")

@@ -20,4 +20,5 @@ def _expanded(path: str) -> str:
     def subquery(match: re.Match) -> str:
         return f"(\n{_expanded(f'shared/{match[1]}.sql')}\n) AS {match[1]}"
 
-    return re.sub(r"\{([a-z_]+)\}", subquery, _SQL.joinpath(path).read_text(encoding="utf-8").strip())
+    statement = _SQL.joinpath(path).read_text(encoding="utf-8").strip()
+    return re.sub(r"\{([a-z_]+)\}", subquery, statement)

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardiflow.functions.scores import SCORES
-from cardiflow.jobs.train import write_confusion_matrices
 from cardiflow.operators import evaluation, tracking
 from cardiflow.operators.tracking import RUN
 from cardiflow.session import materialize, new_folder
-from cardiflow.sources.files import write_table
-from cardiflow.sources.tables import read_table, table_path
+from cardiflow.sources.run_log import write_confusion_matrices
+from cardiflow.sources.sinks import write_table
+from cardiflow.sources.tables import read_table
 
 
 def _holdout_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +26,7 @@ def confusion_matrices(
 ) -> DataFrame:
     """Each run's hold-out confusion matrix, also written as JSON."""
     matrices = materialize(_holdout_matrices(spark, data_dir))
-    path = f"{output_dir or new_folder(spark, 'matrices')}/confusion_matrices.json"
-    write_confusion_matrices(matrices, RUN, path)
+    write_confusion_matrices(matrices, RUN, output_dir or new_folder(spark, "matrices"))
     return evaluation.with_matrix_json(matrices)
 
 
@@ -59,7 +58,7 @@ def record_run_metrics(
     """Lay freshly computed hold-out metrics over the tracker's, and write the merged table."""
     entries = read_table(spark, data_dir, "run_records")
     merged = tracking.upsert_metrics(entries, holdout_metrics(spark, data_dir))
-    return write_table(merged, table_path(output_dir or new_folder(spark, "metrics"), "run_metrics"))
+    return write_table(merged, output_dir or new_folder(spark, "metrics"), "run_metrics")
 
 
 def run_comparison_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,7 +103,7 @@ def iqr_outliers_dense_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_site_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketched quartiles of each continuous feature per source, from one pass over the raw exams."""
+    """Sketched quartiles of each continuous feature per source, in one pass over raw exams."""
     return sketches.approx_quartiles(read_table(spark, data_dir, "exams"), CONTINUOUS, ["source"])
 
 

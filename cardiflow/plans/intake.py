@@ -42,15 +42,16 @@ def load_clean_site_files(
 def merge_site_delivery(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the sites' files into a store that starts as the exams; count what is new per source."""
-    store_path = table_path(output_dir or new_folder(spark, "store"), "records")
+    """Merge the sites' files into a store that starts as the exams; count what each site adds."""
+    store_dir = output_dir or new_folder(spark, "store")
     exams = read_table(spark, data_dir, "exams")
-    return ingest.merge_delivery(*_lines_and_sites(spark, data_dir), exams, store_path)
+    return ingest.merge_delivery(*_lines_and_sites(spark, data_dir), store_dir, earlier=exams)
 
 
 def upload_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each upload's header with the features that models need."""
-    return uploads.check_headers(uploads.split_contents(read_table(spark, data_dir, "uploads")).headers)
+    files = uploads.split_contents(read_table(spark, data_dir, "uploads"))
+    return uploads.check_headers(files.headers)
 
 
 def clean_labelled_exams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,10 +69,10 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_sparse_columns(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Find the input columns missing in over 30% of the exams, and write the exams without them."""
+    """Find the input columns missing in over 30% of the exams; write the exams without them."""
     inputs = [name for name in HEART_EXAMS.fields if name != HEART_EXAMS.target]
-    path = table_path(output_dir or new_folder(spark, "dense"), "dense_exams")
-    return ingest.write_without_sparse_columns(read_table(spark, data_dir, "exams"), inputs, path)
+    folder = output_dir or new_folder(spark, "dense")
+    return ingest.write_without_sparse_columns(read_table(spark, data_dir, "exams"), inputs, folder)
 
 
 def range_summary(spark: SparkSession, data_dir: str) -> DataFrame:

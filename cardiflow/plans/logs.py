@@ -6,7 +6,7 @@ from cardiflow.functions.values import finite
 from cardiflow.jobs.monitor import write_series
 from cardiflow.session import materialize, new_folder
 from cardiflow.sources import prediction_log
-from cardiflow.sources.files import write_table
+from cardiflow.sources.sinks import write_table
 from cardiflow.sources.tables import read_table, table_path
 
 
@@ -36,12 +36,11 @@ def log_prediction_rows(
 ) -> DataFrame:
     """Convert the logs into a table with one row per prediction."""
     rows = prediction_log.prediction_rows(prediction_log.parse_log(_log_lines(spark, data_dir)))
-    return write_table(rows, table_path(output_dir or new_folder(spark, "log"), "logged_predictions"))
+    return write_table(rows, output_dir or new_folder(spark, "log"), "logged_predictions")
 
 
 def performance_series_from_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The balanced accuracy of each labelled log entry, written in order of time."""
-    path = table_path(output_dir or new_folder(spark, "series"), "performance_series")
-    return write_series(_log_lines(spark, data_dir), path)
+    return write_series(_log_lines(spark, data_dir), output_dir or new_folder(spark, "series"))

@@ -12,7 +12,7 @@ from cardiflow.operators.encoding import Codebook
 from cardiflow.operators.profiling import unseen_categories
 from cardiflow.plans.inputs import patients, records, training_records
 from cardiflow.session import concurrently, materialize, new_folder
-from cardiflow.sources.tables import read_table, table_path
+from cardiflow.sources.tables import read_table
 from cardiflow.spec import HEART_EXAMS
 
 
@@ -58,7 +58,7 @@ def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_many_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ordinal codes for a column with very many categories and a text one, fitted on early orders."""
+    """Ordinal codes, fitted on early orders, for a text column and one of very many values."""
     orders = read_table(spark, data_dir, "orders").selectExpr(
         "*", "coalesce(o_orderdate < '1997-01-01', false) AS is_train"
     )
@@ -73,8 +73,8 @@ def stratified_holdout(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The repeatable 80/20 split, stored so that training and monitoring can share it."""
-    path = table_path(output_dir or new_folder(spark, "split"), "split")
-    return write_split(splits.holdout(_labels(spark, data_dir)), path)
+    split = splits.holdout(_labels(spark, data_dir))
+    return write_split(split, output_dir or new_folder(spark, "split"))
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:

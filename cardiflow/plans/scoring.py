@@ -38,7 +38,7 @@ def score_requests_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_uploaded_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Check and score the uploaded files with the deployed model, log each call, write the results."""
+    """Check and score the uploads with the deployed model, log each call and write the results."""
     folder = output_dir or new_folder(spark, "scores")
     uploads = table_path(data_dir, "uploads")
     return run_scoring(spark, uploads, saved_models_path(data_dir), f"{folder}/log", folder).results
@@ -70,7 +70,7 @@ def prediction_sanity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_outcome_labels(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the prediction table with confirmed diagnoses merged in, and show where labels come from."""
+    """Write the predictions with confirmed diagnoses merged in; show where labels come from."""
     labelled = merge_outcomes(
         read_table(spark, data_dir, "predictions"),
         read_table(spark, data_dir, "outcomes"),

@@ -1,4 +1,4 @@
-"""Plain files on any file system that Spark can reach: lookups, text lines and result sinks."""
+"""Plain files on any file system that Spark can reach: lookups and text lines."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,27 +39,3 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         f"{FILE_PATH} AS file_path",
         "value AS line",
     )
-
-
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write `rows` as Parquet in place of an earlier result, and return the written table."""
-    rows.write.parquet(str(path), mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
-
-
-def write_partitions(rows: DataFrame, path: str, column: str) -> None:
-    """Replace just those partitions of a Parquet table that `rows` has values of `column` for."""
-    writer = rows.hint("rebalance", column).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(str(path), mode="overwrite", partitionBy=column)
-
-
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write `rows` as CSV with a header, in place of an earlier result."""
-    rows.write.csv(
-        str(path),
-        mode="overwrite",
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )

@@ -1,14 +1,16 @@
-"""Appending training runs to the experiment tracker's table, `run_records`."""
+"""Recording training runs: entries in the tracker's table `run_records`, and their artifacts."""
 
 import threading
 import time
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from cardiflow.sources.tables import SCHEMAS, literal_table, table_path
+from cardiflow.session import literal_table
+from cardiflow.sources.sinks import write_json
+from cardiflow.sources.tables import SCHEMAS, table_path
 
 # Appends to one Parquet folder share a staging folder, so they must not overlap.
 _append_lock = threading.Lock()
@@ -44,3 +46,9 @@ def append_runs(
         rows = [(number, round_id, *entry, now) for number, entry in enumerate(entries, clock_id())]
         table = literal_table(spark, rows, SCHEMAS["run_records"]).coalesce(1)
         table.write.parquet(table_path(model_dir, "run_records"), mode="append")
+
+
+def write_confusion_matrices(matrices: DataFrame, by: Sequence[str], folder: str) -> None:
+    """Write `confusion_matrix.json`: per matrix a line with the columns `by`, truth by row."""
+    nested = matrices.selectExpr(*by, "array(array(tn, fp), array(fn, tp)) AS confusion_matrix")
+    write_json(nested, folder, "confusion_matrix")

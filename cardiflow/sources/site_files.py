@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardiflow.functions.sql import exprs, string
 from cardiflow.functions.text import NUMBER, PADDING, is_blank, matches
+from cardiflow.session import literal_table
 from cardiflow.sources.files import FILE_NAME, require
-from cardiflow.sources.tables import SCHEMAS, doubles, literal_table
+from cardiflow.sources.tables import SCHEMAS, doubles
 from cardiflow.spec import HEART_EXAMS, TableSpec
 
 IS_READABLE = "status = 'ok'"

@@ -1,12 +1,11 @@
 """The service's Parquet tables, read in batch or as streams with fixed schemas."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from cardiflow.session import literal_table
+from cardiflow.sources.files import exists
 from cardiflow.spec import HEART_EXAMS
 
 
@@ -45,6 +44,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a table that is empty until something is first written to it."""
+    if not exists(spark, path):
+        return literal_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -54,10 +60,3 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes folders and patterns only; as a pattern, a one-file table works too.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
-
-
-def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few rows as a local relation, which Spark can plan and write without Python workers."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -89,7 +89,8 @@ def parse_rows(lines: DataFrame, spec: TableSpec = HEART_EXAMS) -> DataFrame:
         f"{strip(f'get(fields, int(array_position(header, {string(name)})) - 1)')} AS {name}"
         for name in spec.features
     ]
-    all_numbers = matches(f"concat_ws(',', {', '.join(spec.features)}, '')", f"(?:(?:{NUMBER})?,)*+")
+    rejoined = f"concat_ws(',', {', '.join(spec.features)}, '')"
+    all_numbers = matches(rejoined, f"(?:(?:{NUMBER})?,)*+")
     status = f"""CASE WHEN ragged THEN 'field_count'
                       WHEN {all_numbers} THEN 'ok'
                       ELSE 'bad_number' END"""

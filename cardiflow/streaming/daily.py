@@ -1,8 +1,9 @@
 """Daily reports on the feeds. A row counts in its own day, however late it arrives."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cardiflow.functions.scores import CONFUSION
 from cardiflow.functions.sql import string
@@ -12,19 +13,20 @@ from cardiflow.operators.evaluation import evaluable, evaluate
 from cardiflow.operators.joins import lookup_join
 from cardiflow.operators.ranges import range_counts
 from cardiflow.session import materialize_counted
-from cardiflow.sources.files import write_partitions
-from cardiflow.sources.tables import table_path
+from cardiflow.sources.sinks import write_partitions, write_table
+from cardiflow.sources.tables import read_if_present, table_path
 from cardiflow.spec import HEART_EXAMS, LIVE_CONTEXT, TableSpec
-from cardiflow.streaming.runner import BatchTable, RunningStream, read_so_far, start
+from cardiflow.streaming.arrivals import first_arrivals
+from cardiflow.streaming.runner import BatchTable, RunningStream, start
 
 _COUNTS = "request_day date, feature string, value double, n bigint"
 _DRIFT_REPORT = """request_day date, feature string, n_reference bigint, n_current bigint,
     stat double, p_value double, drift boolean"""
 
 
-def _dated_requests(requests: DataFrame) -> DataFrame:
-    dated = requests.selectExpr("*", "date(requested_at) AS request_day")
-    return dated.drop("batch_id", "source", "requested_at").dropDuplicates(["request_id"])
+def _dated_requests(requests: DataFrame, features: Sequence[str]) -> DataFrame:
+    dated = requests.selectExpr("request_id", "date(requested_at) AS request_day", *features)
+    return first_arrivals(dated, ["request_id"])
 
 
 def _keep_totals(totals: DataFrame, output_dir: str, interval: str | None) -> RunningStream:
@@ -32,18 +34,19 @@ def _keep_totals(totals: DataFrame, output_dir: str, interval: str | None) -> Ru
     spark, path = totals.sparkSession, table_path(output_dir, "report")
 
     def publish(report: DataFrame, batch_no: int) -> None:
-        report.write.parquet(path, mode="overwrite")
+        write_table(report, output_dir, "report")
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
     query = start(spark, writer, f"{output_dir}/checkpoint", interval)
-    return RunningStream([query], lambda: read_so_far(spark, path, totals.schema))
+    return RunningStream([query], lambda: read_if_present(spark, path, totals.schema.toDDL()))
 
 
 def range_alerts(
     requests: DataFrame, output_dir: str, interval: str | None = None, spec: TableSpec = HEART_EXAMS
 ) -> RunningStream:
     """Keep daily counts of each feature's missing and out-of-range values in `report`."""
-    alerts = range_counts(_dated_requests(requests), ["request_day"], spec).selectExpr(
+    patients = _dated_requests(requests, spec.features)
+    alerts = range_counts(patients, ["request_day"], spec).selectExpr(
         "request_day",
         "feature",
         "n_rows AS n_requests",
@@ -67,8 +70,9 @@ def daily_performance(
         "true_label",
     )
     group = ["scored_day", "model_version", "context"]
-    scores = evaluate(labelled.dropDuplicates(["prediction_id"]), group, "true_label")
-    return _keep_totals(scores.select(*group, *CONFUSION, "balanced_accuracy"), output_dir, interval)
+    scores = evaluate(first_arrivals(labelled, ["prediction_id"]), group, "true_label")
+    report = scores.select(*group, *CONFUSION, "balanced_accuracy")
+    return _keep_totals(report, output_dir, interval)
 
 
 def daily_drift(
@@ -84,8 +88,7 @@ def daily_drift(
     from their counts, and only their partitions of the report are replaced.
     """
     spark, path = requests.sparkSession, table_path(output_dir, "report")
-    report_schema = StructType.fromDDL(_DRIFT_REPORT)
-    counts = BatchTable(spark, table_path(output_dir, "counts"), StructType.fromDDL(_COUNTS))
+    counts = BatchTable(spark, table_path(output_dir, "counts"), _COUNTS)
     reference = ValueCounts.of(records, spec.continuous)
 
     def revise(batch: DataFrame, batch_no: int) -> None:
@@ -98,10 +101,11 @@ def daily_drift(
         )
         current = ValueCounts(table, spec.continuous, ("request_day",), n_rows)
         judged = drift.judge_drift(drift.compare_groups_to_reference(reference, current))
-        write_partitions(drift.round_for_report(judged), path, "request_day")
+        write_partitions(drift.round_for_report(judged), output_dir, "report", "request_day")
 
-    writer = _dated_requests(requests).writeStream.foreachBatch(revise)
-    query = start(spark, writer, f"{output_dir}/checkpoint", interval)
-    return RunningStream(
-        [query], lambda: read_so_far(spark, path, report_schema).select(*report_schema.names)
-    )
+    def read_report() -> DataFrame:
+        report = read_if_present(spark, path, _DRIFT_REPORT)
+        return report.selectExpr("request_day", "* EXCEPT (request_day)")
+
+    writer = _dated_requests(requests, spec.continuous).writeStream.foreachBatch(revise)
+    return RunningStream([start(spark, writer, f"{output_dir}/checkpoint", interval)], read_report)

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 from cardiflow.sources.site_files import IS_READABLE, IS_REJECTED, parse_lines
-from cardiflow.sources.tables import table_path
+from cardiflow.sources.tables import read_if_present, table_path
 from cardiflow.spec import HEART_EXAMS, TableSpec
-from cardiflow.streaming.runner import RunningStream, read_so_far, start
+from cardiflow.streaming.arrivals import first_arrivals
+from cardiflow.streaming.runner import RunningStream, start
 
 
 def ingest_site_lines(
@@ -19,7 +20,8 @@ def ingest_site_lines(
     spark, parsed = lines.sparkSession, parse_lines(lines, sites, spec)
     # The state store compares bytes; adding zero makes -0.0 the same key as 0.0.
     values = (f"{name} + 0D AS {name}" for name in spec.fields)
-    records = parsed.where(IS_READABLE).selectExpr("source", *values).dropDuplicates()
+    readable = parsed.where(IS_READABLE).selectExpr("source", *values)
+    records = first_arrivals(readable, readable.columns)
     rejected = parsed.where(IS_REJECTED).select("line_id", "source", "file_name", "status", "line")
     queries = [
         start(
@@ -30,6 +32,5 @@ def ingest_site_lines(
         )
         for name, rows in (("records", records), ("quarantine", rejected))
     ]
-    return RunningStream(
-        queries, lambda: read_so_far(spark, table_path(output_dir, "records"), records.schema)
-    )
+    path, schema = table_path(output_dir, "records"), records.schema.toDDL()
+    return RunningStream(queries, lambda: read_if_present(spark, path, schema))

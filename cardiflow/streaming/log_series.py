@@ -21,12 +21,13 @@ def follow_log(lines: DataFrame, output_dir: str, interval: str | None = None) -
     log. State keyed by log would do the same, but would send all lines of a busy log to one task.
     """
     spark, keyed = lines.sparkSession, keyed_lines(lines)
-    series_schema = accuracy_series(type_entries(keyed)).schema
+    series_schema = accuracy_series(type_entries(keyed)).schema.toDDL()
     series = BatchTable(spark, table_path(output_dir, "series"), series_schema)
-    still_open = BatchTable(spark, table_path(output_dir, "open_entries"), keyed.schema)
+    still_open = BatchTable(spark, table_path(output_dir, "open_entries"), keyed.schema.toDDL())
 
     def extend(batch: DataFrame, batch_no: int) -> None:
-        entries = materialize(gather_entries(still_open.read_batch(batch_no - 1).unionByName(batch)))
+        continued = still_open.read_batch(batch_no - 1).unionByName(batch)
+        entries = materialize(gather_entries(continued))
         series.write(accuracy_series(type_entries(entries.where("closed"))), batch_no)
         still_open.write(entries.where("NOT closed"), batch_no)
 

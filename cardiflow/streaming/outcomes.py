@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from cardiflow.functions.values import binary_label
 from cardiflow.operators.predictions import IS_LIVE
 from cardiflow.sources.tables import table_path
+from cardiflow.streaming.arrivals import first_arrivals
 from cardiflow.streaming.runner import BatchTable, RunningStream, start
 
 MATCH_WINDOW = "INTERVAL 720 HOURS"
@@ -37,8 +38,8 @@ def match_outcomes(
         f"{binary_label('target')} AS true_label",
     )
     feed = live.unionByName(conclusive, allowMissingColumns=True)
-    arrivals = BatchTable(spark, table_path(output_dir, "arrivals"), feed.schema)
-    pairs = BatchTable(spark, table_path(output_dir, "pairs"), _pair(feed, feed).schema)
+    arrivals = BatchTable(spark, table_path(output_dir, "arrivals"), feed.schema.toDDL())
+    pairs = BatchTable(spark, table_path(output_dir, "pairs"), _pair(feed, feed).schema.toDDL())
 
     def match(batch: DataFrame, batch_no: int) -> None:
         arrivals.write(batch, batch_no)
@@ -52,14 +53,18 @@ def match_outcomes(
         )
         pairs.write(_pair(new, new.union(earlier)).union(_pair(earlier, new)), batch_no)
 
-    writer = feed.dropDuplicates(["is_outcome", "id"]).writeStream.foreachBatch(match)
+    writer = first_arrivals(feed, ["is_outcome", "id"]).writeStream.foreachBatch(match)
     return RunningStream([start(spark, writer, f"{output_dir}/checkpoint", interval)], pairs.read)
 
 
 def _pair(with_predictions: DataFrame, with_outcomes: DataFrame) -> DataFrame:
     """Join the predictions among some arrivals with the outcomes among others."""
     predictions = with_predictions.where("NOT is_outcome").selectExpr(
-        "id AS prediction_id", "request_id", "happened_at AS scored_at", "model_version", "prediction"
+        "id AS prediction_id",
+        "request_id",
+        "happened_at AS scored_at",
+        "model_version",
+        "prediction",
     )
     outcomes = with_outcomes.where("is_outcome").selectExpr(
         "id AS outcome_id", "request_id", "happened_at AS confirmed_at", "true_label"

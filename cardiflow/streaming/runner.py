@@ -1,15 +1,13 @@
 """Starting streams, and the tables that their micro-batches write exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
 
-from cardiflow.sources.files import exists
-from cardiflow.sources.tables import literal_table
+from cardiflow.session import configured
+from cardiflow.sources.tables import read_if_present
 
 STATE_PARTITIONS = "spark.cardiflow.statePartitions"
 
@@ -60,33 +58,11 @@ def start(
     defaults = {**_STATE_DEFAULTS, _SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
     settings = {name: spark.conf.get(name, None) or value for name, value in defaults.items()}
     settings[_SHUFFLE_PARTITIONS] = spark.conf.get(STATE_PARTITIONS, settings[_SHUFFLE_PARTITIONS])
-    with _temporarily(spark, settings):
+    # A query copies the session's settings as it starts, so they need not outlast that moment.
+    with configured(spark, settings):
         return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
 
 
-@contextmanager
-def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they need not outlast that moment."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
-def read_so_far(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a table that a stream keeps; it is empty before the first micro-batch."""
-    if not exists(spark, path):
-        return literal_table(spark, [], schema.toDDL())
-    return spark.read.schema(schema).parquet(path)
-
-
 @dataclass(frozen=True)
 class BatchTable:
     """A Parquet table with a partition per micro-batch.
@@ -97,7 +73,7 @@ class BatchTable:
 
     spark: SparkSession
     path: str
-    schema: StructType
+    schema: str
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
         """Store the rows of one micro-batch."""
@@ -105,10 +81,11 @@ class BatchTable:
 
     def read_batch(self, batch_no: int) -> DataFrame:
         """The rows of one micro-batch, without listing the others."""
-        return read_so_far(self.spark, f"{self.path}/micro_batch={batch_no}", self.schema)
+        return read_if_present(self.spark, f"{self.path}/micro_batch={batch_no}", self.schema)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all micro-batches, or of those before the given one."""
-        partitioned = StructType([*self.schema, StructField("micro_batch", LongType())])
-        rows = read_so_far(self.spark, self.path, partitioned)
-        return (rows if before is None else rows.where(f"micro_batch < {before}")).drop("micro_batch")
+        rows = read_if_present(self.spark, self.path, f"{self.schema}, micro_batch bigint")
+        if before is not None:
+            rows = rows.where(rows.micro_batch < before)
+        return rows.drop("micro_batch")

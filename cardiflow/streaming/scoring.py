@@ -7,6 +7,7 @@ from cardiflow.jobs.score import require_probabilities, score_patients
 from cardiflow.models.screening import ScreeningModel
 from cardiflow.sources.tables import table_path
 from cardiflow.spec import HEART_EXAMS, TableSpec
+from cardiflow.streaming.arrivals import first_arrivals
 from cardiflow.streaming.runner import BatchTable, RunningStream, start
 
 _RESULTS = """request_id bigint, batch_id bigint, requested_at timestamp_ntz, prediction int,
@@ -27,15 +28,16 @@ def score_requests(
     """
     require_probabilities(model)
     spark = requests.sparkSession
-    results = BatchTable(spark, table_path(output_dir, "results"), StructType.fromDDL(_RESULTS))
+    results = BatchTable(spark, table_path(output_dir, "results"), _RESULTS)
+    columns = StructType.fromDDL(_RESULTS).names
 
     def score(batch: DataFrame, batch_no: int) -> None:
         patients = batch.persist()
         try:
             scored = score_patients(patients, model, spec)
-            results.write(scored.select(*results.schema.names), batch_no)
+            results.write(scored.select(*columns), batch_no)
         finally:
             patients.unpersist()
 
-    writer = requests.dropDuplicates(["request_id"]).writeStream.foreachBatch(score)
+    writer = first_arrivals(requests, ["request_id"]).writeStream.foreachBatch(score)
     return RunningStream([start(spark, writer, f"{output_dir}/checkpoint", interval)], results.read)

@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cardiflow.sources.tables import SCHEMAS, literal_table
+from cardiflow.session import literal_table
+from cardiflow.sources.tables import SCHEMAS
 
 NAN, INF = math.nan, math.inf
 
@@ -56,7 +57,7 @@ def assert_same_rows(
     allowed = [(tolerances or {}).get(name, 1e-9) for name in found.column_names]
     for ours, theirs in zip(_sorted_rows(found), _sorted_rows(expected)):
         if ours != theirs:
-            assert all(map(_close, ours, theirs, allowed)), f"{found.column_names}\n{ours}\n{theirs}"
+            assert all(map(_close, ours, theirs, allowed)), (found.column_names, ours, theirs)
 
 
 def _types(rows: pa.Table) -> list[tuple[str, str]]:
