@@ -17,8 +17,8 @@ def number(value: float | None) -> str:
 
 
 def string(value: str) -> str:
-    """A string literal."""
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    """A string literal. `${` is escaped too, because Spark would substitute a variable there."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
     return f"'{escaped}'"
 
 
@@ -38,6 +38,15 @@ def as_rows(structs: Iterable[str]) -> str:
     return f"inline({array(structs)})"
 
 
+def evaluated_once(**columns: str) -> str:
+    """A generator that adds costly columns to each row.
+
+    Spark copies a projected expression into every filter on it, but pushes no filter through a
+    generator.
+    """
+    return as_rows([struct(**columns)])
+
+
 def is_one_of(value: str, names: Iterable[str]) -> str:
     """Whether the text `value` is among `names`."""
     return f"array_contains({array(map(string, names))}, {value})"

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from cardiflow.functions.draws import uniform
 from cardiflow.functions.sql import exprs
-from cardiflow.models.trees import LEAF, Trees, grow_trees
+from cardiflow.models.forest.trees import LEAF, Trees, grow_trees
 from cardiflow.session import CELL_POINTS
 
+TREES_PER_GROVE = 10
 CLASS_COUNTS = ("n_healthy", "n_ill")
 
 # Crowns are broadcast. Cells grow beyond their usual size rather than let the number of full
@@ -30,6 +31,12 @@ _CELLS_PER_TASK = 4
 _MAX_TASKS = 100_000
 
 
+def with_axes(rows: DataFrame, inputs: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Add the inputs in single precision, in which trees work; also return the new names."""
+    axes = {f"_axis{place}": F.col(name).cast("float") for place, name in enumerate(inputs)}
+    return rows.withColumns(axes), list(axes)
+
+
 def as_matrix(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
     """The given columns of an Arrow table as the rows of a matrix."""
     return np.stack([table[name].to_numpy() for name in columns])

@@ -13,6 +13,9 @@ from cardiflow.functions.sql import array, number
 from cardiflow.functions.values import sigmoid
 from cardiflow.models.base import Classifier, Learner
 
+# Newton's method converges quadratically: a step this small leaves an error of about its square.
+_LAST_NEWTON_STEP = 1e-4
+
 
 @dataclass(frozen=True)
 class LinearClassifier(Classifier):
@@ -48,28 +51,31 @@ class LogisticRegression(Learner):
     max_iter: int = 1000
 
     def fit(self, training: DataFrame, inputs: Sequence[str]) -> LinearClassifier:
+        """Let L-BFGS find the optimum roughly, and Newton steps settle it.
+
+        L-BFGS stops once the loss no longer changes, which would leave the last digits of the
+        weights to the order in which partitions were summed. One more step usually suffices.
+        """
         estimator = classification.LogisticRegression(
-            regParam=1 / (self.c * training.count()),
-            standardization=False,
-            maxIter=self.max_iter,
-            tol=1e-8,
+            regParam=1 / (self.c * training.count()), standardization=False, maxIter=self.max_iter
         )
         assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
         model = estimator.fit(assembler.transform(training))
-        close = LinearClassifier(tuple(model.coefficients.toArray().tolist()), model.intercept)
-        return self._newton_step(close, training, inputs)
+        coefficients = np.append(model.coefficients.toArray(), model.intercept)
+        for _ in range(self.max_iter - model.summary.totalIterations):
+            step = self._newton_step(coefficients, training, inputs)
+            coefficients -= step
+            if np.abs(step).max() < _LAST_NEWTON_STEP:
+                break
+        return _as_classifier(coefficients)
 
     def _newton_step(
-        self, start: LinearClassifier, training: DataFrame, inputs: Sequence[str]
-    ) -> LinearClassifier:
-        """One more pass that takes the weights from near the optimum onto it.
-
-        L-BFGS stops once the loss no longer changes, which leaves the last digits of the weights
-        to the order in which partitions were summed.
-        """
+        self, coefficients: np.ndarray, training: DataFrame, inputs: Sequence[str]
+    ) -> np.ndarray:
+        """What to subtract from the coefficients, from one aggregate of gradient and Hessian."""
         terms = [*inputs, "1D"]
         upper = np.triu_indices(len(terms))
-        errors = start.predict(training, inputs).selectExpr(
+        errors = _as_classifier(coefficients).predict(training, inputs).selectExpr(
             *inputs,
             "probability_disease - label AS _error",
             "probability_disease * (1 - probability_disease) AS _curvature",
@@ -81,6 +87,9 @@ class LogisticRegression(Learner):
         hessian = np.zeros((len(terms), len(terms)))
         hessian[upper] = hessian.T[upper] = curvatures
         penalty = np.diag([1 / self.c] * len(inputs) + [0.0])
-        weights = np.array([*start.weights, start.intercept])
-        weights -= np.linalg.solve(hessian + penalty, gradient + penalty @ weights)
-        return LinearClassifier(tuple(weights[:-1].tolist()), float(weights[-1]))
+        return np.linalg.solve(hessian + penalty, gradient + penalty @ coefficients)
+
+
+def _as_classifier(coefficients: np.ndarray) -> LinearClassifier:
+    *weights, intercept = coefficients.tolist()
+    return LinearClassifier(tuple(weights), intercept)

@@ -60,8 +60,12 @@ def counts_outside_folds(
 ) -> ValueCounts:
     """Per `fold`, the value counts of the rows in all other folds, from one pass over the rows."""
     inside = ValueCounts.of(rows, spec.features, ["fold"])
+    counted = inside.table
+    if not inside.max_rows:
+        # Pooled counts name every feature even without rows, and so then does every fold.
+        counted = inside.regrouped().table.withColumn("fold", F.lit(0))
     outside = (
-        inside.table.selectExpr("*", f"explode(sequence(0, {n_folds - 1})) AS left_out")
+        counted.selectExpr("*", f"explode(sequence(0, {n_folds - 1})) AS left_out")
         .selectExpr(
             "left_out AS fold",
             "feature",

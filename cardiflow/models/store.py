@@ -14,8 +14,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from cardiflow.functions.sql import string
-from cardiflow.models.compact_forest import CompactForest
-from cardiflow.models.forest import PartitionedForest
+from cardiflow.models.forest import CompactForest, PartitionedForest
 from cardiflow.models.logistic import LinearClassifier
 from cardiflow.models.mllib import MllibClassifier
 from cardiflow.models.preprocessing import InputCoding, PreprocessorModel

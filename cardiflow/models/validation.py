@@ -57,8 +57,8 @@ def _predict_fold(
             struct(learner_no=str(number), prediction=f"int(probabilities[{place}] > 0.5D)")
             for place, number in enumerate(numbers)
         )
-        polled = validate_forests(forests, training, validation, inputs.features)
-        return polled.selectExpr("fold", "label", as_rows(answers))
+        voted = validate_forests(forests, training, validation, inputs.features)
+        return voted.selectExpr("fold", "label", as_rows(answers))
 
     fits, forests_by_seed = [], defaultdict(list)
     for number, learner in enumerate(learners):

@@ -7,17 +7,21 @@ slice is summed on its own, and the sums of the slices before it are carried in.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from cardiflow.functions.sql import exprs
 from cardiflow.session import GROUP_ROWS
 from cardiflow.spec import SEED
 
 _SLICES_PER_LIMIT = 16
 _MAX_SLICES = 50_000
 
+# Window frames, in rows.
+BEFORE = (Window.unboundedPreceding, -1)
+UP_TO = (Window.unboundedPreceding, Window.currentRow)
+WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 
 def running_totals(
     rows: DataFrame,
@@ -37,19 +41,16 @@ def running_totals(
         weights: SQL expressions to sum, by name.
         max_rows: a known upper bound on the size of a group, which may spare measuring them.
     """
-    limit = GROUP_ROWS.of(rows.sparkSession)
-    if max_rows is None or max_rows > limit:
-        sizes = rows.groupBy(*by).count()
-        largest, n_rows = sizes.selectExpr("max(count)", "sum(count)").first()
-        if (largest or 0) > limit:
-            n_slices = min(_SLICES_PER_LIMIT * n_rows / limit, _MAX_SLICES)
-            sliced = rows.withColumn("_slice", _slice_number(rows, order, n_slices / n_rows))
-            return _totals_by_slice(sliced, by, order, weights)
-    upto, whole = _windows(by, order)
-    return rows.selectExpr(
-        "*",
-        *(f"sum({weight}) {upto} AS {name}_upto" for name, weight in weights.items()),
-        *(f"sum({weight}) {whole} AS {name}_total" for name, weight in weights.items()),
+    slice_no = slice_large_groups(rows, by, order, max_rows)
+    if slice_no is not None:
+        return _totals_by_slice(rows.withColumn("_slice", slice_no), by, order, weights)
+    group = Window.partitionBy(*by).orderBy(order)
+    return rows.withColumns(
+        {
+            f"{name}_{extent}": F.sum(F.expr(weight)).over(group.rowsBetween(*frame))
+            for extent, frame in (("upto", UP_TO), ("total", WHOLE))
+            for name, weight in weights.items()
+        }
     )
 
 
@@ -61,29 +62,36 @@ def row_numbers(
     return counted.withColumnRenamed(f"{name}_upto", name).drop(f"{name}_total")
 
 
-def _windows(by: Sequence[str], order: str) -> tuple[str, str]:
-    """Window clauses up to the current row and over the whole group, which share one sort."""
-    partition = f"PARTITION BY {', '.join(by)}" if by else ""
-    start = f"OVER ({partition} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING"
-    return f"{start} AND CURRENT ROW)", f"{start} AND UNBOUNDED FOLLOWING)"
-
-
-def _slice_number(rows: DataFrame, order: str, cut_rate: float) -> Column:
-    """How many cuts lie at or below a row's `order`, found by binary search.
+def slice_large_groups(
+    rows: DataFrame, by: Sequence[str], order: str, max_rows: int | None = None
+) -> Column | None:
+    """A slice number that rises with `order`, or None if every group fits a task as it is.
 
-    The cuts are the values of randomly chosen rows, at most about `_MAX_SLICES`, so no group has
-    a long run of rows without one. They enter the plan as a literal, which makes every read and
-    every retried task agree on them; results do not depend on where they fall.
+    The cuts between slices are the values of randomly chosen rows, at most about `_MAX_SLICES`,
+    so no group has a long run of rows without one. They enter the plan as a literal, which makes
+    every read and every retried task agree on them; results do not depend on where they fall.
     """
-    chosen = rows.select(order).sample(min(cut_rate, 1.0), SEED)
-    cuts = chosen.selectExpr(f"sort_array(collect_set({order})) AS cuts")
-    as_json, n_cuts = cuts.selectExpr("to_json(cuts)", "size(cuts)").first()
+    limit = GROUP_ROWS.of(rows.sparkSession)
+    if max_rows is not None and max_rows <= limit:
+        return None
+    largest, n_rows = rows.groupBy(*by).count().agg(F.max("count"), F.sum("count")).first()
+    if largest is None or largest <= limit:
+        return None
+    cut_rate = min(_SLICES_PER_LIMIT / limit, _MAX_SLICES / n_rows, 1.0)
+    cuts = F.sort_array(F.collect_set(order))
+    chosen = rows.select(order).sample(cut_rate, SEED)
+    as_json, n_cuts = chosen.agg(F.to_json(cuts), F.size(cuts)).first()
     literal = F.from_json(F.lit(as_json), ArrayType(rows.schema[order].dataType))
-    strides = [2**power for power in reversed(range(max(n_cuts.bit_length(), 1)))]
+    return _count_at_or_below(literal, n_cuts, F.col(order))
+
+
+def _count_at_or_below(ascending: Column, length: int, value: Column) -> Column:
+    """How many items of a sorted array are at most `value`, found by binary search."""
+    strides = [2**power for power in reversed(range(max(length.bit_length(), 1)))]
 
     def advance(passed: Column, stride: Column) -> Column:
         ahead = passed + stride
-        return F.when(F.get(literal, ahead - 1) <= F.col(order), ahead).otherwise(passed)
+        return F.when(F.get(ascending, ahead - 1) <= value, ahead).otherwise(passed)
 
     return F.aggregate(F.lit(strides), F.lit(0), advance)
 
@@ -95,27 +103,31 @@ def _totals_by_slice(
 
     Carrying sums in by a union rather than a join shuffles the rows themselves only once.
     """
-    keys = [*by, "_slice"]
     weighted = sliced.selectExpr(
         "*", "true AS _is_row", *(f"{weight} AS _{name}" for name, weight in weights.items())
     )
-    sums = weighted.groupBy(*keys).agg(*exprs(*(f"sum(_{name}) AS _{name}" for name in weights)))
-    upto, whole = _windows(by, "_slice")
-    before = upto.replace("CURRENT ROW", "1 PRECEDING")
-    openers = sums.selectExpr(
-        *keys,
-        "false AS _is_row",
-        *(f"sum(_{name}) {before} AS _{name}" for name in weights),
-        *(f"sum(_{name}) {whole} AS {name}_total" for name in weights),
+    sums = {name: F.sum(f"_{name}") for name in weights}
+    slices = Window.partitionBy(*by).orderBy("_slice")
+    earlier_slices, all_slices = slices.rowsBetween(*BEFORE), slices.rowsBetween(*WHOLE)
+    openers = (
+        weighted.groupBy(*by, "_slice")
+        .agg(*(total.alias(f"_{name}") for name, total in sums.items()))
+        .select(
+            *by,
+            "_slice",
+            F.lit(False).alias("_is_row"),
+            *(total.over(earlier_slices).alias(f"_{name}") for name, total in sums.items()),
+            *(total.over(all_slices).alias(f"{name}_total") for name, total in sums.items()),
+        )
     )
-    in_slice, _ = _windows(keys, f"_is_row, {order}")
+    in_slice = Window.partitionBy(*by, "_slice").orderBy("_is_row", order).rowsBetween(*UP_TO)
     return (
         weighted.unionByName(openers, allowMissingColumns=True)
-        .selectExpr(
-            *(f"`{column}`" for column in sliced.columns),
+        .select(
+            *sliced.columns,
             "_is_row",
-            *(f"sum(_{name}) {in_slice} AS {name}_upto" for name in weights),
-            *(f"first({name}_total) {in_slice} AS {name}_total" for name in weights),
+            *(total.over(in_slice).alias(f"{name}_upto") for name, total in sums.items()),
+            *(F.first(f"{name}_total").over(in_slice).alias(f"{name}_total") for name in sums),
         )
         .where("_is_row")
         .drop("_slice", "_is_row")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from cardiflow.functions.sql import exprs, string
 from cardiflow.functions.values import binary_label, finite
 from cardiflow.operators.cleaning import drop_redeliveries
-from cardiflow.operators.evaluation import evaluate
+from cardiflow.operators.evaluation import evaluable, evaluate
 from cardiflow.operators.joins import lookup_join
 from cardiflow.operators.ordering import row_numbers
 from cardiflow.session import materialize_counted
@@ -60,6 +60,14 @@ def call_totals(predictions: DataFrame) -> DataFrame:
     )
 
 
+def call_accuracies(predictions: DataFrame) -> DataFrame:
+    """The balanced accuracy of each scoring call over those of its patients that have a label."""
+    columns = [*CALL, "prediction", "true_label"]
+    labelled = drop_redeliveries(evaluable(predictions, "true_label"), "prediction_id", columns)
+    scores = evaluate(labelled, CALL, "true_label")
+    return scores.selectExpr(*CALL, "n_records AS n_labelled", "balanced_accuracy")
+
+
 def audit_predictions(predictions: DataFrame) -> DataFrame:
     """Count each model version's invalid predictions; `passed` if there are none.
 

@@ -39,6 +39,13 @@ def load_clean_site_files(
     )
 
 
+def site_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the load: how many of each site's lines are rejected, duplicates or kept."""
+    lines, sites = _lines_and_sites(spark, data_dir)
+    collapsed = site_files.collapse_lines(site_files.parse_lines(lines, sites))
+    return site_files.load_report(collapsed, sites)
+
+
 def merge_site_delivery(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

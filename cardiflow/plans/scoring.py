@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardiflow.functions.scores import CONFUSION, SCORES
 from cardiflow.jobs.labels import merge_outcomes
-from cardiflow.jobs.score import run_scoring
+from cardiflow.jobs.score import intake_report, run_scoring, score_lines
 from cardiflow.models.screening import RESULT_COLUMNS, predict_with_each, with_results
-from cardiflow.models.store import load_models
+from cardiflow.models.store import load_model, load_models
 from cardiflow.operators import evaluation, predictions
 from cardiflow.plans.inputs import patients, records, saved_models_path
 from cardiflow.session import new_folder
 from cardiflow.sources.tables import read_table, table_path
+from cardiflow.sources.uploads import read_uploads
 
 
 def _score_requests(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
@@ -44,6 +45,13 @@ def score_uploaded_files(
     return run_scoring(spark, uploads, saved_models_path(data_dir), f"{folder}/log", folder).results
 
 
+def upload_intake_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per upload: why it is rejected, or else its range warning and its totals per class."""
+    uploads = read_uploads(spark, table_path(data_dir, "uploads"))
+    model = load_model(spark, saved_models_path(data_dir))
+    return intake_report(uploads.headers, score_lines(uploads.lines, model))
+
+
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """All saved models side by side on the cleaned records, with the best recall marked."""
     models = load_models(spark, saved_models_path(data_dir))

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardiflow.functions.sql import exprs, string
+from cardiflow.functions.sql import evaluated_once, exprs, string
 from cardiflow.functions.text import NUMBER, PADDING, is_blank, matches
 from cardiflow.session import literal_table
 from cardiflow.sources.files import FILE_NAME, require
@@ -57,12 +57,40 @@ def parse_lines(lines: DataFrame, sites: DataFrame, spec: TableSpec = HEART_EXAM
     record = f"from_csv(line, {string(doubles(spec.fields))}, {_CSV_OPTIONS})"
     return (
         lines.join(sites, "file_name")
-        .selectExpr("line_id", "source", "file_name", "line", f"{status} AS status")
+        .selectExpr("line_id", "source", "file_name", "line", evaluated_once(status=status))
         .selectExpr("*", f"if({IS_READABLE}, {record}, NULL) AS record")
         .select("line_id", "source", "file_name", "line", "status", "record.*")
     )
 
 
+def collapse_lines(parsed: DataFrame, spec: TableSpec = HEART_EXAMS) -> DataFrame:
+    """Collapse a source's lines with equal values to their lowest `line_id`, with `n_copies`.
+
+    Rejected lines stay apart by id, and only they take their text through the shuffle.
+    """
+    rejected = exprs(
+        f"if({IS_REJECTED}, line_id, NULL) AS rejected_id", f"if({IS_REJECTED}, line, NULL) AS line"
+    )
+    return (
+        parsed.groupBy("source", "status", *rejected, *spec.fields)
+        .agg(*exprs("min(line_id) AS line_id", "count(*) AS n_copies"))
+        .drop("rejected_id")
+    )
+
+
+def load_report(collapsed: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per site: its lines, and how many of them are rejected, duplicates and kept as records."""
+    counts = collapsed.groupBy("source").agg(
+        *exprs(
+            "sum(n_copies) AS n_lines",
+            f"sum(if({IS_REJECTED}, n_copies, 0)) AS n_rejected",
+            f"sum(if({IS_READABLE}, n_copies - 1, 0)) AS n_duplicates",
+            f"count_if({IS_READABLE}) AS n_records",
+        )
+    )
+    return sites.join(counts, "source", "left").fillna(0)
+
+
 def manifest(lines: DataFrame, sites: DataFrame) -> DataFrame:
     """One row per site: whether its file arrived, its number of lines and its size in bytes."""
     arrived = lines.groupBy("file_name").agg(
@@ -78,7 +106,10 @@ def manifest(lines: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def folder_manifest(folder: str, sites: DataFrame) -> DataFrame:
-    """One row per site: whether its file lies in `folder` and its size, from the listing alone."""
+    """One row per site: whether its file lies in `folder` and its size, from the listing alone.
+
+    Spark lists no empty files, so those count as absent.
+    """
     listing = sites.sparkSession.read.format("binaryFile").load(str(folder))
     arrived = listing.selectExpr(f"{FILE_NAME} AS file_name", "length AS size_bytes")
     return sites.join(arrived, "file_name", "left").selectExpr(

@@ -8,6 +8,9 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from cardiflow.jobs.ingest import read_labelled
+from cardiflow.models.logistic import LinearClassifier
+from cardiflow.models.preprocessing import InputCoding, PreprocessorModel
+from cardiflow.models.screening import ScreeningModel
 from cardiflow.session import BROADCAST_ROWS, CHECKPOINT_DIR, GROUP_ROWS, build_session, configured
 
 pytest.register_assert_rewrite("tests.support")
@@ -51,6 +54,13 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_labelled(spark, data_dir)
 
 
+@pytest.fixture(scope="session")
+def chol_model() -> ScreeningModel:
+    """Predicts disease if cholesterol is above 250; a missing reading counts as 200."""
+    inputs = PreprocessorModel([InputCoding("chol", fill=200.0, center=250.0, spread=50.0)])
+    return ScreeningModel(inputs, LinearClassifier(weights=(1.0,), intercept=0.0))
+
+
 @pytest.fixture
 def tight_limits(spark: SparkSession) -> Iterator[None]:
     """Limits so low that a few dozen rows take the paths meant for huge groups and lookups."""

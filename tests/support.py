@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,37 @@ def table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
     return literal_table(spark, ([row.get(it) for it in columns] for row in rows), SCHEMAS[name])
 
 
+def exam(**changes: object) -> dict:
+    """The features of a plausible patient, made up for the tests, with some changed or added."""
+    continuous = {"age": 57.0, "trestbps": 128.0, "chol": 231.0, "thalach": 152.0, "oldpeak": 0.6}
+    return continuous | {"sex": 1.0, "cp": 3.0, "fbs": 0.0, "restecg": 1.0, "exang": 0.0} | changes
+
+
+def labelled_points(spark: SparkSession, x: np.ndarray, labels: np.ndarray) -> DataFrame:
+    """Training rows with one input x0, x1, ... per column of `x`."""
+    inputs = {f"x{place}": column for place, column in enumerate(x.T)}
+    columns = {"record_id": np.arange(len(x)), "label": labels.astype(np.int32), **inputs}
+    return spark.createDataFrame(pa.table(columns))
+
+
+def column(rows: DataFrame, name: str, order: str = "record_id") -> np.ndarray:
+    """One column of a small result, sorted by another."""
+    return rows.toArrow().sort_by(order)[name].to_numpy()
+
+
+def ks_distance(first: Iterable[float], second: Iterable[float]) -> float:
+    """The largest gap between two empirical distribution functions, by trying every value."""
+    first, second = np.sort(list(first)), np.sort(list(second))
+    values = np.concatenate([first, second])
+    heights = [np.searchsorted(side, values, "right") / len(side) for side in (first, second)]
+    return float(np.abs(heights[0] - heights[1]).max())
+
+
+def text_of(folder: Path) -> str:
+    """All that Spark wrote to a folder of text, CSV or JSON files."""
+    return "".join(part.read_text(encoding="utf-8") for part in sorted(folder.glob("part-*")))
+
+
 def deliver(data_dir: Path, name: str, rows: DataFrame | pa.Table) -> None:
     """Add one more file to a table of a data folder."""
     folder = data_dir / f"{name}.parquet"
