@@ -24,6 +24,10 @@ _MODEL_HELP = "a saved model, such as <model_dir>/best, or a table of models"
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name and show the first rows of its result."""
     options = vars(_parser().parse_args(arguments))
+    if options["command"] == "queries":
+        for name, query in all_queries().items():
+            print(f"{name}: {query.__doc__}")
+        return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cardiflow").setLevel(logging.INFO)
     spark, job = build_session(f"cardiflow {options.pop('command')}"), options.pop("job")
@@ -72,8 +76,9 @@ def _parser() -> argparse.ArgumentParser:
     cycle.add_argument("data_dir", help="a folder with the tables exams, uploads and log_lines")
     cycle.add_argument("work_dir")
 
+    commands.add_parser("queries", help="List the ready-made queries.")
     query = command("query", _query, "Run a ready-made query and write result.parquet.")
-    query.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
+    query.add_argument("name", choices=all_queries(), metavar="name", help="as listed by `queries`")
     query.add_argument("data_dir")
     query.add_argument("output_dir")
     return parser

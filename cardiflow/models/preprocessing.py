@@ -80,7 +80,7 @@ def counts_outside_folds(
 
 @dataclass(frozen=True)
 class InputCoding:
-    """How one feature becomes a model input. Without a `fill` it had no values and stays null."""
+    """How one feature becomes a model input. Without a `fill` it had no values and is null."""
 
     feature: str
     fill: float | None
@@ -97,6 +97,8 @@ class InputCoding:
     @property
     def coded(self) -> str:
         """The filled value's place among the categories, -1 if absent, or else standardised."""
+        if self.fill is None:
+            return number(None)
         if self.categories:
             return f"array_position({array(map(number, self.categories))}, {self.filled}) - 1D"
         return f"({self.filled} - {number(self.center)}) / {number(self.spread)}"

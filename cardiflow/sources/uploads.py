@@ -50,17 +50,21 @@ def split_contents(uploads: DataFrame) -> Uploads:
 
 def _split_files(lines: DataFrame) -> Uploads:
     """Number the lines of real files, which may be far too large for one task each."""
-    filled, n_lines = materialize_counted(
-        lines.where(f"NOT {is_blank('line')}").withColumnRenamed("file_path", "upload_id")
+    kept, n_lines = materialize_counted(
+        lines.selectExpr(
+            "file_path AS upload_id", "line_id", f"if({is_blank('line')}, NULL, line) AS line"
+        )
     )
+    first_line = r"regexp_replace(min_by(line, nvl2(line, line_id, NULL)), '\r\\z', '')"
     headers = materialize(
-        filled.groupBy("upload_id").agg(
+        kept.groupBy("upload_id").agg(
             *exprs(
-                r"split(regexp_replace(min_by(line, line_id), '\r\\z', ''), ',') AS header",
-                "count(*) - 1 AS n_rows",
+                f"coalesce(split({first_line}, ','), array()) AS header",
+                "greatest(count(line) - 1, 0) AS n_rows",
             )
         )
     )
+    filled = kept.where("line IS NOT NULL")
     numbered = row_numbers(filled, ["upload_id"], "line_id", "line_no", max_rows=n_lines)
     data = numbered.where("line_no > 1").selectExpr("upload_id", "line_no - 1 AS row_no", "line")
     return Uploads(headers, lookup_join(data, headers.drop("n_rows"), ["upload_id"]))

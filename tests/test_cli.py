@@ -4,6 +4,7 @@ import pytest
 
 from cardiflow import cli
 from cardiflow.models.store import save_model
+from cardiflow.plans.catalog import all_queries
 from cardiflow.sources.tables import read_table, table_path
 from tests.support import rows_by
 
@@ -43,3 +44,9 @@ def test_the_cycle_monitors_the_model_that_it_trained(spark, run, data_dir, tmp_
     assert chol.acc_original == pytest.approx(tracked[chol.best_run, "balanced_accuracy"].value_num)
     assert chol.drift
     assert 0 < chol.n_disease_predicted < chol.n_patients_scored
+
+
+def test_every_query_is_listed_with_its_purpose(run):
+    purposes = dict(line.split(": ", 1) for line in run("queries").splitlines())
+    assert purposes.keys() == all_queries().keys()
+    assert all(purpose.endswith(".") for purpose in purposes.values())

@@ -45,8 +45,10 @@ def probabilities(fitted, sides) -> np.ndarray:
 
 def plain_tree(x: np.ndarray, labels: np.ndarray, **limits) -> Trees:
     """One tree on exactly the given records, without a bootstrap."""
+    distinct, point = np.unique(x, axis=0, return_inverse=True)
+    counts = np.stack([np.bincount(point, side) for side in (~labels, labels)])
     rng = SimpleNamespace(poisson=np.broadcast_to, random=np.random.default_rng(0).random)
-    return grow_trees(np.ascontiguousarray(x.T), np.stack([~labels, labels]), 1, rng, **limits)
+    return grow_trees(np.ascontiguousarray(distinct.T), counts, 1, rng, **limits)
 
 
 def leaf_of(trees: Trees, node: int, point: np.ndarray, max_depth=np.inf, min_split=0) -> int:

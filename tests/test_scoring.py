@@ -19,7 +19,7 @@ HEADER = "age,sex,cp,trestbps,chol,fbs,restecg,thalach,exang,oldpeak"
 
 # Uploads made up for the tests, some of them damaged on purpose.
 UPLOADS = {
-    1: f"﻿{HEADER}\r\n\r\n50,1,2,130, 300 ,0,0,150,0,.5\r\n130,1,2,130,,0,0,150,0,-1\r\n",
+    1: f"\ufeff{HEADER}\r\n\r\n50,1,2,130, 300 ,0,0,150,0,.5\r\n130,1,2,130,,0,0,150,0,-1\r\n",
     2: f" \nchol,target,ward,{HEADER}\n350,1,east,50,1,2,130,100,0,0,150,0,0",
     3: "age,sex,CP, trestbps,fbs,restecg,thalach,exang,oldpeak\n50,1,2,130,0,0,150,0,0",
     4: f"{HEADER}\n50,1,2,130,300,0,0,150,0,0\n50,1,2",
