@@ -4,13 +4,13 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardiflow.functions.sql import is_one_of
 from cardiflow.jobs.features import check_preprocessing
 from cardiflow.models.preprocessing import Preprocessor
 from cardiflow.operators import distributions, profiling
 from cardiflow.operators.cleaning import distinct_records, duplicates_by_source, with_label
+from cardiflow.operators.joins import join_per_feature
 from cardiflow.operators.ranges import check_ranges
 from cardiflow.operators.splits import holdout, summarize_split
 from cardiflow.session import concurrently, materialize
@@ -78,7 +78,7 @@ def _overview(tables: dict[str, DataFrame], spec: TableSpec) -> DataFrame:
     )
     overview = tables["description"]
     for other in others:
-        overview = overview.join(F.broadcast(other), "feature", "left")
+        overview = join_per_feature(overview, other, "left")
     is_continuous = is_one_of("feature", spec.continuous)
     return overview.selectExpr(
         "feature",

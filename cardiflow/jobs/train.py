@@ -3,6 +3,7 @@
 A model folder holds:
 
     best/                       the model that scoring and monitoring load
+    comparison.parquet          the runs from which `best` was chosen
     split.parquet               the hold-out that `best` was judged on
     run_records.parquet         every run's tags, params and metrics; only ever appended to
     runs/<round_id>/<run_name>/ each run's model, confusion matrix and per-class report
@@ -30,7 +31,7 @@ from cardiflow.operators import evaluation
 from cardiflow.operators.splits import holdout_and_folds
 from cardiflow.session import concurrently, literal_table, materialize
 from cardiflow.sources.run_log import RunRecord, append_runs, clock_id, write_confusion_matrices
-from cardiflow.sources.sinks import write_csv
+from cardiflow.sources.sinks import write_csv, write_table
 from cardiflow.sources.tables import doubles
 from cardiflow.spec import HEART_EXAMS, SEED, TableSpec
 
@@ -117,7 +118,7 @@ class Experiment:
         self.model_dir = model_dir
         self.spec = spec
         self.round_id = clock_id()
-        self.split = holdout_and_folds(records)
+        self.split = materialize(holdout_and_folds(records))
         self.training = self.split.where("NOT is_test")
         self.inputs = fit_inputs(self.training, spec)
 
@@ -190,8 +191,12 @@ def train_and_select(
     logger.info("Best model: %s, with recall %.4f", best.candidate.name, best.holdout.recall)
     n_train = write_split(experiment.split, model_dir).where("NOT is_test").count()
     save_model(spark, best.model, best_model_path(model_dir))
+    return write_table(_comparison(spark, runs, best, n_train), model_dir, "comparison")
 
-    comparison = [
+
+def _comparison(spark: SparkSession, runs: Sequence[Run], best: Run, n_train: int) -> DataFrame:
+    """One row per run, in a single partition so that they stay in order."""
+    rows = [
         (
             run.candidate.name,
             n_train,
@@ -204,7 +209,7 @@ def train_and_select(
     ]
     schema = f"""run_name string, n_train bigint, n_test bigint, selected_features array<string>,
         tn bigint, fp bigint, fn bigint, tp bigint, {doubles(SCORES)}, is_best boolean"""
-    return literal_table(spark, comparison, schema)
+    return literal_table(spark, rows, schema).coalesce(1)
 
 
 def train_candidate(

@@ -10,11 +10,11 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cardiflow.functions.sql import exprs
 from cardiflow.functions.values import finite
-from cardiflow.session import BROADCAST_ROWS, materialize, materialize_counted
+from cardiflow.operators.joins import broadcast_if_small
+from cardiflow.session import materialize, materialize_counted
 
 logger = logging.getLogger(__name__)
 
@@ -35,8 +35,7 @@ def fit_sigmoids(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     pending, n_pending = materialize_counted(_first_guess(margins, by))
     finished = []
     for _ in range(_MAX_STEPS):
-        small = n_pending <= BROADCAST_ROWS.of(rows.sparkSession)
-        trials = margins.join(F.broadcast(pending) if small else pending, list(by))
+        trials = margins.join(broadcast_if_small(pending, n_pending), list(by))
         state, n_pending = materialize_counted(_newton_step(trials, by), "NOT converged")
         finished.append(state.where("converged"))
         pending = state.where("NOT converged")

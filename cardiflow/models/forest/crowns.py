@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from cardiflow.functions.draws import uniform
 from cardiflow.functions.sql import exprs
-from cardiflow.models.forest.trees import LEAF, Trees, grow_trees
+from cardiflow.models.forest.growing import CellPoints, grow_trees
+from cardiflow.models.forest.trees import LEAF, Trees
 from cardiflow.session import CELL_POINTS
 
 TREES_PER_GROVE = 10
@@ -42,11 +43,9 @@ def as_matrix(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
     return np.stack([table[name].to_numpy() for name in columns])
 
 
-def training_arrays(points: pa.Table, inputs: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """A cell's points and class counts, sorted so that the order of arrival does not matter."""
-    x = as_matrix(points, inputs)
-    order = np.lexsort(x)
-    return x.take(order, axis=1), as_matrix(points, CLASS_COUNTS).take(order, axis=1)
+def cell_points(rows: pa.Table, inputs: Sequence[str]) -> CellPoints:
+    """The points and class counts in the rows of one cell."""
+    return CellPoints.of(as_matrix(rows, inputs), as_matrix(rows, CLASS_COUNTS))
 
 
 def deal_to_tasks(rows: DataFrame, key: str, n_groups: int) -> GroupedData:
@@ -123,10 +122,10 @@ class Crowns:
             .where(f"{draw} * n_points <= {limit}")
         )
 
-        def divide(cell_points: pa.Table) -> pa.Table:
-            cell, n_points = cell_points["cell"][0].as_py(), cell_points["n_points"][0].as_py()
+        def divide(rows: pa.Table) -> pa.Table:
+            cell, n_points = rows["cell"][0].as_py(), rows["n_points"][0].as_py()
             top = grow_trees(
-                *training_arrays(cell_points, inputs),
+                cell_points(rows, inputs),
                 n_trees=1,
                 rng=np.random.default_rng([seed, cell, 0]),
                 root_depth=Trees(*shared.value).depth[cell],

@@ -16,16 +16,17 @@ from cardiflow.models.base import Classifier, Learner
 from cardiflow.models.forest.crowns import (
     TREES_PER_GROVE,
     Crowns,
+    cell_points,
     deal_to_tasks,
-    training_arrays,
     with_axes,
 )
-from cardiflow.models.forest.trees import Trees, grow_trees
+from cardiflow.models.forest.growing import grow_trees
+from cardiflow.models.forest.trees import Trees
 from cardiflow.models.forest.voting import CellTable, Limits, mean_votes
 from cardiflow.session import literal_table, materialize, materialize_counted
 from cardiflow.spec import SEED
 
-_POINTS_PER_BATCH = 80_000
+_POINTS_PER_BATCH = 400_000
 _NODES_SCHEMA = "nodes array<binary>"
 _BRANCHES_SCHEMA = f"cell bigint, first_tree bigint, {_NODES_SCHEMA}"
 
@@ -170,18 +171,18 @@ def _decide(voted: DataFrame) -> DataFrame:
 
 
 def _grow_cell(
-    crowns: Broadcast, axes: Sequence[str], limits: Limits, seed: int, points: pa.Table
+    crowns: Broadcast, axes: Sequence[str], limits: Limits, seed: int, rows: pa.Table
 ) -> Iterator[tuple[int, Trees]]:
-    """Grow a grove's trees below one cell, as many at a time as fit the processor's cache."""
+    """Grow a grove's trees below one cell, in batches that bound a task's memory."""
     n_trees, max_depth, min_split = limits
-    grove, cell = points["grove"][0].as_py(), points["cell"][0].as_py()
-    x, counts = training_arrays(points, axes)
+    grove, cell = rows["grove"][0].as_py(), rows["cell"][0].as_py()
+    points = cell_points(rows, axes)
     depth = Trees(*crowns.value).depth[cell]
     rng = np.random.default_rng([seed, cell, 1])
     numbers = range(grove * TREES_PER_GROVE, min((grove + 1) * TREES_PER_GROVE, n_trees))
-    n_batches = min(math.ceil(len(numbers) * len(points) / _POINTS_PER_BATCH), len(numbers))
+    n_batches = min(math.ceil(len(numbers) * len(rows) / _POINTS_PER_BATCH), len(numbers))
     for batch in np.array_split(numbers, n_batches):
-        yield int(batch[0]), grow_trees(x, counts, len(batch), rng, depth, max_depth, min_split)
+        yield int(batch[0]), grow_trees(points, len(batch), rng, depth, max_depth, min_split)
 
 
 def _read_cell(branches: pa.Table) -> Iterator[tuple[int, Trees]]:

@@ -1,15 +1,13 @@
-"""Decision trees as flat arrays, and the numpy step that grows them on one bounded cell."""
+"""Decision trees as flat arrays, the form in which they are stored and shipped to tasks."""
 
-import math
 from typing import NamedTuple
 
 import numpy as np
 
 LEAF = -1
 
-# When a cell is divided for its size, an even split earns this bonus, next to a Gini gain of at
-# most 0.25. It decides only where the labels do not.
-_EVEN_SPLIT_BONUS = 0.005
+# The types of the fields of `Trees`, in their order.
+_STORED_TYPES = ("<i2", "<f4", "<i4", "<i2", "<f4", "<f4")
 
 
 class Trees(NamedTuple):
@@ -29,18 +27,18 @@ class Trees(NamedTuple):
     @classmethod
     def leaves(cls, n_nodes: int) -> "Trees":
         """Blank nodes in the types in which grown trees are stored."""
-        blank = cls(*(np.zeros(n_nodes, dtype) for dtype in STORED_TYPES))
+        blank = cls(*(np.zeros(n_nodes, dtype) for dtype in _STORED_TYPES))
         blank.feature[:] = LEAF
         return blank
 
     @classmethod
     def from_bytes(cls, columns: list[bytes]) -> "Trees":
         """The inverse of `to_bytes`."""
-        return cls(*map(np.frombuffer, columns, STORED_TYPES))
+        return cls(*map(np.frombuffer, columns, _STORED_TYPES))
 
     def to_bytes(self) -> list[bytes]:
         """One little-endian buffer per field."""
-        return [column.astype(dtype).tobytes() for column, dtype in zip(self, STORED_TYPES)]
+        return [column.astype(dtype).tobytes() for column, dtype in zip(self, _STORED_TYPES)]
 
     @property
     def n_trees(self) -> int:
@@ -73,127 +71,3 @@ class Trees(NamedTuple):
         splits = np.flatnonzero(self.feature != LEAF)
         gains = impurity[splits] - impurity[self.left[splits]] - impurity[self.left[splits] + 1]
         return np.bincount(self.feature[splits], np.maximum(gains, 0), n_features).astype(float)
-
-
-STORED_TYPES = ("<i2", "<f4", "<i4", "<i2", "<f4", "<f4")
-
-
-def grow_trees(
-    x: np.ndarray,
-    counts: np.ndarray,
-    n_trees: int,
-    rng: np.random.Generator,
-    root_depth: int = 0,
-    max_depth: float = math.inf,
-    min_split: int = 2,
-    max_leaf_share: float | None = None,
-) -> Trees:
-    """Grow trees of a random forest level by level, all open nodes of all trees at once.
-
-    Args:
-        x: distinct points, one per column, with a row per feature.
-        counts: two rows, each point's records without and with disease. Every tree draws its
-            own Poisson bootstrap from them.
-        max_leaf_share: if given, split by size instead of purity, until no leaf holds more than
-            this share of the points.
-    """
-    draws = rng.poisson(counts, (n_trees, *counts.shape)).astype(float)
-    draws[~draws.any(axis=(1, 2))] = counts
-    slot, point = np.nonzero(draws.any(axis=1))
-    ill = draws[slot, 1, point]
-    weight = draws[slot, 0, point] + ill
-    ranks = np.stack([np.unique(row, return_inverse=True)[1] for row in x])
-    ranks = ranks.astype(np.min_scalar_type(ranks.max()))
-    max_leaf = None if max_leaf_share is None else max(max_leaf_share * len(point) / n_trees, 1)
-
-    trees, n_nodes = Trees.leaves(2 * len(point)), n_trees
-    trees.depth[:n_trees] = root_depth
-    nodes, n_tried = np.arange(n_trees), math.isqrt(len(x))
-    while True:
-        sizes, total, total_ill = (np.bincount(slot, it, len(nodes)) for it in (None, weight, ill))
-        share = total_ill / np.maximum(total, 1)
-        occupied = sizes > 0
-        trees.weight[nodes[occupied]] = total[occupied]
-        trees.probability[nodes[occupied]] = share[occupied]
-        if max_leaf is None:
-            allowed = (total >= min_split) & (trees.depth[nodes] < max_depth)
-            is_open = allowed & (sizes > 1) & (share > 0) & (share < 1)
-        else:
-            is_open = sizes > max_leaf
-        if not is_open.any():
-            return Trees(*(column[:n_nodes] for column in trees))
-
-        kept = np.flatnonzero(is_open.take(slot))
-        point, weight, ill = point.take(kept), weight.take(kept), ill.take(kept)
-        slot, nodes = (np.cumsum(is_open) - 1).take(slot.take(kept)), nodes[is_open]
-        candidates = rng.random((len(nodes), len(x))).argsort(axis=1).T[:n_tried]
-        residual = ill - weight * share[is_open].take(slot)
-        feature, threshold = _best_splits(
-            x, ranks, candidates, slot, point, weight, residual, sizes[is_open], bool(max_leaf)
-        )
-
-        # A node whose candidates were all constant keeps its points and draws again.
-        split = feature != LEAF
-        if not split.any() and n_tried == len(x):
-            raise ValueError("The points must be distinct and free of NaN")
-        n_tried = math.isqrt(len(x)) if split.any() else len(x)
-        left = np.where(split, n_nodes + 2 * np.cumsum(split) - 2, nodes)
-        parents = nodes[split]
-        trees.feature[parents], trees.threshold[parents] = feature[split], threshold[split]
-        trees.left[parents] = left[split]
-        trees.depth[n_nodes : n_nodes + 2 * len(parents)] = np.repeat(trees.depth[parents] + 1, 2)
-        n_nodes += 2 * len(parents)
-        values = x.take((feature * x.shape[1]).take(slot) + point)
-        slot = 2 * slot + (values > threshold.take(slot))
-        nodes = np.column_stack([left, left + 1]).ravel()
-
-
-def _best_splits(
-    x: np.ndarray,
-    ranks: np.ndarray,
-    candidates: np.ndarray,
-    slot: np.ndarray,
-    point: np.ndarray,
-    weight: np.ndarray,
-    residual: np.ndarray,
-    sizes: np.ndarray,
-    favour_even: bool,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each open node's best feature and threshold among its candidates; `LEAF` if it has none.
-
-    With residuals taken from the node's own share of disease, the Gini gain of a cut is
-    proportional to the squared sum of those on its left, over the weights of both sides.
-    """
-    ends = np.cumsum(sizes)
-    starts = ends - sizes
-    totals = np.bincount(slot, weight)
-    weight_through = np.repeat(np.cumsum(totals), sizes)
-    weight_before = weight_through - np.repeat(totals, sizes)
-    narrow_slot = slot.astype(np.min_scalar_type(len(sizes)))
-
-    best_gain = np.full(len(sizes), -1.0)
-    best_feature = np.full(len(sizes), LEAF)
-    best_threshold = np.full(len(sizes), np.inf, x.dtype)
-    for feature in candidates:
-        rank = ranks.take((feature * x.shape[1]).take(slot) + point)
-        order = np.lexsort((rank, narrow_slot))
-        passed = np.cumsum(weight.take(order))
-        sides = np.maximum((passed - weight_before) * (weight_through - passed), 1)
-        gain = np.square(np.cumsum(residual.take(order))) / sides
-        if favour_even:
-            n_left = np.arange(1, len(order) + 1) - np.repeat(starts, sizes)
-            on_left = n_left / np.repeat(sizes, sizes)
-            gain += 4 * _EVEN_SPLIT_BONUS * on_left * (1 - on_left)
-        rank = rank.take(order)
-        gain[:-1] -= 2.0 * (rank[:-1] == rank[1:])
-        gain[ends - 1] = -1.0
-
-        top = np.maximum.reduceat(gain, starts)
-        better = np.flatnonzero(top > best_gain)
-        peaks = np.flatnonzero(gain == np.repeat(top, sizes))
-        cut = peaks[np.searchsorted(peaks, starts[better])]
-        below, above = (x[feature[better], point[order[at]]] for at in (cut, cut + 1))
-        middle = below / 2 + above / 2
-        best_threshold[better] = np.where((below <= middle) & (middle < above), middle, below)
-        best_gain[better], best_feature[better] = top[better], feature[better]
-    return best_feature, best_threshold

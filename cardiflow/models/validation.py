@@ -2,19 +2,22 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from cardiflow.functions.sql import as_rows, struct
 from cardiflow.models.base import Learner
 from cardiflow.models.forest import RandomForest, validate_forests
 from cardiflow.models.preprocessing import Preprocessor, PreprocessorModel
 from cardiflow.models.selection import select_by_importance
-from cardiflow.operators.evaluation import evaluate
-from cardiflow.session import concurrently, materialize
+from cardiflow.operators.evaluation import confusion, with_scores
+from cardiflow.session import concurrently, literal_table
 from cardiflow.spec import HEART_EXAMS, N_FOLDS, TableSpec
 
+_MATRIX_SCHEMA = "learner_no int, fold int, tn bigint, fp bigint, fn bigint, tp bigint"
+
 
 def cross_validate(
     records: DataFrame,
@@ -28,37 +31,35 @@ def cross_validate(
     classifier, so all learners share them. `records` must have a `fold` and be cheap to reread.
     """
     preprocessors = Preprocessor(spec).fit_per_fold(records, n_folds)
-    predictions = concurrently(
-        records.sparkSession,
-        (
-            partial(_predict_fold, records, fold, preprocessor, learners)
-            for fold, preprocessor in enumerate(preprocessors)
-        ),
+    validations = (
+        partial(_validate_fold, records, fold, preprocessor, learners)
+        for fold, preprocessor in enumerate(preprocessors)
     )
-    return materialize(evaluate(reduce(DataFrame.unionByName, predictions), ["learner_no", "fold"]))
+    matrices = chain.from_iterable(concurrently(records.sparkSession, validations))
+    return with_scores(literal_table(records.sparkSession, matrices, _MATRIX_SCHEMA))
 
 
-def _predict_fold(
+def _validate_fold(
     records: DataFrame, fold: int, preprocessor: PreprocessorModel, learners: Sequence[Learner]
-) -> DataFrame:
-    """Every learner's predictions for the records of one fold."""
+) -> list[Row]:
+    """One confusion matrix per learner. Forests that share a seed are grown together."""
     outside = records.where(f"fold != {fold}")
     inputs = preprocessor.only(select_by_importance(outside, preprocessor).selected)
     training = inputs.transform(outside)
     validation = inputs.transform(records.where(f"fold = {fold}"))
 
-    def alone(number: int) -> DataFrame:
+    def alone(number: int) -> list[Row]:
         predicted = learners[number].validate(training, validation, inputs.features)
-        return predicted.selectExpr("fold", "label", f"{number} AS learner_no", "prediction")
+        return _matrices(predicted.selectExpr("*", f"{number} AS learner_no"))
 
-    def together(numbers: Sequence[int]) -> DataFrame:
+    def together(numbers: Sequence[int]) -> list[Row]:
         forests = [learners[number] for number in numbers]
         answers = (
             struct(learner_no=str(number), prediction=f"int(probabilities[{place}] > 0.5D)")
             for place, number in enumerate(numbers)
         )
         voted = validate_forests(forests, training, validation, inputs.features)
-        return voted.selectExpr("fold", "label", as_rows(answers))
+        return _matrices(voted.selectExpr("fold", "label", as_rows(answers)))
 
     fits, forests_by_seed = [], defaultdict(list)
     for number, learner in enumerate(learners):
@@ -67,4 +68,8 @@ def _predict_fold(
         else:
             fits.append(partial(alone, number))
     fits += [partial(together, numbers) for numbers in forests_by_seed.values()]
-    return reduce(DataFrame.unionByName, concurrently(records.sparkSession, fits))
+    return list(chain.from_iterable(concurrently(records.sparkSession, fits)))
+
+
+def _matrices(predicted: DataFrame) -> list[Row]:
+    return confusion(predicted, ["learner_no", "fold"]).collect()

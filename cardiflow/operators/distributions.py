@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardiflow.functions.sql import exprs, is_one_of, string
 from cardiflow.functions.values import class_name, finite, percent
-from cardiflow.operators.joins import as_lookup
+from cardiflow.operators.joins import as_lookup, join_per_feature
 from cardiflow.operators.ordering import running_totals
 from cardiflow.session import literal_table, materialize_counted
 
@@ -145,8 +145,9 @@ def describe(counts: ValueCounts) -> DataFrame:
 
 def _beside(counts: ValueCounts, figures: DataFrame) -> DataFrame:
     """Put each distribution's one row of `figures` beside its value counts."""
-    renamed = figures.withColumnsRenamed({key: f"_{key}" for key in counts.keys})
-    lookup = as_lookup(renamed) if counts.by else F.broadcast(renamed)
+    if not counts.by:
+        return join_per_feature(counts.table, figures)
+    lookup = as_lookup(figures.withColumnsRenamed({key: f"_{key}" for key in counts.keys}))
     same = " AND ".join(f"{key} <=> _{key}" for key in counts.keys)
     return counts.table.join(lookup, F.expr(same)).drop(*(f"_{key}" for key in counts.keys))
 
@@ -185,8 +186,7 @@ def outlying_values(rows: DataFrame, features: Sequence[str], keep: Sequence[str
     """Every value outside its feature's fences, with the side it lies on. Reads `rows` twice."""
     fences = summarize(ValueCounts.of(rows, features)).selectExpr("feature", *FENCES)
     return (
-        long_form(rows, features, keep)
-        .join(F.broadcast(fences), "feature")
+        join_per_feature(long_form(rows, features, keep), fences)
         .where(IS_OUTLIER)
         .selectExpr(
             *keep, "feature", "value AS observed", "if(value < lower_bound, 'low', 'high') AS side"
@@ -214,7 +214,7 @@ def _shared_axes(counts: ValueCounts, n_steps: int) -> DataFrame:
     axes = counts.table.groupBy("feature").agg(
         *exprs("min(value) AS origin", f"(max(value) - min(value)) / {n_steps} AS step")
     )
-    return F.broadcast(axes.where("step > 0"))
+    return axes.where("step > 0")
 
 
 def _fill_axis(points: DataFrame, curve: Sequence[str], n_points: int) -> DataFrame:
@@ -238,8 +238,8 @@ def histograms(counts: ValueCounts, n_bins: int = 50) -> DataFrame:
     """Density histograms with bins that a feature's groups share; each group sums to 1."""
     place = f"int(least(floor((value - origin) / step + {SLACK}), {n_bins - 1}))"
     binned = (
-        counts.table.where("value IS NOT NULL")
-        .join(_shared_axes(counts, n_bins), "feature")
+        join_per_feature(counts.table, _shared_axes(counts, n_bins))
+        .where("value IS NOT NULL")
         .selectExpr("*", f"{place} AS place", "n AS height")
     )
     return _fill_axis(binned, [*counts.keys, "origin", "step"], n_bins).selectExpr(
@@ -271,12 +271,14 @@ def kernel_densities(counts: ValueCounts, n_points: int = 200) -> DataFrame:
 
     first, last = (nearest_place(f"center {sign} {_KERNEL_REACH} * bandwidth") for sign in "-+")
     distance = "((origin + place * step - center) / bandwidth)"
-    kernels = (
+    bins = (
         _beside(counts, bandwidths)
         .where("value IS NOT NULL")
         .groupBy(*curve, F.expr(f"rint(value / bandwidth * {_BINS_PER_BANDWIDTH}) AS bin"))
         .agg(*exprs("sum(n) AS weight", "sum(n * value) / sum(n) AS center"))
-        .join(_shared_axes(counts, n_points - 1), "feature")
+    )
+    kernels = (
+        join_per_feature(bins, _shared_axes(counts, n_points - 1))
         .selectExpr("*", f"explode(sequence({first}, {last})) AS place")
         .selectExpr("*", f"weight * exp(-{distance} * {distance} / 2) AS height")
     )

@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from cardiflow.session import BROADCAST_ROWS, materialize_counted
 
 
+def broadcast_if_small(table: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a narrow table of known length for broadcast, unless it is over the session's limit."""
+    return F.broadcast(table) if n_rows <= BROADCAST_ROWS.of(table.sparkSession) else table
+
+
 def as_lookup(table: DataFrame) -> DataFrame:
     """Materialise and count a narrow table, and mark it for broadcast if it is small.
 
     A larger table is left to a shuffle join. Because it then comes straight from storage, not
     from an aggregate on the join key, adaptive execution can split the other side's hot keys.
     """
-    kept, n_rows = materialize_counted(table)
-    return F.broadcast(kept) if n_rows <= BROADCAST_ROWS.of(table.sparkSession) else kept
+    return broadcast_if_small(*materialize_counted(table))
 
 
 def lookup_join(
@@ -23,3 +27,11 @@ def lookup_join(
 ) -> DataFrame:
     """Join `rows`, in which one key may be very frequent, to `table`; see `as_lookup`."""
     return rows.join(as_lookup(table), list(on), how)
+
+
+def join_per_feature(rows: DataFrame, figures: DataFrame, how: str = "inner") -> DataFrame:
+    """Join `figures` that have one row per `feature`.
+
+    The number of columns bounds them, however many rows there are, so they are always broadcast.
+    """
+    return rows.join(F.broadcast(figures), "feature", how)

@@ -179,6 +179,7 @@ def correlations(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
         ],
         "variable_a string, variable_b string, pair int",
     )
+    # One row per pair of variables, so the broadcast does not grow with the table.
     return cells.join(measured.hint("broadcast"), "pair", "left").selectExpr(
         "variable_a",
         "variable_b",

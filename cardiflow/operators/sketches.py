@@ -10,41 +10,49 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardiflow.functions.sql import array, exprs, number
+from cardiflow.functions.sql import array, exprs, string, struct
+from cardiflow.operators.cleaning import null_non_finite
 from cardiflow.operators.distributions import FENCES, IS_OUTLIER, QUARTILES, long_form
 from cardiflow.operators.drift import largest_gaps, tag_samples
+from cardiflow.operators.joins import join_per_feature
 from cardiflow.session import materialize
 
 
-def _sketched(shares: Iterable[float], rank_error: float) -> str:
-    wanted = array(f"{share}D" for share in shares)
-    return f"percentile_approx(value, {wanted}, {math.ceil(1 / rank_error)})"
+def _sketch(
+    rows: DataFrame,
+    features: Sequence[str],
+    by: Sequence[str],
+    shares: Iterable[float],
+    rank_error: float,
+) -> DataFrame:
+    """Per group and feature with values: exact count and extremes, and estimated `quantiles`."""
+    wanted, accuracy = array(f"{share}D" for share in shares), math.ceil(1 / rank_error)
+    per_feature = (
+        struct(
+            feature=string(name),
+            n_values=f"count({name})",
+            min_value=f"min({name})",
+            quantiles=f"percentile_approx({name}, {wanted}, {accuracy})",
+            max_value=f"max({name})",
+        )
+        for name in features
+    )
+    return (
+        null_non_finite(rows, features)
+        .groupBy(*by)
+        .agg(F.expr(f"{array(per_feature)} AS features"))
+        .selectExpr(*by, "inline(features)")
+        .where("n_values > 0")
+    )
 
 
 def approx_quartiles(
     rows: DataFrame, features: Sequence[str], by: Sequence[str] = (), rank_error: float = 0.005
 ) -> DataFrame:
     """Per group and feature with values: exact count and extremes, and estimated quartiles."""
-    return (
-        long_form(rows, features, by)
-        .where("value IS NOT NULL")
-        .groupBy(*by, "feature")
-        .agg(
-            *exprs(
-                "count(*) AS n_values",
-                "min(value) AS min_value",
-                f"{_sketched(QUARTILES.values(), rank_error)} AS quartiles",
-                "max(value) AS max_value",
-            )
-        )
-        .selectExpr(
-            *by,
-            "feature",
-            "n_values",
-            "min_value",
-            *(f"quartiles[{place}] AS {name}" for place, name in enumerate(QUARTILES)),
-            "max_value",
-        )
+    quartiles = (f"quantiles[{place}] AS {name}" for place, name in enumerate(QUARTILES))
+    return _sketch(rows, features, by, QUARTILES.values(), rank_error).selectExpr(
+        *by, "feature", "n_values", "min_value", *quartiles, "max_value"
     )
 
 
@@ -59,8 +67,7 @@ def approx_outliers(
     quartiles = approx_quartiles(rows, features, rank_error=rank_error)
     fences = materialize(quartiles.selectExpr("feature", "n_values", "q1", "q3", *FENCES))
     return (
-        long_form(rows, features)
-        .join(F.broadcast(fences), "feature")
+        join_per_feature(long_form(rows, features), fences)
         .groupBy(*fences.columns)
         .agg(F.expr(f"count_if({IS_OUTLIER}) AS outlier_count"))
     )
@@ -77,19 +84,14 @@ def approx_distances(
     """
     n_quantiles = math.ceil(2 / max_error)
     shares = (step / n_quantiles for step in range(1, n_quantiles + 1))
-    sketches = materialize(
-        tag_samples(reference, current, features)
-        .groupBy("feature", "is_current")
-        .agg(*exprs("count(*) AS n_values", f"{_sketched(shares, max_error / 4)} AS quantiles"))
-    )
-    stand_ins = sketches.selectExpr("*", "1 AS n", "explode(quantiles) AS value")
-    gaps = largest_gaps(stand_ins, by=()).select("feature", "stat")
+    samples = tag_samples(reference, current, features)
+    sketches = materialize(_sketch(samples, features, ["is_current"], shares, max_error / 4))
+    stand_ins = sketches.withColumn("value", F.explode("quantiles"))
+    gaps = largest_gaps(stand_ins).select("feature", "stat")
     sizes = sketches.groupBy("feature").agg(
         *exprs(
             "sum(if(is_current, 0, n_values)) AS n_reference",
             "sum(if(is_current, n_values, 0)) AS n_current",
         )
     )
-    return sizes.join(F.broadcast(gaps), "feature").selectExpr(
-        "*", f"{number(max_error)} AS error_bound"
-    )
+    return join_per_feature(sizes, gaps).withColumn("error_bound", F.lit(max_error))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardiflow.functions.sql import exprs
 from cardiflow.jobs import ingest
+from cardiflow.jobs.deliveries import merge_delivery
 from cardiflow.operators import cleaning, ranges
 from cardiflow.plans.inputs import patients, records
 from cardiflow.session import new_folder
@@ -52,7 +53,7 @@ def merge_site_delivery(
     """Merge the sites' files into a store that starts as the exams; count what each site adds."""
     store_dir = output_dir or new_folder(spark, "store")
     exams = read_table(spark, data_dir, "exams")
-    return ingest.merge_delivery(*_lines_and_sites(spark, data_dir), store_dir, earlier=exams)
+    return merge_delivery(*_lines_and_sites(spark, data_dir), store_dir, earlier=exams)
 
 
 def upload_column_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,12 +40,10 @@ def split_contents(uploads: DataFrame) -> Uploads:
     files = uploads.selectExpr(
         "upload_id", f"filter({lines}, line -> NOT {is_blank('line')}) AS lines"
     ).selectExpr("*", "coalesce(split(get(lines, 0), ','), array()) AS header")
-    return Uploads(
-        files.selectExpr("upload_id", "header", "greatest(size(lines) - 1L, 0) AS n_rows"),
-        files.selectExpr("upload_id", "header", "posexplode(lines) AS (row_no, line)").where(
-            "row_no > 0"
-        ),
-    )
+    headers = files.selectExpr("upload_id", "header", "greatest(size(lines) - 1L, 0) AS n_rows")
+    # Before a plain explode Spark would test for empty arrays, splitting each file twice more.
+    numbered = files.selectExpr("upload_id", "header", "posexplode_outer(lines) AS (row_no, line)")
+    return Uploads(headers, numbered.where("row_no > 0"))
 
 
 def _split_files(lines: DataFrame) -> Uploads:

@@ -10,7 +10,6 @@ from cardiflow.functions.sql import string
 from cardiflow.operators import drift
 from cardiflow.operators.distributions import ValueCounts, count_values
 from cardiflow.operators.evaluation import evaluable, evaluate
-from cardiflow.operators.joins import lookup_join
 from cardiflow.operators.ranges import range_counts
 from cardiflow.session import materialize_counted
 from cardiflow.sources.sinks import write_partitions, write_table
@@ -85,7 +84,8 @@ def daily_drift(
     """Keep a daily test of the feed against the fixed training `records` in `report`.
 
     Each micro-batch adds its value counts to a table. The days it touched are then tested again
-    from their counts, and only their partitions of the report are replaced.
+    from their counts, and only their partitions of the report are replaced. Counts of earlier
+    days are skipped at the scan.
     """
     spark, path = requests.sparkSession, table_path(output_dir, "report")
     counts = BatchTable(spark, table_path(output_dir, "counts"), _COUNTS)
@@ -94,8 +94,10 @@ def daily_drift(
     def revise(batch: DataFrame, batch_no: int) -> None:
         counts.write(count_values(batch, spec.continuous, ["request_day"]), batch_no)
         touched = counts.read_batch(batch_no).select("request_day").distinct()
+        [first_day] = touched.agg(F.min("request_day")).first()
+        recent = counts.read().where(F.col("request_day") >= F.lit(first_day))
         table, n_rows = materialize_counted(
-            lookup_join(counts.read(), touched, ["request_day"], "left_semi")
+            recent.join(touched, "request_day", "left_semi")
             .groupBy("request_day", "feature", "value")
             .agg(F.expr("sum(n) AS n"))
         )

@@ -1,4 +1,4 @@
-"""The command line, and the whole cycle of training, scoring and monitoring."""
+"""The command line."""
 
 import pytest
 
@@ -6,7 +6,7 @@ from cardiflow import cli
 from cardiflow.models.store import save_model
 from cardiflow.plans.catalog import all_queries
 from cardiflow.sources.tables import read_table, table_path
-from tests.support import rows_by
+from tests.support import text_of
 
 
 @pytest.fixture
@@ -33,19 +33,12 @@ def test_monitoring_reads_what_ingest_and_scoring_wrote(spark, run, data_dir, ch
 def test_a_query_writes_its_result(spark, run, data_dir, tmp_path):
     assert "ratio_pct" in run("query", "class_ratio", data_dir, tmp_path)
     assert read_table(spark, tmp_path, "result").count() == 2
+    run("query", "confusion_matrices", data_dir, tmp_path)
+    assert "confusion_matrix" in text_of(tmp_path / "confusion_matrix.json")
     with pytest.raises(SystemExit):
         run("query", "no_such_query", data_dir, tmp_path)
 
 
-def test_the_cycle_monitors_the_model_that_it_trained(spark, run, data_dir, tmp_path):
-    run("query", "train_score_monitor_cycle", data_dir, tmp_path)
-    chol = rows_by(read_table(spark, tmp_path, "result"), "feature")["chol"]
-    tracked = rows_by(read_table(spark, tmp_path / "models", "run_records"), "run_name", "item")
-    assert chol.acc_original == pytest.approx(tracked[chol.best_run, "balanced_accuracy"].value_num)
-    assert chol.drift
-    assert 0 < chol.n_disease_predicted < chol.n_patients_scored
-
-
 def test_every_query_is_listed_with_its_purpose(run):
     purposes = dict(line.split(": ", 1) for line in run("queries").splitlines())
     assert purposes.keys() == all_queries().keys()

@@ -7,7 +7,8 @@ import pytest
 
 from cardiflow.models.forest import RandomForest, validate_forests
 from cardiflow.models.forest.crowns import TREES_PER_GROVE
-from cardiflow.models.forest.trees import LEAF, Trees, grow_trees
+from cardiflow.models.forest.growing import CellPoints, grow_trees
+from cardiflow.models.forest.trees import LEAF, Trees
 from cardiflow.session import CELL_POINTS, GROUP_ROWS, configured
 from tests.support import column, labelled_points
 
@@ -48,7 +49,7 @@ def plain_tree(x: np.ndarray, labels: np.ndarray, **limits) -> Trees:
     distinct, point = np.unique(x, axis=0, return_inverse=True)
     counts = np.stack([np.bincount(point, side) for side in (~labels, labels)])
     rng = SimpleNamespace(poisson=np.broadcast_to, random=np.random.default_rng(0).random)
-    return grow_trees(np.ascontiguousarray(distinct.T), counts, 1, rng, **limits)
+    return grow_trees(CellPoints.of(distinct.T, counts), 1, rng, **limits)
 
 
 def leaf_of(trees: Trees, node: int, point: np.ndarray, max_depth=np.inf, min_split=0) -> int:

@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from cardiflow.jobs import ingest
+from cardiflow.jobs import deliveries, ingest
 from cardiflow.plans import exploration, intake
 from cardiflow.sources import site_files
 from cardiflow.sources.tables import read_table
@@ -93,12 +93,13 @@ def test_the_manifest_of_a_folder(sites, arrivals):
     assert (found["south"].size_bytes, found["west"].size_bytes) == (len(ILL) + 1, None)
 
 
+@pytest.mark.usefixtures("any_limits")
 def test_a_delivery_is_inserted_once(spark, sites, tmp_path):
     earlier = table(spark, "exams", [{"source": "south", "age": NAN}, {"source": "south"}])
     delivery = lines_of(spark, "south.data", ILL, ILL_RESPELT, "," * 13, "cut,short")
 
     def merge(lines, known=None):
-        return ingest.merge_delivery(lines, sites, tmp_path, known).collect()
+        return deliveries.merge_delivery(lines, sites, tmp_path, known).collect()
 
     assert merge(delivery, earlier) == [("south", 1, 3, 1, 2)]
     assert merge(delivery, earlier) == [("south", 2, 3, 0, 2)]
@@ -106,7 +107,7 @@ def test_a_delivery_is_inserted_once(spark, sites, tmp_path):
         ("south", 2, 0, 0, 2),
         ("west", 0, 1, 1, 1),
     ]
-    assert read_table(spark, tmp_path, ingest.STORE_TABLE).count() == 3
+    assert read_table(spark, tmp_path, deliveries.STORE_TABLE).count() == 3
 
 
 def test_dropping_sparse_columns_keeps_all_rows(spark, data_dir, tmp_path):
