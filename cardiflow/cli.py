@@ -31,7 +31,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cardiflow").setLevel(logging.INFO)
     spark, job = build_session(f"cardiflow {options.pop('command')}"), options.pop("job")
-    job(spark, **options).show(truncate=False)
+    try:
+        job(spark, **options).show(truncate=False)
+    except FileNotFoundError as error:
+        raise SystemExit(str(error)) from error
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -85,7 +88,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _score(spark: SparkSession, **options: str | None) -> DataFrame:
-    return run_scoring(spark, **options).results
+    """Rejected files do not hold up the others, but the command fails if no file was usable."""
+    results, intake = run_scoring(spark, **options)
+    if intake.where("status = 'ok'").isEmpty():
+        raise SystemExit("None of the input files could be scored")
+    return results
 
 
 def _query(spark: SparkSession, name: str, data_dir: str, output_dir: str) -> DataFrame:

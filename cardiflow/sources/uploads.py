@@ -27,7 +27,10 @@ class Uploads(NamedTuple):
 
 
 def read_uploads(spark: SparkSession, path: str) -> Uploads:
-    """Read an `uploads` table, or CSV files, which are then identified by their paths."""
+    """Read an `uploads` table, or CSV files, which are then identified by their paths.
+
+    Spark lists no files of zero bytes, so those go unnoticed.
+    """
     require(spark, path, "input")
     if is_table(path):
         return split_contents(spark.read.schema(SCHEMAS["uploads"]).parquet(str(path)))

@@ -49,6 +49,16 @@ def ks_distance(first: Iterable[float], second: Iterable[float]) -> float:
     return float(np.abs(heights[0] - heights[1]).max())
 
 
+def exact_ks_p_value(stat: float, n: int, m: int) -> float:
+    """Count, in whole numbers, the lattice paths whose gap always stays below `stat`."""
+    gap, paths = round(stat * n * m), [1] + [0] * m
+    for i in range(n + 1):
+        for j in range(m + 1):
+            arriving = paths[j] + (paths[j - 1] if j else 0)
+            paths[j] = arriving if abs(i * m - j * n) < gap else 0
+    return (math.comb(n + m, n) - paths[m]) / math.comb(n + m, n)
+
+
 def text_of(folder: Path) -> str:
     """All that Spark wrote to a folder of text, CSV or JSON files."""
     return "".join(part.read_text(encoding="utf-8") for part in sorted(folder.glob("part-*")))

@@ -30,6 +30,16 @@ def test_monitoring_reads_what_ingest_and_scoring_wrote(spark, run, data_dir, ch
     assert not read_table(spark, reports, "log_lines").where("log_name LIKE '%.txt'").isEmpty()
 
 
+def test_scoring_fails_without_a_model_or_without_a_usable_file(spark, run, chol_model, tmp_path):
+    (tmp_path / "patients.csv").write_text("age,sex\n50,1\n")
+    arguments = ("score", tmp_path / "patients.csv", tmp_path / "model", tmp_path / "log")
+    with pytest.raises(SystemExit, match="no saved model"):
+        run(*arguments)
+    save_model(spark, chol_model, tmp_path / "model")
+    with pytest.raises(SystemExit, match="None of the input files"):
+        run(*arguments)
+
+
 def test_a_query_writes_its_result(spark, run, data_dir, tmp_path):
     assert "ratio_pct" in run("query", "class_ratio", data_dir, tmp_path)
     assert read_table(spark, tmp_path, "result").count() == 2

@@ -1,5 +1,7 @@
 """Kolmogorov-Smirnov distances against brute force, and the shift that provokes drift."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,8 +9,10 @@ import pytest
 from cardiflow.operators import drift, sketches
 from cardiflow.operators.distributions import ValueCounts
 from cardiflow.plans import monitoring
+from cardiflow.plans.inputs import patients
 from cardiflow.session import literal_table
-from tests.support import NAN, column, deliver, ks_distance, rows_by, table
+from cardiflow.spec import HEART_EXAMS
+from tests.support import NAN, column, deliver, exact_ks_p_value, ks_distance, rows_by, table
 
 
 def sample(seed: int, n_rows: int, mean: float) -> dict[str, np.ndarray]:
@@ -79,6 +83,23 @@ def test_a_batch_is_compared_with_the_one_before_it_at_its_own_site(spark, tmp_p
     ]
 
 
+def test_consecutive_batches_of_the_sample_match_brute_force(spark, data_dir):
+    requests = patients(spark, data_dir, keep=["source", "batch_id"]).toPandas()
+    expected = {}
+    for source, rows in requests.groupby("source"):
+        for (_, previous), (batch_id, current) in pairwise(rows.groupby("batch_id")):
+            for name in HEART_EXAMS.continuous:
+                first, second = previous[name].dropna(), current[name].dropna()
+                if len(first) and len(second):
+                    stat = ks_distance(first, second)
+                    p_value = exact_ks_p_value(stat, len(first), len(second))
+                    expected[source, batch_id, name] = (stat, p_value * (p_value >= 1e-5))
+    report = monitoring.ks_exact_consecutive_batches(spark, data_dir)
+    found = rows_by(report, "source", "batch_id", "feature")
+    assert expected
+    assert {key: pytest.approx((row.stat, row.p_value)) for key, row in found.items()} == expected
+
+
 def test_samples_too_large_for_the_exact_test_get_the_asymptotic_one(spark):
     schema = "n_reference bigint, n_current bigint, stat double"
     tests = literal_table(spark, [(10_000, 4, 0.5), (10_004, 4, 0.5)], schema)

@@ -9,7 +9,7 @@ import pytest
 
 from cardiflow.functions import draws, kolmogorov, scores, sql, text, values
 from cardiflow.session import literal_table
-from tests.support import INF, NAN
+from tests.support import INF, NAN, exact_ks_p_value
 
 
 def evaluated(spark, expression, inputs, dtype="string"):
@@ -102,6 +102,15 @@ def test_exact_p_values_match_an_enumeration_of_all_interleavings(spark):
     assert found == pytest.approx(expected, abs=1e-12)
 
 
+def test_exact_p_values_of_unequal_samples_match_whole_number_counts(spark):
+    sizes = [(730, 185), (185, 730), (2000, 25), (900, 3), (40, 39)]
+    gaps = [(round(share * n * m), n, m) for n, m in sizes for share in (0.04, 0.23, 0.6)]
+    tests = [(gap / (n * m), n, m) for gap, n, m in gaps]
+    rows = literal_table(spark, tests, "stat double, n bigint, m bigint")
+    found = [row[0] for row in rows.select(kolmogorov.exact_p_value("stat", "n", "m")).collect()]
+    assert found == pytest.approx([exact_ks_p_value(*test) for test in tests], rel=1e-9, abs=0)
+
+
 def test_exact_p_value_of_large_equal_samples_matches_its_closed_form(spark):
     n, gap = 5000, 130
     terms = ((-1) ** (k - 1) * math.comb(2 * n, n - k * gap) for k in range(1, n // gap + 1))

@@ -13,7 +13,7 @@ from cardiflow.operators.splits import holdout
 from cardiflow.plans import logs, monitoring
 from cardiflow.sources import prediction_log
 from cardiflow.sources.tables import read_table
-from tests.support import exam, ks_distance, rows_by, table, text_of
+from tests.support import exact_ks_p_value, exam, ks_distance, rows_by, table, text_of
 
 
 def test_drift_and_accuracies_match_brute_force(spark, records, chol_model, tmp_path, caplog):
@@ -29,8 +29,10 @@ def test_drift_and_accuracies_match_brute_force(spark, records, chol_model, tmp_
     )
     assert len(report) == 5
     for name, row in report.items():
-        distance = ks_distance(training[name].dropna(), shifted[name].dropna())
+        samples = training[name].dropna(), shifted[name].dropna()
+        distance = ks_distance(*samples)
         assert (row.n_test, row.stat) == (len(held_out), round(distance, 4))
+        assert row.p_value == round(exact_ks_p_value(distance, *map(len, samples)), 4)
         assert row[-3:] == pytest.approx((before, after, before - after))
     assert report["chol"].drift
     assert "Drift detected in" in caplog.text
