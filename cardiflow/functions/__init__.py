@@ -1,5 +1 @@
-"""Reusable Spark SQL expressions.
-
-The builders take and return SQL text. A wide projection then reaches the JVM in one call instead
-of one per operator, and everything stays inside Catalyst.
-"""
+"""Reusable column expressions."""

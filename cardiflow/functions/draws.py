@@ -3,19 +3,24 @@
 Unlike `rand` and `randn` they do not change with partitioning, row order or task retries.
 """
 
+import math
 
-def random_long(key: str, seed: int) -> str:
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def random_long(seed: int, *key: Column | str) -> Column:
     """A 64-bit draw, uniform over all bigints."""
-    return f"xxhash64({int(seed)}L, {key})"
+    return F.xxhash64(F.lit(seed).cast("bigint"), *key)
 
 
-def uniform(key: str, seed: int, purpose: str) -> str:
+def uniform(seed: int, purpose: str, *key: Column | str) -> Column:
     """A draw from (0, 1]; draws for different purposes are independent of each other."""
-    bits = random_long(f"'{purpose}', {key}", seed)
-    return f"((shiftrightunsigned({bits}, 11) + 1) / pow(2, 53))"
+    bits = F.shiftrightunsigned(random_long(seed, F.lit(purpose), *key), 11)
+    return (bits + 1) / 2.0**53
 
 
-def normal(key: str, seed: int) -> str:
+def normal(seed: int, *key: Column | str) -> Column:
     """A standard normal draw, by the Box-Muller transform."""
-    radius, angle = uniform(key, seed, "radius"), uniform(key, seed, "angle")
-    return f"(sqrt(-2 * ln({radius})) * cos(2 * pi() * {angle}))"
+    radius = F.sqrt(-2 * F.log(uniform(seed, "radius", *key)))
+    return radius * F.cos(math.tau * uniform(seed, "angle", *key))

@@ -1,60 +1,60 @@
 """Classification scores, with class 1 (disease) as the positive class."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from cardiflow.functions.structs import record
+
 CONFUSION = ("tn", "fp", "fn", "tp")
+SCORES = ("balanced_accuracy", "precision", "recall", "f1_score")
 
 
-def confusion_counts(label: str, prediction: str) -> list[str]:
+def confusion_counts(label: Column, prediction: Column) -> list[Column]:
     """Aggregates for the four cells of the confusion matrix."""
     cells = zip(CONFUSION, [(0, 0), (0, 1), (1, 0), (1, 1)])
     return [
-        f"count_if({label} = {truth} AND {prediction} = {answer}) AS {name}"
+        F.count_if((label == truth) & (prediction == answer)).alias(name)
         for name, (truth, answer) in cells
     ]
 
 
-def class_scores(hits: str, false_alarms: str, misses: str) -> dict[str, str]:
+def class_scores(hits: Column, false_alarms: Column, misses: Column) -> dict[str, Column]:
     """Precision, recall and F1 of one class; each is 0 where its denominator is."""
     fractions = {
-        "precision": (hits, f"{hits} + {false_alarms}"),
-        "recall": (hits, f"{hits} + {misses}"),
-        "f1_score": (f"2 * {hits}", f"2 * {hits} + {false_alarms} + {misses}"),
-    }
-    return {
-        name: f"coalesce(try_divide({top}, {bottom}), 0D)"
-        for name, (top, bottom) in fractions.items()
+        "precision": (hits, hits + false_alarms),
+        "recall": (hits, hits + misses),
+        "f1_score": (2 * hits, 2 * hits + false_alarms + misses),
     }
+    return {name: F.coalesce(F.try_divide(*parts), F.lit(0.0)) for name, parts in fractions.items()}
 
 
-_SPECIFICITY = "try_divide(tn, tn + fp)"
-_SENSITIVITY = "try_divide(tp, tp + fn)"
-
-# The four headline scores over the columns tn, fp, fn and tp. Balanced accuracy is the mean
-# recall of the classes that occur in the truth.
-SCORES = {
-    "balanced_accuracy": (
-        f"coalesce(({_SPECIFICITY} + {_SENSITIVITY}) / 2, {_SPECIFICITY}, {_SENSITIVITY})"
-    ),
-    **class_scores("tp", "fp", "fn"),
-}
-
-MATRIX_JSON = "format_string('[[%d, %d], [%d, %d]]', tn, fp, fn, tp)"
+def balanced_accuracy(tn: Column, fp: Column, fn: Column, tp: Column) -> Column:
+    """The mean recall of the classes that occur in the truth; null if none does."""
+    specificity, sensitivity = F.try_divide(tn, tn + fp), F.try_divide(tp, tp + fn)
+    return F.coalesce((specificity + sensitivity) / 2, specificity, sensitivity)
 
 
-def list_balanced_accuracy(labels: str, predictions: str) -> str:
+def list_balanced_accuracy(labels: Column, predictions: Column) -> Column:
     """Mean recall over the distinct values of two aligned, non-empty integer arrays.
 
     Items are sorted by label and folded once, so the cost does not depend on how many distinct
-    labels a list holds.
+    labels a list holds. The fold carries the `hits` among the items `seen` of the current label,
+    and the summed `recalls` of the labels before it.
     """
-    items = f"""sort_array(zip_with({labels}, {predictions},
-        (truth, answer) -> named_struct('truth', truth, 'hit', int(truth = answer))))"""
-    return f"""aggregate(
-        {items},
-        named_struct('truth', int(NULL), 'hits', 0, 'seen', 1, 'recalls', 0D, 'classes', 0),
-        (run, item) -> if(
-            item.truth = run.truth,
-            named_struct('truth', item.truth, 'hits', run.hits + item.hit, 'seen', run.seen + 1,
-                         'recalls', run.recalls, 'classes', run.classes),
-            named_struct('truth', item.truth, 'hits', item.hit, 'seen', 1,
-                         'recalls', run.recalls + run.hits / run.seen, 'classes', run.classes + 1)),
-        run -> (run.recalls + run.hits / run.seen) / run.classes)"""
+
+    def judged(truth: Column, answer: Column) -> Column:
+        return record(truth=truth, hit=(truth == answer).cast("int"))
+
+    def recalls(run: Column) -> Column:
+        return run.recalls + run.hits / run.seen
+
+    def take_in(run: Column, item: Column) -> Column:
+        same_label = run.withField("hits", run.hits + item.hit).withField("seen", run.seen + 1)
+        next_label = record(
+            truth=item.truth, hits=item.hit, seen=1, recalls=recalls(run), labels=run.labels + 1
+        )
+        return F.when(item.truth == run.truth, same_label).otherwise(next_label)
+
+    items = F.sort_array(F.zip_with(labels, predictions, judged))
+    start = record(truth=F.lit(None).cast("int"), hits=0, seen=1, recalls=0.0, labels=0)
+    return F.aggregate(items, start, take_in, lambda run: recalls(run) / run.labels)

@@ -4,7 +4,8 @@ Readers give null for anything that does not match the form exactly. Repetitions
 are possessive, so a list of any length is matched without backtracking or deep recursion.
 """
 
-from cardiflow.functions.sql import string
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 PADDING = r"[ \t\r]*+"
 NUMBER = r"-?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
@@ -15,48 +16,57 @@ _PAIR = rf"\[ *+{_DECIMAL} *+, *+{_DECIMAL} *+\]"
 _TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
-def strip(text: str) -> str:
+def strip(text: Column) -> Column:
     """`text` without the spaces, tabs and carriage returns around it."""
-    return rf"btrim({text}, ' \t\r')"
+    return F.btrim(text, F.lit(" \t\r"))
 
 
-def matches(text: str, pattern: str) -> str:
+def matches(text: Column, pattern: str) -> Column:
     """Whether all of `text` matches the regular expression."""
-    anchored = string(rf"^(?:{pattern})\z")
-    return f"({text} RLIKE {anchored})"
+    return text.rlike(rf"^(?:{pattern})\z")
 
 
-def is_blank(text: str) -> str:
+def is_blank(text: Column) -> Column:
     """Whether `text` holds nothing but padding."""
     return matches(text, PADDING)
 
 
-def _is_list_of(text: str, item: str) -> str:
+def _is_list_of(text: Column, item: str) -> Column:
     return matches(text, rf"\[ *+(?:{item}(?: *+, *+{item})*+ *+)?\]")
 
 
-def read_integer_list(text: str) -> str:
+def read_integer_list(text: Column) -> Column:
     """Read a list such as `[0, 1, 1]` as `array<int>`."""
-    return f"if({_is_list_of(text, _INTEGER)}, from_json({text}, 'array<int>'), NULL)"
+    return F.when(_is_list_of(text, _INTEGER), F.from_json(text, "array<int>"))
 
 
-def read_pair_list(text: str) -> str:
+def read_pair_list(text: Column) -> Column:
     """Read a list such as `[[0.25, 0.75], [1.0, 0.0]]` as `array<array<double>>`."""
-    parsed = f"from_json({text}, 'array<array<double>>', map('allowNumericLeadingZeros', 'true'))"
-    return f"if({_is_list_of(text, _PAIR)}, {parsed}, NULL)"
+    parsed = F.from_json(text, "array<array<double>>", {"allowNumericLeadingZeros": "true"})
+    return F.when(_is_list_of(text, _PAIR), parsed)
 
 
-def read_time(text: str) -> str:
+def read_time(text: Column) -> Column:
     """Read a real date and time written as `YYYY-MM-DD HH:MM:SS`, without a zone."""
-    return f"if({matches(text, _TIME)}, try_cast({text} AS timestamp_ntz), NULL)"
+    return F.when(matches(text, _TIME), text.try_cast("timestamp_ntz"))
 
 
-def write_time(time: str) -> str:
+def write_time(time: Column) -> Column:
     """Write a time as `YYYY-MM-DD HH:MM:SS`, cutting fractions of a second."""
-    return f"substring_index(string({time}), '.', 1)"
+    return F.substring_index(time.cast("string"), ".", 1)
 
 
-def write_probability(value: str) -> str:
+def write_probability(value: Column) -> Column:
     """Write a finite number with 1 to 4 decimals and no exponent, such as `1.0` or `0.0001`."""
-    fixed = f"coalesce(string(try_cast({value} AS decimal(18, 4))), format_string('%.4f', {value}))"
-    return f"regexp_replace({fixed}, '0{{1,3}}$', '')"
+    as_decimal = value.try_cast("decimal(18, 4)").cast("string")
+    return F.regexp_replace(F.coalesce(as_decimal, F.format_string("%.4f", value)), "0{1,3}$", "")
+
+
+def write_items(items: Column) -> Column:
+    """Write an array as the inside of a list, such as `0, 1, 1`."""
+    return F.array_join(items.cast("array<string>"), ", ")
+
+
+def write_list(items: Column) -> Column:
+    """Write an array as a list, such as `[0, 1, 1]`."""
+    return F.concat(F.lit("["), write_items(items), F.lit("]"))

@@ -1,38 +1,54 @@
 """Expressions for measurements, labels and rounding."""
 
-from cardiflow.functions.sql import string
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from cardiflow.spec import CLASS_NAMES
 
 
-def finite(value: str) -> str:
-    """`value` as a double, with NaN and infinities as null and -0.0 as 0.0.
+def finite(name: str) -> Column:
+    """The named column as a double, with NaN and infinities as null and -0.0 as 0.0.
 
     Spark orders NaN above every number, so an uncleaned NaN would pass for a huge measurement.
     """
-    return f"if(abs({value}) < double('inf'), {value} + 0D, NULL)"
+    return F.expr(f"if(abs(`{name}`) < double('inf'), `{name}` + 0D, NULL)")
+
+
+def double(value: float | None) -> Column:
+    """A literal that is a double even if it is null."""
+    return F.lit(value).cast("double")
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether any of the conditions holds; false if there are none."""
+    return reduce(operator.or_, conditions, F.lit(False))
 
 
-def binary_label(grade: str) -> str:
+def binary_label(grade: Column) -> Column:
     """1 for any grade of disease; 0 for none or a missing grade."""
-    return f"if({grade} > 0, 1, 0)"
+    return F.when(grade > 0, 1).otherwise(0)
 
 
-def class_name(label: str) -> str:
+def class_name(label: Column) -> Column:
     """The name of class 0 or 1; null for any other code."""
-    healthy, ill = map(string, CLASS_NAMES)
-    return f"CASE {label} WHEN 0 THEN {healthy} WHEN 1 THEN {ill} END"
+    healthy, ill = CLASS_NAMES
+    return F.when(label == 0, healthy).when(label == 1, ill)
 
 
-def percent(part: str, whole: str) -> str:
+def percent(part: Column, whole: Column) -> Column:
     """`part` in percent of `whole`, to 2 decimals with halves to even; null if `whole` is 0."""
-    return f"bround(try_divide(100D * {part}, {whole}), 2)"
+    return F.bround(F.try_divide(100.0 * part, whole), 2)
 
 
-def rounded_probability(probability: str) -> str:
+def rounded_probability(probability: Column) -> Column:
     """Round to 4 decimals in plain double arithmetic, which is far cheaper per row than `round`."""
-    return f"rint(({probability}) * 1e4) / 1e4"
+    return F.rint(probability * 1e4) / 1e4
 
 
-def sigmoid(score: str) -> str:
+def sigmoid(score: Column) -> Column:
     """The logistic function."""
-    return f"1 / (1 + exp(-({score})))"
+    return 1 / (1 + F.exp(-score))

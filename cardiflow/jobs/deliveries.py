@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardiflow.functions.sql import exprs
 from cardiflow.operators.cleaning import null_non_finite
 from cardiflow.operators.joins import broadcast_if_small
 from cardiflow.session import materialize, materialize_counted
@@ -55,7 +54,10 @@ def _distinct_offers(delivered: DataFrame, earlier: DataFrame | None, spec: Tabl
     return (
         null_non_finite(offers, spec.fields)
         .groupBy(*columns)
-        .agg(*exprs("count_if(delivered) AS n_delivered", "bool_and(delivered) AS only_delivered"))
+        .agg(
+            F.count_if("delivered").alias("n_delivered"),
+            F.bool_and("delivered").alias("only_delivered"),
+        )
     )
 
 
@@ -66,10 +68,8 @@ def _tally(merged: DataFrame, offered: DataFrame, inserted: DataFrame) -> DataFr
         .union(inserted.selectExpr("source", "0", "0L", "1"))
     )
     return counts.groupBy("source").agg(
-        *exprs(
-            "sum(after - inserted) AS n_before",
-            "sum(delivered) AS n_delivered",
-            "sum(inserted) AS n_inserted",
-            "sum(after) AS n_after",
-        )
+        (F.sum("after") - F.sum("inserted")).alias("n_before"),
+        F.sum("delivered").alias("n_delivered"),
+        F.sum("inserted").alias("n_inserted"),
+        F.sum("after").alias("n_after"),
     )

@@ -4,12 +4,13 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardiflow.functions.sql import is_one_of
 from cardiflow.jobs.features import check_preprocessing
 from cardiflow.models.preprocessing import Preprocessor
-from cardiflow.operators import distributions, profiling
+from cardiflow.operators import densities, distributions, profiling
 from cardiflow.operators.cleaning import distinct_records, duplicates_by_source, with_label
+from cardiflow.operators.counts import ValueCounts
 from cardiflow.operators.joins import join_per_feature
 from cardiflow.operators.ranges import check_ranges
 from cardiflow.operators.splits import holdout, summarize_split
@@ -36,13 +37,13 @@ def explore(raw: DataFrame, report_dir: str, spec: TableSpec = HEART_EXAMS) -> D
     labelled = with_label(distinct_records(raw, spec), spec)
     kept = ["record_id", "source", "n_copies", *spec.features, "label"]
     records = materialize(labelled.select(*kept))
-    by_label = distributions.ValueCounts.of(records, spec.features, ["label"])
+    by_label = ValueCounts.of(records, spec.features, ["label"])
     continuous = by_label.only(spec.continuous)
 
     reports: dict[str, Callable[[], DataFrame]] = {
-        "kernel_densities": lambda: distributions.kernel_densities(continuous),
+        "kernel_densities": lambda: densities.kernel_densities(continuous),
         "box_plots": lambda: distributions.box_plots(continuous),
-        "histograms": lambda: distributions.histograms(continuous),
+        "histograms": lambda: densities.histograms(continuous),
         "outliers": lambda: distributions.outlier_summary(continuous.regrouped()),
         "description": lambda: distributions.summarize(by_label.regrouped()).drop("squares"),
         "correlations": lambda: profiling.correlations(records, [*spec.continuous, "label"]),
@@ -79,16 +80,16 @@ def _overview(tables: dict[str, DataFrame], spec: TableSpec) -> DataFrame:
     overview = tables["description"]
     for other in others:
         overview = join_per_feature(overview, other, "left")
-    is_continuous = is_one_of("feature", spec.continuous)
-    return overview.selectExpr(
+    is_continuous = F.col("feature").isin(list(spec.continuous))
+    return overview.select(
         "feature",
         "n_records",
         "missing_count",
         "observed_min",
         "observed_max",
-        "n_violations > 0 AS out_of_range",
-        f"if({is_continuous}, mean, NULL) AS mean",
-        f"if({is_continuous}, median, NULL) AS median",
+        (F.col("n_violations") > 0).alias("out_of_range"),
+        F.when(is_continuous, F.col("mean")).alias("mean"),
+        F.when(is_continuous, F.col("median")).alias("median"),
         "outlier_count",
         "label_correlation",
     )

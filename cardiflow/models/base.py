@@ -4,7 +4,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from typing import Any, ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Classifier(ABC):
@@ -45,3 +46,15 @@ class Learner(ABC):
     ) -> DataFrame:
         """Add `prediction` to `validation`. The model is not kept, so a family may cut corners."""
         return self.fit(training, inputs).predict(validation, inputs)
+
+
+def decide_by_margin(rows: DataFrame, probability: Column) -> DataFrame:
+    """Add `probability_disease`, and predict disease where `margin` is above zero."""
+    prediction = (F.col("margin") > 0).cast("int")
+    return rows.withColumns({"prediction": prediction, "probability_disease": probability})
+
+
+def decide_by_probability(rows: DataFrame, probability: Column) -> DataFrame:
+    """Add `probability_disease`, and predict disease where it is above one half."""
+    prediction = (F.col("probability_disease") > 0.5).cast("int")
+    return rows.withColumn("probability_disease", probability).withColumn("prediction", prediction)

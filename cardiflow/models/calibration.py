@@ -9,9 +9,9 @@ import logging
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from cardiflow.functions.sql import exprs
 from cardiflow.functions.values import finite
 from cardiflow.operators.joins import broadcast_if_small
 from cardiflow.session import materialize, materialize_counted
@@ -20,7 +20,6 @@ logger = logging.getLogger(__name__)
 
 _MAX_STEPS = 100
 _CONSTANTS = ("n_positive", "n_negative", "center", "spread")
-_SOFT_TARGET = "if(label = 1, (n_positive + 1) / (n_positive + 2), 1 / (n_negative + 2))"
 
 
 def fit_sigmoids(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -30,7 +29,7 @@ def fit_sigmoids(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     even if the classes are separable. `loss` is the mean cross-entropy there. Groups with fewer
     than two distinct finite margins give no row.
     """
-    usable = rows.where(f"label IN (0, 1) AND {finite('margin')} IS NOT NULL")
+    usable = rows.where(F.col("label").isin(0, 1) & finite("margin").isNotNull())
     margins = materialize(usable.select(*by, "label", "margin"))
     pending, n_pending = materialize_counted(_first_guess(margins, by))
     finished = []
@@ -54,31 +53,36 @@ def fit_sigmoids(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _soft_target(share_ill: Column) -> Column:
+    """The mean of Platt's softened labels for rows with the given share of disease."""
+    n_positive, n_negative = F.col("n_positive"), F.col("n_negative")
+    return share_ill * (n_positive + 1) / (n_positive + 2) + (1 - share_ill) / (n_negative + 2)
+
+
 def _first_guess(margins: DataFrame, by: Sequence[str]) -> DataFrame:
     """Start from linear discriminant analysis, with the best flat sigmoid to fall back towards.
 
     The trial point (a, b) and the best point so far both apply to standardised margins.
     """
+    margin, is_ill = F.col("margin"), F.col("label") == 1
     groups = margins.groupBy(*by).agg(
-        *exprs(
-            "count_if(label = 1) AS n_positive",
-            "count_if(label = 0) AS n_negative",
-            "avg(margin) AS center",
-            "if(min(margin) < max(margin), stddev_pop(margin), 0) AS spread",
-            "avg(label) AS ill",
-            "avg(if(label = 1, margin, NULL)) - avg(if(label = 0, margin, NULL)) AS apart",
-        )
+        F.count_if(is_ill).alias("n_positive"),
+        F.count_if(~is_ill).alias("n_negative"),
+        F.avg(margin).alias("center"),
+        F.when(F.min(margin) < F.max(margin), F.stddev_pop(margin)).alias("spread"),
+        F.avg("label").alias("ill"),
+        (F.avg(F.when(is_ill, margin)) - F.avg(F.when(~is_ill, margin))).alias("apart"),
     )
-    prior = "ill * (n_positive + 1) / (n_positive + 2) + (1 - ill) / (n_negative + 2)"
-    slope = "gap / (1.01D - ill * (1 - ill) * gap * gap)"
     return (
         groups.where("spread > 0")
-        .selectExpr("*", f"{prior} AS prior", "coalesce(apart / spread, 0) AS gap")
+        .withColumn("prior", _soft_target(F.col("ill")))
+        .selectExpr("*", "coalesce(apart / spread, 0) AS gap")
+        .selectExpr("*", "gap / (1.01D - ill * (1 - ill) * gap * gap) AS slope")
         .selectExpr(
             *by,
             *_CONSTANTS,
-            f"-{slope} AS a",
-            f"ln(1 / prior - 1) + {slope} * gap * (0.5D - ill) AS b",
+            "-slope AS a",
+            "ln(1 / prior - 1) + slope * gap * (0.5D - ill) AS b",
             "0D AS best_a",
             "ln(1 / prior - 1) AS best_b",
             "-prior * ln(prior) - (1 - prior) * ln(1 - prior) AS best_loss",
@@ -86,38 +90,48 @@ def _first_guess(margins: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _newton_step(trials: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Step on from each trial point that lowers the loss; go halfway back from any other."""
+def _measure(trials: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's state, with the loss and its slopes and curvatures at the trial point."""
     terms = (
-        trials.selectExpr("*", "(margin - center) / spread AS x", f"{_SOFT_TARGET} AS target")
+        trials.withColumn("target", _soft_target(F.col("label")))
+        .selectExpr("*", "(margin - center) / spread AS x")
         .selectExpr("*", "a * x + b AS score")
         .selectExpr("*", "1 / (1 + exp(score)) AS p")
     )
+    means = {
+        "loss": "log1p(exp(-abs(score))) + greatest(score, 0) - (1 - target) * score",
+        "slope_a": "(target - p) * x",
+        "slope_b": "target - p",
+        "curve_aa": "p * (1 - p) * x * x + 1e-14",
+        "curve_ab": "p * (1 - p) * x",
+        "curve_bb": "p * (1 - p) + 1e-14",
+    }
     state = (*_CONSTANTS, "a", "b", "best_a", "best_b", "best_loss")
-    measured = terms.groupBy(*by).agg(
-        *exprs(
-            *(f"first({name}) AS {name}" for name in state),
-            "avg(log1p(exp(-abs(score))) + greatest(score, 0) - (1 - target) * score) AS loss",
-            "avg((target - p) * x) AS slope_a",
-            "avg(target - p) AS slope_b",
-            "avg(p * (1 - p) * x * x) + 1e-14 AS curve_aa",
-            "avg(p * (1 - p) * x) AS curve_ab",
-            "avg(p * (1 - p)) + 1e-14 AS curve_bb",
-        )
+    return terms.groupBy(*by).agg(
+        *(F.first(name).alias(name) for name in state),
+        *(F.avg(F.expr(term)).alias(name) for name, term in means.items()),
     )
-    determinant = "(curve_aa * curve_bb - curve_ab * curve_ab)"
-    return measured.selectExpr(
-        "*",
-        "loss <= best_loss + 1e-12 AS improved",
-        f"(curve_bb * slope_a - curve_ab * slope_b) / {determinant} AS step_a",
-        f"(curve_aa * slope_b - curve_ab * slope_a) / {determinant} AS step_b",
-    ).selectExpr(
-        *by,
-        *_CONSTANTS,
-        "if(improved, a - step_a, (a + best_a) / 2) AS a",
-        "if(improved, b - step_b, (b + best_b) / 2) AS b",
-        "if(improved, a, best_a) AS best_a",
-        "if(improved, b, best_b) AS best_b",
-        "if(improved, loss, best_loss) AS best_loss",
-        "improved AND slope_a * step_a + slope_b * step_b < 1e-12 AS converged",
+
+
+def _newton_step(trials: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Step on from each trial point that lowers the loss; go halfway back from any other."""
+    return (
+        _measure(trials, by)
+        .selectExpr("*", "curve_aa * curve_bb - curve_ab * curve_ab AS determinant")
+        .selectExpr(
+            "*",
+            "loss <= best_loss + 1e-12 AS improved",
+            "(curve_bb * slope_a - curve_ab * slope_b) / determinant AS step_a",
+            "(curve_aa * slope_b - curve_ab * slope_a) / determinant AS step_b",
+        )
+        .selectExpr(
+            *by,
+            *_CONSTANTS,
+            "if(improved, a - step_a, (a + best_a) / 2) AS a",
+            "if(improved, b - step_b, (b + best_b) / 2) AS b",
+            "if(improved, a, best_a) AS best_a",
+            "if(improved, b, best_b) AS best_b",
+            "if(improved, loss, best_loss) AS best_loss",
+            "improved AND slope_a * step_a + slope_b * step_b < 1e-12 AS converged",
+        )
     )

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from cardiflow.functions.draws import uniform
-from cardiflow.functions.sql import exprs
 from cardiflow.models.forest.growing import CellPoints, grow_trees
 from cardiflow.models.forest.trees import LEAF, Trees
 from cardiflow.session import CELL_POINTS
@@ -84,9 +83,9 @@ class Crowns:
         oversized = pa.table({"cell": crowns.cells, "n_points": np.full(n_groves, n_points)})
         for attempt in itertools.count():
             crowns = crowns._divided(points, inputs, oversized, limit, seed + attempt)
-            sums = (f"sum({name}) AS {name}" for name in CLASS_COUNTS)
+            sums = (F.sum(name).alias(name) for name in CLASS_COUNTS)
             by_cell = crowns.route(points, inputs).groupBy("cell")
-            census = by_cell.agg(*exprs("count(*) AS n_points", *sums)).toArrow()
+            census = by_cell.agg(F.count("*").alias("n_points"), *sums).toArrow()
             oversized = census.select(["cell", "n_points"]).filter(pc.field("n_points") > limit)
             if not oversized:
                 return cls(spark, _with_exact_counts(crowns.trees, census))
@@ -103,7 +102,7 @@ class Crowns:
             return pa.ListArray.from_arrays(offsets, cells.T.astype(np.int32).ravel())
 
         undivided = len(self.cells) == n_groves
-        cells = F.expr(f"sequence(0, {n_groves - 1})") if undivided else cells_of(*inputs)
+        cells = F.lit(list(range(n_groves))) if undivided else cells_of(*inputs)
         return points.select("*", F.posexplode_outer(cells).alias("grove", "cell"))
 
     def _divided(
@@ -115,11 +114,11 @@ class Crowns:
         partitioner places its bounds. All points then take part in growing the trees below.
         """
         spark, shared = points.sparkSession, self.shared
-        draw = uniform(f"cell, {', '.join(inputs)}", seed, "crown")
+        draw = uniform(seed, "crown", "cell", *inputs)
         guides = (
             self.route(points, inputs)
             .join(F.broadcast(spark.createDataFrame(oversized)), "cell")
-            .where(f"{draw} * n_points <= {limit}")
+            .where(draw * F.col("n_points") <= limit)
         )
 
         def divide(rows: pa.Table) -> pa.Table:

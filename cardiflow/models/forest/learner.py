@@ -10,10 +10,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardiflow.functions.sql import exprs
-from cardiflow.models.base import Classifier, Learner
+from cardiflow.models.base import Classifier, Learner, decide_by_probability
 from cardiflow.models.forest.crowns import (
+    CLASS_COUNTS,
     TREES_PER_GROVE,
     Crowns,
     cell_points,
@@ -101,7 +102,10 @@ class RandomForest(Learner):
         but takes no room.
         """
         keyed, axes = with_axes(training, inputs)
-        class_counts = exprs("count_if(label = 0) AS n_healthy", "count_if(label = 1) AS n_ill")
+        class_counts = (
+            F.count_if(F.col("label") == label).alias(name)
+            for label, name in enumerate(CLASS_COUNTS)
+        )
         points, n_points = materialize_counted(keyed.groupBy(*axes).agg(*class_counts))
         n_groves = math.ceil(self.n_trees / TREES_PER_GROVE)
         crowns = Crowns.grow(points, n_points, axes, n_groves, self.seed)
@@ -163,11 +167,7 @@ def validate_forests(
 
 
 def _decide(voted: DataFrame) -> DataFrame:
-    return voted.selectExpr(
-        "* EXCEPT (probabilities)",
-        "int(probabilities[0] > 0.5D) AS prediction",
-        "probabilities[0] AS probability_disease",
-    )
+    return decide_by_probability(voted, F.col("probabilities")[0]).drop("probabilities")
 
 
 def _grow_cell(

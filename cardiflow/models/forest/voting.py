@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardiflow.functions.sql import array
 from cardiflow.models.forest.crowns import (
     TREES_PER_GROVE,
     Crowns,
@@ -56,10 +55,11 @@ def mean_votes(
     points, n_points = materialize_counted(keyed.select(*axes).distinct())
     routed = cells.crowns.route(points, axes)
     shards, n_shards = _shard_cells(routed, n_points, cells.crowns)
-    own_shard = f"int(first_shard + pmod(xxhash64({', '.join(axes)}), n_shards)) AS shard"
-    every_shard = "explode(sequence(first_shard, first_shard + n_shards - 1)) AS shard"
-    to_score = routed.join(shards, "cell").selectExpr(*axes, "cell", own_shard)
-    voters = cells.rows.join(shards, "cell").selectExpr(*cells.rows.columns, every_shard)
+    first, size = F.col("first_shard"), F.col("n_shards")
+    own_shard = first + F.pmod(F.hash(*axes), size)
+    every_shard = F.explode(F.sequence(first, first + size - 1))
+    to_score = routed.join(shards, "cell").select(*axes, own_shard.alias("shard"))
+    voters = cells.rows.join(shards, "cell").select(*cells.rows.columns, every_shard.alias("shard"))
 
     crowns, branches_of = cells.crowns.shared, cells.branches_of
     votes = [f"_votes{place}" for place in range(len(limits))]
@@ -71,13 +71,13 @@ def mean_votes(
         return pa.table([*x, *sums], names=[*axes, *votes])
 
     schema = ", ".join([*(f"{axis} float" for axis in axes), *(f"{it} double" for it in votes)])
-    means = array(f"sum({name}) / {it.n_trees}" for name, it in zip(votes, limits))
+    means = F.array(*(F.sum(name) / it.n_trees for name, it in zip(votes, limits)))
     scored = (
         deal_to_tasks(to_score, "shard", n_shards)
         .cogroup(deal_to_tasks(voters, "shard", n_shards))
         .applyInArrow(vote, schema)
         .groupBy(*axes)
-        .agg(F.expr(f"{means} AS probabilities"))
+        .agg(means.alias("probabilities"))
     )
     return lookup_join(keyed, scored, axes).drop(*axes)
 

@@ -1,4 +1,4 @@
-"""L2-regularised logistic regression: fitted by MLlib, applied as a plain SQL expression."""
+"""L2-regularised logistic regression: fitted by MLlib, applied as a plain column expression."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -8,10 +8,10 @@ import numpy as np
 from pyspark.ml import classification
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardiflow.functions.sql import array, number
 from cardiflow.functions.values import sigmoid
-from cardiflow.models.base import Classifier, Learner
+from cardiflow.models.base import Classifier, Learner, decide_by_margin
 
 # Newton's method converges quadratically: a step this small leaves an error of about its square.
 _LAST_NEWTON_STEP = 1e-4
@@ -27,11 +27,9 @@ class LinearClassifier(Classifier):
     family = "logistic"
 
     def predict(self, rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-        terms = (f"{number(w)} * {name}" for w, name in zip(self.weights, inputs, strict=True))
-        margin = " + ".join([number(self.intercept), *terms])
-        return rows.selectExpr("*", f"{margin} AS margin").selectExpr(
-            "*", "int(margin > 0) AS prediction", f"{sigmoid('margin')} AS probability_disease"
-        )
+        terms = (weight * F.col(name) for weight, name in zip(self.weights, inputs, strict=True))
+        with_margin = rows.withColumn("margin", sum(terms, F.lit(self.intercept)))
+        return decide_by_margin(with_margin, sigmoid(F.col("margin")))
 
     def to_record(self, spark: SparkSession, parts_dir: str) -> dict[str, Any]:
         return {"weights": self.weights, "intercept": self.intercept}
@@ -73,16 +71,13 @@ class LogisticRegression(Learner):
         self, coefficients: np.ndarray, training: DataFrame, inputs: Sequence[str]
     ) -> np.ndarray:
         """What to subtract from the coefficients, from one aggregate of gradient and Hessian."""
-        terms = [*inputs, "1D"]
+        terms, probability = [*map(F.col, inputs), F.lit(1.0)], F.col("probability_disease")
+        error, curvature = probability - F.col("label"), probability * (1 - probability)
         upper = np.triu_indices(len(terms))
-        errors = _as_classifier(coefficients).predict(training, inputs).selectExpr(
-            *inputs,
-            "probability_disease - label AS _error",
-            "probability_disease * (1 - probability_disease) AS _curvature",
-        )
-        gradient, curvatures = errors.selectExpr(
-            array(f"sum(_error * {term})" for term in terms),
-            array(f"sum(_curvature * {terms[a]} * {terms[b]})" for a, b in zip(*upper)),
+        predicted = _as_classifier(coefficients).predict(training, inputs)
+        gradient, curvatures = predicted.agg(
+            F.array(*(F.sum(error * term) for term in terms)),
+            F.array(*(F.sum(curvature * terms[a] * terms[b]) for a, b in zip(*upper))),
         ).first()
         hessian = np.zeros((len(terms), len(terms)))
         hessian[upper] = hessian.T[upper] = curvatures

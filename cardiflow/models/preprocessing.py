@@ -5,17 +5,18 @@ its scaler the sample deviation, and its indexer sorts codes as text. All statis
 exact and come from one pass over the rows.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cardiflow.functions.sql import array, is_one_of, number
-from cardiflow.functions.values import finite
-from cardiflow.operators.distributions import ValueCounts, summarize
+from cardiflow.functions.values import double, finite
+from cardiflow.operators.counts import ValueCounts, sum_counts
+from cardiflow.operators.distributions import summarize
 from cardiflow.operators.encoding import Codebook
 from cardiflow.spec import HEART_EXAMS, N_FOLDS, TableSpec
 
@@ -23,7 +24,7 @@ MAX_INLINE_CATEGORIES = 256
 
 
 def fitted_state(
-    counts: ValueCounts, spec: TableSpec = HEART_EXAMS, max_categories: int | None = None
+    counts: ValueCounts, spec: TableSpec = HEART_EXAMS, max_categories: float = math.inf
 ) -> DataFrame:
     """What preprocessing learns, as one row per group and feature.
 
@@ -32,26 +33,32 @@ def fitted_state(
     frequent value, the smallest on ties, and its ascending `categories`; those are null if there
     are more than `max_categories`.
     """
-    categorical = is_one_of("feature", spec.categorical)
-    listed = f"{categorical} AND distinct_total <= {max_categories or 'distinct_total'}"
+    value, categorical = F.col("value"), F.col("feature").isin(list(spec.categorical))
+    listed = categorical & (F.col("distinct_total") <= max_categories)
+    commonest_first = F.when(value.isNotNull(), F.struct(-F.col("n"), value))
     summary = summarize(
         counts,
-        "min_by(value, nvl2(value, struct(-n, value), NULL)) AS commonest",
-        "int(count(value)) AS n_distinct",
-        f"sort_array(collect_list(if({listed}, value, NULL))) AS codes",
+        F.min_by(value, commonest_first).alias("commonest"),
+        F.count(value).cast("int").alias("n_distinct"),
+        F.sort_array(F.collect_list(F.when(listed, value))).alias("codes"),
     )
-    missing_share = "try_divide(missing_count, n_records)"
-    filled_squares = f"squares + n_values * {missing_share} * pow(median - mean, 2)"
-    spread = f"if(min_value = max_value, 1D, sqrt(try_divide({filled_squares}, n_records)))"
-    return summary.selectExpr(
+
+    # Filling moves the mean towards the median, and adds the spread between the two.
+    missing_share = F.try_divide("missing_count", "n_records")
+    offset = F.col("median") - F.col("mean")
+    center = F.col("mean") + missing_share * offset
+    squares = F.col("squares") + F.col("n_values") * missing_share * offset * offset
+    deviation = F.sqrt(F.try_divide(squares, "n_records"))
+    spread = F.when(F.col("n_distinct") == 1, 1.0).otherwise(deviation)
+    return summary.select(
         *counts.keys,
-        f"if({categorical}, 'categorical', 'continuous') AS kind",
-        "n_records AS n_train",
-        f"if({categorical}, commonest, median) AS fill",
-        f"if({categorical}, NULL, mean + {missing_share} * (median - mean)) AS center",
-        f"if({categorical}, NULL, {spread}) AS spread",
-        f"if({categorical}, n_distinct, NULL) AS n_categories",
-        "if(size(codes) > 0, codes, NULL) AS categories",
+        F.when(categorical, "categorical").otherwise("continuous").alias("kind"),
+        F.col("n_records").alias("n_train"),
+        F.when(categorical, F.col("commonest")).otherwise(F.col("median")).alias("fill"),
+        F.when(~categorical, center).alias("center"),
+        F.when(~categorical, spread).alias("spread"),
+        F.when(categorical, F.col("n_distinct")).alias("n_categories"),
+        F.when(F.size("codes") > 0, F.col("codes")).alias("categories"),
     )
 
 
@@ -64,18 +71,14 @@ def counts_outside_folds(
     if not inside.max_rows:
         # Pooled counts name every feature even without rows, and so then does every fold.
         counted = inside.regrouped().table.withColumn("fold", F.lit(0))
-    outside = (
-        counted.selectExpr("*", f"explode(sequence(0, {n_folds - 1})) AS left_out")
-        .selectExpr(
-            "left_out AS fold",
-            "feature",
-            "if(fold = left_out, NULL, value) AS value",
-            "if(fold = left_out, 0, n) AS n",
-        )
-        .groupBy("fold", "feature", "value")
-        .agg(F.expr("sum(n) AS n"))
+    # A fold's own counts are zeroed instead of dropped, so that it is named even if it is alone.
+    dealt = counted.withColumn("left_out", F.explode(F.lit(list(range(n_folds))))).selectExpr(
+        "left_out AS fold",
+        "feature",
+        "if(fold = left_out, NULL, value) AS value",
+        "if(fold = left_out, 0, n) AS n",
     )
-    return ValueCounts(outside, inside.features, inside.by, inside.max_rows + 1)
+    return replace(inside, table=sum_counts(dealt, ["fold"]), max_rows=inside.max_rows + 1)
 
 
 @dataclass(frozen=True)
@@ -90,18 +93,18 @@ class InputCoding:
     codebook: Codebook | None = None
 
     @property
-    def filled(self) -> str:
+    def filled(self) -> Column:
         """The feature with missing values filled."""
-        return f"coalesce({finite(self.feature)}, {number(self.fill)})"
+        return F.coalesce(finite(self.feature), double(self.fill))
 
     @property
-    def coded(self) -> str:
+    def coded(self) -> Column:
         """The filled value's place among the categories, -1 if absent, or else standardised."""
         if self.fill is None:
-            return number(None)
+            return double(None)
         if self.categories:
-            return f"array_position({array(map(number, self.categories))}, {self.filled}) - 1D"
-        return f"({self.filled} - {number(self.center)}) / {number(self.spread)}"
+            return F.array_position(F.lit(list(self.categories)), self.filled) - 1.0
+        return (self.filled - self.center) / self.spread
 
 
 class PreprocessorModel(Model):
@@ -124,19 +127,19 @@ class PreprocessorModel(Model):
 
     def impute(self, rows: DataFrame) -> DataFrame:
         """Fill missing values without scaling or coding, and count them per row as `n_missing`."""
-        missing = " + ".join(f"int(isnull({finite(name)}))" for name in self.features)
-        filled = {coding.feature: F.expr(coding.filled) for coding in self.inputs}
-        return rows.withColumns({**filled, "n_missing": F.expr(missing)})
+        missing = sum(finite(name).isNull().cast("int") for name in self.features)
+        filled = {coding.feature: coding.filled for coding in self.inputs}
+        return rows.withColumns({**filled, "n_missing": missing})
 
     def code(self, rows: DataFrame, into: Sequence[str]) -> DataFrame:
         """Put the coded features in the columns `into`."""
         inline = {}
         for coding, name in zip(self.inputs, into, strict=True):
             if coding.codebook is None:
-                inline[name] = F.expr(coding.coded)
+                inline[name] = coding.coded
             else:
                 rows = coding.codebook.encode(rows, finite(coding.feature), name)
-                inline[name] = F.expr(f"double({name})")
+                inline[name] = F.col(name).cast("double")
         return rows.withColumns(inline)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
@@ -162,7 +165,7 @@ class Preprocessor(Estimator):
         states = defaultdict(list)
         for state in self._learn(counts_outside_folds(rows, self.spec, n_folds)):
             states[state.fold].append(state)
-        return [self._model(states[fold], rows.where(f"fold != {fold}")) for fold in range(n_folds)]
+        return [self._model(states[fold], rows.where(rows.fold != fold)) for fold in range(n_folds)]
 
     def _fit(self, dataset: DataFrame) -> PreprocessorModel:
         return self._model(self._learn(ValueCounts.of(dataset, self.spec.features)), dataset)

@@ -6,7 +6,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardiflow.functions.sql import as_rows, string, struct
+from cardiflow.functions.structs import as_rows, record
 from cardiflow.functions.values import class_name, rounded_probability
 from cardiflow.models.base import Classifier, Learner
 from cardiflow.models.preprocessing import Preprocessor, PreprocessorModel
@@ -82,13 +82,13 @@ def fit_classifier(
 
 def with_answer(rows: DataFrame, model: ScreeningModel, name: str) -> DataFrame:
     """Add a model's version, family, prediction and probability as one struct column."""
-    answer = struct(
-        model_version=string(model.version),
-        family=string(model.classifier.family),
-        prediction="prediction",
-        probability_disease="probability_disease",
+    answer = record(
+        model_version=model.version,
+        family=model.classifier.family,
+        prediction=F.col("prediction"),
+        probability_disease=F.col("probability_disease"),
     )
-    return model.transform(rows).selectExpr(*rows.columns, f"{answer} AS {name}")
+    return model.transform(rows).select(*rows.columns, answer.alias(name))
 
 
 def predict_with_each(rows: DataFrame, models: Sequence[ScreeningModel]) -> DataFrame:
@@ -97,15 +97,13 @@ def predict_with_each(rows: DataFrame, models: Sequence[ScreeningModel]) -> Data
     answered = rows
     for model, name in zip(models, names):
         answered = with_answer(answered, model, name)
-    return answered.selectExpr(*rows.columns, as_rows(names))
+    return answered.select(*rows.columns, as_rows(map(F.col, names)))
 
 
 def with_results(predicted: DataFrame, rounded: bool = True) -> DataFrame:
     """Complete `RESULT_COLUMNS`: both probabilities, to 4 decimals, and the class name `label`."""
-    present = rounded_probability if rounded else str
-    results = {
-        "probability_no_disease": present("1 - probability_disease"),
-        "probability_disease": present("probability_disease"),
-        "label": class_name("prediction"),
-    }
-    return predicted.withColumns({name: F.expr(value) for name, value in results.items()})
+    ill = F.col("probability_disease")
+    probabilities = {"probability_no_disease": 1 - ill, "probability_disease": ill}
+    if rounded:
+        probabilities = {name: rounded_probability(it) for name, it in probabilities.items()}
+    return predicted.withColumns({**probabilities, "label": class_name(F.col("prediction"))})

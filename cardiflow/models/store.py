@@ -12,8 +12,8 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from cardiflow.functions.sql import string
 from cardiflow.models.forest import CompactForest, PartitionedForest
 from cardiflow.models.logistic import LinearClassifier
 from cardiflow.models.mllib import MllibClassifier
@@ -159,14 +159,15 @@ def _read_records(spark: SparkSession, path: str, **wanted: str | None) -> list[
     """Fetch the matching rows of a model table, checking their number and size on the way."""
     table = str(path) if is_table(path) else f"{path}/model"
     require(spark, table, "saved model")
-    conditions = [f"{name} = {string(text)}" for name, text in wanted.items() if text is not None]
-    matching = " AND ".join(conditions) or "true"
-    fits = f"size(vectors) + size(nodes) <= {MAX_INLINE_PARAMETERS}"
-    found = spark.read.schema(_SCHEMA).parquet(table).where(matching)
-    guarded = found.selectExpr(f"if({fits}, struct(*), NULL) AS record").limit(MAX_MODELS + 1)
+    conditions = {name: text for name, text in wanted.items() if text is not None}
+    found = spark.read.schema(_SCHEMA).parquet(table)
+    for name, text in conditions.items():
+        found = found.where(F.col(name) == text)
+    fits = F.size("vectors") + F.size("nodes") <= MAX_INLINE_PARAMETERS
+    guarded = found.select(F.when(fits, F.struct("*")).alias("record")).limit(MAX_MODELS + 1)
     records = guarded.toArrow()["record"].to_pylist()
     if not records:
-        raise FileNotFoundError(f"There is no saved model at {table} where {matching}")
+        raise FileNotFoundError(f"There is no saved model at {table} that matches {conditions}")
     if len(records) > MAX_MODELS:
         raise ValueError(f"{table} holds more than {MAX_MODELS} models; load them by version")
     if None in records:

@@ -19,9 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiflow.functions.draws import uniform
-from cardiflow.functions.sql import array, number
 from cardiflow.functions.values import sigmoid
-from cardiflow.models.base import Classifier, Learner
+from cardiflow.models.base import Classifier, Learner, decide_by_margin
 from cardiflow.models.calibration import fit_sigmoids
 from cardiflow.operators.splits import folds
 from cardiflow.session import concurrently
@@ -74,10 +73,8 @@ class KernelClassifier(Classifier):
 
     def predict(self, rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
         sums = _kernel_sums(rows.sparkSession, inputs, self.points, self.gamma, self.coefs[:, None])
-        score = f"-({number(self.sigmoid_a)} * margin + {number(self.sigmoid_b)})"
-        return rows.withColumn("margin", sums[0] + self.intercept).selectExpr(
-            "*", "int(margin > 0) AS prediction", f"{sigmoid(score)} AS probability_disease"
-        )
+        probability = sigmoid(-(self.sigmoid_a * F.col("margin") + self.sigmoid_b))
+        return decide_by_margin(rows.withColumn("margin", sums[0] + self.intercept), probability)
 
     def to_record(self, spark: SparkSession, parts_dir: str) -> dict[str, Any]:
         pairs = zip(self.coefs.tolist(), self.points.tolist())
@@ -125,8 +122,8 @@ class RadialSVC(Learner):
         dealt = folds(training.select("record_id", "label", *inputs), N_FOLDS, self.seed + 1)
 
         def left_out_margins(fold: int) -> DataFrame:
-            fitted = self._solve(kernels, dealt.where(f"fold != {fold}"), inputs)
-            return fitted.predict(dealt.where(f"fold = {fold}"), inputs)
+            fitted = self._solve(kernels, dealt.where(dealt.fold != fold), inputs)
+            return fitted.predict(dealt.where(dealt.fold == fold), inputs)
 
         n_folds = min(math.ceil(_ENOUGH_MARGINS * N_FOLDS / n_rows), N_FOLDS)
         fits = [partial(self._solve, kernels, training, inputs)]
@@ -151,13 +148,13 @@ class RadialSVC(Learner):
         Any orthonormal basis gives the same classifier; this one, estimated from a fixed number
         of pilot rows, takes the solver a fraction of the passes.
         """
-        values = training.selectExpr(f"explode({array(inputs)}) AS value")
-        variance = values.selectExpr("var_pop(value)").first()[0]
+        values = training.select(F.explode(F.array(*inputs)).alias("value"))
+        [variance] = values.agg(F.var_pop("value")).first()
         gamma = 1 / (len(inputs) * variance) if variance else 1.0
 
-        draw = uniform("record_id", self.seed, "landmark")
-        rate = number(_PILOT_ROWS_PER_LANDMARK * self.n_landmarks / n_rows)
-        drawn = training.selectExpr(f"{draw} AS draw", *inputs).where(f"draw <= {rate}")
+        draw = uniform(self.seed, "landmark", "record_id")
+        rate = _PILOT_ROWS_PER_LANDMARK * self.n_landmarks / n_rows
+        drawn = training.where(draw <= rate).select(draw, *inputs)
         pilots = np.array(sorted(drawn.collect()))[:, 1:]
         landmarks = pilots[: self.n_landmarks]
         kernels = np.exp(-gamma * np.square(pilots[:, None] - landmarks).sum(axis=2))

@@ -6,9 +6,10 @@ from functools import partial
 from itertools import chain
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from cardiflow.functions.sql import as_rows, struct
-from cardiflow.models.base import Learner
+from cardiflow.functions.structs import as_rows, record
+from cardiflow.models.base import Learner, decide_by_probability
 from cardiflow.models.forest import RandomForest, validate_forests
 from cardiflow.models.preprocessing import Preprocessor, PreprocessorModel
 from cardiflow.models.selection import select_by_importance
@@ -43,23 +44,24 @@ def _validate_fold(
     records: DataFrame, fold: int, preprocessor: PreprocessorModel, learners: Sequence[Learner]
 ) -> list[Row]:
     """One confusion matrix per learner. Forests that share a seed are grown together."""
-    outside = records.where(f"fold != {fold}")
+    outside = records.where(records.fold != fold)
     inputs = preprocessor.only(select_by_importance(outside, preprocessor).selected)
     training = inputs.transform(outside)
-    validation = inputs.transform(records.where(f"fold = {fold}"))
+    validation = inputs.transform(records.where(records.fold == fold))
 
     def alone(number: int) -> list[Row]:
         predicted = learners[number].validate(training, validation, inputs.features)
-        return _matrices(predicted.selectExpr("*", f"{number} AS learner_no"))
+        return _matrices(predicted.withColumn("learner_no", F.lit(number)))
 
     def together(numbers: Sequence[int]) -> list[Row]:
         forests = [learners[number] for number in numbers]
         answers = (
-            struct(learner_no=str(number), prediction=f"int(probabilities[{place}] > 0.5D)")
+            record(learner_no=number, vote=F.col("probabilities")[place])
             for place, number in enumerate(numbers)
         )
         voted = validate_forests(forests, training, validation, inputs.features)
-        return _matrices(voted.selectExpr("fold", "label", as_rows(answers)))
+        per_forest = voted.select("fold", "label", as_rows(answers))
+        return _matrices(decide_by_probability(per_forest, F.col("vote")))
 
     fits, forests_by_seed = [], defaultdict(list)
     for number, learner in enumerate(learners):

@@ -3,17 +3,16 @@
 from collections.abc import Iterable
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardiflow.functions.sql import exprs
 from cardiflow.functions.values import binary_label, finite
 from cardiflow.spec import HEART_EXAMS, TableSpec
 
 
 def null_non_finite(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Turn NaN and infinities in the given columns into null, the only form of a missing value."""
-    return rows.withColumns({name: F.expr(finite(name)) for name in columns})
+    return rows.withColumns({name: finite(name) for name in columns})
 
 
 def distinct_records(records: DataFrame, spec: TableSpec = HEART_EXAMS) -> DataFrame:
@@ -25,7 +24,7 @@ def distinct_records(records: DataFrame, spec: TableSpec = HEART_EXAMS) -> DataF
     return (
         null_non_finite(records, spec.fields)
         .groupBy("source", *spec.fields)
-        .agg(*exprs("min(record_id) AS record_id", "count(*) AS n_copies"))
+        .agg(F.min("record_id").alias("record_id"), F.count("*").alias("n_copies"))
     )
 
 
@@ -39,8 +38,8 @@ def with_label(
         raise ValueError(f"undiagnosed must be 'healthy' or 'drop', not {undiagnosed!r}")
     grade = finite(spec.target)
     if undiagnosed == "drop":
-        records = records.where(f"{grade} IS NOT NULL")
-    return records.selectExpr("*", f"{binary_label(grade)} AS label")
+        records = records.where(grade.isNotNull())
+    return records.withColumn("label", binary_label(grade))
 
 
 def clean_records(
@@ -56,29 +55,29 @@ def clean_records(
 def duplicates_by_source(distinct: DataFrame) -> DataFrame:
     """From `distinct_records`: per source, the rows before and after, and the most copies."""
     return distinct.groupBy("source").agg(
-        *exprs(
-            "sum(n_copies) AS n_rows",
-            "count(*) AS n_distinct",
-            "sum(n_copies) - count(*) AS n_dropped",
-            "max(n_copies) AS max_copies",
-        )
+        F.sum("n_copies").alias("n_rows"),
+        F.count("*").alias("n_distinct"),
+        F.sum(F.col("n_copies") - 1).alias("n_dropped"),
+        F.max("n_copies").alias("max_copies"),
     )
 
 
-def drop_redeliveries(feed: DataFrame, key: str, columns: Iterable[str]) -> DataFrame:
+def drop_redeliveries(feed: DataFrame, key: str, columns: Iterable[Column | str]) -> DataFrame:
     """`key` and `columns` of a feed in which rows that share a key are copies, each row once.
 
     Comparing whole rows, rather than picking one per key, keeps the aggregate hash-based even
     when there are text columns.
     """
-    return feed.selectExpr(key, *columns).distinct()
+    return feed.select(key, *columns).distinct()
 
 
 def distinct_requests(
-    requests: DataFrame, features: Iterable[str] = HEART_EXAMS.features, keep: Iterable[str] = ()
+    requests: DataFrame,
+    features: Iterable[str] = HEART_EXAMS.features,
+    keep: Iterable[Column | str] = (),
 ) -> DataFrame:
     """Each request once: request_id, the columns to `keep` and the cleaned `features`."""
-    cleaned = [f"{finite(name)} AS {name}" for name in features]
+    cleaned = [finite(name).alias(name) for name in features]
     return drop_redeliveries(requests, "request_id", [*keep, *cleaned])
 
 

@@ -1,141 +1,65 @@
-"""Exact distributions of numeric features: quantiles, moments, outliers and densities.
+"""Exact quantiles, moments and outliers of numeric features.
 
-Everything starts from `ValueCounts`, one row per distinct value. Counting combines on the map
-side, so a value that fills a third of the table costs one row; and quantiles come from running
-totals over the counts, so values that are all different never meet in one task either.
+Quantiles come from running totals over value counts, so neither a frequent value nor a column
+whose values are all different ever gathers in one task.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardiflow.functions.sql import exprs, is_one_of, string
-from cardiflow.functions.values import class_name, finite, percent
-from cardiflow.operators.joins import as_lookup, join_per_feature
+from cardiflow.functions.values import class_name, percent
+from cardiflow.operators.counts import ValueCounts, long_form
+from cardiflow.operators.joins import join_per_feature
 from cardiflow.operators.ordering import running_totals
-from cardiflow.session import literal_table, materialize_counted
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# Tukey's fences, and the slack that keeps a value on a computed fence or bin edge from being
-# pushed over it by rounding.
-FENCES = ("q1 - 1.5D * (q3 - q1) AS lower_bound", "q3 + 1.5D * (q3 - q1) AS upper_bound")
-SLACK = "1e-9"
-IS_OUTLIER = f"(value < lower_bound - {SLACK} OR value > upper_bound + {SLACK})"
+# Keeps a value on a computed fence or bin edge from being pushed over it by rounding.
+SLACK = 1e-9
 
-_BINS_PER_BANDWIDTH = 256
-_KERNEL_REACH = 39
 
-
-def long_form(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per row and feature: the columns to `keep`, `feature` and the cleaned `value`."""
-    if not features:
-        return rows.selectExpr(*keep, "'' AS feature", "0D AS value").where("false")
-    stacked = ", ".join(f"{string(name)}, {finite(name)}" for name in features)
-    return rows.selectExpr(*keep, f"stack({len(features)}, {stacked}) AS (feature, value)")
-
-
-def count_values(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """How often each value of each feature occurs in each group, as `n`, in a single pass."""
-    grouped = long_form(rows, features, by).groupBy(*by, "feature", "value")
-    return grouped.agg(F.expr("count(*) AS n"))
-
-
-@dataclass(frozen=True)
-class ValueCounts:
-    """The result of `count_values`, kept so that several statistics can share it.
-
-    Attributes:
-        table: the `by` columns, feature, value (null for missing) and n. It is cheap to reread.
-        features: the features that were counted.
-        by: the grouping columns.
-        max_rows: an upper bound on the rows of one feature in one group.
-    """
-
-    table: DataFrame
-    features: tuple[str, ...]
-    by: tuple[str, ...]
-    max_rows: int
-
-    @classmethod
-    def of(cls, rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> "ValueCounts":
-        """Count the values of `rows` and materialise the counts."""
-        table, n_rows = materialize_counted(count_values(rows, features, by))
-        return cls(table, tuple(features), tuple(by), n_rows)._with_every_feature()
-
-    @property
-    def keys(self) -> list[str]:
-        """The columns that identify one distribution."""
-        return [*self.by, "feature"]
-
-    def only(self, features: Sequence[str]) -> "ValueCounts":
-        """The counts of some of the features."""
-        table = self.table.where(is_one_of("feature", features))
-        return replace(self, table=table, features=tuple(features))
-
-    def union(self, other: "ValueCounts") -> "ValueCounts":
-        """These counts together with those of other features in the same groups."""
-        table, features = self.table.unionByName(other.table), self.features + other.features
-        return ValueCounts(table, features, self.by, max(self.max_rows, other.max_rows))
-
-    def regrouped(self, **groups: str) -> "ValueCounts":
-        """Sum the counts over new groups, given as expressions; none pools everything.
-
-        An expression may be a generator, which counts a value in several groups.
-        """
-        keys = [f"{expression} AS {name}" for name, expression in groups.items()]
-        summed = self.table.selectExpr(*keys, "feature", "value", "n")
-        table = summed.groupBy(*groups, "feature", "value").agg(F.expr("sum(n) AS n"))
-        return replace(self, table=table, by=tuple(groups))._with_every_feature()
-
-    def _with_every_feature(self) -> "ValueCounts":
-        """Ungrouped counts of an empty table still name each feature, like a global sum."""
-        if self.by or self.max_rows:
-            return self
-        nothing = [(name, None, 0) for name in self.features]
-        schema = "feature string, value double, n bigint"
-        return replace(self, table=literal_table(self.table.sparkSession, nothing, schema))
-
-
-def _quantile(share: float) -> str:
-    """Aggregate that interpolates between the sorted values at position share * (n - 1)."""
-    position = f"{share}D * (known_total - 1)"
-    below = f"min(if(known_upto > floor({position}), value, NULL))"
-    above = f"min(if(known_upto > ceil({position}), value, NULL))"
-    return f"{below} + ({above} - {below}) * max({position} - floor({position}))"
-
-
-def summarize(counts: ValueCounts, *more: str) -> DataFrame:
+def summarize(counts: ValueCounts, *more: Column) -> DataFrame:
     """Exact statistics of each distribution; Spark computes only those that are then selected.
 
     Gives n_records, missing_count, zero_count, n_values, mean, squares (the sum of squared
     deviations), std (of a sample), min_value, q1, median, q3 and max_value. Further aggregates
     may use value, n and `distinct_total`, the number of distinct values.
     """
-    weights = {"known": "nvl2(value, n, 0)", "mass": "n * value", "distinct": "nvl2(value, 1, 0)"}
+    value, n = F.col("value"), F.col("n")
+    is_known = value.isNotNull().cast("int")
+    weights = {"known": n * is_known, "mass": n * value, "distinct": is_known}
     ranked = running_totals(counts.table, counts.keys, "value", weights, counts.max_rows)
-    constant = "min(value) = max(value)"
-    mean = "try_divide(mass_total, known_total)"
-    squares = f"if({constant}, 0D, sum(n * (value - {mean}) * (value - {mean})))"
+
+    n_values, lowest, highest = F.max("known_total"), F.min(value), F.max(value)
+    mean = F.try_divide("mass_total", "known_total")
+    deviation = value - mean
+    squares = F.when(lowest == highest, 0.0).otherwise(F.sum(n * deviation * deviation))
     return ranked.groupBy(*counts.keys).agg(
-        *exprs(
-            "sum(n) AS n_records",
-            "sum(n) - max(known_total) AS missing_count",
-            "sum(if(value = 0, n, 0)) AS zero_count",
-            "max(known_total) AS n_values",
-            f"if({constant}, min(value), max({mean})) AS mean",
-            f"{squares} AS squares",
-            f"sqrt(try_divide({squares}, max(known_total) - 1)) AS std",
-            "min(value) AS min_value",
-            *(f"{_quantile(share)} AS {name}" for name, share in QUARTILES.items()),
-            "max(value) AS max_value",
-            *more,
-        )
+        F.sum(n).alias("n_records"),
+        (F.sum(n) - n_values).alias("missing_count"),
+        F.sum(F.when(value == 0, n).otherwise(0)).alias("zero_count"),
+        n_values.alias("n_values"),
+        F.when(lowest == highest, lowest).otherwise(F.max(mean)).alias("mean"),
+        squares.alias("squares"),
+        F.sqrt(F.try_divide(squares, n_values - 1)).alias("std"),
+        lowest.alias("min_value"),
+        *(_quantile(share).alias(name) for name, share in QUARTILES.items()),
+        highest.alias("max_value"),
+        *more,
     )
 
 
+def _quantile(share: float) -> Column:
+    """Aggregate that interpolates between the sorted values at position share * (n - 1)."""
+    value, reached = F.col("value"), F.col("known_upto")
+    position = share * (F.col("known_total") - 1)
+    below = F.min(F.when(reached > F.floor(position), value))
+    above = F.min(F.when(reached > F.ceil(position), value))
+    return below + (above - below) * F.max(position - F.floor(position))
+
+
 def describe(counts: ValueCounts) -> DataFrame:
     """Count, mean, sample deviation, extremes and quartiles of each distribution."""
     return summarize(counts).select(
@@ -143,13 +67,16 @@ def describe(counts: ValueCounts) -> DataFrame:
     )
 
 
-def _beside(counts: ValueCounts, figures: DataFrame) -> DataFrame:
-    """Put each distribution's one row of `figures` beside its value counts."""
-    if not counts.by:
-        return join_per_feature(counts.table, figures)
-    lookup = as_lookup(figures.withColumnsRenamed({key: f"_{key}" for key in counts.keys}))
-    same = " AND ".join(f"{key} <=> _{key}" for key in counts.keys)
-    return counts.table.join(lookup, F.expr(same)).drop(*(f"_{key}" for key in counts.keys))
+def with_fences(quartiles: DataFrame) -> DataFrame:
+    """Add Tukey's fences, `lower_bound` and `upper_bound`, 1.5 interquartile ranges out."""
+    q1, q3 = F.col("q1"), F.col("q3")
+    reach = 1.5 * (q3 - q1)
+    return quartiles.withColumns({"lower_bound": q1 - reach, "upper_bound": q3 + reach})
+
+
+def is_outlier() -> Column:
+    """Whether `value` lies outside the fences; null if it is missing."""
+    return ~F.col("value").between(F.col("lower_bound") - SLACK, F.col("upper_bound") + SLACK)
 
 
 def fence(counts: ValueCounts) -> DataFrame:
@@ -158,21 +85,20 @@ def fence(counts: ValueCounts) -> DataFrame:
     Gives n_values, the quartiles, iqr, both bounds, outlier_count, outlier_ratio_pct (of all
     records, with or without a value) and the whiskers, the most extreme values inside the bounds.
     """
-    carried = ["n_records", "n_values", *QUARTILES]
-    fences = summarize(counts).selectExpr(*counts.keys, *carried, *FENCES)
+    fences = with_fences(summarize(counts).select(*counts.keys, "n_values", *QUARTILES))
+    outside = is_outlier()
+    n_outside = F.sum(F.when(outside, F.col("n")).otherwise(0))
+    inside = F.when(~outside, F.col("value"))
     return (
-        _beside(counts, fences)
-        .groupBy(*counts.keys, *carried, "lower_bound", "upper_bound")
+        counts.beside(fences)
+        .groupBy(*fences.columns)
         .agg(
-            *exprs(
-                f"sum(if({IS_OUTLIER}, n, 0)) AS outlier_count",
-                f"min(if({IS_OUTLIER}, NULL, value)) AS whisker_low",
-                f"max(if({IS_OUTLIER}, NULL, value)) AS whisker_high",
-            )
-        )
-        .selectExpr(
-            "*", "q3 - q1 AS iqr", f"{percent('outlier_count', 'n_records')} AS outlier_ratio_pct"
+            n_outside.alias("outlier_count"),
+            percent(n_outside, F.sum("n")).alias("outlier_ratio_pct"),
+            F.min(inside).alias("whisker_low"),
+            F.max(inside).alias("whisker_high"),
         )
+        .withColumn("iqr", F.col("q3") - F.col("q1"))
     )
 
 
@@ -184,108 +110,19 @@ def outlier_summary(counts: ValueCounts) -> DataFrame:
 
 def outlying_values(rows: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Every value outside its feature's fences, with the side it lies on. Reads `rows` twice."""
-    fences = summarize(ValueCounts.of(rows, features)).selectExpr("feature", *FENCES)
+    quartiles = summarize(ValueCounts.of(rows, features)).select("feature", "q1", "q3")
+    side = F.when(F.col("value") < F.col("lower_bound"), "low").otherwise("high")
     return (
-        join_per_feature(long_form(rows, features, keep), fences)
-        .where(IS_OUTLIER)
-        .selectExpr(
-            *keep, "feature", "value AS observed", "if(value < lower_bound, 'low', 'high') AS side"
-        )
+        join_per_feature(long_form(rows, features, keep), with_fences(quartiles))
+        .where(is_outlier())
+        .select(*keep, "feature", F.col("value").alias("observed"), side.alias("side"))
     )
 
 
 def box_plots(counts_by_label: ValueCounts) -> DataFrame:
     """Box-plot figures of each feature for each class and for the cohort 'All'."""
-    cohorts = counts_by_label.regrouped(cohort=f"explode(array({class_name('label')}, 'All'))")
-    boxes = fence(cohorts).where("n_values > 0")
-    return boxes.selectExpr(
-        "feature",
-        "cohort",
-        "n_values",
-        *QUARTILES,
-        "whisker_low",
-        "whisker_high",
-        "outlier_count AS n_fliers",
-    )
-
-
-def _shared_axes(counts: ValueCounts, n_steps: int) -> DataFrame:
-    """Per non-constant feature: its minimum over all groups, and its range cut into equal steps."""
-    axes = counts.table.groupBy("feature").agg(
-        *exprs("min(value) AS origin", f"(max(value) - min(value)) / {n_steps} AS step")
-    )
-    return axes.where("step > 0")
-
-
-def _fill_axis(points: DataFrame, curve: Sequence[str], n_points: int) -> DataFrame:
-    """Sum `height` per curve and `place`, with 0 for each of the places that has no point."""
-    return (
-        points.groupBy(*curve, "place")
-        .agg(F.expr("sum(height) AS height"))
-        .groupBy(*curve)
-        .agg(
-            *exprs(
-                "map_from_entries(collect_list(struct(place, height))) AS heights",
-                "sum(height) AS curve_total",
-            )
-        )
-        .selectExpr("*", f"explode(sequence(0, {n_points - 1})) AS place")
-        .selectExpr(*curve, "curve_total", "place", "coalesce(heights[place], 0) AS height")
-    )
-
-
-def histograms(counts: ValueCounts, n_bins: int = 50) -> DataFrame:
-    """Density histograms with bins that a feature's groups share; each group sums to 1."""
-    place = f"int(least(floor((value - origin) / step + {SLACK}), {n_bins - 1}))"
-    binned = (
-        join_per_feature(counts.table, _shared_axes(counts, n_bins))
-        .where("value IS NOT NULL")
-        .selectExpr("*", f"{place} AS place", "n AS height")
-    )
-    return _fill_axis(binned, [*counts.keys, "origin", "step"], n_bins).selectExpr(
-        "feature",
-        *counts.by,
-        "place AS bin",
-        "origin + place * step AS bin_left",
-        "height AS n_values",
-        "height / (curve_total * step) AS density",
-    )
-
-
-def kernel_densities(counts: ValueCounts, n_points: int = 200) -> DataFrame:
-    """Gaussian kernel densities with Scott's bandwidth, on a grid that a feature's groups share.
-
-    Values within 1/256 of a bandwidth are merged at their mean, and each such bin is spread only
-    over the grid points where its kernel has not underflowed. Every density is then within 0.3%
-    of the exact one, and the work no longer grows with the number of distinct values.
-    """
-    bandwidths = (
-        summarize(counts)
-        .where("std > 0")
-        .selectExpr(*counts.keys, "n_values", "std * pow(n_values, -0.2D) AS bandwidth")
-    )
-    curve = [*counts.keys, "n_values", "bandwidth"]
-
-    def nearest_place(x: str) -> str:
-        return f"int(least(greatest(rint(({x} - origin) / step), 0), {n_points - 1}))"
-
-    first, last = (nearest_place(f"center {sign} {_KERNEL_REACH} * bandwidth") for sign in "-+")
-    distance = "((origin + place * step - center) / bandwidth)"
-    bins = (
-        _beside(counts, bandwidths)
-        .where("value IS NOT NULL")
-        .groupBy(*curve, F.expr(f"rint(value / bandwidth * {_BINS_PER_BANDWIDTH}) AS bin"))
-        .agg(*exprs("sum(n) AS weight", "sum(n * value) / sum(n) AS center"))
-    )
-    kernels = (
-        join_per_feature(bins, _shared_axes(counts, n_points - 1))
-        .selectExpr("*", f"explode(sequence({first}, {last})) AS place")
-        .selectExpr("*", f"weight * exp(-{distance} * {distance} / 2) AS height")
-    )
-    return _fill_axis(kernels, [*curve, "origin", "step"], n_points).selectExpr(
-        "feature",
-        *counts.by,
-        "place AS point_no",
-        "origin + place * step AS x",
-        "height / (n_values * bandwidth * sqrt(2 * pi())) AS density",
+    cohorts = F.explode(F.array(class_name(F.col("label")), F.lit("All")))
+    boxes = fence(counts_by_label.regrouped(cohort=cohorts)).where("n_values > 0")
+    return boxes.withColumnRenamed("outlier_count", "n_fliers").select(
+        "feature", "cohort", "n_values", *QUARTILES, "whisker_low", "whisker_high", "n_fliers"
     )

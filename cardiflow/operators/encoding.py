@@ -2,7 +2,7 @@
 
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardiflow.operators.joins import as_lookup
@@ -24,9 +24,9 @@ class Codebook(NamedTuple):
     fill: Any
 
     @classmethod
-    def fit(cls, training: DataFrame, value: str) -> "Codebook":
-        """Learn the categories from the non-null results of the expression `value`."""
-        categories = training.selectExpr(f"{value} AS category").where("category IS NOT NULL")
+    def fit(cls, training: DataFrame, value: Column) -> "Codebook":
+        """Learn the categories from the rows in which `value` is not null."""
+        categories = training.select(value.alias("category")).where("category IS NOT NULL")
         counts, n_categories = materialize_counted(categories.groupBy("category").count())
         ranked = row_numbers(counts, [], "category", "place", max_rows=n_categories)
         commonest = counts.orderBy(F.desc("count"), "category").first()
@@ -35,12 +35,12 @@ class Codebook(NamedTuple):
             commonest.category if commonest else None,
         )
 
-    def encode(self, rows: DataFrame, value: str, into: str) -> DataFrame:
+    def encode(self, rows: DataFrame, value: Column, into: str) -> DataFrame:
         """Put the bigint code of `value` in column `into`: filled if null, -1 if never seen."""
         codes = self.codes.selectExpr("category AS _category", "code AS _code")
-        filled = F.coalesce(F.expr(value), F.lit(self.fill))
+        filled = F.coalesce(value, F.lit(self.fill))
         return (
             rows.join(codes, filled == F.col("_category"), "left")
-            .withColumn(into, F.expr(f"coalesce(_code, {UNKNOWN_CODE})"))
+            .withColumn(into, F.coalesce("_code", F.lit(UNKNOWN_CODE)))
             .drop("_category", "_code")
         )

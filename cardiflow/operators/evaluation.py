@@ -2,35 +2,47 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardiflow.functions.scores import MATRIX_JSON, SCORES, class_scores, confusion_counts
-from cardiflow.functions.sql import as_rows, exprs, string, struct
+from cardiflow.functions.scores import (
+    CONFUSION,
+    SCORES,
+    balanced_accuracy,
+    class_scores,
+    confusion_counts,
+)
+from cardiflow.functions.structs import as_rows, record
+from cardiflow.functions.values import double
 from cardiflow.spec import BASELINE_CONTEXT, CLASS_NAMES, SHIFTED_CONTEXT
 
-_N_RECORDS = "(tn + fp + fn + tp)"
-
 
 def evaluable(rows: DataFrame, label: str = "label") -> DataFrame:
     """The rows whose truth and prediction are both 0 or 1."""
-    return rows.where(f"{label} IN (0, 1) AND prediction IN (0, 1)")
+    return rows.where(F.col(label).isin(0, 1) & F.col("prediction").isin(0, 1))
 
 
 def confusion(rows: DataFrame, by: Sequence[str] = (), label: str = "label") -> DataFrame:
     """Count tn, fp, fn and tp per group of evaluable rows. Works on streams too."""
-    return evaluable(rows, label).groupBy(*by).agg(*exprs(*confusion_counts(label, "prediction")))
+    counts = confusion_counts(F.col(label), F.col("prediction"))
+    return evaluable(rows, label).groupBy(*by).agg(*counts)
 
 
 def with_scores(matrices: DataFrame) -> DataFrame:
     """Add n_records, balanced_accuracy, precision, recall and f1_score to confusion counts."""
-    scores = (f"{formula} AS {name}" for name, formula in SCORES.items())
-    return matrices.selectExpr("*", f"{_N_RECORDS} AS n_records", *scores)
+    tn, fp, fn, tp = map(F.col, CONFUSION)
+    return matrices.withColumns(
+        {
+            "n_records": tn + fp + fn + tp,
+            "balanced_accuracy": balanced_accuracy(tn, fp, fn, tp),
+            **class_scores(tp, fp, fn),
+        }
+    )
 
 
 def with_matrix_json(matrices: DataFrame) -> DataFrame:
     """Add `matrix_json`, the confusion counts as the text `[[tn, fp], [fn, tp]]`."""
-    return matrices.selectExpr("*", f"{MATRIX_JSON} AS matrix_json")
+    return matrices.withColumn("matrix_json", F.format_string("[[%d, %d], [%d, %d]]", *CONFUSION))
 
 
 def evaluate(rows: DataFrame, by: Sequence[str] = (), label: str = "label") -> DataFrame:
@@ -40,32 +52,32 @@ def evaluate(rows: DataFrame, by: Sequence[str] = (), label: str = "label") -> D
 
 def per_class_report(matrices: DataFrame, by: Sequence[str]) -> DataFrame:
     """Five rows per confusion matrix: both classes, accuracy, and macro and weighted averages."""
-    healthy, ill = class_scores("tn", "fn", "fp"), class_scores("tp", "fp", "fn")
-    n_healthy, n_ill = "(tn + fp)", "(fn + tp)"
+    tn, fp, fn, tp = map(F.col, CONFUSION)
+    healthy, ill = class_scores(tn, fn, fp), class_scores(tp, fp, fn)
+    n_healthy, n_ill = tn + fp, fn + tp
+    n_records = n_healthy + n_ill
 
-    def average(healthy_weight: str, ill_weight: str) -> dict[str, str]:
-        total = f"({healthy_weight} + {ill_weight})"
+    def average(healthy_weight: Column | int, ill_weight: Column | int) -> dict[str, Column]:
+        total = healthy_weight + ill_weight
         return {
-            name: f"({healthy[name]} * {healthy_weight} + {ill[name]} * {ill_weight}) / {total}"
-            for name in ill
+            name: (healthy[name] * healthy_weight + ill[name] * ill_weight) / total for name in ill
         }
 
-    accuracy = dict.fromkeys(ill, "double(NULL)") | {"f1_score": f"(tn + tp) / {_N_RECORDS}"}
+    accuracy = dict.fromkeys(ill, double(None)) | {"f1_score": (tn + tp) / n_records}
     lines = [
-        (CLASS_NAMES[0], healthy, n_healthy),
-        (CLASS_NAMES[1], ill, n_ill),
-        ("accuracy", accuracy, _N_RECORDS),
-        ("macro avg", average("1", "1"), _N_RECORDS),
-        ("weighted avg", average(n_healthy, n_ill), _N_RECORDS),
+        record(row_name=CLASS_NAMES[0], **healthy, support=n_healthy),
+        record(row_name=CLASS_NAMES[1], **ill, support=n_ill),
+        record(row_name="accuracy", **accuracy, support=n_records),
+        record(row_name="macro avg", **average(1, 1), support=n_records),
+        record(row_name="weighted avg", **average(n_healthy, n_ill), support=n_records),
     ]
-    report = (struct(row_name=string(name), **scores, support=n) for name, scores, n in lines)
-    return matrices.selectExpr(*by, as_rows(report))
+    return matrices.select(*by, as_rows(lines))
 
 
 def fold_means(fold_scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """Average each score over a group's folds as `cv_<score>_mean`; folds weigh equally."""
-    means = (f"avg({name}) AS cv_{name}_mean" for name in SCORES)
-    return fold_scores.groupBy(*by).agg(*exprs("int(count(*)) AS n_folds", *means))
+    means = (F.avg(name).alias(f"cv_{name}_mean") for name in SCORES)
+    return fold_scores.groupBy(*by).agg(F.count("*").cast("int").alias("n_folds"), *means)
 
 
 def rank_grid_points(fold_scores: DataFrame, search: Sequence[str]) -> DataFrame:
@@ -74,14 +86,14 @@ def rank_grid_points(fold_scores: DataFrame, search: Sequence[str]) -> DataFrame
     Means are compared to 10 decimals so that the order of summing cannot break a tie. A window
     holds one row per point of one grid.
     """
-    ranking = f"PARTITION BY {', '.join(search)} ORDER BY round(cv_recall_mean, 10) DESC"
-    return fold_means(fold_scores, [*search, "grid_point"]).selectExpr(
+    grid, best_first = Window.partitionBy(*search), F.round("cv_recall_mean", 10).desc()
+    return fold_means(fold_scores, [*search, "grid_point"]).select(
         *search,
         "grid_point",
         "n_folds",
-        "cv_recall_mean AS mean_recall",
-        f"rank() OVER ({ranking}) AS recall_rank",
-        f"row_number() OVER ({ranking}, grid_point) = 1 AS is_best",
+        F.col("cv_recall_mean").alias("mean_recall"),
+        F.rank().over(grid.orderBy(best_first)).alias("recall_rank"),
+        (F.row_number().over(grid.orderBy(best_first, "grid_point")) == 1).alias("is_best"),
     )
 
 
@@ -91,8 +103,8 @@ def mark_best_recall(scores: DataFrame, tie_break: str) -> DataFrame:
     It is true for the highest recall, and on ties for the lowest `tie_break`. Recall decides
     because a missed disease costs more than a false alarm.
     """
-    place = f"row_number() OVER (ORDER BY recall DESC, {tie_break})"
-    return scores.selectExpr("*", f"{place} = 1 AS is_best")
+    place = F.row_number().over(Window.orderBy(F.desc("recall"), tie_break))
+    return scores.withColumn("is_best", place == 1)
 
 
 def accuracy_loss(rows: DataFrame, by: Sequence[str], label: str = "label") -> DataFrame:
@@ -100,16 +112,20 @@ def accuracy_loss(rows: DataFrame, by: Sequence[str], label: str = "label") -> D
 
     Groups that lack either context give no row. A `degradation` that is mere rounding is 0.
     """
-    sides = {"original": string(BASELINE_CONTEXT), "drift": string(SHIFTED_CONTEXT)}
-    scores = evaluate(rows, [*by, "context"], label)
-    side_by_side = scores.groupBy(*by).agg(
-        *(
-            F.expr(f"max(if(context = {context}, {figure}, NULL)) AS {prefix}_{side}")
-            for prefix, figure in (("n", "n_records"), ("acc", "balanced_accuracy"))
-            for side, context in sides.items()
+
+    def in_context(context: str, figure: str) -> Column:
+        return F.max(F.when(F.col("context") == context, F.col(figure)))
+
+    loss = F.col("acc_original") - F.col("acc_drift")
+    return (
+        evaluate(rows, [*by, "context"], label)
+        .groupBy(*by)
+        .agg(
+            in_context(BASELINE_CONTEXT, "n_records").alias("n_original"),
+            in_context(SHIFTED_CONTEXT, "n_records").alias("n_drift"),
+            in_context(BASELINE_CONTEXT, "balanced_accuracy").alias("acc_original"),
+            in_context(SHIFTED_CONTEXT, "balanced_accuracy").alias("acc_drift"),
         )
-    )
-    loss = "acc_original - acc_drift"
-    return side_by_side.where("n_original > 0 AND n_drift > 0").selectExpr(
-        "*", f"if(abs({loss}) < 1e-12, 0D, {loss}) AS degradation"
+        .where("n_original > 0 AND n_drift > 0")
+        .withColumn("degradation", F.when(F.abs(loss) < 1e-12, 0.0).otherwise(loss))
     )

@@ -27,10 +27,10 @@ def running_totals(
     rows: DataFrame,
     by: Sequence[str],
     order: str,
-    weights: Mapping[str, str],
+    weights: Mapping[str, Column],
     max_rows: int | None = None,
 ) -> DataFrame:
-    """Add `<name>_upto` and `<name>_total` for each named weight expression.
+    """Add `<name>_upto` and `<name>_total` for each named weight.
 
     The first sums the weight up to and including the row, the second over its whole group.
 
@@ -38,7 +38,7 @@ def running_totals(
         rows: read several times if groups are large, so pass a table or materialised rows.
         by: the grouping columns; nulls form groups too.
         order: a column that is unique within a group, taken ascending with null first.
-        weights: SQL expressions to sum, by name.
+        weights: what to sum, by name.
         max_rows: a known upper bound on the size of a group, which may spare measuring them.
     """
     slice_no = slice_large_groups(rows, by, order, max_rows)
@@ -47,7 +47,7 @@ def running_totals(
     group = Window.partitionBy(*by).orderBy(order)
     return rows.withColumns(
         {
-            f"{name}_{extent}": F.sum(F.expr(weight)).over(group.rowsBetween(*frame))
+            f"{name}_{extent}": F.sum(weight).over(group.rowsBetween(*frame))
             for extent, frame in (("upto", UP_TO), ("total", WHOLE))
             for name, weight in weights.items()
         }
@@ -58,7 +58,7 @@ def row_numbers(
     rows: DataFrame, by: Sequence[str], order: str, name: str, max_rows: int | None = None
 ) -> DataFrame:
     """Add the bigint column `name`, numbering each group from 1; see `running_totals`."""
-    counted = running_totals(rows, by, order, {name: "1"}, max_rows)
+    counted = running_totals(rows, by, order, {name: F.lit(1)}, max_rows)
     return counted.withColumnRenamed(f"{name}_upto", name).drop(f"{name}_total")
 
 
@@ -97,14 +97,14 @@ def _count_at_or_below(ascending: Column, length: int, value: Column) -> Column:
 
 
 def _totals_by_slice(
-    sliced: DataFrame, by: Sequence[str], order: str, weights: Mapping[str, str]
+    sliced: DataFrame, by: Sequence[str], order: str, weights: Mapping[str, Column]
 ) -> DataFrame:
     """Open each slice with an extra row that carries the sums of the slices before it.
 
     Carrying sums in by a union rather than a join shuffles the rows themselves only once.
     """
-    weighted = sliced.selectExpr(
-        "*", "true AS _is_row", *(f"{weight} AS _{name}" for name, weight in weights.items())
+    weighted = sliced.withColumns(
+        {"_is_row": F.lit(True)} | {f"_{name}": weight for name, weight in weights.items()}
     )
     sums = {name: F.sum(f"_{name}") for name in weights}
     slices = Window.partitionBy(*by).orderBy("_slice")

@@ -3,10 +3,10 @@
 Predictions and outcomes are feeds in which a row may be delivered again; it counts once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from cardiflow.functions.sql import exprs, string
-from cardiflow.functions.values import binary_label, finite
+from cardiflow.functions.values import any_of, binary_label, finite
 from cardiflow.operators.cleaning import drop_redeliveries
 from cardiflow.operators.evaluation import evaluable, evaluate
 from cardiflow.operators.joins import lookup_join
@@ -15,24 +15,28 @@ from cardiflow.session import materialize_counted
 from cardiflow.spec import LIVE_CONTEXT
 
 CALL = ("batch_id", "scored_at", "model_version", "context")
-IS_LIVE = f"(context IS NULL OR context = {string(LIVE_CONTEXT)})"
-
-CLASS_TOTALS = (
-    "count(*) AS n_patients",
-    "count_if(prediction = 0) AS n_no_disease",
-    "count_if(prediction = 1) AS n_disease",
-)
-
-# What makes a prediction invalid. Spark orders NaN above every number, so NaN fails the range
-# and the sum. The sum's tolerance allows for two probabilities rounded to 4 decimals.
-_FAULTS = {
-    "bad_class": "prediction NOT IN (0, 1)",
-    "out_of_range": """probability_no_disease NOT BETWEEN 0 AND 1
-        OR probability_disease NOT BETWEEN 0 AND 1""",
-    "bad_sum": "abs(probability_no_disease + probability_disease - 1) > 1.5e-4",
-}
-_DISAGREES = """(prediction = 1 AND probability_disease < 0.5D)
-    OR (prediction = 0 AND probability_disease > 0.5D AND NOT isnan(probability_disease))"""
+
+# How far from 1 the sum of two probabilities may be after each was rounded to 4 decimals.
+_SUM_TOLERANCE = 1.5e-4
+
+
+def scoring_context() -> Column:
+    """A prediction's context; live scoring need not name its own."""
+    return F.coalesce("context", F.lit(LIVE_CONTEXT))
+
+
+def live_predictions(predictions: DataFrame) -> DataFrame:
+    """The predictions for real patients, without those made to validate a model."""
+    return predictions.where(scoring_context() == LIVE_CONTEXT)
+
+
+def class_totals() -> list[Column]:
+    """Aggregates that count predictions in all and per class."""
+    return [
+        F.count("*").alias("n_patients"),
+        F.count_if(F.col("prediction") == 0).alias("n_no_disease"),
+        F.count_if(F.col("prediction") == 1).alias("n_disease"),
+    ]
 
 
 def number_patients(predictions: DataFrame) -> DataFrame:
@@ -41,12 +45,13 @@ def number_patients(predictions: DataFrame) -> DataFrame:
     patients, n_patients = materialize_counted(
         drop_redeliveries(predictions, "prediction_id", columns)
     )
-    return row_numbers(patients, CALL, "prediction_id", "patient_no", n_patients).selectExpr(
+    finding = F.when(F.col("prediction") == 1, "Heart Disease").otherwise("No Heart Disease")
+    return row_numbers(patients, CALL, "prediction_id", "patient_no", n_patients).select(
         "prediction_id",
         "batch_id",
         "patient_no",
-        "if(prediction = 1, 'Heart Disease', 'No Heart Disease') AS finding",
-        f"100 * {finite('probability_disease')} AS disease_pct",
+        finding.alias("finding"),
+        (100 * finite("probability_disease")).alias("disease_pct"),
     )
 
 
@@ -55,8 +60,8 @@ def call_totals(predictions: DataFrame) -> DataFrame:
     return (
         drop_redeliveries(predictions, "prediction_id", [*CALL, "prediction"])
         .groupBy(*CALL)
-        .agg(*exprs("min(prediction_id) AS first_prediction_id", *CLASS_TOTALS))
-        .selectExpr("first_prediction_id", "* EXCEPT (first_prediction_id)")
+        .agg(F.min("prediction_id").alias("first_prediction_id"), *class_totals())
+        .select("first_prediction_id", *CALL, "n_patients", "n_no_disease", "n_disease")
     )
 
 
@@ -65,26 +70,33 @@ def call_accuracies(predictions: DataFrame) -> DataFrame:
     columns = [*CALL, "prediction", "true_label"]
     labelled = drop_redeliveries(evaluable(predictions, "true_label"), "prediction_id", columns)
     scores = evaluate(labelled, CALL, "true_label")
-    return scores.selectExpr(*CALL, "n_records AS n_labelled", "balanced_accuracy")
+    return scores.select(*CALL, F.col("n_records").alias("n_labelled"), "balanced_accuracy")
 
 
 def audit_predictions(predictions: DataFrame) -> DataFrame:
     """Count each model version's invalid predictions; `passed` if there are none.
 
-    A class that disagrees with its probability is counted but allowed, because a support vector
-    classifier decides by its margin.
+    Spark orders NaN above every number, so NaN fails the range and the sum. A class that
+    disagrees with its probability is counted but allowed, because a support vector classifier
+    decides by its margin.
     """
-    checks = {**_FAULTS, "disagree": _DISAGREES}
-    flags = [f"{condition} AS {name}" for name, condition in checks.items()]
+    prediction = F.col("prediction")
+    healthy, ill = F.col("probability_no_disease"), F.col("probability_disease")
+    faults = {
+        "bad_class": ~prediction.isin(0, 1),
+        "out_of_range": ~healthy.between(0, 1) | ~ill.between(0, 1),
+        "bad_sum": F.abs(healthy + ill - 1) > _SUM_TOLERANCE,
+    }
+    disagrees = ((prediction == 1) & (ill < 0.5)) | ((prediction == 0) & (ill > 0.5))
+    checks = faults | {"disagree": disagrees & ~F.isnan(ill)}
+    flags = [condition.alias(name) for name, condition in checks.items()]
     return (
         drop_redeliveries(predictions, "prediction_id", ["model_version", *flags])
         .groupBy("model_version")
         .agg(
-            *exprs(
-                "count(*) AS n_predictions",
-                *(f"count_if({name}) AS n_{name}" for name in checks),
-                f"count_if({' OR '.join(_FAULTS)}) = 0 AS passed",
-            )
+            F.count("*").alias("n_predictions"),
+            *(F.count_if(name).alias(f"n_{name}") for name in checks),
+            (F.count_if(any_of(map(F.col, faults))) == 0).alias("passed"),
         )
     )
 
@@ -94,8 +106,8 @@ def latest_outcomes(outcomes: DataFrame) -> DataFrame:
 
     Taking a maximum makes this indifferent to copies and to the order of deliveries.
     """
-    latest = "max(struct(confirmed_at, outcome_id, target)) AS latest"
-    return outcomes.groupBy("request_id").agg(*exprs(latest)).select("request_id", "latest.*")
+    latest = F.max(F.struct("confirmed_at", "outcome_id", "target")).alias("latest")
+    return outcomes.groupBy("request_id").agg(latest).select("request_id", "latest.*")
 
 
 def confirmed_labels(outcomes: DataFrame) -> DataFrame:
@@ -103,7 +115,7 @@ def confirmed_labels(outcomes: DataFrame) -> DataFrame:
     return (
         latest_outcomes(outcomes)
         .where("target IS NOT NULL")
-        .selectExpr("request_id", f"{binary_label('target')} AS confirmed_label")
+        .select("request_id", binary_label(F.col("target")).alias("confirmed_label"))
     )
 
 
@@ -112,15 +124,12 @@ def label_predictions(predictions: DataFrame, outcomes: DataFrame) -> DataFrame:
 
     `label_origin` says where `true_label` comes from: 'outcome', 'log' or 'none'.
     """
-    origin = """CASE WHEN confirmed_label IS NOT NULL THEN 'outcome'
-                     WHEN true_label IS NOT NULL THEN 'log'
-                     ELSE 'none' END"""
+    confirmed, logged = F.col("confirmed_label"), F.col("true_label")
+    origin = F.when(confirmed.isNotNull(), "outcome").when(logged.isNotNull(), "log")
     joined = lookup_join(predictions.distinct(), confirmed_labels(outcomes), ["request_id"], "left")
-    return joined.selectExpr(
-        *predictions.drop("true_label").columns,
-        "coalesce(confirmed_label, true_label) AS true_label",
-        f"{origin} AS label_origin",
-    )
+    return joined.withColumns(
+        {"true_label": F.coalesce(confirmed, logged), "label_origin": origin.otherwise("none")}
+    ).select(*predictions.columns, "label_origin")
 
 
 def evaluate_sites(predictions: DataFrame, requests: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -131,8 +140,7 @@ def evaluate_sites(predictions: DataFrame, requests: DataFrame, outcomes: DataFr
     """
     sources = drop_redeliveries(requests, "request_id", ["source"])
     truths = confirmed_labels(outcomes).join(sources, "request_id", "left")
-    live = drop_redeliveries(
-        predictions.where(IS_LIVE), "prediction_id", ["request_id", "model_version", "prediction"]
-    )
+    columns = ["request_id", "model_version", "prediction"]
+    live = drop_redeliveries(live_predictions(predictions), "prediction_id", columns)
     labelled = lookup_join(live, truths, ["request_id"])
     return evaluate(labelled, ["source", "model_version"], "confirmed_label")

@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 from itertools import combinations_with_replacement, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from cardiflow.functions.sql import array, as_rows, exprs, number, string, struct
+from cardiflow.functions.structs import as_rows, record
 from cardiflow.functions.values import finite, percent
-from cardiflow.operators.distributions import long_form
+from cardiflow.operators.cleaning import null_non_finite
+from cardiflow.operators.counts import long_form
 from cardiflow.operators.joins import lookup_join
 from cardiflow.operators.ordering import row_numbers
 from cardiflow.session import literal_table, materialize_counted
@@ -18,32 +20,29 @@ MAX_MISSING_SHARE = 0.3
 
 def _missing_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """A single row: n_rows, and `columns` with the name, type and missing count of each."""
-    dtypes = dict(rows.dtypes)
+    dtypes, n_rows = dict(rows.dtypes), F.count("*")
 
-    def entry(name: str) -> str:
+    def entry(name: str) -> Column:
         value = finite(name) if dtypes[name] in ("float", "double") else name
-        return struct(
-            column_name=string(name),
-            dtype=string(dtypes[name]),
-            missing_count=f"count(*) - count({value})",
-        )
+        return record(column_name=name, dtype=dtypes[name], missing_count=n_rows - F.count(value))
 
-    return rows.selectExpr("count(*) AS n_rows", f"{array(map(entry, columns))} AS columns")
+    return rows.agg(n_rows.alias("n_rows"), F.array(*map(entry, columns)).alias("columns"))
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Type and missing values of every column; `sort_no` puts the most incomplete first."""
-    worst_first = """sort_array(transform(columns,
-        it -> struct(-it.missing_count, it.dtype, it.column_name, it.missing_count)))"""
+
+    def sortable(it: Column) -> Column:
+        return record(key=F.struct(-it.missing_count, it.dtype, it.column_name), column=it)
+
+    worst_first = F.sort_array(F.transform("columns", sortable))["column"]
     return (
         _missing_counts(rows, rows.columns)
-        .selectExpr("n_rows", f"posexplode({worst_first}) AS (place, it)")
-        .selectExpr(
-            "it.column_name",
-            "it.dtype",
-            "it.missing_count",
-            f"{percent('it.missing_count', 'n_rows')} AS missing_ratio_pct",
-            "place + 1 AS sort_no",
+        .select("n_rows", F.posexplode(worst_first).alias("place", "column"))
+        .select(
+            "column.*",
+            percent(F.col("column.missing_count"), F.col("n_rows")).alias("missing_ratio_pct"),
+            (F.col("place") + 1).alias("sort_no"),
         )
     )
 
@@ -55,64 +54,57 @@ def sparse_columns(
 
     `kept_position` numbers the others from 1 in the order given.
     """
-    share = "try_divide(it.missing_count, n_rows)"
-    dropped = f"coalesce({share} > {number(max_share)}, false)"
+
+    def share(column: Column) -> Column:
+        return F.try_divide(column.missing_count, F.col("n_rows"))
+
+    kept = F.filter("columns", lambda column: F.coalesce(share(column) <= max_share, F.lit(True)))
+    position = F.array_position("kept.column_name", F.col("column.column_name")).cast("int")
     return (
         _missing_counts(rows, columns)
-        .selectExpr("*", f"filter(columns, it -> NOT {dropped}).column_name AS kept")
-        .selectExpr("n_rows", "kept", "explode(columns) AS it")
-        .selectExpr(
-            "it.column_name",
-            f"{share} AS missing_share",
-            f"{dropped} AS dropped",
-            "nullif(int(array_position(kept, it.column_name)), 0) AS kept_position",
+        .select("n_rows", kept.alias("kept"), F.explode("columns").alias("column"))
+        .select(
+            "column.column_name",
+            share(F.col("column")).alias("missing_share"),
+            (position == 0).alias("dropped"),
+            F.when(position > 0, position).alias("kept_position"),
         )
     )
 
 
+def _ranked(groups: DataFrame, name: str, *order: Column | str) -> DataFrame:
+    """Add the int column `name`, which numbers any number of rows from 1."""
+    keyed, n_groups = materialize_counted(groups.withColumn("_order", F.struct(*order)))
+    numbered = row_numbers(keyed, [], "_order", name, max_rows=n_groups)
+    return numbered.withColumn(name, F.col(name).cast("int")).drop("_order")
+
+
 def sorted_value_counts(rows: DataFrame, column: str) -> DataFrame:
     """Count each value of a numeric column; `sort_no` numbers them ascending, null last."""
-    counts, n_values = materialize_counted(
-        rows.selectExpr(f"{finite(column)} AS {column}")
-        .groupBy(column)
-        .agg(*exprs("count(*) AS n_records", f"struct(isnull({column}), {column}) AS place"))
-    )
-    numbered = row_numbers(counts, [], "place", "sort_no", max_rows=n_values)
-    return numbered.selectExpr("int(sort_no) AS sort_no", column, "n_records")
+    counts = rows.groupBy(finite(column).alias(column)).agg(F.count("*").alias("n_records"))
+    ranked = _ranked(counts, "sort_no", F.isnull(column), column)
+    return ranked.select("sort_no", column, "n_records")
 
 
 def class_shares(labelled: DataFrame) -> DataFrame:
     """Size and percentage of each class that occurs."""
+    sizes = {name: F.count_if(F.col("label") == label) for label, name in enumerate(CLASS_NAMES)}
     classes = (
-        struct(class_name=string(name), n_records=f"count_if(label = {label})")
-        for label, name in enumerate(CLASS_NAMES)
-    )
-    return (
-        labelled.selectExpr("count(*) AS n_rows", f"{array(classes)} AS classes")
-        .selectExpr("n_rows", "inline(classes)")
-        .where("n_records > 0")
-        .selectExpr("class_name", "n_records", f"{percent('n_records', 'n_rows')} AS ratio_pct")
+        record(class_name=name, n_records=size, ratio_pct=percent(size, F.count("*")))
+        for name, size in sizes.items()
     )
+    return labelled.agg(as_rows(classes)).where("n_records > 0")
 
 
 def class_shares_by_source(labelled: DataFrame) -> DataFrame:
     """Per source: its size, its rank by size and the share of each class."""
-    sources, n_sources = materialize_counted(
-        labelled.groupBy("source").agg(
-            *exprs(
-                "count(*) AS n_records",
-                "count_if(label = 1) AS n_disease",
-                "struct(-count(*), source) AS place",
-            )
-        )
-    )
-    return row_numbers(sources, [], "place", "size_rank", max_rows=n_sources).selectExpr(
-        "source",
-        "n_records",
-        "int(size_rank) AS size_rank",
-        "(n_records - n_disease) / n_records AS no_disease_ratio",
-        "n_disease / n_records AS disease_ratio",
+    sources = labelled.groupBy("source").agg(
+        F.count("*").alias("n_records"),
+        F.avg(1 - F.col("label")).alias("no_disease_ratio"),
+        F.avg("label").alias("disease_ratio"),
     )
+    ranked = _ranked(sources, "size_rank", -F.col("n_records"), "source")
+    return ranked.select("source", "n_records", "size_rank", "no_disease_ratio", "disease_ratio")
 
 
 def _categories(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -125,7 +117,7 @@ def category_counts(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
     return (
         _categories(labelled, features, ["label"])
         .groupBy("feature", "category", "label")
-        .agg(*exprs("count(*) AS n_records"))
+        .agg(F.count("*").alias("n_records"))
     )
 
 
@@ -143,12 +135,10 @@ def unseen_categories(
         .distinct()
         .groupBy("feature", "category")
         .agg(
-            *exprs(
-                "count(*) AS n_requests",
-                "count(DISTINCT batch_id) AS n_batches",
-                "min(requested_at) AS first_seen",
-                "max(requested_at) AS last_seen",
-            )
+            F.count("*").alias("n_requests"),
+            F.count_distinct("batch_id").alias("n_batches"),
+            F.min("requested_at").alias("first_seen"),
+            F.max("requested_at").alias("last_seen"),
         )
     )
 
@@ -159,30 +149,30 @@ def correlations(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
     One pass serves all pairs. r is null where a side is constant, which is decided from its
     extremes because a computed variance need not come out as exactly zero.
     """
-    pairs = list(combinations_with_replacement(range(len(variables)), 2))
-    paired = as_rows(
-        struct(pair=str(pair), x=variables[a], y=variables[b]) for pair, (a, b) in enumerate(pairs)
-    )
-    r = "try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y)))"
+    pairs = list(combinations_with_replacement(sorted(variables), 2))
+    x, y, r = F.col("x"), F.col("y"), F.col("r")
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    pearson = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
+    xs, ys = ({name: F.col(name).alias(side) for name in variables} for side in "xy")
+    paired = F.posexplode(F.array(*(F.struct(xs[a], ys[b]) for a, b in pairs)))
     measured = (
-        rows.selectExpr(*(f"{finite(name)} AS {name}" for name in variables))
-        .selectExpr(paired)
-        .where("x IS NOT NULL AND y IS NOT NULL")
+        null_non_finite(rows, variables)
+        .select(paired.alias("pair", "values"))
+        .select("pair", "values.*")
+        .dropna()
         .groupBy("pair")
-        .agg(*exprs("count(*) AS n", f"if(min(x) < max(x) AND min(y) < max(y), {r}, NULL) AS r"))
+        .agg(F.count("*").alias("n_pairs"), F.when(both_vary, pearson).alias("r"))
     )
     cells = literal_table(
         rows.sparkSession,
-        [
-            (variables[a], variables[b], pairs.index((min(a, b), max(a, b))))
-            for a, b in product(range(len(variables)), repeat=2)
-        ],
+        [(*cell, pairs.index(tuple(sorted(cell)))) for cell in product(variables, repeat=2)],
         "variable_a string, variable_b string, pair int",
     )
+    is_perfect = (F.col("variable_a") == F.col("variable_b")) | (F.abs(r) > 1)
     # One row per pair of variables, so the broadcast does not grow with the table.
-    return cells.join(measured.hint("broadcast"), "pair", "left").selectExpr(
-        "variable_a",
-        "variable_b",
-        "coalesce(n, 0) AS n_pairs",
-        "if(variable_a = variable_b OR abs(r) > 1, signum(r), r) AS correlation",
+    return (
+        cells.join(F.broadcast(measured), "pair", "left")
+        .withColumn("correlation", F.when(is_perfect, F.signum(r)).otherwise(r))
+        .fillna({"n_pairs": 0})
+        .drop("pair", "r")
     )

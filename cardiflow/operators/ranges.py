@@ -7,10 +7,11 @@ Violations are reported but never stop a job: an implausible patient is still sc
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from cardiflow.functions.sql import array, exprs, number, string, struct
-from cardiflow.functions.values import finite
+from cardiflow.functions.structs import as_rows, record
+from cardiflow.functions.values import any_of, finite
 from cardiflow.session import literal_table, materialize
 from cardiflow.spec import HEART_EXAMS, TableSpec
 
@@ -20,77 +21,73 @@ _SUMMARY_SCHEMA = """feature string, min_allowed double, max_allowed double,
     observed_min double, observed_max double, n_violations bigint"""
 
 
-def _violates(rows: DataFrame, spec: TableSpec) -> dict[str, str]:
+def _violates(rows: DataFrame, spec: TableSpec) -> dict[str, Column]:
     """Per feature of `rows`, the condition that it lies outside its range."""
     present = set(rows.columns)
     return {
-        name: f"({finite(name)} NOT BETWEEN {number(low)} AND {number(high)})"
+        name: ~finite(name).between(low, high)
         for name, (low, high) in spec.ranges.items()
         if name in present
     }
 
 
-def _any(conditions: Mapping[str, str]) -> str:
-    return " OR ".join(conditions.values()) or "false"
-
-
-def _names_where(conditions: Mapping[str, str]) -> str:
-    names = array(f"if({holds}, {string(name)}, NULL)" for name, holds in conditions.items())
-    return f"array_compact(cast({names} AS array<string>))"
+def _names_where(conditions: Mapping[str, Column]) -> Column:
+    names = F.array(*(F.when(holds, name) for name, holds in conditions.items()))
+    return F.array_compact(names.cast("array<string>"))
 
 
 def with_violations(rows: DataFrame, spec: TableSpec = HEART_EXAMS) -> DataFrame:
     """Add `violations`, the names of the row's features that are out of range."""
-    return rows.selectExpr("*", f"{_names_where(_violates(rows, spec))} AS violations")
+    return rows.withColumn("violations", _names_where(_violates(rows, spec)))
 
 
 def violating_rows(rows: DataFrame, spec: TableSpec = HEART_EXAMS) -> DataFrame:
     """The rows that have any value out of range, with their `violations`."""
-    return with_violations(rows.where(_any(_violates(rows, spec))), spec)
+    conditions = _violates(rows, spec)
+    violating = rows.where(any_of(conditions.values()))
+    return violating.withColumn("violations", _names_where(conditions))
 
 
-def violation_aggregates(rows: DataFrame, spec: TableSpec = HEART_EXAMS) -> list[str]:
+def violation_aggregates(rows: DataFrame, spec: TableSpec = HEART_EXAMS) -> list[Column]:
     """Aggregates for groups of `rows`: `n_violating` rows and the features in `violations`."""
     conditions = _violates(rows, spec)
-    in_group = {name: f"bool_or({holds})" for name, holds in conditions.items()}
+    in_group = {name: F.bool_or(holds) for name, holds in conditions.items()}
     return [
-        f"count_if({_any(conditions)}) AS n_violating",
-        f"{_names_where(in_group)} AS violations",
+        F.count_if(any_of(conditions.values())).alias("n_violating"),
+        _names_where(in_group).alias("violations"),
     ]
 
 
 def range_counts(rows: DataFrame, by: Sequence[str], spec: TableSpec = HEART_EXAMS) -> DataFrame:
     """Per group and feature: n_rows, n_missing and n_violations. Works on streams too."""
     per_feature = (
-        struct(
-            feature=string(name),
-            n_rows="count(*)",
-            n_missing=f"count(*) - count({finite(name)})",
-            n_violations=f"count_if({holds})",
+        record(
+            feature=name,
+            n_rows=F.count(F.lit(1)),
+            n_missing=F.count_if(finite(name).isNull()),
+            n_violations=F.count_if(holds),
         )
         for name, holds in _violates(rows, spec).items()
     )
-    counts = rows.groupBy(*by).agg(*exprs(f"{array(per_feature)} AS features"))
-    return counts.selectExpr(*by, "inline(features)")
+    return rows.groupBy(*by).agg(as_rows(per_feature))
 
 
 def check_ranges(rows: DataFrame, spec: TableSpec = HEART_EXAMS) -> DataFrame:
     """Compare each feature's extremes with its range in one pass, and warn about violations."""
     per_feature = [
-        struct(
-            feature=string(name),
-            min_allowed=number(spec.ranges[name][0]),
-            max_allowed=number(spec.ranges[name][1]),
-            observed_min=f"min({finite(name)})",
-            observed_max=f"max({finite(name)})",
-            n_violations=f"count_if({holds})",
+        record(
+            feature=name,
+            min_allowed=float(spec.ranges[name][0]),
+            max_allowed=float(spec.ranges[name][1]),
+            observed_min=F.min(finite(name)),
+            observed_max=F.max(finite(name)),
+            n_violations=F.count_if(holds),
         )
         for name, holds in _violates(rows, spec).items()
     ]
     if not per_feature:
         return literal_table(rows.sparkSession, [], _SUMMARY_SCHEMA)
-    extremes = rows.selectExpr(f"{array(per_feature)} AS features")
-    summary = materialize(extremes.selectExpr("inline(features)"))
+    summary = materialize(rows.agg(as_rows(per_feature)))
     violated = [row.feature for row in summary.collect() if row.n_violations]
     if violated:
         logger.warning("Values outside the valid range in: %s", ", ".join(violated))

@@ -5,14 +5,15 @@ error: an estimate of quantile p has a rank within `rank_error * n` of `p * n`.
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardiflow.functions.sql import array, exprs, string, struct
+from cardiflow.functions.structs import as_rows, record
 from cardiflow.operators.cleaning import null_non_finite
-from cardiflow.operators.distributions import FENCES, IS_OUTLIER, QUARTILES, long_form
+from cardiflow.operators.counts import long_form
+from cardiflow.operators.distributions import QUARTILES, is_outlier, with_fences
 from cardiflow.operators.drift import largest_gaps, tag_samples
 from cardiflow.operators.joins import join_per_feature
 from cardiflow.session import materialize
@@ -22,38 +23,32 @@ def _sketch(
     rows: DataFrame,
     features: Sequence[str],
     by: Sequence[str],
-    shares: Iterable[float],
+    shares: Sequence[float],
     rank_error: float,
 ) -> DataFrame:
     """Per group and feature with values: exact count and extremes, and estimated `quantiles`."""
-    wanted, accuracy = array(f"{share}D" for share in shares), math.ceil(1 / rank_error)
+    wanted, accuracy = F.lit(list(shares)), math.ceil(1 / rank_error)
     per_feature = (
-        struct(
-            feature=string(name),
-            n_values=f"count({name})",
-            min_value=f"min({name})",
-            quantiles=f"percentile_approx({name}, {wanted}, {accuracy})",
-            max_value=f"max({name})",
+        record(
+            feature=name,
+            n_values=F.count(name),
+            min_value=F.min(name),
+            quantiles=F.percentile_approx(name, wanted, accuracy),
+            max_value=F.max(name),
         )
         for name in features
     )
-    return (
-        null_non_finite(rows, features)
-        .groupBy(*by)
-        .agg(F.expr(f"{array(per_feature)} AS features"))
-        .selectExpr(*by, "inline(features)")
-        .where("n_values > 0")
-    )
+    sketches = null_non_finite(rows, features).groupBy(*by).agg(as_rows(per_feature))
+    return sketches.where("n_values > 0")
 
 
 def approx_quartiles(
     rows: DataFrame, features: Sequence[str], by: Sequence[str] = (), rank_error: float = 0.005
 ) -> DataFrame:
     """Per group and feature with values: exact count and extremes, and estimated quartiles."""
-    quartiles = (f"quantiles[{place}] AS {name}" for place, name in enumerate(QUARTILES))
-    return _sketch(rows, features, by, QUARTILES.values(), rank_error).selectExpr(
-        *by, "feature", "n_values", "min_value", *quartiles, "max_value"
-    )
+    quartiles = (F.col("quantiles")[place].alias(name) for place, name in enumerate(QUARTILES))
+    sketches = _sketch(rows, features, by, list(QUARTILES.values()), rank_error)
+    return sketches.select(*by, "feature", "n_values", "min_value", *quartiles, "max_value")
 
 
 def approx_outliers(
@@ -65,11 +60,11 @@ def approx_outliers(
     again for a retried task could come out differently.
     """
     quartiles = approx_quartiles(rows, features, rank_error=rank_error)
-    fences = materialize(quartiles.selectExpr("feature", "n_values", "q1", "q3", *FENCES))
+    fences = materialize(with_fences(quartiles.select("feature", "n_values", "q1", "q3")))
     return (
         join_per_feature(long_form(rows, features), fences)
         .groupBy(*fences.columns)
-        .agg(F.expr(f"count_if({IS_OUTLIER}) AS outlier_count"))
+        .agg(F.count_if(is_outlier()).alias("outlier_count"))
     )
 
 
@@ -83,15 +78,14 @@ def approx_distances(
     between two of them is off by at most 1/k + 2e.
     """
     n_quantiles = math.ceil(2 / max_error)
-    shares = (step / n_quantiles for step in range(1, n_quantiles + 1))
+    shares = [step / n_quantiles for step in range(1, n_quantiles + 1)]
     samples = tag_samples(reference, current, features)
     sketches = materialize(_sketch(samples, features, ["is_current"], shares, max_error / 4))
-    stand_ins = sketches.withColumn("value", F.explode("quantiles"))
-    gaps = largest_gaps(stand_ins).select("feature", "stat")
+    gaps = largest_gaps(sketches.withColumn("value", F.explode("quantiles")))
+    is_current, n_values = F.col("is_current"), F.col("n_values")
     sizes = sketches.groupBy("feature").agg(
-        *exprs(
-            "sum(if(is_current, 0, n_values)) AS n_reference",
-            "sum(if(is_current, n_values, 0)) AS n_current",
-        )
+        F.sum(F.when(~is_current, n_values)).alias("n_reference"),
+        F.sum(F.when(is_current, n_values)).alias("n_current"),
     )
-    return join_per_feature(sizes, gaps).withColumn("error_bound", F.lit(max_error))
+    estimates = gaps.select("feature", "stat", F.lit(max_error).alias("error_bound"))
+    return join_per_feature(sizes, estimates)

@@ -4,10 +4,10 @@ A run is a `run_name` within a `round_id`, one execution of training. An item th
 again replaces its earlier value, even with null.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cardiflow.functions.scores import SCORES
-from cardiflow.functions.sql import exprs, string
 from cardiflow.functions.values import finite
 
 RUN = ("round_id", "run_name")
@@ -16,49 +16,47 @@ RUN = ("round_id", "run_name")
 def current_items(entries: DataFrame) -> DataFrame:
     """The latest value of each run's items, and the entry at which each was first logged."""
     return entries.groupBy(*RUN, "kind", "item").agg(
-        *exprs(
-            "max_by(value_text, entry_id) AS value_text",
-            f"max_by({finite('value_num')}, entry_id) AS value_num",
-            "min(entry_id) AS first_entry_id",
-        )
+        F.max_by("value_text", "entry_id").alias("value_text"),
+        F.max_by(finite("value_num"), "entry_id").alias("value_num"),
+        F.min("entry_id").alias("first_entry_id"),
     )
 
 
-def _item(kind: str, item: str) -> str:
-    """Aggregate that picks one current item of a run."""
-    value = "value_num" if kind == "metric" else "value_text"
-    return f"max(if(kind = {string(kind)} AND item = {string(item)}, {value}, NULL))"
+def _item(kind: str, item: str) -> Column:
+    """Aggregate that picks one current item of a run, under the item's name."""
+    value = F.col("value_num" if kind == "metric" else "value_text")
+    return F.max(F.when((F.col("kind") == kind) & (F.col("item") == item), value)).alias(item)
 
 
 def compare_runs(entries: DataFrame) -> DataFrame:
     """One row per run with its family, params, scores and confusion matrix."""
-    param = "if(kind = 'param' AND value_text IS NOT NULL, struct(item, value_text), NULL)"
-    params = f"transform(sort_array(collect_list({param})), it -> it.item || '=' || it.value_text)"
+    is_param = (F.col("kind") == "param") & F.col("value_text").isNotNull()
+    params = F.sort_array(F.collect_list(F.when(is_param, F.struct("item", "value_text"))))
+    assignments = F.transform(params, lambda it: F.concat_ws("=", it.item, it.value_text))
     return (
         current_items(entries)
         .groupBy(*RUN)
         .agg(
-            *exprs(
-                f"{_item('tag', 'model_family')} AS model_family",
-                f"{_item('tag', 'tuned')} <=> 'True' AS tuned",
-                f"{params} AS params",
-                *(f"{_item('metric', name)} AS {name}" for name in (*SCORES, "cv_recall_mean")),
-                f"{_item('artifact', 'confusion_matrix')} AS confusion_matrix",
-            )
+            _item("tag", "model_family"),
+            _item("tag", "tuned").eqNullSafe("True").alias("tuned"),
+            assignments.alias("params"),
+            *(_item("metric", name) for name in (*SCORES, "cv_recall_mean")),
+            _item("artifact", "confusion_matrix"),
         )
     )
 
 
 def best_runs(entries: DataFrame) -> DataFrame:
     """Per `round_id`, the run with the highest recall; ties go to the run that started first."""
-    metrics = (f"{_item('metric', name)} AS {name}" for name in SCORES)
-    by_run = current_items(entries).groupBy(*RUN)
-    runs = by_run.agg(*exprs("min(first_entry_id) AS start", *metrics))
-    best = f"min_by(struct(run_name, {', '.join(SCORES)}), struct(-recall, start))"
+    metrics = (_item("metric", name) for name in SCORES)
+    best = F.min_by(F.struct("run_name", *SCORES), F.struct(-F.col("recall"), "start"))
     return (
-        runs.where("recall IS NOT NULL")
+        current_items(entries)
+        .groupBy(*RUN)
+        .agg(F.min("first_entry_id").alias("start"), *metrics)
+        .where("recall IS NOT NULL")
         .groupBy("round_id")
-        .agg(*exprs("int(count(*)) AS n_candidates", f"{best} AS best"))
+        .agg(F.count("*").cast("int").alias("n_candidates"), best.alias("best"))
         .select("round_id", "n_candidates", "best.*")
     )
 
@@ -68,20 +66,16 @@ def upsert_metrics(entries: DataFrame, run_scores: DataFrame) -> DataFrame:
 
     `change_kind` says whether a metric was 'inserted', 'updated' or 'kept'.
     """
-    stored = entries.where("kind = 'metric'").selectExpr(
-        *RUN, "item", "entry_id", f"{finite('value_num')} AS stored_value"
-    )
     fresh = run_scores.unpivot(list(RUN), list(SCORES), "item", "fresh_value")
-    change_kind = """CASE WHEN count(entry_id) = 0 THEN 'inserted'
-                          WHEN count(fresh_value) = 0 THEN 'kept'
-                          ELSE 'updated' END"""
+    value = F.coalesce(F.max("fresh_value"), F.max_by(finite("value_num"), "entry_id"))
+    change_kind = (
+        F.when(F.count("entry_id") == 0, "inserted")
+        .when(F.count("fresh_value") == 0, "kept")
+        .otherwise("updated")
+    )
     return (
-        stored.unionByName(fresh, allowMissingColumns=True)
+        entries.where("kind = 'metric'")
+        .unionByName(fresh, allowMissingColumns=True)
         .groupBy(*RUN, "item")
-        .agg(
-            *exprs(
-                "coalesce(max(fresh_value), max_by(stored_value, entry_id)) AS metric_value",
-                f"{change_kind} AS change_kind",
-            )
-        )
+        .agg(value.alias("metric_value"), change_kind.alias("change_kind"))
     )

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardiflow.jobs.explore import run_exploration
-from cardiflow.operators import distributions, profiling, sketches
+from cardiflow.operators import densities, distributions, profiling, sketches
 from cardiflow.operators.cleaning import with_label
-from cardiflow.operators.distributions import QUARTILES, ValueCounts
+from cardiflow.operators.counts import ValueCounts
+from cardiflow.operators.distributions import QUARTILES
 from cardiflow.plans.inputs import LINE_ITEM_AMOUNTS, patients, records
 from cardiflow.session import materialize, new_folder
 from cardiflow.sources.tables import read_table
@@ -80,12 +81,12 @@ def site_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def histogram_density_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 50-bin density histogram of each continuous feature per label."""
-    return distributions.histograms(_continuous_counts(spark, data_dir, "label"))
+    return densities.histograms(_continuous_counts(spark, data_dir, "label"))
 
 
 def kde_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """A smooth density curve of each continuous feature per label."""
-    return distributions.kernel_densities(_continuous_counts(spark, data_dir, "label"))
+    return densities.kernel_densities(_continuous_counts(spark, data_dir, "label"))
 
 
 def boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:

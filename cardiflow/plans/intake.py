@@ -1,8 +1,8 @@
 """Queries on arriving data: the clinics' files, upload headers, duplicates and valid ranges."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardiflow.functions.sql import exprs
 from cardiflow.jobs import ingest
 from cardiflow.jobs.deliveries import merge_delivery
 from cardiflow.operators import cleaning, ranges
@@ -98,5 +98,5 @@ def range_warnings_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scoring batch: how many patients are out of range, and in which features."""
     rows = patients(spark, data_dir, keep=["batch_id"])
     return rows.groupBy("batch_id").agg(
-        *exprs("count(*) AS n_requests", *ranges.violation_aggregates(rows))
+        F.count("*").alias("n_requests"), *ranges.violation_aggregates(rows)
     )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardiflow.functions.values import finite
 from cardiflow.jobs.monitor import write_series
 from cardiflow.session import materialize, new_folder
-from cardiflow.sources import prediction_log
+from cardiflow.sources import log_writer, prediction_log
 from cardiflow.sources.sinks import write_table
 from cardiflow.sources.tables import read_table, table_path
 
@@ -19,10 +19,10 @@ def write_prediction_log(
 ) -> DataFrame:
     """Append each scoring call to the text log, leaving out rows without finite probabilities."""
     printable = read_table(spark, data_dir, "predictions").where(
-        f"{finite('probability_no_disease')} + {finite('probability_disease')} IS NOT NULL"
+        finite("probability_no_disease").isNotNull() & finite("probability_disease").isNotNull()
     )
-    entries = materialize(prediction_log.format_entries(printable, ["batch_id"], "prediction_id"))
-    prediction_log.append_entries(entries, f"{output_dir or new_folder(spark, 'log')}/log")
+    entries = materialize(log_writer.format_entries(printable, ["batch_id"], "prediction_id"))
+    log_writer.append_entries(entries, f"{output_dir or new_folder(spark, 'log')}/log")
     return entries.selectExpr("first_id AS first_prediction_id", "block")
 
 

@@ -3,11 +3,12 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardiflow.jobs.features import build_features, write_split
 from cardiflow.models.preprocessing import Preprocessor, counts_outside_folds, fitted_state
 from cardiflow.operators import splits
-from cardiflow.operators.distributions import ValueCounts
+from cardiflow.operators.counts import ValueCounts
 from cardiflow.operators.encoding import Codebook
 from cardiflow.operators.profiling import unseen_categories
 from cardiflow.plans.inputs import patients, records, training_records
@@ -63,9 +64,9 @@ def encode_many_categories(spark: SparkSession, data_dir: str) -> DataFrame:
         "*", "coalesce(o_orderdate < '1997-01-01', false) AS is_train"
     )
     codes = {"o_custkey": "custkey_code", "o_orderpriority": "priority_code"}
-    fits = (partial(Codebook.fit, orders.where("is_train"), column) for column in codes)
+    fits = (partial(Codebook.fit, orders.where("is_train"), F.col(column)) for column in codes)
     for (column, code), codebook in zip(codes.items(), concurrently(spark, fits)):
-        orders = codebook.encode(orders, column, code)
+        orders = codebook.encode(orders, F.col(column), code)
     return orders.select("o_orderkey", "is_train", *codes.values())
 
 

@@ -108,7 +108,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_counted(rows: DataFrame, where: str = "true") -> tuple[DataFrame, int]:
     """Materialise `rows` and, in the same pass, count those that meet a condition."""
     observation = Observation()
-    kept = materialize(rows.observe(observation, F.expr(f"count_if({where}) AS n_rows")))
+    kept = materialize(rows.observe(observation, F.count_if(F.expr(where)).alias("n_rows")))
     return kept, observation.get["n_rows"]
 
 

@@ -1,12 +1,11 @@
 """Plain files on any file system that Spark can reach: lookups and text lines."""
 
-from pyspark.sql import DataFrame, SparkSession
-
-# File metadata is percent-encoded, and a plus in it stands for itself.
-FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-FILE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _LINE_IDS_PER_BYTE = 8192
+# `monotonically_increasing_id` keeps a row's place in its task in the lowest 33 bits.
+_PLACES_IN_TASK = 2**33
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -27,15 +26,22 @@ def is_table(path: str) -> bool:
     return str(path).rstrip("/").endswith(".parquet")
 
 
+def file_metadata(field: str) -> Column:
+    """The `file_name` or `file_path` that a row was read from, without Spark's percent-encoding."""
+    encoded = F.replace(F.col("_metadata")[field], F.lit("+"), F.lit("%2B"))
+    return F.url_decode(encoded).alias(field)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as (line_id, file_path, line), with `line_id` rising within each file.
 
     Large files are split across tasks as usual. An id combines the offset of the line's split
     with its place in the task, so no shuffle is needed to know the order of the lines.
     """
-    place_in_task = "(monotonically_increasing_id() & (shiftleft(1L, 33) - 1))"
-    return spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True).selectExpr(
-        f"_metadata.file_block_start * {_LINE_IDS_PER_BYTE} + {place_in_task} AS line_id",
-        f"{FILE_PATH} AS file_path",
-        "value AS line",
+    split_start = F.col("_metadata.file_block_start") * _LINE_IDS_PER_BYTE
+    place_in_task = F.monotonically_increasing_id() % _PLACES_IN_TASK
+    return spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True).select(
+        (split_start + place_in_task).alias("line_id"),
+        file_metadata("file_path"),
+        F.col("value").alias("line"),
     )

@@ -7,19 +7,23 @@ Operators here work on lines as (line_id, file_name, line), whether they come fr
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardiflow.functions.sql import evaluated_once, exprs, string
+from cardiflow.functions.structs import evaluated_once
 from cardiflow.functions.text import NUMBER, PADDING, is_blank, matches
 from cardiflow.session import literal_table
-from cardiflow.sources.files import FILE_NAME, require
+from cardiflow.sources.files import file_metadata, require
 from cardiflow.sources.tables import SCHEMAS, doubles
 from cardiflow.spec import HEART_EXAMS, TableSpec
 
 IS_READABLE = "status = 'ok'"
 IS_REJECTED = "status IN ('field_count', 'bad_number')"
 
-_CSV_OPTIONS = """map(
-    'nullValue', '?', 'ignoreLeadingWhiteSpace', 'true', 'ignoreTrailingWhiteSpace', 'true')"""
+_CSV_OPTIONS = {
+    "nullValue": "?",
+    "ignoreLeadingWhiteSpace": "true",
+    "ignoreTrailingWhiteSpace": "true",
+}
 
 
 def site_list(spark: SparkSession, file_names: Mapping[str, str]) -> DataFrame:
@@ -35,9 +39,10 @@ def read_site_folder(spark: SparkSession, folder: str, streaming: bool = False)
     """
     require(spark, folder, "folder of site files")
     reader = spark.readStream if streaming else spark.read
-    lines = reader.text(str(folder), lineSep="\n")
-    return lines.selectExpr(f"{FILE_NAME} AS file_name", "value AS line").selectExpr(
-        "xxhash64(file_name, line) AS line_id", "file_name", "line"
+    return (
+        reader.text(str(folder), lineSep="\n")
+        .select(file_metadata("file_name"), F.col("value").alias("line"))
+        .select(F.xxhash64("file_name", "line").alias("line_id"), "file_name", "line")
     )
 
 
@@ -48,18 +53,19 @@ def parse_lines(lines: DataFrame, sites: DataFrame, spec: TableSpec = HEART_EXAM
     Lines are checked before they are typed because the CSV parser alone would also accept
     quotes, exponents and words such as NaN. Works on streams too.
     """
-    field = rf"{PADDING}(?:{NUMBER}|\?)?{PADDING}"
-    readable = matches("line", f"{field}(?:,{field}){{{len(spec.fields) - 1}}}")
-    status = f"""CASE WHEN {readable} THEN 'ok'
-                      WHEN {is_blank("line")} THEN 'blank'
-                      WHEN size(split(line, ',')) != {len(spec.fields)} THEN 'field_count'
-                      ELSE 'bad_number' END"""
-    record = f"from_csv(line, {string(doubles(spec.fields))}, {_CSV_OPTIONS})"
+    line, field = F.col("line"), rf"{PADDING}(?:{NUMBER}|\?)?{PADDING}"
+    status = (
+        F.when(matches(line, f"{field}(?:,{field}){{{len(spec.fields) - 1}}}"), "ok")
+        .when(is_blank(line), "blank")
+        .when(F.size(F.split(line, ",")) != len(spec.fields), "field_count")
+        .otherwise("bad_number")
+    )
+    fields = F.from_csv(line, doubles(spec.fields), _CSV_OPTIONS)
     return (
         lines.join(sites, "file_name")
-        .selectExpr("line_id", "source", "file_name", "line", evaluated_once(status=status))
-        .selectExpr("*", f"if({IS_READABLE}, {record}, NULL) AS record")
-        .select("line_id", "source", "file_name", "line", "status", "record.*")
+        .select("*", evaluated_once(status=status))
+        .withColumn("fields", F.when(F.expr(IS_READABLE), fields))
+        .select("line_id", "source", "file_name", "line", "status", "fields.*")
     )
 
 
@@ -68,25 +74,23 @@ def collapse_lines(parsed: DataFrame, spec: TableSpec = HEART_EXAMS) -> DataFram
 
     Rejected lines stay apart by id, and only they take their text through the shuffle.
     """
-    rejected = exprs(
-        f"if({IS_REJECTED}, line_id, NULL) AS rejected_id", f"if({IS_REJECTED}, line, NULL) AS line"
-    )
+    rejected_id = F.when(F.expr(IS_REJECTED), F.col("line_id")).alias("rejected_id")
+    rejected_text = F.when(F.expr(IS_REJECTED), F.col("line")).alias("line")
     return (
-        parsed.groupBy("source", "status", *rejected, *spec.fields)
-        .agg(*exprs("min(line_id) AS line_id", "count(*) AS n_copies"))
+        parsed.groupBy("source", "status", rejected_id, rejected_text, *spec.fields)
+        .agg(F.min("line_id").alias("line_id"), F.count("*").alias("n_copies"))
         .drop("rejected_id")
     )
 
 
 def load_report(collapsed: DataFrame, sites: DataFrame) -> DataFrame:
     """Per site: its lines, and how many of them are rejected, duplicates and kept as records."""
+    readable, n_copies = F.expr(IS_READABLE), F.col("n_copies")
     counts = collapsed.groupBy("source").agg(
-        *exprs(
-            "sum(n_copies) AS n_lines",
-            f"sum(if({IS_REJECTED}, n_copies, 0)) AS n_rejected",
-            f"sum(if({IS_READABLE}, n_copies - 1, 0)) AS n_duplicates",
-            f"count_if({IS_READABLE}) AS n_records",
-        )
+        F.sum(n_copies).alias("n_lines"),
+        F.sum(F.when(F.expr(IS_REJECTED), n_copies)).alias("n_rejected"),
+        F.sum(F.when(readable, n_copies - 1)).alias("n_duplicates"),
+        F.count_if(readable).alias("n_records"),
     )
     return sites.join(counts, "source", "left").fillna(0)
 
@@ -94,7 +98,7 @@ def load_report(collapsed: DataFrame, sites: DataFrame) -> DataFrame:
 def manifest(lines: DataFrame, sites: DataFrame) -> DataFrame:
     """One row per site: whether its file arrived, its number of lines and its size in bytes."""
     arrived = lines.groupBy("file_name").agg(
-        *exprs("count(*) AS n_lines", "sum(octet_length(line) + 1L) AS size_bytes")
+        F.count("*").alias("n_lines"), F.sum(F.octet_length("line") + 1).alias("size_bytes")
     )
     return sites.join(arrived, "file_name", "left").selectExpr(
         "source",
@@ -111,7 +115,7 @@ def folder_manifest(folder: str, sites: DataFrame) -> DataFrame:
     Spark lists no empty files, so those count as absent.
     """
     listing = sites.sparkSession.read.format("binaryFile").load(str(folder))
-    arrived = listing.selectExpr(f"{FILE_NAME} AS file_name", "length AS size_bytes")
+    arrived = listing.select(file_metadata("file_name"), "length")
     return sites.join(arrived, "file_name", "left").selectExpr(
-        "source", "file_name", "size_bytes IS NOT NULL AS present", "size_bytes"
+        "source", "file_name", "length IS NOT NULL AS present", "length AS size_bytes"
     )

@@ -2,9 +2,9 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardiflow.functions.sql import array, exprs, string
 from cardiflow.functions.text import NUMBER, is_blank, matches, strip
 from cardiflow.operators.joins import lookup_join
 from cardiflow.operators.ordering import row_numbers
@@ -39,47 +39,42 @@ def read_uploads(spark: SparkSession, path: str) -> Uploads:
 
 def split_contents(uploads: DataFrame) -> Uploads:
     """Split files that are stored whole, as (upload_id, content), into headers and lines."""
-    lines = r"split(regexp_replace(content, '^\\uFEFF', ''), '\r?\n')"
-    files = uploads.selectExpr(
-        "upload_id", f"filter({lines}, line -> NOT {is_blank('line')}) AS lines"
-    ).selectExpr("*", "coalesce(split(get(lines, 0), ','), array()) AS header")
+    text = F.regexp_replace("content", "^\N{BYTE ORDER MARK}", "")
+    lines = F.filter(F.split(text, r"\r?\n"), lambda line: ~is_blank(line))
+    files = uploads.withColumn("lines", lines).withColumn("header", _names(F.get("lines", 0)))
     headers = files.selectExpr("upload_id", "header", "greatest(size(lines) - 1L, 0) AS n_rows")
     # Before a plain explode Spark would test for empty arrays, splitting each file twice more.
-    numbered = files.selectExpr("upload_id", "header", "posexplode_outer(lines) AS (row_no, line)")
-    return Uploads(headers, numbered.where("row_no > 0"))
+    numbered = F.posexplode_outer("lines").alias("row_no", "line")
+    return Uploads(headers, files.select("upload_id", "header", numbered).where("row_no > 0"))
 
 
 def _split_files(lines: DataFrame) -> Uploads:
     """Number the lines of real files, which may be far too large for one task each."""
-    kept, n_lines = materialize_counted(
-        lines.selectExpr(
-            "file_path AS upload_id", "line_id", f"if({is_blank('line')}, NULL, line) AS line"
-        )
-    )
-    first_line = r"regexp_replace(min_by(line, nvl2(line, line_id, NULL)), '\r\\z', '')"
+    kept, n_lines = materialize_counted(lines.withColumnRenamed("file_path", "upload_id"))
+    is_filled = ~is_blank(F.col("line"))
+    first_line = F.min_by("line", F.when(is_filled, F.col("line_id")))
     headers = materialize(
         kept.groupBy("upload_id").agg(
-            *exprs(
-                f"coalesce(split({first_line}, ','), array()) AS header",
-                "greatest(count(line) - 1, 0) AS n_rows",
-            )
+            _names(F.regexp_replace(first_line, r"\r\z", "")).alias("header"),
+            F.greatest(F.count_if(is_filled) - 1, F.lit(0)).alias("n_rows"),
         )
     )
-    filled = kept.where("line IS NOT NULL")
-    numbered = row_numbers(filled, ["upload_id"], "line_id", "line_no", max_rows=n_lines)
+    numbered = row_numbers(kept.where(is_filled), ["upload_id"], "line_id", "line_no", n_lines)
     data = numbered.where("line_no > 1").selectExpr("upload_id", "line_no - 1 AS row_no", "line")
     return Uploads(headers, lookup_join(data, headers.drop("n_rows"), ["upload_id"]))
 
 
+def _names(header_line: Column) -> Column:
+    return F.coalesce(F.split(header_line, ","), F.array())
+
+
 def check_headers(headers: DataFrame, spec: TableSpec = HEART_EXAMS) -> DataFrame:
     """Per file: the features its header lacks, the unknown columns, and whether it has a target."""
-    features = array(map(string, spec.features))
-    known = array(map(string, (*spec.features, spec.target)))
-    return headers.selectExpr(
+    return headers.select(
         "upload_id",
-        f"array_except({features}, header) AS missing_columns",
-        f"array_except(header, {known}) AS extra_columns",
-        f"array_contains(header, {string(spec.target)}) AS has_target",
+        F.array_except(F.lit(list(spec.features)), "header").alias("missing_columns"),
+        F.array_except("header", F.lit([*spec.features, spec.target])).alias("extra_columns"),
+        F.array_contains("header", spec.target).alias("has_target"),
         "n_rows",
     )
 
@@ -90,22 +85,16 @@ def parse_rows(lines: DataFrame, spec: TableSpec = HEART_EXAMS) -> DataFrame:
     `status` is 'field_count' for a line that is not as wide as its header, 'bad_number' for a
     feature that is neither empty nor a number, and otherwise 'ok'.
     """
-    texts = [
-        f"{strip(f'get(fields, int(array_position(header, {string(name)})) - 1)')} AS {name}"
-        for name in spec.features
-    ]
-    rejoined = f"concat_ws(',', {', '.join(spec.features)}, '')"
-    all_numbers = matches(rejoined, f"(?:(?:{NUMBER})?,)*+")
-    status = f"""CASE WHEN ragged THEN 'field_count'
-                      WHEN {all_numbers} THEN 'ok'
-                      ELSE 'bad_number' END"""
+    places = {name: F.array_position("header", name).cast("int") - 1 for name in spec.features}
+    rejoined = F.concat_ws(",", *spec.features, F.lit(""))
+    status = (
+        F.when(F.size("fields") != F.size("header"), "field_count")
+        .when(matches(rejoined, f"(?:(?:{NUMBER})?,)*+"), "ok")
+        .otherwise("bad_number")
+    )
+    values = (F.nullif(name, F.lit("")).try_cast("double").alias(name) for name in spec.features)
     return (
-        lines.selectExpr("upload_id", "row_no", "header", "split(line, ',') AS fields")
-        .selectExpr("upload_id", "row_no", "size(fields) != size(header) AS ragged", *texts)
-        .selectExpr(
-            "upload_id",
-            "row_no",
-            f"{status} AS status",
-            *(f"try_cast(nullif({name}, '') AS double) AS {name}" for name in spec.features),
-        )
+        lines.withColumn("fields", F.split("line", ","))
+        .withColumns({name: strip(F.get("fields", place)) for name, place in places.items()})
+        .select("upload_id", "row_no", status.alias("status"), *values)
     )

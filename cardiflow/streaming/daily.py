@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardiflow.functions.scores import CONFUSION
-from cardiflow.functions.sql import string
 from cardiflow.operators import drift
-from cardiflow.operators.distributions import ValueCounts, count_values
+from cardiflow.operators.counts import ValueCounts, count_values, sum_counts
 from cardiflow.operators.evaluation import evaluable, evaluate
+from cardiflow.operators.predictions import scoring_context
 from cardiflow.operators.ranges import range_counts
 from cardiflow.session import materialize_counted
 from cardiflow.sources.sinks import write_partitions, write_table
 from cardiflow.sources.tables import read_if_present, table_path
-from cardiflow.spec import HEART_EXAMS, LIVE_CONTEXT, TableSpec
+from cardiflow.spec import HEART_EXAMS, TableSpec
 from cardiflow.streaming.arrivals import first_arrivals
 from cardiflow.streaming.runner import BatchTable, RunningStream, start
 
@@ -60,11 +60,11 @@ def daily_performance(
     predictions: DataFrame, output_dir: str, interval: str | None = None
 ) -> RunningStream:
     """Keep the daily balanced accuracy per model version and context in `report`."""
-    labelled = evaluable(predictions, "true_label").selectExpr(
+    labelled = evaluable(predictions, "true_label").select(
         "prediction_id",
-        "date(scored_at) AS scored_day",
+        F.col("scored_at").cast("date").alias("scored_day"),
         "model_version",
-        f"coalesce(context, {string(LIVE_CONTEXT)}) AS context",
+        scoring_context().alias("context"),
         "prediction",
         "true_label",
     )
@@ -96,11 +96,8 @@ def daily_drift(
         touched = counts.read_batch(batch_no).select("request_day").distinct()
         [first_day] = touched.agg(F.min("request_day")).first()
         recent = counts.read().where(F.col("request_day") >= F.lit(first_day))
-        table, n_rows = materialize_counted(
-            recent.join(touched, "request_day", "left_semi")
-            .groupBy("request_day", "feature", "value")
-            .agg(F.expr("sum(n) AS n"))
-        )
+        of_touched_days = recent.join(touched, "request_day", "left_semi")
+        table, n_rows = materialize_counted(sum_counts(of_touched_days, ["request_day"]))
         current = ValueCounts(table, spec.continuous, ("request_day",), n_rows)
         judged = drift.judge_drift(drift.compare_groups_to_reference(reference, current))
         write_partitions(drift.round_for_report(judged), output_dir, "report", "request_day")

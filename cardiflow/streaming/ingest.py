@@ -1,6 +1,7 @@
 """Continuous ingestion of the clinics' files."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardiflow.sources.site_files import IS_READABLE, IS_REJECTED, parse_lines
 from cardiflow.sources.tables import read_if_present, table_path
@@ -19,8 +20,8 @@ def ingest_site_lines(
     """Append each distinct record once to `records`, and unreadable lines to `quarantine`."""
     spark, parsed = lines.sparkSession, parse_lines(lines, sites, spec)
     # The state store compares bytes; adding zero makes -0.0 the same key as 0.0.
-    values = (f"{name} + 0D AS {name}" for name in spec.fields)
-    readable = parsed.where(IS_READABLE).selectExpr("source", *values)
+    values = ((F.col(name) + 0.0).alias(name) for name in spec.fields)
+    readable = parsed.where(IS_READABLE).select("source", *values)
     records = first_arrivals(readable, readable.columns)
     rejected = parsed.where(IS_REJECTED).select("line_id", "source", "file_name", "status", "line")
     queries = [

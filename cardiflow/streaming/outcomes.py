@@ -1,14 +1,15 @@
 """Pairing live predictions with the diagnoses that confirm or refute them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cardiflow.functions.values import binary_label
-from cardiflow.operators.predictions import IS_LIVE
+from cardiflow.operators.predictions import live_predictions
 from cardiflow.sources.tables import table_path
 from cardiflow.streaming.arrivals import first_arrivals
 from cardiflow.streaming.runner import BatchTable, RunningStream, start
 
-MATCH_WINDOW = "INTERVAL 720 HOURS"
+MATCH_DAYS = 30
 
 
 def match_outcomes(
@@ -22,7 +23,7 @@ def match_outcomes(
     enough in time: a batch join, with pushed-down filters and adaptive skew handling.
     """
     spark = predictions.sparkSession
-    live = predictions.where(IS_LIVE).selectExpr(
+    live = live_predictions(predictions).selectExpr(
         "false AS is_outcome",
         "prediction_id AS id",
         "request_id",
@@ -35,7 +36,7 @@ def match_outcomes(
         "outcome_id AS id",
         "request_id",
         "confirmed_at AS happened_at",
-        f"{binary_label('target')} AS true_label",
+        "target",
     )
     feed = live.unionByName(conclusive, allowMissingColumns=True)
     arrivals = BatchTable(spark, table_path(output_dir, "arrivals"), feed.schema.toDDL())
@@ -47,16 +48,19 @@ def match_outcomes(
         first, last = new.selectExpr("string(min(happened_at))", "string(max(happened_at))").first()
         if first is None:
             return
-        earlier = arrivals.read(before=batch_no).where(
-            f"""happened_at BETWEEN timestamp_ntz'{first}' - {MATCH_WINDOW}
-                                AND timestamp_ntz'{last}' + {MATCH_WINDOW}"""
-        )
+        since, until = (F.lit(time).cast("timestamp_ntz") for time in (first, last))
+        is_near = F.col("happened_at").between(since - _match_window(), until + _match_window())
+        earlier = arrivals.read(before=batch_no).where(is_near)
         pairs.write(_pair(new, new.union(earlier)).union(_pair(earlier, new)), batch_no)
 
     writer = first_arrivals(feed, ["is_outcome", "id"]).writeStream.foreachBatch(match)
     return RunningStream([start(spark, writer, f"{output_dir}/checkpoint", interval)], pairs.read)
 
 
+def _match_window() -> Column:
+    return F.make_dt_interval(days=F.lit(MATCH_DAYS))
+
+
 def _pair(with_predictions: DataFrame, with_outcomes: DataFrame) -> DataFrame:
     """Join the predictions among some arrivals with the outcomes among others."""
     predictions = with_predictions.where("NOT is_outcome").selectExpr(
@@ -67,11 +71,13 @@ def _pair(with_predictions: DataFrame, with_outcomes: DataFrame) -> DataFrame:
         "prediction",
     )
     outcomes = with_outcomes.where("is_outcome").selectExpr(
-        "id AS outcome_id", "request_id", "happened_at AS confirmed_at", "true_label"
+        "id AS outcome_id", "request_id", "happened_at AS confirmed_at", "target"
     )
+    scored_at = F.col("scored_at")
     return (
         predictions.join(outcomes, "request_id")
-        .where(f"confirmed_at BETWEEN scored_at AND scored_at + {MATCH_WINDOW}")
+        .where(F.col("confirmed_at").between(scored_at, scored_at + _match_window()))
+        .withColumn("true_label", binary_label(F.col("target")))
         .selectExpr(
             "prediction_id",
             "outcome_id",

@@ -4,8 +4,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cardiflow.operators import distributions, profiling, sketches
-from cardiflow.operators.distributions import QUARTILES, ValueCounts
+from cardiflow.operators import densities, distributions, profiling, sketches
+from cardiflow.operators.counts import ValueCounts
+from cardiflow.operators.distributions import QUARTILES
 from cardiflow.plans import exploration
 from cardiflow.session import literal_table
 from tests.support import INF, NAN, deliver, exam, rows_by, table
@@ -64,18 +65,18 @@ def test_a_value_on_a_fence_is_inside(spark):
 
 def test_histograms_share_their_bins_and_match_numpy(rows, columns):
     counts = ValueCounts.of(rows, ["dense", "constant", "absent"], ["label"])
-    found = rows_by(distributions.histograms(counts, n_bins=20), "feature", "label", "bin")
+    found = rows_by(densities.histograms(counts, n_bins=20), "feature", "label", "bin")
     assert len(found) == 2 * 20
     edges = np.histogram_bin_edges(known(columns["dense"]), 20)
     for label in (0, 1):
         values = known(columns["dense"][columns["label"] == label])
-        densities = [found["dense", label, place].density for place in range(20)]
-        assert densities == pytest.approx(np.histogram(values, edges, density=True)[0])
+        heights = [found["dense", label, place].density for place in range(20)]
+        assert heights == pytest.approx(np.histogram(values, edges, density=True)[0])
 
 
 def test_kernel_densities_match_the_sum_over_all_values(rows, columns):
     counts = ValueCounts.of(rows, ["dense", "tied", "far", "constant", "absent"], ["label"])
-    found = rows_by(distributions.kernel_densities(counts), "feature", "label", "point_no")
+    found = rows_by(densities.kernel_densities(counts), "feature", "label", "point_no")
     assert len(found) == 3 * 2 * 200
     for name, label in {key[:2] for key in found}:
         grid = np.linspace(known(columns[name]).min(), known(columns[name]).max(), 200)

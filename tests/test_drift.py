@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from cardiflow.operators import drift, sketches
-from cardiflow.operators.distributions import ValueCounts
+from cardiflow.operators.counts import ValueCounts
 from cardiflow.plans import monitoring
 from cardiflow.plans.inputs import patients
 from cardiflow.session import literal_table

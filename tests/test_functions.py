@@ -6,53 +6,62 @@ from itertools import accumulate, combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from cardiflow.functions import draws, kolmogorov, scores, sql, text, values
+from cardiflow.functions import draws, kolmogorov, scores, structs, text, values
 from cardiflow.session import literal_table
 from tests.support import INF, NAN, exact_ks_p_value
 
 
-def evaluated(spark, expression, inputs, dtype="string"):
+def evaluated(spark, function, inputs, dtype="string"):
+    """The results of a function of one column, which is named x."""
     rows = literal_table(spark, ([value] for value in inputs), f"x {dtype}")
-    return [row[0] for row in rows.selectExpr(expression).collect()]
+    return [row[0] for row in rows.select(function(rows.x)).collect()]
 
 
-def assert_maps(spark, expression, expected, dtype="string"):
-    assert dict(zip(expected, evaluated(spark, expression, expected, dtype))) == expected
+def assert_maps(spark, function, expected, dtype="string"):
+    assert dict(zip(expected, evaluated(spark, function, expected, dtype))) == expected
 
 
-def test_literals_survive_the_trip_through_sql(spark):
+def exact_p_values(spark, tests):
+    rows = literal_table(spark, tests, "distance double, n bigint, m bigint")
+    p_value = kolmogorov.exact_p_value(rows.distance, rows.n, rows.m)
+    return [row[0] for row in rows.select(p_value).collect()]
+
+
+def test_plain_values_enter_a_record_unchanged(spark):
     awkward = "it's a \\ '' -- \n 100% ${env:HOME}"
-    row = spark.range(1).selectExpr(sql.string(awkward), sql.number(0.1 + 0.2), sql.number(None))
-    assert tuple(row.first()) == (awkward, 0.1 + 0.2, None)
+    fields = structs.record(text=awkward, number=0.1 + 0.2, nothing=values.double(None))
+    assert spark.range(1).select(structs.as_rows([fields])).first() == (awkward, 0.1 + 0.2, None)
 
 
 def test_non_finite_numbers_become_null_and_zero_loses_its_sign(spark):
-    cleaned = evaluated(spark, values.finite("x"), [NAN, INF, -INF, None, 1.5, -0.0], "double")
+    numbers = [NAN, INF, -INF, None, 1.5, -0.0]
+    cleaned = evaluated(spark, lambda _: values.finite("x"), numbers, "double")
     assert cleaned == [None, None, None, None, 1.5, 0.0]
     assert math.copysign(1, cleaned[-1]) == 1
 
 
 def test_percentages_round_halves_to_even(spark):
-    assert_maps(spark, values.percent("x", "800"), {1: 0.12, 3: 0.38, 800: 100.0}, "int")
-    assert_maps(spark, values.percent("x", "0"), {0: None}, "int")
+    assert_maps(spark, lambda x: values.percent(x, F.lit(800)), {1: 0.12, 3: 0.38, 800: 100}, "int")
+    assert_maps(spark, lambda x: values.percent(x, x), {0: None}, "int")
 
 
 def test_integer_lists_are_read_strictly(spark):
     readable = {"[]": [], "[0, 1,1 ]": [0, 1, 1], "[-3, 999999999]": [-3, 999999999]}
     unreadable = ["[01]", "[1,]", "[1, 0", "[1.0]", "[1234567890]", "(1, 0)", "[1]\n", "", "[+1]"]
-    assert_maps(spark, text.read_integer_list("x"), readable | dict.fromkeys(unreadable))
+    assert_maps(spark, text.read_integer_list, readable | dict.fromkeys(unreadable))
 
 
 def test_a_list_of_any_length_is_read_whole(spark):
     long_list = str([0, 1] * 200_000)
-    assert evaluated(spark, f"size({text.read_integer_list('x')})", [long_list]) == [400_000]
+    assert evaluated(spark, lambda x: F.size(text.read_integer_list(x)), [long_list]) == [400_000]
 
 
 def test_pair_lists_are_read_strictly(spark):
     readable = {"[[0.25, 0.75],[1.0,0.0]]": [[0.25, 0.75], [1.0, 0.0]], "[]": []}
     unreadable = ["[[1, 0]]", "[[.5, .5]]", "[[0.5]]", "[[0.1, 0.2, 0.7]]", "[[1e-05, 1.0]]"]
-    assert_maps(spark, text.read_pair_list("x"), readable | dict.fromkeys(unreadable))
+    assert_maps(spark, text.read_pair_list, readable | dict.fromkeys(unreadable))
 
 
 def test_times_must_be_real_and_written_in_full(spark):
@@ -61,16 +70,18 @@ def test_times_must_be_real_and_written_in_full(spark):
         "2025-03-09 02:30:00": datetime(2025, 3, 9, 2, 30),
     }
     unreadable = ["2025-02-29 10:00:00", "2025-1-6 10:00:00", "2025-01-06T10:00:00", "2025-01-06"]
-    assert_maps(spark, text.read_time("x"), readable | dict.fromkeys(unreadable))
+    assert_maps(spark, text.read_time, readable | dict.fromkeys(unreadable))
 
 
 def test_probabilities_are_written_without_exponent_or_trailing_zeros(spark):
     written = {1.0: "1.0", 0.0001: "0.0001", 0.00004: "0.0", 0.25: "0.25", 10.0: "10.0"}
-    assert_maps(spark, text.write_probability("x"), written, "double")
+    assert_maps(spark, text.write_probability, written, "double")
 
 
 def test_balanced_accuracy_of_lists_averages_over_the_true_classes(spark):
-    accuracy = scores.list_balanced_accuracy("x[0]", "x[1]")
+    def accuracy(pair):
+        return scores.list_balanced_accuracy(pair[0], pair[1])
+
     lists = [[[0, 0, 1, 3], [0, 1, 1, 0]], [[1, 1], [1, 0]], [[2], [2]]]
     assert evaluated(spark, accuracy, lists, "array<array<int>>") == [0.5, 0.5, 1.0]
 
@@ -78,7 +89,7 @@ def test_balanced_accuracy_of_lists_averages_over_the_true_classes(spark):
 def test_normal_draws_are_standard_and_depend_only_on_key_and_seed(spark):
     def drawn(n_partitions, seed):
         ids = spark.range(20_000, numPartitions=n_partitions)
-        return ids.selectExpr(draws.normal("id", seed)).toArrow().column(0).to_numpy()
+        return ids.select(draws.normal(seed, "id")).toArrow().column(0).to_numpy()
 
     noise = drawn(1, 42)
     assert (noise.mean(), noise.std()) == pytest.approx((0, 1), abs=0.03)
@@ -97,8 +108,7 @@ def test_exact_p_values_match_an_enumeration_of_all_interleavings(spark):
         for gap in range(n * m + 1):
             tests.append((gap / (n * m), n, m))
             expected.append(np.mean(np.array(gaps) >= gap))
-    rows = literal_table(spark, tests, "stat double, n bigint, m bigint")
-    found = [row[0] for row in rows.select(kolmogorov.exact_p_value("stat", "n", "m")).collect()]
+    found = exact_p_values(spark, tests)
     assert found == pytest.approx(expected, abs=1e-12)
 
 
@@ -106,21 +116,21 @@ def test_exact_p_values_of_unequal_samples_match_whole_number_counts(spark):
     sizes = [(730, 185), (185, 730), (2000, 25), (900, 3), (40, 39)]
     gaps = [(round(share * n * m), n, m) for n, m in sizes for share in (0.04, 0.23, 0.6)]
     tests = [(gap / (n * m), n, m) for gap, n, m in gaps]
-    rows = literal_table(spark, tests, "stat double, n bigint, m bigint")
-    found = [row[0] for row in rows.select(kolmogorov.exact_p_value("stat", "n", "m")).collect()]
+    found = exact_p_values(spark, tests)
     assert found == pytest.approx([exact_ks_p_value(*test) for test in tests], rel=1e-9, abs=0)
 
 
 def test_exact_p_value_of_large_equal_samples_matches_its_closed_form(spark):
     n, gap = 5000, 130
     terms = ((-1) ** (k - 1) * math.comb(2 * n, n - k * gap) for k in range(1, n // gap + 1))
-    rows = literal_table(spark, [(gap / n, n)], "stat double, n bigint")
-    found = rows.select(kolmogorov.exact_p_value("stat", "n", "n")).first()[0]
+    [found] = exact_p_values(spark, [(gap / n, n, n)])
     assert found == pytest.approx(2 * sum(terms) / math.comb(2 * n, n), rel=1e-9)
 
 
 def test_asymptotic_p_values_match_the_full_series(spark):
+    def p_value(stat):
+        return kolmogorov.asymptotic_p_value(stat, F.lit(200), F.lit(200))
+
     stats, k = [0.002, 0.03, 0.0999, 0.1, 0.14, 0.5], np.arange(1, 5000)
     expected = [2 * np.sum((-1.0) ** (k - 1) * np.exp(-200 * (k * stat) ** 2)) for stat in stats]
-    p_value = kolmogorov.asymptotic_p_value("x", "200", "200")
     assert evaluated(spark, p_value, [0.0, *stats], "double") == pytest.approx([1, *expected])

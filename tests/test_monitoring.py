@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from cardiflow.jobs import monitor
+from cardiflow.jobs import monitor, weekly
 from cardiflow.operators.drift import shift_feature
 from cardiflow.operators.splits import holdout
 from cardiflow.plans import logs, monitoring
@@ -71,6 +71,6 @@ def test_a_rerun_replaces_only_the_weeks_it_covers(spark, records, chol_model, t
     for times in ([sunday, monday], [monday] * 3):
         rows = (exam(request_id=n, requested_at=time, chol=300.0) for n, time in enumerate(times))
         requests = table(spark, "requests", rows)
-        monitor.weekly_report(records, requests, outcomes, chol_model, tmp_path)
+        weekly.weekly_report(records, requests, outcomes, chol_model, tmp_path)
     weeks = read_table(spark, tmp_path, "weekly").drop("max_stat", "drifted_features")
     assert sorted(weeks.collect()) == [(1, 0, None, date(2025, 1, 6)), (3, 1, 1.0, monday.date())]

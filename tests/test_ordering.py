@@ -22,7 +22,7 @@ def test_running_totals_match_a_loop(spark):
     for key, at, weight in zip(keys, orders, weights):
         sums[key] += weight
         upto[at] = sums[key]
-    found = running_totals(rows, ["key"], "at", {"sum": "weight"}).collect()
+    found = running_totals(rows, ["key"], "at", {"sum": rows.weight}).collect()
     assert {row.at: row.sum_upto for row in found} == upto
     assert [row.sum_total for row in found] == [sums[row.key] for row in found]
     assert len(found) == 300

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline
+from pyspark.sql import functions as F
 
 from cardiflow import TableSpec
 from cardiflow.jobs.features import PreprocessingCheckError, check_preprocessing
@@ -82,6 +83,6 @@ def test_text_categories_are_ordered_by_code_point(spark):
     def words(*values):
         return literal_table(spark, zip(values), "word string")
 
-    codebook = Codebook.fit(words("b", "B", " b", "é", "é", "b", None), "word")
-    coded = codebook.encode(words(" b", "B", "é", None, "b "), "word", "code")
+    codebook = Codebook.fit(words("b", "B", " b", "é", "é", "b", None), F.col("word"))
+    coded = codebook.encode(words(" b", "B", "é", None, "b "), F.col("word"), "code")
     assert dict(coded.collect()) == {" b": 0, "B": 1, "é": 3, None: 2, "b ": -1}
