@@ -31,17 +31,17 @@ def fit_sigmoids(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     usable = rows.where(F.col("label").isin(0, 1) & finite("margin").isNotNull())
     margins = materialize(usable.select(*by, "label", "margin"))
-    pending, n_pending = materialize_counted(_first_guess(margins, by))
+    pending, n_groups = materialize_counted(_first_guess(margins, by))
     finished = []
     for _ in range(_MAX_STEPS):
-        trials = margins.join(broadcast_if_small(pending, n_pending), list(by))
-        state, n_pending = materialize_counted(_newton_step(trials, by), "NOT converged")
+        trials = margins.join(broadcast_if_small(pending, n_groups), list(by))
+        state = materialize(_newton_step(trials, by))
         finished.append(state.where("converged"))
         pending = state.where("NOT converged")
-        if not n_pending:
+        if pending.isEmpty():
             break
     else:
-        logger.warning("%d sigmoids did not converge in %d steps", n_pending, _MAX_STEPS)
+        logger.warning("%d sigmoids did not converge in %d steps", pending.count(), _MAX_STEPS)
         finished.append(pending)
     return reduce(DataFrame.unionByName, finished).selectExpr(
         *by,

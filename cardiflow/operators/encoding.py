@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardiflow.operators.joins import as_lookup
 from cardiflow.operators.ordering import row_numbers
-from cardiflow.session import materialize_counted
+from cardiflow.session import materialize
 
 UNKNOWN_CODE = -1
 
@@ -27,8 +27,8 @@ class Codebook(NamedTuple):
     def fit(cls, training: DataFrame, value: Column) -> "Codebook":
         """Learn the categories from the rows in which `value` is not null."""
         categories = training.select(value.alias("category")).where("category IS NOT NULL")
-        counts, n_categories = materialize_counted(categories.groupBy("category").count())
-        ranked = row_numbers(counts, [], "category", "place", max_rows=n_categories)
+        counts = materialize(categories.groupBy("category").count())
+        ranked = row_numbers(counts, [], "category", "place")
         commonest = counts.orderBy(F.desc("count"), "category").first()
         return cls(
             as_lookup(ranked.selectExpr("category", "place - 1 AS code")),

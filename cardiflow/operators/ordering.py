@@ -54,11 +54,9 @@ def running_totals(
     )
 
 
-def row_numbers(
-    rows: DataFrame, by: Sequence[str], order: str, name: str, max_rows: int | None = None
-) -> DataFrame:
+def row_numbers(rows: DataFrame, by: Sequence[str], order: str, name: str) -> DataFrame:
     """Add the bigint column `name`, numbering each group from 1; see `running_totals`."""
-    counted = running_totals(rows, by, order, {name: F.lit(1)}, max_rows)
+    counted = running_totals(rows, by, order, {name: F.lit(1)})
     return counted.withColumnRenamed(f"{name}_upto", name).drop(f"{name}_total")
 
 

@@ -11,7 +11,7 @@ from cardiflow.operators.cleaning import drop_redeliveries
 from cardiflow.operators.evaluation import evaluable, evaluate
 from cardiflow.operators.joins import lookup_join
 from cardiflow.operators.ordering import row_numbers
-from cardiflow.session import materialize_counted
+from cardiflow.session import materialize
 from cardiflow.spec import LIVE_CONTEXT
 
 CALL = ("batch_id", "scored_at", "model_version", "context")
@@ -42,11 +42,9 @@ def class_totals() -> list[Column]:
 def number_patients(predictions: DataFrame) -> DataFrame:
     """The clinician's list: each patient's number in the call, finding and chance of disease."""
     columns = [*CALL, "prediction", "probability_disease"]
-    patients, n_patients = materialize_counted(
-        drop_redeliveries(predictions, "prediction_id", columns)
-    )
+    patients = materialize(drop_redeliveries(predictions, "prediction_id", columns))
     finding = F.when(F.col("prediction") == 1, "Heart Disease").otherwise("No Heart Disease")
-    return row_numbers(patients, CALL, "prediction_id", "patient_no", n_patients).select(
+    return row_numbers(patients, CALL, "prediction_id", "patient_no").select(
         "prediction_id",
         "batch_id",
         "patient_no",

@@ -12,7 +12,7 @@ from cardiflow.operators.cleaning import null_non_finite
 from cardiflow.operators.counts import long_form
 from cardiflow.operators.joins import lookup_join
 from cardiflow.operators.ordering import row_numbers
-from cardiflow.session import literal_table, materialize_counted
+from cardiflow.session import literal_table, materialize
 from cardiflow.spec import CLASS_NAMES
 
 MAX_MISSING_SHARE = 0.3
@@ -74,8 +74,8 @@ def sparse_columns(
 
 def _ranked(groups: DataFrame, name: str, *order: Column | str) -> DataFrame:
     """Add the int column `name`, which numbers any number of rows from 1."""
-    keyed, n_groups = materialize_counted(groups.withColumn("_order", F.struct(*order)))
-    numbered = row_numbers(keyed, [], "_order", name, max_rows=n_groups)
+    keyed = materialize(groups.withColumn("_order", F.struct(*order)))
+    numbered = row_numbers(keyed, [], "_order", name)
     return numbered.withColumn(name, F.col(name).cast("int")).drop("_order")
 
 

@@ -9,8 +9,7 @@ from typing import NamedTuple, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -105,11 +104,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_counted(rows: DataFrame, where: str = "true") -> tuple[DataFrame, int]:
-    """Materialise `rows` and, in the same pass, count those that meet a condition."""
-    observation = Observation()
-    kept = materialize(rows.observe(observation, F.count_if(F.expr(where)).alias("n_rows")))
-    return kept, observation.get["n_rows"]
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialise `rows` and count them.
+
+    An `Observation` would save the second pass, but in Spark 4.1 it leaves the session
+    unserialisable, and with it every MLlib model that has a training summary.
+    """
+    kept = materialize(rows)
+    return kept, kept.count()
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardiflow.functions.text import NUMBER, is_blank, matches, strip
 from cardiflow.operators.joins import lookup_join
 from cardiflow.operators.ordering import row_numbers
-from cardiflow.session import materialize, materialize_counted
+from cardiflow.session import materialize
 from cardiflow.sources.files import is_table, read_lines, require
 from cardiflow.sources.tables import SCHEMAS
 from cardiflow.spec import HEART_EXAMS, TableSpec
@@ -50,7 +50,7 @@ def split_contents(uploads: DataFrame) -> Uploads:
 
 def _split_files(lines: DataFrame) -> Uploads:
     """Number the lines of real files, which may be far too large for one task each."""
-    kept, n_lines = materialize_counted(lines.withColumnRenamed("file_path", "upload_id"))
+    kept = materialize(lines.withColumnRenamed("file_path", "upload_id"))
     is_filled = ~is_blank(F.col("line"))
     first_line = F.min_by("line", F.when(is_filled, F.col("line_id")))
     headers = materialize(
@@ -59,7 +59,7 @@ def _split_files(lines: DataFrame) -> Uploads:
             F.greatest(F.count_if(is_filled) - 1, F.lit(0)).alias("n_rows"),
         )
     )
-    numbered = row_numbers(kept.where(is_filled), ["upload_id"], "line_id", "line_no", n_lines)
+    numbered = row_numbers(kept.where(is_filled), ["upload_id"], "line_id", "line_no")
     data = numbered.where("line_no > 1").selectExpr("upload_id", "line_no - 1 AS row_no", "line")
     return Uploads(headers, lookup_join(data, headers.drop("n_rows"), ["upload_id"]))
 

@@ -41,8 +41,8 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 def test_materialised_rows_are_counted_and_lie_in_the_shared_folder(spark):
     folder = Path(urlparse(shared_folder(spark)).path)
     before = set(folder.rglob("rdd-*"))
-    rows, n_even = materialize_counted(spark.range(11), "id % 2 = 0")
-    assert (rows.count(), n_even) == (11, 6)
+    rows, n_rows = materialize_counted(spark.range(11))
+    assert len(rows.collect()) == n_rows == 11
     assert set(folder.rglob("rdd-*")) - before
 
 
@@ -57,6 +57,22 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, capsys, limit, is_br
     assert BROADCAST_ROWS.of(spark) == BROADCAST_ROWS.default
 
 
+def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, capsys):
+    rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 7, id) AS key", "id")
+    settings = {
+        BROADCAST_ROWS.setting: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "50",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    }
+    with configured(spark, settings):
+        joined = lookup_join(rows, rows.groupBy("key").count(), ["key"], "left")
+        assert len(joined.collect()) == 90_000
+        joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert concurrently(spark, [spark.range(n).count for n in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):

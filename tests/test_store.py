@@ -2,7 +2,7 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import RandomForestClassifier
 
 from cardiflow.models.forest import CompactForest, RandomForest
 from cardiflow.models.mllib import MllibLearner
@@ -30,7 +30,7 @@ def model(request, chol_model, records):
     if request.param in FITTED:
         return ScreeningModel(chol_model.preprocessor, FITTED[request.param])
     is_mllib = request.param == "mllib"
-    learner = MllibLearner(DecisionTreeClassifier(maxDepth=2)) if is_mllib else RandomForest(3)
+    learner = MllibLearner(RandomForestClassifier(maxDepth=2)) if is_mllib else RandomForest(3)
     return fit_classifier(learner, chol_model.preprocessor, records)
 
 
