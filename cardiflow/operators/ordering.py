@@ -5,6 +5,7 @@ and it is used only when they are known to be. Otherwise the sort order is cut i
 slice is summed on its own, and the sums of the slices before it are carried in.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,7 +29,7 @@ def running_totals(
     by: Sequence[str],
     order: str,
     weights: Mapping[str, Column],
-    max_rows: int | None = None,
+    max_rows: float = math.inf,
 ) -> DataFrame:
     """Add `<name>_upto` and `<name>_total` for each named weight.
 
@@ -41,7 +42,8 @@ def running_totals(
         weights: what to sum, by name.
         max_rows: a known upper bound on the size of a group, which may spare measuring them.
     """
-    slice_no = slice_large_groups(rows, by, order, max_rows)
+    limit = GROUP_ROWS.of(rows.sparkSession)
+    slice_no = None if max_rows <= limit else slice_large_groups(rows, by, order, limit)
     if slice_no is not None:
         return _totals_by_slice(rows.withColumn("_slice", slice_no), by, order, weights)
     group = Window.partitionBy(*by).orderBy(order)
@@ -60,18 +62,13 @@ def row_numbers(rows: DataFrame, by: Sequence[str], order: str, name: str) -> Da
     return counted.withColumnRenamed(f"{name}_upto", name).drop(f"{name}_total")
 
 
-def slice_large_groups(
-    rows: DataFrame, by: Sequence[str], order: str, max_rows: int | None = None
-) -> Column | None:
-    """A slice number that rises with `order`, or None if every group fits a task as it is.
+def slice_large_groups(rows: DataFrame, by: Sequence[str], order: str, limit: int) -> Column | None:
+    """A slice number that rises with `order`, or None if no group has more than `limit` rows.
 
     The cuts between slices are the values of randomly chosen rows, at most about `_MAX_SLICES`,
     so no group has a long run of rows without one. They enter the plan as a literal, which makes
     every read and every retried task agree on them; results do not depend on where they fall.
     """
-    limit = GROUP_ROWS.of(rows.sparkSession)
-    if max_rows is not None and max_rows <= limit:
-        return None
     largest, n_rows = rows.groupBy(*by).count().agg(F.max("count"), F.sum("count")).first()
     if largest is None or largest <= limit:
         return None

@@ -43,6 +43,7 @@ class Limit(NamedTuple):
 GROUP_ROWS = Limit("spark.cardiflow.maxGroupRows", 100_000)
 BROADCAST_ROWS = Limit("spark.cardiflow.maxBroadcastRows", 500_000)
 CELL_POINTS = Limit("spark.cardiflow.maxCellPoints", 32_768)
+LOG_LINES = Limit("spark.cardiflow.maxLogLines", 5_000)
 LOG_ENTRY_ROWS = Limit("spark.cardiflow.maxLogEntryRows", 100_000)
 
 

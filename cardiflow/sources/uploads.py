@@ -13,6 +13,8 @@ from cardiflow.sources.files import is_table, read_lines, require
 from cardiflow.sources.tables import SCHEMAS
 from cardiflow.spec import HEART_EXAMS, TableSpec
 
+_LINES_PER_RUN = 2000
+
 
 class Uploads(NamedTuple):
     """A set of CSV files, without their blank lines.
@@ -43,9 +45,20 @@ def split_contents(uploads: DataFrame) -> Uploads:
     lines = F.filter(F.split(text, r"\r?\n"), lambda line: ~is_blank(line))
     files = uploads.withColumn("lines", lines).withColumn("header", _names(F.get("lines", 0)))
     headers = files.selectExpr("upload_id", "header", "greatest(size(lines) - 1L, 0) AS n_rows")
-    # Before a plain explode Spark would test for empty arrays, splitting each file twice more.
-    numbered = F.posexplode_outer("lines").alias("row_no", "line")
-    return Uploads(headers, files.select("upload_id", "header", numbered).where("row_no > 0"))
+    return Uploads(headers, _data_lines(files))
+
+
+def _data_lines(files: DataFrame) -> DataFrame:
+    """Deal out the lines after each header in runs, so that many tasks share a huge file."""
+    first_row, last_row = F.col("first_row"), F.greatest(F.size("lines") - 1, F.lit(1))
+    run_starts = F.sequence(F.lit(1), last_row, F.lit(_LINES_PER_RUN))
+    return (
+        files.withColumn("first_row", F.explode(run_starts))
+        .withColumn("lines", F.slice("lines", first_row + 1, _LINES_PER_RUN))
+        .repartition("upload_id", first_row)
+        .select("*", F.posexplode("lines").alias("place", "line"))
+        .select("upload_id", "header", (first_row + F.col("place")).alias("row_no"), "line")
+    )
 
 
 def _split_files(lines: DataFrame) -> Uploads:

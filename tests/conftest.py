@@ -11,12 +11,20 @@ from cardiflow.jobs.ingest import read_labelled
 from cardiflow.models.logistic import LinearClassifier
 from cardiflow.models.preprocessing import InputCoding, PreprocessorModel
 from cardiflow.models.screening import ScreeningModel
-from cardiflow.session import BROADCAST_ROWS, CHECKPOINT_DIR, GROUP_ROWS, build_session, configured
+from cardiflow.session import (
+    BROADCAST_ROWS,
+    CHECKPOINT_DIR,
+    GROUP_ROWS,
+    LOG_LINES,
+    build_session,
+    configured,
+)
 
 pytest.register_assert_rewrite("tests.support")
 
 TIGHT_LIMITS = {
     GROUP_ROWS.setting: "20",
+    LOG_LINES.setting: "20",
     BROADCAST_ROWS.setting: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }

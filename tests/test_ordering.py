@@ -36,11 +36,11 @@ def test_text_is_numbered_in_code_point_order(spark):
     assert dict(numbered.collect()) == {word: place for place, word in enumerate(sorted(words), 1)}
 
 
-def test_small_groups_are_not_sliced(spark):
+def test_only_groups_over_the_limit_are_sliced(spark):
     rows = spark.range(1000).selectExpr("id", "id % 100 AS key")
-    with configured(spark, {GROUP_ROWS.setting: "10"}):
-        assert slice_large_groups(rows, ["key"], "id") is None
-        assert slice_large_groups(rows.where("false"), [], "id") is None
+    assert slice_large_groups(rows, ["key"], "id", limit=10) is None
+    assert slice_large_groups(rows, ["key"], "id", limit=9) is not None
+    assert slice_large_groups(rows.where("false"), [], "id", limit=10) is None
 
 
 def test_a_hot_group_is_spread_over_all_tasks(spark):

@@ -75,6 +75,15 @@ def test_good_uploads_are_scored_and_the_others_explained(
     assert text_of(tmp_path / "predictions.csv").count("Disease") == 3
 
 
+def test_a_huge_upload_is_shared_by_several_tasks_and_keeps_its_numbering(spark):
+    upload = stored(spark, {1: "\n\n".join(["age", *map(str, range(1, 20_002))])})
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        lines = upload.lines.selectExpr("row_no", "line", "spark_partition_id() AS task").toPandas()
+    assert len(lines) == 20_001
+    assert (lines["line"].astype(int) == lines["row_no"]).all()
+    assert lines["task"].nunique() > 3
+
+
 def test_labels_are_logged_and_a_long_upload_goes_on_in_further_entries(
     spark, chol_model, tmp_path
 ):
