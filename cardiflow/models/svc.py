@@ -2,19 +2,17 @@
 
 An exact kernel machine compares all pairs of rows. The Nystroem method (Williams and Seeger,
 2001) compares each row with a fixed number of landmarks instead, which turns the problem into a
-linear one over all rows that MLlib solves. The result is again a weighted sum of kernels.
+linear one over all rows. The result is again a weighted sum of kernels.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import reduce
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,35 +20,19 @@ from cardiflow.functions.draws import uniform
 from cardiflow.functions.values import sigmoid
 from cardiflow.models.base import Classifier, Learner, decide_by_margin
 from cardiflow.models.calibration import fit_sigmoids
+from cardiflow.models.hinge import fit_machines
 from cardiflow.operators.splits import folds
-from cardiflow.session import concurrently
 from cardiflow.spec import N_FOLDS, SEED
 
 _KERNELS_PER_BLOCK = 65_536
 _SMALLEST_EIGENVALUE = 1e-6
-_PILOT_ROWS_PER_LANDMARK = 20
 _ENOUGH_MARGINS = 2_000
 
 
-def _kernel_sums(
-    spark: SparkSession, inputs: Sequence[str], points: np.ndarray, gamma: float, coefs: np.ndarray
-) -> Column:
-    """An array with one sum of `coef * exp(-gamma * |x - point|^2)` per column of `coefs`."""
-    shared = spark.sparkContext.broadcast((points, coefs))
-
-    @F.arrow_udf("array<double>")
-    def kernel_sums(*columns: pa.Array) -> pa.Array:
-        centers, weights = shared.value
-        x = np.column_stack([column.to_numpy() for column in columns])
-        rows = np.column_stack([x, np.square(x).sum(axis=1), np.ones(len(x))])
-        to_exponents = -gamma * np.vstack(
-            [-2 * centers.T, np.ones(len(centers)), np.square(centers).sum(axis=1)]
-        )
-        blocks = np.array_split(rows, len(x) * len(centers) // _KERNELS_PER_BLOCK + 1)
-        sums = np.concatenate([np.exp(block @ to_exponents) @ weights for block in blocks])
-        return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, sums.shape[1]), sums.ravel())
-
-    return kernel_sums(*inputs)
+def _radial_kernels(x: np.ndarray, centers: np.ndarray, gamma: float) -> np.ndarray:
+    """`exp(-gamma * |row - center|^2)` for each row of `x` and each of `centers`."""
+    squares = np.square(x).sum(axis=1)[:, None] + np.square(centers).sum(axis=1)
+    return np.exp(gamma * (x @ (2 * centers.T) - squares))
 
 
 @dataclass(frozen=True)
@@ -72,9 +54,19 @@ class KernelClassifier(Classifier):
         return (self.sigmoid_a, self.sigmoid_b) != (0.0, 0.0)
 
     def predict(self, rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-        sums = _kernel_sums(rows.sparkSession, inputs, self.points, self.gamma, self.coefs[:, None])
+        shared = rows.sparkSession.sparkContext.broadcast((self.points, self.coefs, self.gamma))
+
+        @F.arrow_udf("double")
+        def kernel_sum(*columns: pa.Array) -> pa.Array:
+            points, coefs, gamma = shared.value
+            x = np.column_stack(columns)
+            blocks = np.array_split(x, len(x) * len(points) // _KERNELS_PER_BLOCK + 1)
+            sums = [_radial_kernels(block, points, gamma) @ coefs for block in blocks]
+            return pa.array(np.concatenate(sums))
+
+        with_margin = rows.withColumn("margin", kernel_sum(*inputs) + self.intercept)
         probability = sigmoid(-(self.sigmoid_a * F.col("margin") + self.sigmoid_b))
-        return decide_by_margin(rows.withColumn("margin", sums[0] + self.intercept), probability)
+        return decide_by_margin(with_margin, probability)
 
     def to_record(self, spark: SparkSession, parts_dir: str) -> dict[str, Any]:
         pairs = zip(self.coefs.tolist(), self.points.tolist())
@@ -98,6 +90,9 @@ class _KernelMap(NamedTuple):
     gamma: float
     basis: np.ndarray
 
+    def __call__(self, x: np.ndarray) -> np.ndarray:
+        return _radial_kernels(x, self.landmarks, self.gamma) @ self.basis
+
 
 @dataclass(frozen=True)
 class RadialSVC(Learner):
@@ -108,7 +103,6 @@ class RadialSVC(Learner):
 
     c: float = 1.0
     n_landmarks: int = 100
-    tolerance: float = 1e-3
     seed: int = SEED
 
     def fit(self, training: DataFrame, inputs: Sequence[str]) -> KernelClassifier:
@@ -117,19 +111,16 @@ class RadialSVC(Learner):
         A small table is cross-validated in full. A sigmoid has just two parameters, so with
         more rows fewer of the folds are needed, down to one.
         """
-        spark, n_rows = training.sparkSession, training.count()
-        kernels = self._kernel_map(training, inputs, n_rows)
         dealt = folds(training.select("record_id", "label", *inputs), N_FOLDS, self.seed + 1)
+        left_out = range(min(math.ceil(_ENOUGH_MARGINS * N_FOLDS / training.count()), N_FOLDS))
+        subsets = [F.lit(True), *(dealt.fold != fold for fold in left_out)]
+        final, *others = self._fit_subsets(dealt, inputs, subsets)
 
-        def left_out_margins(fold: int) -> DataFrame:
-            fitted = self._solve(kernels, dealt.where(dealt.fold != fold), inputs)
-            return fitted.predict(dealt.where(dealt.fold == fold), inputs)
-
-        n_folds = min(math.ceil(_ENOUGH_MARGINS * N_FOLDS / n_rows), N_FOLDS)
-        fits = [partial(self._solve, kernels, training, inputs)]
-        fits += [partial(left_out_margins, fold) for fold in range(n_folds)]
-        final, *margins = concurrently(spark, fits)
-        pooled = reduce(DataFrame.unionByName, margins).selectExpr("0 AS model", "label", "margin")
+        margins = (
+            fitted.predict(dealt.where(dealt.fold == fold), inputs)
+            for fold, fitted in zip(left_out, others)
+        )
+        pooled = reduce(DataFrame.unionByName, margins).withColumn("model", F.lit(0))
         curve = fit_sigmoids(pooled, ["model"]).first()
         if curve is None:
             return replace(final, sigmoid_a=-1.0)
@@ -139,40 +130,29 @@ class RadialSVC(Learner):
         self, training: DataFrame, validation: DataFrame, inputs: Sequence[str]
     ) -> DataFrame:
         """Skip calibration, which has no effect on the predicted class."""
-        kernels = self._kernel_map(training, inputs, training.count())
-        return self._solve(kernels, training, inputs).predict(validation, inputs)
-
-    def _kernel_map(self, training: DataFrame, inputs: Sequence[str], n_rows: int) -> _KernelMap:
-        """Draw the landmarks, and a basis along which the mapped rows are about uncorrelated.
-
-        Any orthonormal basis gives the same classifier; this one, estimated from a fixed number
-        of pilot rows, takes the solver a fraction of the passes.
-        """
+        [fitted] = self._fit_subsets(training, inputs, [F.lit(True)])
+        return fitted.predict(validation, inputs)
+
+    def _fit_subsets(
+        self, training: DataFrame, inputs: Sequence[str], subsets: Sequence[Column]
+    ) -> list[KernelClassifier]:
+        """One uncalibrated classifier for the rows that meet each of the conditions."""
+        kernels = self._kernel_map(training, inputs)
+        flags = {f"_subset{number}": subset for number, subset in enumerate(subsets)}
+        machines = fit_machines(training.withColumns(flags), inputs, list(flags), kernels, self.c)
+        return [
+            KernelClassifier(kernels.landmarks, kernels.basis @ weights, intercept, kernels.gamma)
+            for *weights, intercept in map(np.ndarray.tolist, machines.values())
+        ]
+
+    def _kernel_map(self, training: DataFrame, inputs: Sequence[str]) -> _KernelMap:
+        """Take the rows with the lowest draws as landmarks, and drop directions they repeat."""
         values = training.select(F.explode(F.array(*inputs)).alias("value"))
         [variance] = values.agg(F.var_pop("value")).first()
         gamma = 1 / (len(inputs) * variance) if variance else 1.0
 
-        draw = uniform(self.seed, "landmark", "record_id")
-        rate = _PILOT_ROWS_PER_LANDMARK * self.n_landmarks / n_rows
-        drawn = training.where(draw <= rate).select(draw, *inputs)
-        pilots = np.array(sorted(drawn.collect()))[:, 1:]
-        landmarks = pilots[: self.n_landmarks]
-        kernels = np.exp(-gamma * np.square(pilots[:, None] - landmarks).sum(axis=2))
-
-        strengths, directions = np.linalg.eigh(kernels[: len(landmarks)])
+        by_draw = training.orderBy(uniform(self.seed, "landmark", "record_id"))
+        landmarks = np.array(by_draw.select(*inputs).take(self.n_landmarks))
+        strengths, directions = np.linalg.eigh(_radial_kernels(landmarks, landmarks, gamma))
         kept = strengths > _SMALLEST_EIGENVALUE * strengths.max()
-        basis = directions[:, kept] / np.sqrt(strengths[kept])
-        centered = (kernels - kernels.mean(axis=0)) @ basis
-        return _KernelMap(landmarks, gamma, basis @ np.linalg.eigh(centered.T @ centered)[1])
-
-    def _solve(
-        self, kernels: _KernelMap, training: DataFrame, inputs: Sequence[str]
-    ) -> KernelClassifier:
-        """Fit a linear machine to the mapped rows."""
-        mapped = array_to_vector(_kernel_sums(training.sparkSession, inputs, *kernels))
-        machine = LinearSVC(
-            regParam=1 / (self.c * training.count()), standardization=False, tol=self.tolerance
-        )
-        model = machine.fit(training.select("label", mapped.alias("features")))
-        coefs = kernels.basis @ model.coefficients.toArray()
-        return KernelClassifier(kernels.landmarks, coefs, model.intercept, kernels.gamma)
+        return _KernelMap(landmarks, gamma, directions[:, kept] / np.sqrt(strengths[kept]))

@@ -1,9 +1,12 @@
 """Logistic regression, the kernel machine and its calibration, against plain numpy."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 
 from cardiflow.models.calibration import fit_sigmoids
+from cardiflow.models.hinge import fit_machines
 from cardiflow.models.logistic import LogisticRegression
 from cardiflow.models.preprocessing import Preprocessor
 from cardiflow.models.svc import RadialSVC
@@ -50,6 +53,35 @@ def test_the_reported_coefficients_are_optimal_for_the_sample(spark, data_dir, r
     assert gradient == pytest.approx([0] * 11, abs=1e-5)
 
 
+def test_each_machine_minimises_the_hinge_loss_of_its_own_subset(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=400)
+    signs = np.where(x + rng.normal(size=400) > np.linspace(-1, 2, 400), 1, -1)
+    rows = labelled_points(spark, x[:, None], signs > 0).repartition(9, "label")
+    flagged = rows.selectExpr("*", "true AS all_rows", "record_id < 150 AS first_rows")
+    machines = fit_machines(flagged, ["x0"], ["all_rows", "first_rows"], np.asarray, c=0.5)
+
+    def objective(weight, intercept, n_rows):
+        shortfalls = 1 - signs * (weight * x + intercept)
+        return weight**2 / 2 + 0.5 * np.maximum(shortfalls, 0)[:n_rows].sum()
+
+    grid = list(product(np.linspace(0, 2, 101), np.linspace(-1, 1, 101)))
+    for name, n_rows in (("all_rows", 400), ("first_rows", 150)):
+        lowest = min(objective(*point, n_rows) for point in grid)
+        assert objective(*machines[name], n_rows) == pytest.approx(lowest, rel=1e-3)
+
+
+def test_the_kernel_machine_does_not_depend_on_how_rows_are_stored(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(500, 2))
+    rows = labelled_points(spark, x, x.prod(axis=1) > rng.normal(size=500))
+    first, second = (
+        column(RadialSVC().validate(rows.repartition(n), rows, ["x0", "x1"]), "margin")
+        for n in (1, 7)
+    )
+    assert first == pytest.approx(second, abs=1e-8)
+
+
 def test_the_kernel_machine_learns_a_ring_with_calibrated_probabilities(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(13_000, 2))
