@@ -17,6 +17,7 @@ from cardiflow.session import build_session
 from cardiflow.sources.sinks import write_table
 from cardiflow.spec import DEPLOYED_VERSION
 
+_SITES_HELP = "a table or CSV file of source and file_name"
 _DATA_HELP = "a folder with exams.parquet, or the output folder of `ingest`"
 _MODEL_HELP = "a saved model, such as <model_dir>/best, or a table of models"
 
@@ -47,13 +48,14 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     ingest = command("ingest", run_ingest, "Load the clinics' files into the modelling table.")
-    ingest.add_argument("sites_path", help="a table or CSV file of source and file_name")
+    ingest.add_argument("sites_path", help=_SITES_HELP)
     ingest.add_argument("input_path", help="a folder of the clinics' files, or a table of lines")
     ingest.add_argument("output_dir")
 
     explore = command("explore", run_exploration, "Profile the raw records.")
-    explore.add_argument("data_dir", help="a folder with exams.parquet")
+    explore.add_argument("data_dir", help="a folder with exams.parquet or with the clinics' files")
     explore.add_argument("report_dir")
+    explore.add_argument("--sites-path", help=f"for the clinics' files, {_SITES_HELP}")
 
     train = command("train", run_training, "Train and tune all classifiers and save the best.")
     train.add_argument("data_dir", help=_DATA_HELP)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardiflow.functions.structs import evaluated_once
 from cardiflow.functions.text import NUMBER, PADDING, is_blank, matches
 from cardiflow.session import literal_table
-from cardiflow.sources.files import file_metadata, require
+from cardiflow.sources.files import file_metadata, is_table, require
 from cardiflow.sources.tables import SCHEMAS, doubles
 from cardiflow.spec import HEART_EXAMS, TableSpec
 
@@ -46,6 +46,24 @@ def read_site_folder(spark: SparkSession, folder: str, streaming: bool = False)
     )
 
 
+def read_lines_and_sites(
+    spark: SparkSession, input_path: str, sites_path: str
+) -> tuple[DataFrame, DataFrame]:
+    """Read a folder of files or a `site_lines` table, and the sites from a table or a CSV file."""
+    require(spark, sites_path, "list of sites")
+    require(spark, input_path, "input")
+    reader = spark.read.schema(SCHEMAS["sites"])
+    if is_table(sites_path):
+        sites = reader.parquet(str(sites_path))
+    else:
+        sites = reader.csv(str(sites_path), header=True, enforceSchema=False)
+    if is_table(input_path):
+        lines = spark.read.schema(SCHEMAS["site_lines"]).parquet(str(input_path))
+    else:
+        lines = read_site_folder(spark, input_path)
+    return lines, sites
+
+
 def parse_lines(lines: DataFrame, sites: DataFrame, spec: TableSpec = HEART_EXAMS) -> DataFrame:
     """Tag the lines of listed files with their source and status, and type their fields.
 

@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from cardiflow.jobs import deliveries, ingest
+from cardiflow.jobs import deliveries, explore, ingest
 from cardiflow.plans import exploration, intake
 from cardiflow.sources import site_files
 from cardiflow.sources.tables import read_table
@@ -117,6 +117,14 @@ def test_dropping_sparse_columns_keeps_all_rows(spark, data_dir, tmp_path):
     assert dense.count() == exams.count()
 
 
+def test_site_files_can_be_explored_before_they_are_loaded(spark, arrivals):
+    reports = arrivals / "reports"
+    overview = explore.run_exploration(spark, arrivals / "files", reports, arrivals / "sites.csv")
+    chol = rows_by(overview, "feature")["chol"]
+    assert (chol.n_records, chol.median, chol.out_of_range) == (3, -0.5, True)
+    assert rows_by(read_table(spark, reports, "duplicates"), "source")["north"].n_dropped == 1
+
+
 def test_exploration_writes_every_report(spark, data_dir, tmp_path):
     exploration.eda_report(spark, data_dir, tmp_path)
     sizes = {path.stem: pq.read_table(path).num_rows for path in tmp_path.iterdir()}
