@@ -21,8 +21,9 @@ from cardiflow.session import BROADCAST_ROWS, materialize
 # Gives the keys of some texts in a row, and how many each text has, at least one.
 KeyReader = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 
-_SLICE_BYTES = 2**21
-_MAX_HELD_KEYS = 2**20
+_SLICE_BYTES = 2**22
+_CHUNK_BYTES = 2**18
+_MAX_HELD_KEYS = 500_000
 _MAX_BROADCAST_KEY_BYTES = 64
 
 
@@ -32,7 +33,7 @@ def count_keys(docs: DataFrame, keys_of: KeyReader, key_type: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for piece in slices(batches, _SLICE_BYTES):
-            counted = pc.value_counts(keys_of(piece["text"])[0]).flatten()
+            counted = pc.value_counts(_keys(piece, keys_of)[0]).flatten()
             both = pa.concat_batches([*held, pa.record_batch(counted, ["key", "count"])])
             keys = both["key"].dictionary_encode()
             counts = np.bincount(keys.indices.to_numpy(), both["count"].to_numpy())
@@ -61,16 +62,17 @@ def sum_values(
 
     def add_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, _SLICE_BYTES):
-            table = shipped.value
-            keys, n_keys = keys_of(piece["text"])
-            places = pc.index_in(keys, table["key"]).fill_null(len(table)).to_numpy()
-            starts, is_rare = bounds_of(n_keys)[:-1], places == len(table)
-            sums = {
-                name: np.add.reduceat(np.append(table[name].to_numpy(), 0.0)[places], starts)
-                for name in names
-            }
-            rare = as_lists(keys.filter(pa.array(is_rare)), np.add.reduceat(is_rare, starts))
-            yield pa.record_batch({KEY: piece[KEY], "n_keys": n_keys, "rare": rare, **sums})
+            table, (keys, sizes) = shipped.value, _keys(piece, keys_of)
+            values = {name: np.append(table[name].to_numpy(), 0.0) for name in names}
+            found, done, parts = pc.index_in(keys, table["key"].combine_chunks()), 0, []
+            for chunk, n_keys in zip(keys.chunks, sizes, strict=True):
+                places = found.slice(done, len(chunk)).fill_null(len(table)).to_numpy()
+                starts, is_rare = bounds_of(n_keys)[:-1], places == len(table)
+                sums = {name: np.add.reduceat(values[name].take(places), starts) for name in names}
+                rare = as_lists(chunk.filter(pa.array(is_rare)), np.add.reduceat(is_rare, starts))
+                parts.append(pa.record_batch({"n_keys": n_keys, "rare": rare, **sums}))
+                done += len(chunk)
+            yield pa.concat_batches(parts).add_column(0, KEY, piece[KEY])
 
     key_type = counts.schema["key"].dataType.simpleString()
     fields = [KEY_FIELD, "n_keys bigint", f"rare array<{key_type}>"]
@@ -91,6 +93,12 @@ def sum_values(
     )
 
 
+def _keys(rows: pa.RecordBatch, keys_of: KeyReader) -> tuple[pa.ChunkedArray, list[np.ndarray]]:
+    """Keys in chunks that stay in the processor's cache, and per chunk each text's number."""
+    keys, counts = zip(*(keys_of(some["text"]) for some in slices([rows], _CHUNK_BYTES)))
+    return pa.chunked_array(keys), list(counts)
+
+
 def _frequent_keys(counts: DataFrame) -> DataFrame:
     """As many of the most frequent short keys as may be broadcast, cut by a small histogram."""
     short = counts.where(F.octet_length(F.col("key").cast("string")) <= _MAX_BROADCAST_KEY_BYTES)
