@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from cardiflow.llm.texts import WHITE_SPACE, bounds_of, run_starts
 
-_WORDS_PER_CALL = 1_000
+_WORDS_PER_CALL = 200
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _PROBE_WORDS = ("It", "'s", "42", "7", "?!", "...", "café", "a")
 
@@ -54,8 +54,9 @@ class JsonEncoder:
         words = lists.flatten().dictionary_encode()
         sizes = []
         for some in batched(words.dictionary.to_pylist(), _WORDS_PER_CALL):
-            owners = encode(some, is_pretokenized=True, add_special_tokens=False).word_ids
-            sizes += np.bincount(np.array(owners, int), minlength=len(some)).tolist()
+            offsets = encode(" ".join(some), add_special_tokens=False).offsets
+            word_bounds = bounds_of([len(word) + 1 for word in some])
+            sizes += np.diff(np.searchsorted([start for start, _ in offsets], word_bounds)).tolist()
         running = bounds_of(np.array(sizes, np.int32)[words.indices.to_numpy()])
         return np.diff(running[lists.offsets.to_numpy()])
 
