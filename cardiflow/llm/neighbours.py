@@ -79,18 +79,22 @@ class PartitionIndex:
     def search(self, queries: DataFrame, k: int, n_probes: int) -> DataFrame:
         """Rerank exactly the vectors in each query's `n_probes` most probable partitions.
 
-        A partition's vectors and its queries are both cut into blocks, and each task compares one
-        block with another, so neither a crowded nor a popular partition ends up in one task.
+        A query takes further partitions while it has too few candidates. A partition's vectors and
+        its queries are both cut into blocks, and each task compares one block with another, so
+        neither a crowded nor a popular partition ends up in one task.
         """
         block_vectors = BLOCK_VECTORS.of(queries.sparkSession)
-        routed = _one_per_id(queries, self.router.n_dimensions)
-        routed = materialize(routed.withColumn("route", _routes(self.router, n_probes)))
+        sizes = np.zeros(len(self.router.bias), int)
+        for partition, size in self.vectors.groupBy("partition").count().collect():
+            sizes[partition] = size
+        route = _routes(self.router, n_probes, sizes / (k + 1))
+        routed = materialize(_one_per_id(queries, self.router.n_dimensions).select("*", route))
         probes = routed.select("vec_id", "embedding", F.explode("route").alias("partition"))
-        n_blocks = F.ceil(F.count("*") / block_vectors)
+        n_stored = F.ceil(F.get(F.lit(sizes.tolist()), F.col("partition")) / block_vectors)
         layout = materialize(
-            probes.groupBy("partition")
-            .agg(n_blocks.alias("n_asking"))
-            .join(self.vectors.groupBy("partition").agg(n_blocks.alias("n_stored")), "partition")
+            probes.where(n_stored > 0)
+            .groupBy("partition", n_stored.alias("n_stored"))
+            .agg(F.ceil(F.count("*") / block_vectors).alias("n_asking"))
         )
 
         def tiled(rows: DataFrame, own: str, other: str):
@@ -135,13 +139,18 @@ def _one_per_id(vectors: DataFrame, n_dimensions: int) -> DataFrame:
     return by_id.agg(F.min("embedding").alias("embedding"))
 
 
-def _routes(router: Router, n_probes: int | None = None) -> Column:
+def _routes(router: Router, n_probes: float = math.inf, supply: np.ndarray | None = None) -> Column:
+    """The `n_probes` most probable partitions, and more until their `supply` adds up to 1."""
+
     @F.arrow_udf("array<int>")
     def route(embeddings: pa.Array) -> pa.Array:
-        best = router.rank(_matrix(embeddings, router.n_dimensions))[:, :n_probes]
-        return as_lists(best.ravel(), np.full(len(best), best.shape[1]))
+        ranked = router.rank(_matrix(embeddings, router.n_dimensions))
+        supplied = np.ones(ranked.shape) if supply is None else supply[ranked]
+        is_short = supplied.cumsum(axis=1) - supplied < 1
+        is_probed = is_short | (np.arange(ranked.shape[1]) < n_probes)
+        return as_lists(ranked[is_probed], is_probed.sum(axis=1))
 
-    return route("embedding")
+    return route("embedding").alias("route")
 
 
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
