@@ -5,9 +5,13 @@ Unlike `rand` and `randn` they do not change with partitioning, row order or tas
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The multipliers of the SplitMix64 generator.
+_MIXING_FACTORS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+
 
 def random_long(seed: int, *key: Column | str) -> Column:
     """A 64-bit draw, uniform over all bigints."""
@@ -24,3 +28,13 @@ def normal(seed: int, *key: Column | str) -> Column:
     """A standard normal draw, by the Box-Muller transform."""
     radius = F.sqrt(-2 * F.log(uniform(seed, "radius", *key)))
     return radius * F.cos(math.tau * uniform(seed, "angle", *key))
+
+
+def scrambled(keys: np.ndarray) -> np.ndarray:
+    """Inside a task: a one-to-one mix of unsigned 64-bit keys in which every bit affects all."""
+    mixed = keys ^ (keys >> 30)
+    mixed *= _MIXING_FACTORS[0]
+    mixed ^= mixed >> 27
+    mixed *= _MIXING_FACTORS[1]
+    mixed ^= mixed >> 31
+    return mixed

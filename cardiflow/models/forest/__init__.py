@@ -2,14 +2,16 @@
 
 A fully grown tree has about as many nodes as there are training rows. MLlib gathers all nodes in
 one JVM and passes over the data again for every batch of them, which limits it to shallow trees.
-Here a forest is a few shuffles instead:
+Here only the large nodes cost a pass:
 
-1. Records with equal inputs are aggregated into weighted *points*.
-2. The top levels of the trees, their *crowns*, cut the feature space into *cells* of bounded
-   size. A *grove* of ten trees shares one crown. Only the crowns are ever broadcast (`crowns`).
-3. Points are shuffled to their cells, where the *branches* below the crown are grown. The
-   branches are kept as a table (`learner`).
-4. Rows to score are shuffled to the same cells and meet the branches in a cogroup (`voting`).
+1. Records with equal inputs are aggregated into weighted *points* (`points`).
+2. A node with too many points for one task is split from class counts that Spark aggregates per
+   tree, node and value (`tops`).
+3. Each smaller node is a *cell*: its points are shuffled to a task that grows the rest (`growing`).
+4. The trees are kept as a table (`learner`), which rows to score are brought to (`voting`).
+
+Every tree has its own bootstrap and its own splits from the root. All draws are hashes of the seed,
+the tree and the point or node (`chance`), so the forest is the same wherever a node is split.
 """
 
 from cardiflow.models.forest.compact import CompactForest

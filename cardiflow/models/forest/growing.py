@@ -1,15 +1,26 @@
 """The numpy step that grows trees on the bounded set of points in one cell."""
 
-import math
 from typing import NamedTuple
 
 import numpy as np
 
+from cardiflow.models.forest.chance import candidate_features, child_keys
 from cardiflow.models.forest.trees import LEAF, Trees
 
-# When a cell is divided for its size, an even split earns this bonus, next to a Gini gain of at
-# most 0.25. It decides only where the labels do not.
-_EVEN_SPLIT_BONUS = 0.005
+
+class Limits(NamedTuple):
+    """The settings of a forest that only say where growing stops."""
+
+    n_trees: int
+    max_depth: float
+    min_split: int
+
+    def allow_split(
+        self, size: np.ndarray, weight: np.ndarray, ill: np.ndarray, depth: np.ndarray
+    ) -> np.ndarray:
+        """Which nodes are to be split, given their distinct points, records and ill records."""
+        is_mixed = (size > 1) & (ill > 0) & (ill < weight)
+        return is_mixed & (weight >= self.min_split) & (depth < self.max_depth)
 
 
 class CellPoints(NamedTuple):
@@ -18,20 +29,18 @@ class CellPoints(NamedTuple):
     Attributes:
         x: a row per feature.
         ranks: the rank of each value of `x` within its row, which sorts faster than the value.
-        counts: two rows, each point's records without and with disease.
     """
 
     x: np.ndarray
     ranks: np.ndarray
-    counts: np.ndarray
 
     @classmethod
-    def of(cls, x: np.ndarray, counts: np.ndarray) -> "CellPoints":
-        """Sort the points, so that the order in which they arrived does not matter."""
+    def of(cls, x: np.ndarray) -> "CellPoints":
+        """Rank the values of distinct points."""
+        if not np.isfinite(x).all():
+            raise ValueError("The inputs of a forest must be finite")
         ranks = np.stack([np.unique(row, return_inverse=True)[1] for row in x])
-        ranks = ranks.astype(np.min_scalar_type(ranks.max()))
-        order = np.lexsort(ranks)
-        return cls(*(matrix.take(order, axis=1) for matrix in (x, ranks, counts)))
+        return cls(np.ascontiguousarray(x), ranks.astype(np.min_scalar_type(ranks.max())))
 
 
 class _Draws(NamedTuple):
@@ -52,44 +61,44 @@ class _Level(NamedTuple):
     ill: np.ndarray
 
 
+def gini_gain(
+    left_weight: np.ndarray, left_ill: np.ndarray, weight: np.ndarray, ill_share: np.ndarray
+) -> np.ndarray:
+    """In proportion to a cut's gain: the squared excess of disease on its left, over both sides."""
+    return np.square(left_ill - left_weight * ill_share) / (left_weight * (weight - left_weight))
+
+
+def threshold_between(below: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """The midpoint of two neighbouring values, or the lower one if they have none."""
+    middle = below / 2 + above / 2
+    return np.where((below <= middle) & (middle < above), middle, below)
+
+
 def grow_trees(
-    points: CellPoints,
-    n_trees: int,
-    rng: np.random.Generator,
-    root_depth: int = 0,
-    max_depth: float = math.inf,
-    min_split: int = 2,
-    max_leaf_share: float | None = None,
+    points: CellPoints, drawn: np.ndarray, keys: np.ndarray, limits: Limits, root_depth: int = 0
 ) -> Trees:
-    """Grow trees on Poisson bootstraps, level by level and all open nodes of all trees at once.
+    """Grow trees level by level, all open nodes of all trees at once.
 
-    With a `max_leaf_share`, nodes are split for their size instead of their impurity, until no
-    leaf holds more than that share of the points.
+    `drawn` counts the bootstrap's records per tree, class and point, and `keys` are the roots'.
     """
-    draws, by_size = _bootstrap(points.counts, n_trees, rng), max_leaf_share is not None
-    max_leaf = max(max_leaf_share * len(draws.point) / n_trees, 1) if by_size else 1
+    n_trees, weight = len(keys), drawn.sum(axis=1)
+    chosen = np.nonzero(weight)
+    draws = _Draws(*chosen, weight[chosen], drawn[:, 1][chosen])
     n_features, n_points = points.x.shape
-    trees, n_nodes = Trees.leaves(2 * len(draws.point)), n_trees
+    trees, n_nodes = Trees.leaves(n_trees + 2 * len(draws.point)), n_trees
     trees.depth[:n_trees] = root_depth
-    nodes, n_tried = np.arange(n_trees), math.isqrt(n_features)
+    nodes = np.arange(n_trees)
     while True:
         level = _weigh(trees, nodes, draws)
-        is_open = level.size > max_leaf
-        if not by_size:
-            is_open &= (level.ill > 0) & (level.ill < level.weight)
-            is_open &= (level.weight >= min_split) & (trees.depth.take(nodes) < max_depth)
+        is_open = limits.allow_split(*level[1:], trees.depth.take(nodes))
         if not is_open.any():
             return Trees(*(column[:n_nodes] for column in trees))
-        level, draws = _keep_open(level, draws, is_open)
-
-        candidates = rng.random((len(level.node), n_features)).argsort(axis=1).T[:n_tried]
-        feature, threshold = _best_splits(points, level, draws, candidates, by_size)
+        keys, (level, draws) = keys[is_open], _keep_open(level, draws, is_open)
+        candidates = candidate_features(keys, n_features)
+        feature, threshold = _best_splits(points, level, draws, candidates)
 
-        # A node whose candidates were all constant keeps its points and draws again.
+        # A node whose candidates were all constant takes its left child's place and draws again.
         split = feature != LEAF
-        if not split.any() and n_tried == n_features:
-            raise ValueError("The points must be distinct and free of NaN")
-        n_tried = math.isqrt(n_features) if split.any() else n_features
         left = np.where(split, n_nodes + 2 * np.cumsum(split) - 2, level.node)
         parents = level.node[split]
         trees.feature[parents], trees.threshold[parents] = feature[split], threshold[split]
@@ -99,16 +108,7 @@ def grow_trees(
 
         values = points.x.take((feature * n_points).take(draws.slot) + draws.point)
         draws = draws._replace(slot=2 * draws.slot + (values > threshold.take(draws.slot)))
-        nodes = np.column_stack([left, left + 1]).ravel()
-
-
-def _bootstrap(counts: np.ndarray, n_trees: int, rng: np.random.Generator) -> _Draws:
-    """Each tree's own draw of the records; a tree that would draw none takes them all."""
-    drawn = rng.poisson(counts, (n_trees, *counts.shape)).astype(np.int64)
-    drawn[~drawn.any(axis=(1, 2))] = counts
-    weight = drawn.sum(axis=1)
-    chosen = np.nonzero(weight)
-    return _Draws(*chosen, weight[chosen], drawn[:, 1][chosen])
+        nodes, keys = np.column_stack([left, left + 1]).ravel(), child_keys(keys).ravel()
 
 
 def _weigh(trees: Trees, nodes: np.ndarray, draws: _Draws) -> _Level:
@@ -128,13 +128,9 @@ def _keep_open(level: _Level, draws: _Draws, is_open: np.ndarray) -> tuple[_Leve
 
 
 def _best_splits(
-    points: CellPoints, level: _Level, draws: _Draws, candidates: np.ndarray, favour_even: bool
+    points: CellPoints, level: _Level, draws: _Draws, candidates: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's best feature and threshold among its candidates; `LEAF` if it has none.
-
-    The Gini gain of a cut is proportional to the squared excess of disease on its left, over the
-    weights of both sides.
-    """
+    """Each node's best feature and threshold among its candidates; `LEAF` if it has none."""
     n_nodes, n_points = len(level.node), points.x.shape[1]
     narrow_slot = draws.slot.astype(np.min_scalar_type(n_nodes))
     sorted_slot = np.repeat(np.arange(n_nodes), level.size)
@@ -154,11 +150,7 @@ def _best_splits(
 
         weight = np.cumsum(draws.weight.take(order)).take(cut) - weight_before.take(slot)
         ill = np.cumsum(draws.ill.take(order)).take(cut) - ill_before.take(slot)
-        gain = np.square(ill - weight * share.take(slot))
-        gain /= weight * (level.weight.take(slot) - weight)
-        if favour_even:
-            on_left = (cut + 1 - start.take(slot)) / level.size.take(slot)
-            gain += 4 * _EVEN_SPLIT_BONUS * on_left * (1 - on_left)
+        gain = gini_gain(weight, ill, level.weight.take(slot), share.take(slot))
 
         np.maximum.at(best_gain, slot, gain)
         peaks = np.flatnonzero(gain == best_gain.take(slot))
@@ -167,6 +159,4 @@ def _best_splits(
         last_left[slot], first_right[slot] = order.take(cut), order.take(cut + 1)
 
     below, above = (points.x[best_feature, draws.point.take(it)] for it in (last_left, first_right))
-    middle = below / 2 + above / 2
-    threshold = np.where((below <= middle) & (middle < above), middle, below)
-    return best_feature, np.where(best_feature == LEAF, np.inf, threshold)
+    return best_feature, np.where(best_feature == LEAF, np.inf, threshold_between(below, above))

@@ -1,35 +1,28 @@
-"""Growing a forest cell by cell, and the fitted forest whose branches are a table."""
+"""Growing a forest, and the fitted forest whose trees are a table."""
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from cardiflow.functions.draws import uniform
 from cardiflow.models.base import Classifier, Learner, decide_by_probability
-from cardiflow.models.forest.crowns import (
-    CLASS_COUNTS,
-    TREES_PER_GROVE,
-    Crowns,
-    cell_points,
-    deal_to_tasks,
-    with_axes,
-)
-from cardiflow.models.forest.growing import grow_trees
+from cardiflow.models.forest.chance import bootstrap, root_keys
+from cardiflow.models.forest.growing import CellPoints, Limits, grow_trees
+from cardiflow.models.forest.points import as_arrays, training_points
+from cardiflow.models.forest.tops import Tops, grow_tops
 from cardiflow.models.forest.trees import Trees
-from cardiflow.models.forest.voting import CellTable, Limits, mean_votes
-from cardiflow.session import literal_table, materialize, materialize_counted
+from cardiflow.models.forest.voting import TREES_SCHEMA, mean_votes, read_trees
+from cardiflow.session import CELL_POINTS, materialize, materialize_counted
 from cardiflow.spec import SEED
 
-_POINTS_PER_BATCH = 400_000
-_NODES_SCHEMA = "nodes array<binary>"
-_BRANCHES_SCHEMA = f"cell bigint, first_tree bigint, {_NODES_SCHEMA}"
+_DRAWS_AT_ONCE = 200_000
+_CELLS_PER_TASK = 64
 
 
 @dataclass(frozen=True)
@@ -41,12 +34,15 @@ class RandomForest(Learner):
         max_depth: None for no limit.
         min_split: a node with fewer bootstrap records than this is not split.
         seed: with the same rows it gives the same forest, however they are partitioned.
+        max_records: from more labelled records, a repeatable random sample of about this many is
+            learned from. A full tree grows with its records, so this bounds the model's size.
     """
 
     n_trees: int = 100
     max_depth: int | None = None
     min_split: int = 2
     seed: int = SEED
+    max_records: int = 4_000_000
 
     @property
     def limits(self) -> Limits:
@@ -54,94 +50,65 @@ class RandomForest(Learner):
         max_depth = math.inf if self.max_depth is None else self.max_depth
         return Limits(self.n_trees, max_depth, self.min_split)
 
+    @property
+    def sampling(self) -> tuple[int, int]:
+        """The settings in which forests must agree to be grown as one."""
+        return self.seed, self.max_records
+
     def fit(self, training: DataFrame, inputs: Sequence[str]) -> "PartitionedForest":
-        crowns, routed, grow = self.training_cells(training, inputs)
-
-        def store(points: pa.Table) -> pa.Table:
-            cell = points["cell"][0].as_py()
-            return pa.Table.from_pylist(
-                [
-                    {"cell": cell, "first_tree": first_tree, "nodes": trees.to_bytes()}
-                    for first_tree, trees in grow(points)
-                ]
-            )
-
-        by_cell = deal_to_tasks(routed, "cell", len(crowns.cells))
-        branches = materialize(by_cell.applyInArrow(store, _BRANCHES_SCHEMA))
-        return PartitionedForest(crowns, branches, self.limits)
-
-    def validate(
-        self, training: DataFrame, validation: DataFrame, inputs: Sequence[str]
-    ) -> DataFrame:
-        return _decide(validate_forests([self], training, validation, inputs))
+        return PartitionedForest(materialize(self._grow(training, inputs)), self.limits)
 
     def importances(self, training: DataFrame, inputs: Sequence[str]) -> list[float]:
         """Each input's share of the forest's impurity decrease; equal if nothing is split."""
-        crowns, routed, grow = self.training_cells(training, inputs)
         n_inputs = len(inputs)
 
-        def measure(points: pa.Table) -> pa.Table:
-            decrease = sum(trees.impurity_decrease(n_inputs) for _, trees in grow(points))
-            return pa.table({"input_no": np.arange(n_inputs), "decrease": decrease})
-
-        in_branches = (
-            deal_to_tasks(routed, "cell", len(crowns.cells))
-            .applyInArrow(measure, "input_no bigint, decrease double")
-            .groupBy("input_no")
-            .sum("decrease")
-        )
-        decrease = crowns.trees.impurity_decrease(n_inputs) * self.n_trees / crowns.trees.n_trees
-        for input_no, amount in in_branches.collect():
-            decrease[input_no] += amount
-        return (decrease / decrease.sum()).tolist() if decrease.any() else [1 / n_inputs] * n_inputs
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, trees in read_trees(batches):
+                yield pa.record_batch({"decrease": [trees.impurity_decrease(n_inputs)]})
 
-    def training_cells(self, training: DataFrame, inputs: Sequence[str]) -> CellTable:
-        """The crowns, the training points routed to their cells, and how to grow one cell.
+        measured = self._grow(training, inputs).mapInArrow(measure, "decrease array<double>")
+        decrease = np.array([*map(math.fsum, zip(*(row.decrease for row in measured.collect())))])
+        return (decrease / decrease.sum()).tolist() if decrease.any() else [1 / n_inputs] * n_inputs
 
-        Records with equal inputs are one point with class counts, so a frequent one weighs much
-        but takes no room.
-        """
-        keyed, axes = with_axes(training, inputs)
-        class_counts = (
-            F.count_if(F.col("label") == label).alias(name)
-            for label, name in enumerate(CLASS_COUNTS)
-        )
-        points, n_points = materialize_counted(keyed.groupBy(*axes).agg(*class_counts))
-        n_groves = math.ceil(self.n_trees / TREES_PER_GROVE)
-        crowns = Crowns.grow(points, n_points, axes, n_groves, self.seed)
-        grow = partial(_grow_cell, crowns.shared, axes, self.limits, self.seed)
-        return CellTable(crowns, crowns.route(points, axes), grow)
+    def _grow(self, training: DataFrame, inputs: Sequence[str]) -> DataFrame:
+        """The table of trees. Its content is the same whether or not the roots fit a task."""
+        n_records = training.count()
+        if n_records > self.max_records:
+            draw = uniform(self.seed, "forest", "record_id")
+            training = training.where(draw <= self.max_records / n_records)
+        points, axes = training_points(training, inputs)
+        points, n_points = materialize_counted(points)
+        keys, max_points = root_keys(self.seed, self.n_trees), CELL_POINTS.of(points.sparkSession)
+        if n_points <= max_points:
+            return _grow_from_roots(points, axes, keys, self.limits)
+        tops = grow_tops(points, axes, keys, self.limits, max_points)
+        return _grow_below_tops(points, axes, tops, self.limits)
 
 
 @dataclass(frozen=True)
 class PartitionedForest(Classifier):
-    """A fitted forest: its crowns, and a table of the branches below each cell."""
+    """A fitted forest as a table; a row holds some consecutive trees from `first_tree` on."""
 
-    crowns: Crowns
-    branches: DataFrame
+    trees: DataFrame
     limits: Limits
 
     family = "partitioned_forest"
-    _CROWNS_SCHEMA = f"{_NODES_SCHEMA}, n_trees int, max_depth double, min_split int"
 
     def predict(self, rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-        cells = CellTable(self.crowns, self.branches, _read_cell)
-        return _decide(mean_votes(rows, inputs, cells, [self.limits]))
+        voted = mean_votes(rows, inputs, self.trees, [self.limits])
+        return decide_by_probability(voted, F.col("probabilities")[0]).drop("probabilities")
 
     def to_record(self, spark: SparkSession, parts_dir: str) -> dict[str, Any]:
-        crowns = [(self.crowns.trees.to_bytes(), *self.limits)]
-        literal_table(spark, crowns, self._CROWNS_SCHEMA).write.parquet(f"{parts_dir}/crowns")
-        self.branches.write.parquet(f"{parts_dir}/branches")
+        limits = {name: F.lit(value) for name, value in self.limits._asdict().items()}
+        self.trees.withColumns(limits).write.parquet(f"{parts_dir}/trees")
         return {}
 
     @classmethod
     def from_record(
         cls, spark: SparkSession, record: Mapping[str, Any], parts_dir: str
     ) -> "PartitionedForest":
-        crowns = spark.read.schema(cls._CROWNS_SCHEMA).parquet(f"{parts_dir}/crowns")
-        nodes, *limits = crowns.first()
-        branches = spark.read.schema(_BRANCHES_SCHEMA).parquet(f"{parts_dir}/branches")
-        return cls(Crowns(spark, Trees.from_bytes(nodes)), branches, Limits(*limits))
+        stored = spark.read.parquet(f"{parts_dir}/trees")
+        return cls(stored.drop(*Limits._fields), Limits(*stored.select(*Limits._fields).first()))
 
 
 def validate_forests(
@@ -153,38 +120,66 @@ def validate_forests(
     """Add `probabilities` to `validation`, one per forest, for the price of the largest forest.
 
     Fewer trees are a prefix of more, and tighter limits only stop a tree earlier, so one forest
-    with the loosest settings contains all the others. Its trees vote in the task that grew them
-    and are never stored.
+    with the loosest settings contains all the others.
     """
-    seeds = {forest.seed for forest in forests}
-    if len(seeds) != 1:
-        raise ValueError(f"The forests must share one seed, not {sorted(seeds)}")
+    if len({forest.sampling for forest in forests}) != 1:
+        raise ValueError("The forests must agree in seed and max_records")
     limits = [forest.limits for forest in forests]
     sizes, depths, min_splits = zip(*limits)
     max_depth = None if math.inf in depths else max(depths)
-    loosest = RandomForest(max(sizes), max_depth, min(min_splits), seeds.pop())
-    return mean_votes(validation, inputs, loosest.training_cells(training, inputs), limits)
+    loose = replace(forests[0], n_trees=max(sizes), max_depth=max_depth, min_split=min(min_splits))
+    return mean_votes(validation, inputs, loose._grow(training, inputs), limits)
 
 
-def _decide(voted: DataFrame) -> DataFrame:
-    return decide_by_probability(voted, F.col("probabilities")[0]).drop("probabilities")
+def _deal(rows: DataFrame, key: str, n_tasks: int) -> GroupedData:
+    """Group by a small integer. Groups are heavy in work, so they must not be merged by size."""
+    return rows.repartitionById(n_tasks, key).groupBy(key)
 
 
-def _grow_cell(
-    crowns: Broadcast, axes: Sequence[str], limits: Limits, seed: int, rows: pa.Table
-) -> Iterator[tuple[int, Trees]]:
-    """Grow a grove's trees below one cell, in batches that bound a task's memory."""
-    n_trees, max_depth, min_split = limits
-    grove, cell = rows["grove"][0].as_py(), rows["cell"][0].as_py()
-    points = cell_points(rows, axes)
-    depth = Trees(*crowns.value).depth[cell]
-    rng = np.random.default_rng([seed, cell, 1])
-    numbers = range(grove * TREES_PER_GROVE, min((grove + 1) * TREES_PER_GROVE, n_trees))
-    n_batches = min(math.ceil(len(numbers) * len(rows) / _POINTS_PER_BATCH), len(numbers))
-    for batch in np.array_split(numbers, n_batches):
-        yield int(batch[0]), grow_trees(points, len(batch), rng, depth, max_depth, min_split)
+def _grow_from_roots(
+    points: DataFrame, axes: Sequence[str], keys: np.ndarray, limits: Limits
+) -> DataFrame:
+    """Every root is a cell with the same points, so the trees of one task share a copy of them."""
+    n_tasks = min(len(keys), points.sparkSession.sparkContext.defaultParallelism)
+
+    def grow(rows: pa.Table) -> pa.Table:
+        x, point_keys, counts = as_arrays(rows, axes)
+        cell, grown = CellPoints.of(x), []
+        own = np.array_split(np.arange(len(keys)), n_tasks)[rows["task"][0].as_py()]
+        for some in np.array_split(own, min(len(own) * len(rows) // _DRAWS_AT_ONCE + 1, len(own))):
+            trees = grow_trees(cell, bootstrap(keys[some], point_keys, counts), keys[some], limits)
+            grown.append({"first_tree": some[0], "nodes": trees.to_bytes()})
+        return pa.Table.from_pylist(grown)
 
+    copies = points.withColumn("task", F.explode(F.lit(list(range(n_tasks)))))
+    return _deal(copies, "task", n_tasks).applyInArrow(grow, TREES_SCHEMA)
 
-def _read_cell(branches: pa.Table) -> Iterator[tuple[int, Trees]]:
-    for row in branches.sort_by("first_tree").to_pylist():
-        yield row["first_tree"], Trees.from_bytes(row["nodes"])
+
+def _grow_below_tops(
+    points: DataFrame, axes: Sequence[str], tops: Tops, limits: Limits
+) -> DataFrame:
+    """Send each tree's drawn points to their cells, grow those, and put each tree together."""
+    spark = points.sparkSession
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for places, cells, _ in tops.route(batch, axes):
+                yield batch.take(places).append_column("cell", pa.array(cells, pa.int32()))
+
+    def grow(rows: pa.Table) -> pa.Table:
+        bud, (x, point_keys, counts) = tops.buds[rows["cell"][0].as_py()], as_arrays(rows, axes)
+        drawn = bootstrap(tops.tree_keys[[bud.tree]], point_keys, counts)
+        branch = grow_trees(CellPoints.of(x), drawn, np.array([bud.key]), limits, bud.depth)
+        return pa.table({"tree": [bud.tree], "node": [bud.node], "nodes": [branch.to_bytes()]})
+
+    def assemble(number: pa.Table, branches: pa.Table) -> pa.Table:
+        rows = branches.sort_by("node").to_pylist()
+        grafts = [(row["node"], Trees.from_bytes(row["nodes"])) for row in rows]
+        whole = tops.trees[number["tree"][0].as_py()].grafted(grafts)
+        return pa.table({"first_tree": number["tree"], "nodes": [whole.to_bytes()]})
+
+    n_tasks = spark.sparkContext.defaultParallelism + len(tops.buds) // _CELLS_PER_TASK
+    by_cell = _deal(points.mapInArrow(send, f"{points.schema.toDDL()}, cell int"), "cell", n_tasks)
+    branches = by_cell.applyInArrow(grow, "tree bigint, node bigint, nodes array<binary>")
+    numbers = spark.range(len(tops.trees)).toDF("tree").groupBy("tree")
+    return numbers.cogroup(branches.groupBy("tree")).applyInArrow(assemble, TREES_SCHEMA)

@@ -1,5 +1,6 @@
 """Decision trees as flat arrays, the form in which they are stored and shipped to tasks."""
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -26,9 +27,9 @@ class Trees(NamedTuple):
 
     @classmethod
     def leaves(cls, n_nodes: int) -> "Trees":
-        """Blank nodes in the types in which grown trees are stored."""
+        """Blank nodes in the types in which grown trees are stored; they are undecided."""
         blank = cls(*(np.zeros(n_nodes, dtype) for dtype in _STORED_TYPES))
-        blank.feature[:] = LEAF
+        blank.feature[:], blank.probability[:] = LEAF, 0.5
         return blank
 
     @classmethod
@@ -45,6 +46,18 @@ class Trees(NamedTuple):
         """The number of roots: all nodes but the two children of each split."""
         return len(self.feature) - 2 * int(np.count_nonzero(self.feature != LEAF))
 
+    def grafted(self, branches: Iterable[tuple[int, "Trees"]]) -> "Trees":
+        """Put single trees in the place of the leaves with the given numbers."""
+        stock = Trees(*map(np.copy, self))
+        parts, n_nodes = [stock], len(self.feature)
+        for leaf, branch in branches:
+            moved = branch._replace(left=branch.left + n_nodes - 1)
+            for column, graft in zip(stock, moved):
+                column[leaf] = graft[0]
+            parts.append([column[1:] for column in moved])
+            n_nodes += len(branch.feature) - 1
+        return Trees(*map(np.concatenate, zip(*parts)))
+
     def pruned(self, max_depth: float, min_split: int) -> "Trees":
         """The trees as they would have been grown with tighter limits."""
         stops = (self.depth >= max_depth) | (self.weight < min_split)

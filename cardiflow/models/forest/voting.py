@@ -1,132 +1,98 @@
-"""Scoring rows with trees whose branches are spread over the cluster."""
+"""Scoring rows with trees that are spread over the cluster."""
 
 import math
-from collections.abc import Callable, Iterable, Sequence
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardiflow.models.forest.crowns import (
-    TREES_PER_GROVE,
-    Crowns,
-    as_matrix,
-    deal_to_tasks,
-    with_axes,
-)
+from cardiflow.models.forest.growing import Limits
+from cardiflow.models.forest.points import as_matrix, with_axes
 from cardiflow.models.forest.trees import Trees
 from cardiflow.operators.joins import lookup_join
-from cardiflow.session import GROUP_ROWS, materialize_counted
+from cardiflow.session import CELL_POINTS, materialize_counted
 
-# The trees below one cell in batches, each with the number of its first tree in the forest.
-Branches = Iterable[tuple[int, Trees]]
+TREES_SCHEMA = "first_tree bigint, nodes array<binary>"
 
 
-class Limits(NamedTuple):
-    """The settings of a forest that only say where growing stops."""
-
-    n_trees: int
-    max_depth: float
-    min_split: int
-
-
-class CellTable(NamedTuple):
-    """A forest's crowns, `rows` that each belong to a `cell`, and the trees those rows give.
-
-    The rows are stored branches, or training points from which `branches_of` grows them.
-    """
-
-    crowns: Crowns
-    rows: DataFrame
-    branches_of: Callable[[pa.Table], Branches]
+def read_trees(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Trees]]:
+    """The rows of a table of trees, one at a time."""
+    for batch in batches:
+        for first_tree, nodes in zip(batch["first_tree"], batch["nodes"]):
+            yield first_tree.as_py(), Trees.from_bytes(nodes.as_py())
 
 
 def mean_votes(
-    rows: DataFrame, inputs: Sequence[str], cells: CellTable, limits: Sequence[Limits]
+    rows: DataFrame, inputs: Sequence[str], trees: DataFrame, limits: Sequence[Limits]
 ) -> DataFrame:
     """Add `probabilities`: the mean vote of the trees, under each of the given limits.
 
-    Each distinct point is sent to its cell in every grove, so a frequent one is scored only
-    once. `rows` is read twice.
+    Each distinct point is scored once. Points that fit one task are broadcast to where the trees
+    lie, so the forest is not shuffled. More are cut into blocks, past each of which the trees are
+    streamed. `rows` is read twice.
     """
+    spark = rows.sparkSession
     keyed, axes = with_axes(rows, inputs)
     points, n_points = materialize_counted(keyed.select(*axes).distinct())
-    routed = cells.crowns.route(points, axes)
-    shards, n_shards = _shard_cells(routed, n_points, cells.crowns)
-    first, size = F.col("first_shard"), F.col("n_shards")
-    own_shard = first + F.pmod(F.hash(*axes), size)
-    every_shard = F.explode(F.sequence(first, first + size - 1))
-    to_score = routed.join(shards, "cell").select(*axes, own_shard.alias("shard"))
-    voters = cells.rows.join(shards, "cell").select(*cells.rows.columns, every_shard.alias("shard"))
-
-    crowns, branches_of = cells.crowns.shared, cells.branches_of
+    n_blocks = math.ceil(n_points / CELL_POINTS.of(spark))
     votes = [f"_votes{place}" for place in range(len(limits))]
-
-    def vote(shard_points: pa.Table, cell_rows: pa.Table) -> pa.Table:
-        x, cell = as_matrix(shard_points, axes), cell_rows["cell"][0].as_py()
-        branches = branches_of(cell_rows) if len(shard_points) else ()
-        sums = _sum_votes(x, Trees(*crowns.value), cell, branches, limits)
-        return pa.table([*x, *sums], names=[*axes, *votes])
-
     schema = ", ".join([*(f"{axis} float" for axis in axes), *(f"{it} double" for it in votes)])
+
+    def vote(x: np.ndarray, voters: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch([*x, *_sum_votes(x, read_trees(voters), limits)], [*axes, *votes])
+
+    def vote_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from vote(*_points_then_trees(batches, axes))
+
+    if n_blocks <= 1:
+        shared = spark.sparkContext.broadcast(as_matrix(points.toArrow(), axes))
+        sums = trees.mapInArrow(lambda voters: vote(shared.value, voters), schema)
+    else:
+        blocks = points.withColumn("block", F.pmod(F.hash(*axes), n_blocks))
+        copies = trees.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        sums = (
+            blocks.unionByName(copies, allowMissingColumns=True)
+            .repartitionById(n_blocks, "block")
+            .sortWithinPartitions(F.col("first_tree").asc_nulls_first())
+            .mapInArrow(vote_in_blocks, schema)
+        )
     means = F.array(*(F.sum(name) / it.n_trees for name, it in zip(votes, limits)))
-    scored = (
-        deal_to_tasks(to_score, "shard", n_shards)
-        .cogroup(deal_to_tasks(voters, "shard", n_shards))
-        .applyInArrow(vote, schema)
-        .groupBy(*axes)
-        .agg(means.alias("probabilities"))
-    )
+    scored = sums.groupBy(*axes).agg(means.alias("probabilities"))
     return lookup_join(keyed, scored, axes).drop(*axes)
 
 
-def _shard_cells(routed: DataFrame, n_points: int, crowns: Crowns) -> tuple[DataFrame, int]:
-    """Give each cell as many shards, numbered from `first_shard`, as its points to score need.
-
-    New patients need not be spread like the training rows, so any cell may get most of them.
-    The table has a row per cell and is bounded as the crowns are.
-    """
-    spark = routed.sparkSession
-    limit = GROUP_ROWS.of(spark)
-    cells, needed = crowns.cells, np.ones(len(crowns.cells), np.int32)
-    if n_points > limit:
-        cells, sizes = as_matrix(routed.groupBy("cell").count().toArrow(), ["cell", "count"])
-        needed = np.ceil(sizes / limit).astype(np.int32)
-    first = np.cumsum(needed, dtype=np.int32) - needed
-    shards = pa.table({"cell": cells, "first_shard": first, "n_shards": needed})
-    return F.broadcast(spark.createDataFrame(shards)), int(needed.sum())
+def _points_then_trees(
+    batches: Iterator[pa.RecordBatch], axes: Sequence[str]
+) -> tuple[np.ndarray, Iterator[pa.RecordBatch]]:
+    """Gather the points at the head of a block, and leave the trees behind them unread."""
+    points = []
+    for batch in batches:
+        n_points = batch["first_tree"].null_count
+        points.append(as_matrix(batch.slice(0, n_points), axes))
+        if n_points < len(batch):
+            return np.hstack(points), chain([batch.slice(n_points)], batches)
+    raise ValueError("The forest has no trees")
 
 
 def _sum_votes(
-    x: np.ndarray, crowns: Trees, cell: int, branches: Branches, limits: Sequence[Limits]
+    x: np.ndarray, voters: Iterable[tuple[int, Trees]], limits: Sequence[Limits]
 ) -> np.ndarray:
-    """Per limits and point of one cell, the sum of the probabilities at which its trees stop.
+    """Per limits and point, the sum of the probabilities at which the trees stop.
 
     A walk under looser limits goes on from where the one under tighter limits ended.
     """
     sums = np.zeros((len(limits), x.shape[1]))
     stops = {(it.max_depth, it.min_split) for it in limits}
     tightest_first = sorted(stops, key=lambda stop: (stop[0], -stop[1]))
-    for first_tree, trees in branches:
+    for first_tree, trees in voters:
         reached = {(0, math.inf): np.arange(trees.n_trees)[:, None]}
         for max_depth, min_split in tightest_first:
             start = [nodes for stop, nodes in reached.items() if stop[1] >= min_split][-1]
             reached[max_depth, min_split] = trees.pruned(max_depth, min_split).descend(x, start)
         for total, (n_trees, max_depth, min_split) in zip(sums, limits):
             leaves = reached[max_depth, min_split][: max(n_trees - first_tree, 0)]
-            if max_depth >= crowns.depth[cell]:
-                total += trees.probability.take(leaves).sum(axis=0, dtype=float)
-            else:
-                grove = first_tree // TREES_PER_GROVE
-                total += len(leaves) * _crown_vote(crowns, grove, x[:, 0], max_depth)
+            total += trees.probability.take(leaves).sum(axis=0, dtype=float)
     return sums
-
-
-def _crown_vote(crowns: Trees, grove: int, point: np.ndarray, max_depth: float) -> float:
-    """The vote of a tree that stops above the cell; it is the same for all the cell's points."""
-    node = grove
-    while crowns.depth[node] < max_depth:
-        node = crowns.left[node] + (point[crowns.feature[node]] > crowns.threshold[node])
-    return float(crowns.probability[node])

@@ -43,7 +43,7 @@ def cross_validate(
 def _validate_fold(
     records: DataFrame, fold: int, preprocessor: PreprocessorModel, learners: Sequence[Learner]
 ) -> list[Row]:
-    """One confusion matrix per learner. Forests that share a seed are grown together."""
+    """One confusion matrix per learner. Forests that draw alike are grown together."""
     outside = records.where(records.fold != fold)
     inputs = preprocessor.only(select_by_importance(outside, preprocessor).selected)
     training = inputs.transform(outside)
@@ -63,13 +63,13 @@ def _validate_fold(
         per_forest = voted.select("fold", "label", as_rows(answers))
         return _matrices(decide_by_probability(per_forest, F.col("vote")))
 
-    fits, forests_by_seed = [], defaultdict(list)
+    fits, alike = [], defaultdict(list)
     for number, learner in enumerate(learners):
         if isinstance(learner, RandomForest):
-            forests_by_seed[learner.seed].append(number)
+            alike[learner.sampling].append(number)
         else:
             fits.append(partial(alone, number))
-    fits += [partial(together, numbers) for numbers in forests_by_seed.values()]
+    fits += [partial(together, numbers) for numbers in alike.values()]
     return list(chain.from_iterable(concurrently(records.sparkSession, fits)))
 
 

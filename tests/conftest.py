@@ -13,6 +13,7 @@ from cardiflow.models.preprocessing import InputCoding, PreprocessorModel
 from cardiflow.models.screening import ScreeningModel
 from cardiflow.session import (
     BROADCAST_ROWS,
+    CELL_POINTS,
     CHECKPOINT_DIR,
     GROUP_ROWS,
     LOG_LINES,
@@ -25,6 +26,7 @@ pytest.register_assert_rewrite("tests.support")
 TIGHT_LIMITS = {
     GROUP_ROWS.setting: "20",
     LOG_LINES.setting: "20",
+    CELL_POINTS.setting: "600",
     BROADCAST_ROWS.setting: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
@@ -53,6 +55,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The smallest folder of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables' sf0.001", 2)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 

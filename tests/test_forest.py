@@ -1,19 +1,20 @@
 """Trees against brute force, and the distributed forest against a walk through its trees."""
 
-from types import SimpleNamespace
+import math
 
 import numpy as np
 import pytest
 
-from cardiflow.models.forest import RandomForest, validate_forests
-from cardiflow.models.forest.crowns import TREES_PER_GROVE
-from cardiflow.models.forest.growing import CellPoints, grow_trees
+from cardiflow.models.forest import RandomForest, validate_forests, voting
+from cardiflow.models.forest.chance import bootstrap, root_keys
+from cardiflow.models.forest.growing import CellPoints, Limits, grow_trees
 from cardiflow.models.forest.trees import LEAF, Trees
-from cardiflow.session import CELL_POINTS, GROUP_ROWS, configured
+from cardiflow.session import CELL_POINTS, configured
 from tests.support import column, labelled_points
 
 INPUTS = ["x0", "x1", "x2", "x3"]
-N_TRAINING, CELL_LIMIT = 3000, 400
+N_TRAINING = 3000
+SMALL_CELLS = {CELL_POINTS.setting: "400"}
 FOREST = RandomForest(n_trees=15)
 
 
@@ -21,17 +22,16 @@ FOREST = RandomForest(n_trees=15)
 def points() -> tuple[np.ndarray, np.ndarray]:
     """Disease inside a circle in x0 and x1; x2 is noise, x3 constant, and one point is a flood."""
     rng = np.random.default_rng(0)
-    x = rng.normal(size=(N_TRAINING + 300, 4)).astype(np.float32)
+    x = rng.normal(size=(N_TRAINING + 300, 4)).astype(np.float16).astype(np.float32)
     x[:, 3], x[:1000] = 1.0, (0.0, 0.0, 0.0, 1.0)
     return x, (np.hypot(x[:, 0], x[:, 1]) < 1.2) ^ (rng.random(len(x)) < 0.02)
 
 
 @pytest.fixture(scope="module")
 def sides(spark, points):
-    """Training and held-out rows, under a limit that forces the forest into many cells."""
+    """Training and held-out rows."""
     rows = labelled_points(spark, *points)
-    with configured(spark, {CELL_POINTS.setting: str(CELL_LIMIT)}):
-        yield rows.where(rows.record_id < N_TRAINING), rows.where(rows.record_id >= N_TRAINING)
+    return rows.where(rows.record_id < N_TRAINING), rows.where(rows.record_id >= N_TRAINING)
 
 
 @pytest.fixture(scope="module")
@@ -44,12 +44,12 @@ def probabilities(fitted, sides) -> np.ndarray:
     return column(fitted.predict(sides[1], INPUTS), "probability_disease")
 
 
-def plain_tree(x: np.ndarray, labels: np.ndarray, **limits) -> Trees:
+def plain_tree(x: np.ndarray, labels: np.ndarray, max_depth=math.inf, min_split=2) -> Trees:
     """One tree on exactly the given records, without a bootstrap."""
     distinct, point = np.unique(x, axis=0, return_inverse=True)
     counts = np.stack([np.bincount(point, side) for side in (~labels, labels)])
-    rng = SimpleNamespace(poisson=np.broadcast_to, random=np.random.default_rng(0).random)
-    return grow_trees(CellPoints.of(distinct.T, counts), 1, rng, **limits)
+    limits = Limits(1, max_depth, min_split)
+    return grow_trees(CellPoints.of(distinct.T), counts[None], root_keys(0, 1), limits)
 
 
 def leaf_of(trees: Trees, node: int, point: np.ndarray, max_depth=np.inf, min_split=0) -> int:
@@ -60,20 +60,28 @@ def leaf_of(trees: Trees, node: int, point: np.ndarray, max_depth=np.inf, min_sp
     return node
 
 
-def walked(fitted, x: np.ndarray, forest: RandomForest) -> list[float]:
-    """Each point's mean vote under the limits of `forest`, one tree and one node at a time."""
-    crowns, (n_trees, *stops) = fitted.crowns.trees, forest.limits
-    roots = {}
-    for row in fitted.branches.collect():
-        trees = Trees.from_bytes(row.nodes)
-        roots |= {(row.cell, row.first_tree + root): (trees, root) for root in range(trees.n_trees)}
+def roots_of(fitted) -> list[tuple[Trees, int]]:
+    stored = (Trees.from_bytes(row.nodes) for row in sorted(fitted.trees.collect()))
+    return [(trees, root) for trees in stored for root in range(trees.n_trees)]
+
 
-    def vote(tree_no: int, point: np.ndarray) -> float:
-        node = leaf_of(crowns, tree_no // TREES_PER_GROVE, point, *stops)
-        trees, root = roots.get((node, tree_no), (crowns, node))
-        return float(trees.probability[leaf_of(trees, root, point, *stops)])
+def nested(trees: Trees, node: int) -> tuple:
+    """A tree in a form that does not depend on how its nodes are numbered."""
+    own = trees.depth[node], trees.weight[node], trees.probability[node]
+    if trees.feature[node] == LEAF:
+        return (own,)
+    children = (nested(trees, trees.left[node] + side) for side in (0, 1))
+    return (*own, trees.feature[node], trees.threshold[node]), *children
 
-    return [np.mean([vote(tree_no, point) for tree_no in range(n_trees)]) for point in x]
+
+def walked(fitted, x: np.ndarray, forest: RandomForest) -> list[float]:
+    """Each point's mean vote under the limits of `forest`, one tree and one node at a time."""
+    n_trees, *stops = forest.limits
+    roots = roots_of(fitted)[:n_trees]
+    return [
+        np.mean([float(it.probability[leaf_of(it, root, point, *stops)]) for it, root in roots])
+        for point in x
+    ]
 
 
 def test_a_split_is_the_best_by_gini_impurity():
@@ -103,11 +111,29 @@ def test_limits_stop_a_tree(points):
     assert tree.weight[tree.feature != LEAF].min() >= 40
 
 
-def test_every_point_reaches_each_grove_and_no_cell_is_too_large(sides):
-    cells = FOREST.training_cells(sides[0], INPUTS).rows.groupBy("cell").count()
-    sizes = column(cells, "count", "cell")
-    assert sizes.sum() == 2 * (N_TRAINING - 999)
-    assert sizes.max() <= CELL_LIMIT
+@pytest.mark.parametrize("mean", [1, 7, 5000])
+def test_bootstraps_are_poisson_and_independent(mean):
+    counts = np.stack([np.full(20_000, mean), np.zeros(20_000, int)])
+    (first, none), (second, _) = bootstrap(root_keys(0, 2), root_keys(1, 20_000), counts)
+    assert (first.mean(), first.var()) == pytest.approx((mean, mean), rel=0.04)
+    assert abs(np.corrcoef(first, second)[0, 1]) < 0.03
+    assert not none.any()
+
+
+@pytest.mark.parametrize("max_depth", [None, 10, 1])
+def test_small_cells_give_the_same_hundred_independent_trees(spark, sides, max_depth):
+    forest = RandomForest(max_depth=max_depth)
+    whole = [nested(*root) for root in roots_of(forest.fit(sides[0], INPUTS))]
+    with configured(spark, SMALL_CELLS):
+        divided = forest.fit(sides[0].repartition(3), INPUTS)
+    assert [nested(*root) for root in roots_of(divided)] == whole
+    assert len({root for root, *_ in whole}) == 100
+
+
+def test_a_bound_on_the_records_bounds_the_trees(sides):
+    fitted = RandomForest(n_trees=5, max_records=300).fit(sides[0], INPUTS)
+    assert all(200 < trees.weight[root] < 400 for trees, root in roots_of(fitted))
+    assert fitted.predict(sides[0], INPUTS).count() == N_TRAINING
 
 
 def test_held_out_accuracy(points, probabilities):
@@ -118,8 +144,16 @@ def test_votes_match_a_walk_through_the_stored_trees(points, fitted, probabiliti
     assert probabilities == pytest.approx(walked(fitted, points[0][N_TRAINING:], FOREST))
 
 
-def test_crowded_cells_are_sharded_without_changing_a_vote(spark, fitted, sides, probabilities):
-    with configured(spark, {GROUP_ROWS.setting: "5"}):
+def test_a_few_rows_are_scored_without_shuffling_the_forest(fitted, sides, monkeypatch, capsys):
+    monkeypatch.setattr(voting, "lookup_join", lambda rows, scored, on: scored)
+    voting.mean_votes(sides[1], INPUTS, fitted.trees, [FOREST.limits]).explain()
+    below_the_vote = capsys.readouterr().out.partition("MapInArrow")[2]
+    assert "first_tree" in below_the_vote
+    assert "Exchange" not in below_the_vote
+
+
+def test_many_rows_are_scored_in_blocks_with_the_same_votes(spark, fitted, sides, probabilities):
+    with configured(spark, {CELL_POINTS.setting: "40"}):
         predicted = fitted.predict(sides[1].union(sides[1]), INPUTS)
         assert column(predicted, "probability_disease") == pytest.approx(probabilities.repeat(2))
 
@@ -129,6 +163,8 @@ def test_a_grid_is_served_by_pruning_one_forest_however_rows_are_stored(points,
     voted = validate_forests(grid, sides[0].repartition(7), sides[1], INPUTS)
     for found, forest in zip(np.stack(column(voted, "probabilities")).T, grid):
         assert found == pytest.approx(walked(fitted, points[0][N_TRAINING:], forest))
+        alone = forest.validate(*sides, INPUTS)
+        assert found == pytest.approx(column(alone, "probability_disease"))
 
 
 def test_importance_goes_to_the_informative_inputs(sides):
