@@ -5,7 +5,6 @@ An exact kernel machine compares all pairs of rows. The Nystroem method (William
 linear one over all rows. The result is again a weighted sum of kernels.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -26,7 +25,6 @@ from cardiflow.spec import N_FOLDS, SEED
 
 _KERNELS_PER_BLOCK = 65_536
 _SMALLEST_EIGENVALUE = 1e-6
-_ENOUGH_MARGINS = 2_000
 
 
 def _radial_kernels(x: np.ndarray, centers: np.ndarray, gamma: float) -> np.ndarray:
@@ -106,19 +104,14 @@ class RadialSVC(Learner):
     seed: int = SEED
 
     def fit(self, training: DataFrame, inputs: Sequence[str]) -> KernelClassifier:
-        """Fit on all rows, and calibrate on the margins of rows that other fits left out.
-
-        A small table is cross-validated in full. A sigmoid has just two parameters, so with
-        more rows fewer of the folds are needed, down to one.
-        """
+        """Fit on all rows, and calibrate on each row's margin in a fit that left its fold out."""
         dealt = folds(training.select("record_id", "label", *inputs), N_FOLDS, self.seed + 1)
-        left_out = range(min(math.ceil(_ENOUGH_MARGINS * N_FOLDS / training.count()), N_FOLDS))
-        subsets = [F.lit(True), *(dealt.fold != fold for fold in left_out)]
+        subsets = [F.lit(True), *(dealt.fold != fold for fold in range(N_FOLDS))]
         final, *others = self._fit_subsets(dealt, inputs, subsets)
 
         margins = (
             fitted.predict(dealt.where(dealt.fold == fold), inputs)
-            for fold, fitted in zip(left_out, others)
+            for fold, fitted in enumerate(others)
         )
         pooled = reduce(DataFrame.unionByName, margins).withColumn("model", F.lit(0))
         curve = fit_sigmoids(pooled, ["model"]).first()

@@ -5,6 +5,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from cardiflow.models import svc
 from cardiflow.models.calibration import fit_sigmoids
 from cardiflow.models.hinge import fit_machines
 from cardiflow.models.logistic import LogisticRegression
@@ -130,3 +131,16 @@ def test_sample_margins_are_calibrated_out_of_fold(spark, data_dir):
     assert set(found) == set(out_of_fold["round_id"])
     for key, group in out_of_fold.groupby("round_id"):
         assert_optimal_sigmoid(found[key], group["margin"].to_numpy(), group["label"].to_numpy())
+
+
+def test_every_row_of_a_large_table_gives_one_left_out_margin(spark, monkeypatch):
+    x = np.random.default_rng(0).normal(size=(10_500, 2))
+    calibrated_on = []
+
+    def watched(margins, by):
+        calibrated_on.extend(column(margins, "record_id"))
+        return fit_sigmoids(margins, by)
+
+    monkeypatch.setattr(svc, "fit_sigmoids", watched)
+    RadialSVC(n_landmarks=10).fit(labelled_points(spark, x[:, :1], x.sum(axis=1) > 0), ["x0"])
+    assert calibrated_on == list(range(len(x)))
