@@ -2,8 +2,9 @@
 
 A model table has one row per version: the coding of its inputs and its family's parameters.
 `save_model` writes a folder with such a table, `model`. Whatever grows with the training data
-lies beside it under `parts`, in a new folder for each save. The row is written last and names
-that folder, so a half-written model is never loaded, and jobs that loaded an earlier one go on.
+lies beside it under `parts`, in a new folder for each save. The row is written last, as a new
+version of the table, and names that folder. So a save that stops leaves the earlier model in place,
+and jobs that loaded an earlier one go on.
 """
 
 import logging
@@ -23,6 +24,7 @@ from cardiflow.models.svc import KernelClassifier
 from cardiflow.operators.encoding import Codebook
 from cardiflow.session import literal_table
 from cardiflow.sources.files import is_table, require
+from cardiflow.sources.sinks import latest_version, write_version
 from cardiflow.spec import DEPLOYED_VERSION
 
 logger = logging.getLogger(__name__)
@@ -152,12 +154,13 @@ def _restore_inputs(spark: SparkSession, record: Mapping[str, Any], path: str) -
 
 def _write_record(spark: SparkSession, path: str, fields: Mapping[str, Any]) -> None:
     row = [fields.get(name, unused) for name, (_, unused) in _COLUMNS.items()]
-    literal_table(spark, [row], _SCHEMA).write.parquet(f"{path}/model", mode="overwrite")
+    write_version(literal_table(spark, [row], _SCHEMA), f"{path}/model")
 
 
 def _read_records(spark: SparkSession, path: str, **wanted: str | None) -> list[dict[str, Any]]:
     """Fetch the matching rows of a model table, checking their number and size on the way."""
-    table = str(path) if is_table(path) else f"{path}/model"
+    versions = f"{path}/model"
+    table = str(path) if is_table(path) else latest_version(spark, versions) or versions
     require(spark, table, "saved model")
     conditions = {name: text for name, text in wanted.items() if text is not None}
     found = spark.read.schema(_SCHEMA).parquet(table)

@@ -1,18 +1,94 @@
 """Plain files on any file system that Spark can reach: lookups and text lines."""
 
+import re
+from collections.abc import Iterator
+from typing import NamedTuple
+from urllib.parse import unquote
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _LINE_IDS_PER_BYTE = 8192
 # `monotonically_increasing_id` keeps a row's place in its task in the lowest 33 bits.
 _PLACES_IN_TASK = 2**33
+# Files and folders that writers leave beside the data, or have not finished yet.
+_MARKER = re.compile(r"_(SUCCESS|temporary|spark_metadata)|\..*\.crc|.*\._COPYING_")
+
+
+class ListedFile(NamedTuple):
+    """A file; it is hidden from Spark's readers if it or a folder on the way starts with _ or ."""
+
+    path: str
+    size_bytes: int
+    is_hidden: bool
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """A path's file system, and the path in the form that it takes."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _as_text(location: JavaObject) -> str:
+    return re.sub("^file:/+", "file:///", location.toString())
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in its one absolute spelling, with the scheme of its file system."""
+    files, location = _locate(spark, path)
+    return _as_text(files.makeQualified(location))
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern, sorted."""
+    files, location = _locate(spark, pattern)
+    return sorted(_as_text(found.getPath()) for found in files.globStatus(location) or ())
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path, or anything that matches it as a pattern, exists."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    found = location.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(location)
-    return found is not None and len(found) > 0
+    files, location = _locate(spark, path)
+    return bool(files.globStatus(location))
+
+
+def list_files(spark: SparkSession, path: str) -> list[ListedFile]:
+    """All files at or below a path or pattern, even empty and hidden ones, but no markers."""
+    files, location = _locate(spark, path)
+
+    def walk(entries: JavaObject, is_hidden: bool | None) -> Iterator[ListedFile]:
+        for entry in entries or ():
+            found = _as_text(entry.getPath())
+            name = found.rpartition("/")[2]
+            hides = bool(is_hidden) or name.startswith(("_", "."))
+            if _MARKER.fullmatch(name):
+                continue
+            if entry.isDirectory():
+                yield from walk(files.listStatus(entry.getPath()), is_hidden is not None and hides)
+            else:
+                yield ListedFile(found, entry.getLen(), hides)
+
+    # The name of a folder that was asked for hides nothing.
+    return list(walk(files.globStatus(location), is_hidden=None))
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a place that is still free, on the same or another file system."""
+    delete_source = overwrite = False
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
+        *_locate(spark, source),
+        *_locate(spark, target),
+        delete_source,
+        overwrite,
+        spark._jsc.hadoopConfiguration(),
+    )
+
+
+def is_read_from(rows: DataFrame, path: str) -> bool:
+    """Whether computing `rows` reads the file at `path` or any file below it."""
+    target = re.sub(":/+", ":/", qualified(rows.sparkSession, path))
+    inputs = (re.sub(":/+", ":/", unquote(uri)) for uri in rows.inputFiles())
+    return any(f"{name}/".startswith(f"{target}/") for name in inputs)
 
 
 def require(spark: SparkSession, path: str, what: str) -> None:
@@ -29,7 +105,7 @@ def is_table(path: str) -> bool:
 def file_metadata(field: str) -> Column:
     """The `file_name` or `file_path` that a row was read from, without Spark's percent-encoding."""
     encoded = F.replace(F.col("_metadata")[field], F.lit("+"), F.lit("%2B"))
-    return F.url_decode(encoded).alias(field)
+    return F.regexp_replace(F.url_decode(encoded), "^file:/+", "file:///").alias(field)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

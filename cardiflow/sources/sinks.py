@@ -1,31 +1,37 @@
 """Writing results.
 
 Each writer puts one named result inside a folder. It replaces the earlier result of that name and
-leaves the folder, and everything else in it, alone.
+leaves the folder, and everything else in it, alone. A writer refuses to replace its own input.
 """
 
-from pyspark.sql import DataFrame
+import time
 
+from pyspark.sql import DataFrame, SparkSession
+
+from cardiflow.sources.files import exists, is_read_from, matching
 from cardiflow.sources.tables import table_path
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write `<name>.parquet` and return the written table."""
-    path = table_path(folder, name)
+    path = _replaceable(rows, table_path(folder, name))
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_partitions(rows: DataFrame, folder: str, name: str, column: str) -> None:
-    """Replace just those partitions of `<name>.parquet` that `rows` has values of `column` for."""
-    writer = rows.hint("rebalance", column).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(table_path(folder, name), mode="overwrite", partitionBy=column)
+def write_partitions(rows: DataFrame, folder: str, name: str, *columns: str) -> None:
+    """Replace just those partitions of `<name>.parquet` that `rows` has values of `columns` for.
+
+    The new partitions are written aside and take the place of the old ones only once complete.
+    """
+    writer = rows.hint("rebalance", *columns).write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(table_path(folder, name), mode="overwrite", partitionBy=list(columns))
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> None:
     """Write `<name>.csv`, with a header in each of its files."""
     rows.write.csv(
-        f"{folder}/{name}.csv",
+        _replaceable(rows, f"{folder}/{name}.csv"),
         mode="overwrite",
         header=True,
         escape='"',
@@ -36,4 +42,22 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> None:
 
 def write_json(rows: DataFrame, folder: str, name: str) -> None:
     """Write `<name>.json`, one object per line."""
-    rows.write.json(f"{folder}/{name}.json", mode="overwrite")
+    rows.write.json(_replaceable(rows, f"{folder}/{name}.json"), mode="overwrite")
+
+
+def write_version(rows: DataFrame, path: str) -> None:
+    """Add a new version of a small table that is in use; earlier ones stay as they are."""
+    begun = matching(rows.sparkSession, f"{path}/version-*")
+    number = max([time.time_ns(), *(int(name.rpartition("-")[2]) + 1 for name in begun)])
+    rows.repartition(1).write.parquet(f"{path}/version-{number:020}")
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """Where the last version lies that `write_version` completed; it is a single file."""
+    return max(matching(spark, f"{path}/version-*/part-*"), default=None)
+
+
+def _replaceable(rows: DataFrame, path: str) -> str:
+    if exists(rows.sparkSession, path) and is_read_from(rows, path):
+        raise ValueError(f"{path} cannot be replaced, because the result is computed from it")
+    return path

@@ -12,7 +12,7 @@ from cardiflow.operators.evaluation import evaluable, evaluate
 from cardiflow.operators.predictions import scoring_context
 from cardiflow.operators.ranges import range_counts
 from cardiflow.session import materialize_counted
-from cardiflow.sources.sinks import write_partitions, write_table
+from cardiflow.sources.sinks import write_partitions
 from cardiflow.sources.tables import read_if_present, table_path
 from cardiflow.spec import HEART_EXAMS, TableSpec
 from cardiflow.streaming.arrivals import first_arrivals
@@ -29,15 +29,17 @@ def _dated_requests(requests: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def _keep_totals(totals: DataFrame, output_dir: str, interval: str | None) -> RunningStream:
-    """Rewrite `report` from a streaming aggregate that has just a few rows per day."""
+    """Keep `report` in step with a streaming aggregate of a few rows per day, its first column."""
     spark, path = totals.sparkSession, table_path(output_dir, "report")
 
     def publish(report: DataFrame, batch_no: int) -> None:
-        write_table(report, output_dir, "report")
+        write_partitions(report, output_dir, "report", totals.columns[0])
+
+    def read_report() -> DataFrame:
+        return read_if_present(spark, path, totals.schema.toDDL()).select(*totals.columns)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
-    query = start(spark, writer, f"{output_dir}/checkpoint", interval)
-    return RunningStream([query], lambda: read_if_present(spark, path, totals.schema.toDDL()))
+    return RunningStream([start(spark, writer, f"{output_dir}/checkpoint", interval)], read_report)
 
 
 def range_alerts(

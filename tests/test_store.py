@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.sql import functions as F
 
+from cardiflow.models import store
 from cardiflow.models.forest import CompactForest, RandomForest
 from cardiflow.models.mllib import MllibLearner
 from cardiflow.models.screening import ScreeningModel, fit_classifier
@@ -46,6 +48,16 @@ def test_a_saved_model_replaces_the_last_and_predicts_alike(
     assert column(loaded.transform(records), "probability_disease") == pytest.approx(expected)
 
 
+def test_a_save_that_stops_leaves_the_earlier_model(spark, chol_model, tmp_path, monkeypatch):
+    save_model(spark, chol_model, tmp_path)
+    failing = spark.range(1).select(F.raise_error("made up for the test").cast("string").alias("x"))
+    monkeypatch.setattr(store, "literal_table", lambda *arguments: failing)
+    with pytest.raises(Exception, match="made up"):
+        save_model(spark, ScreeningModel(chol_model.preprocessor, FITTED["svc"]), tmp_path)
+    (tmp_path / "model" / f"version-{'9' * 20}" / "_temporary").mkdir(parents=True)
+    assert load_model(spark, tmp_path).classifier.family == "logistic"
+
+
 def test_a_value_on_a_threshold_goes_left(spark):
     rows = spark.range(-1, 2).selectExpr("id AS record_id", "double(id) AS x")
     predicted = FITTED["forest"].predict(rows, ["x"])
