@@ -21,9 +21,9 @@ def write_prediction_log(
     printable = read_table(spark, data_dir, "predictions").where(
         finite("probability_no_disease").isNotNull() & finite("probability_disease").isNotNull()
     )
-    entries = materialize(log_writer.format_entries(printable, ["batch_id"], "prediction_id"))
-    log_writer.append_entries(entries, f"{output_dir or new_folder(spark, 'log')}/log")
-    return entries.selectExpr("first_id AS first_prediction_id", "block")
+    pieces = materialize(log_writer.format_pieces(printable, ["batch_id"], "prediction_id"))
+    log_writer.append_calls(pieces, f"{output_dir or new_folder(spark, 'log')}/log")
+    return log_writer.join_pieces(pieces).selectExpr("first_id AS first_prediction_id", "block")
 
 
 def parse_log_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,4 +43,5 @@ def performance_series_from_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The balanced accuracy of each labelled log entry, written in order of time."""
-    return write_series(_log_lines(spark, data_dir), output_dir or new_folder(spark, "series"))
+    series = write_series(_log_lines(spark, data_dir), output_dir or new_folder(spark, "series"))
+    return series.drop("n_predictions")

@@ -1,5 +1,6 @@
 """The Spark session, its size limits and the shared folder where intermediate results rest."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+logger = logging.getLogger(__name__)
+
 T = TypeVar("T")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -42,9 +45,8 @@ class Limit(NamedTuple):
 
 GROUP_ROWS = Limit("spark.cardiflow.maxGroupRows", 100_000)
 BROADCAST_ROWS = Limit("spark.cardiflow.maxBroadcastRows", 500_000)
-CELL_POINTS = Limit("spark.cardiflow.maxCellPoints", 32_768)
+CELL_POINTS = Limit("spark.cardiflow.maxCellPoints", 262_144)
 LOG_LINES = Limit("spark.cardiflow.maxLogLines", 5_000)
-LOG_ENTRY_ROWS = Limit("spark.cardiflow.maxLogEntryRows", 100_000)
 
 
 def build_session(
@@ -96,7 +98,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused location in the shared folder, for a job that was given no output location."""
-    return f"{shared_folder(spark)}/cardiflow/{purpose}-{uuid.uuid4().hex[:12]}"
+    folder = f"{shared_folder(spark)}/cardiflow/{purpose}-{uuid.uuid4().hex[:12]}"
+    logger.info("No output folder was given, so the %s output goes to %s", purpose, folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

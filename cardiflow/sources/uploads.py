@@ -1,5 +1,8 @@
 """CSV files sent in for scoring. Each has its own header, so columns are found per file by name."""
 
+import uuid
+from collections.abc import Sequence
+from pathlib import PurePath
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,8 +11,16 @@ from pyspark.sql import functions as F
 from cardiflow.functions.text import NUMBER, is_blank, matches, strip
 from cardiflow.operators.joins import lookup_join
 from cardiflow.operators.ordering import row_numbers
-from cardiflow.session import materialize
-from cardiflow.sources.files import is_table, read_lines, require
+from cardiflow.session import literal_table, materialize, shared_folder
+from cardiflow.sources.files import (
+    ListedFile,
+    copy_file,
+    is_table,
+    list_files,
+    qualified,
+    read_lines,
+    require,
+)
 from cardiflow.sources.tables import SCHEMAS
 from cardiflow.spec import HEART_EXAMS, TableSpec
 
@@ -31,12 +42,30 @@ class Uploads(NamedTuple):
 def read_uploads(spark: SparkSession, path: str) -> Uploads:
     """Read an `uploads` table, or CSV files, which are then identified by their paths.
 
-    Spark lists no files of zero bytes, so those go unnoticed.
+    Every file at or below `path` is an upload, even an empty one; only writers' markers are not.
     """
     require(spark, path, "input")
     if is_table(path):
         return split_contents(spark.read.schema(SCHEMAS["uploads"]).parquet(str(path)))
-    return _split_files(read_lines(spark, path))
+    files = list_files(spark, path)
+    names = literal_table(spark, ([file.path] for file in files), "upload_id string")
+    return _split_files(_lines_of_all(spark, path, files), names)
+
+
+def _lines_of_all(spark: SparkSession, path: str, files: Sequence[ListedFile]) -> DataFrame:
+    """The lines of the files. Spark cannot open hidden ones, so it reads copies of those."""
+    lines = literal_table(spark, [], "line_id bigint, file_path string, line string")
+    if not all(file.is_hidden for file in files):
+        lines = read_lines(spark, path)
+    if hidden := [file.path for file in files if file.is_hidden]:
+        folder = qualified(spark, f"{shared_folder(spark)}/uploads-{uuid.uuid4().hex}")
+        copies = {f"{folder}/{n}{PurePath(name).suffix}": name for n, name in enumerate(hidden)}
+        for copy, original in copies.items():
+            copy_file(spark, original, copy)
+        originals = literal_table(spark, copies.items(), "copy string, file_path string")
+        copied = read_lines(spark, folder).withColumnRenamed("file_path", "copy")
+        lines = lines.unionByName(copied.join(originals, "copy").drop("copy"))
+    return lines
 
 
 def split_contents(uploads: DataFrame) -> Uploads:
@@ -61,13 +90,15 @@ def _data_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def _split_files(lines: DataFrame) -> Uploads:
+def _split_files(lines: DataFrame, names: DataFrame) -> Uploads:
     """Number the lines of real files, which may be far too large for one task each."""
     kept = materialize(lines.withColumnRenamed("file_path", "upload_id"))
     is_filled = ~is_blank(F.col("line"))
     first_line = F.min_by("line", F.when(is_filled, F.col("line_id")))
     headers = materialize(
-        kept.groupBy("upload_id").agg(
+        kept.unionByName(names, allowMissingColumns=True)
+        .groupBy("upload_id")
+        .agg(
             _names(F.regexp_replace(first_line, r"\r\z", "")).alias("header"),
             F.greatest(F.count_if(is_filled) - 1, F.lit(0)).alias("n_rows"),
         )

@@ -6,13 +6,17 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cardiflow.jobs import monitor, weekly
+from cardiflow.models.store import save_model
 from cardiflow.operators.drift import shift_feature
 from cardiflow.operators.splits import holdout
 from cardiflow.plans import logs, monitoring
 from cardiflow.sources import prediction_log
-from cardiflow.sources.tables import read_table
+from cardiflow.sources.history import History
+from cardiflow.sources.sinks import write_table
+from cardiflow.sources.tables import read_table, table_path
 from tests.support import exact_ks_p_value, exam, ks_distance, rows_by, table, text_of
 
 
@@ -54,6 +58,64 @@ def test_the_series_extends_the_existing_log_in_order_of_time(spark, data_dir, t
     assert (np.diff(series["logged_at"].to_numpy()) >= np.timedelta64(0)).all()
 
 
+def test_each_run_adds_two_points_to_one_history(spark, data_dir, tmp_path):
+    points = sorted(monitoring.monitor_history_across_runs(spark, data_dir, tmp_path).collect())
+    earlier = rows_by(logs.performance_series_from_log(spark, data_dir), "entry_line")
+    last_id = read_table(spark, data_dir, "log_lines").agg(F.max("line_id")).first()[0]
+    assert [point.point_no for point in points] == list(range(1, len(earlier) + 5))
+    assert points == sorted(points, key=lambda point: (point.logged_at, point.entry_line))
+    assert {it.entry_line: it.balanced_accuracy for it in points if it.entry_line <= last_id} == {
+        line: row.balanced_accuracy for line, row in earlier.items()
+    }
+    report = monitoring.monitor_drift_and_performance(spark, data_dir).first()
+    accuracies = {"baseline_validation": report.acc_original, "drift_validation": report.acc_drift}
+    assert [point[2:] for point in points if point.entry_line > last_id] == [
+        (datetime(2025, 4, day), context, "1.0", report.n_test, pytest.approx(accuracy))
+        for day in (1, 2)
+        for context, accuracy in accuracies.items()
+    ]
+    assert len(list(tmp_path.glob("*/drift_report.csv"))) == 2
+
+
+def test_a_run_may_be_given_its_own_log(spark, data_dir, chol_model, tmp_path):
+    save_model(spark, chol_model, tmp_path / "model")
+    own_log = table_path(tmp_path, "log_lines")
+    for _ in range(2):
+        monitor.run_monitoring(spark, data_dir, tmp_path / "model", [own_log], tmp_path)
+    assert len(rows_by(read_table(spark, tmp_path, "performance_series"), "entry_line")) == 4
+
+
+def test_a_large_hold_out_adds_just_two_points(spark, chol_model, tmp_path):
+    patients = spark.range(100_100).withColumns({name: F.lit(it) for name, it in exam().items()})
+    split = patients.withColumn("chol", F.expr("double(id % 400)")).selectExpr(
+        "*", "id AS record_id", "int(chol > 270) AS label", "id >= 99 AS is_test"
+    )
+    report = monitor.monitor(split, chol_model, table(spark, "log_lines", []), tmp_path).first()
+    series = read_table(spark, tmp_path, "performance_series").orderBy("entry_line")
+    assert series.select("n_predictions", "balanced_accuracy").collect() == [
+        (100_001, pytest.approx(accuracy)) for accuracy in (report.acc_original, report.acc_drift)
+    ]
+
+
+def test_a_growing_log_is_copied_once_and_ids_never_repeat(spark, tmp_path):
+    history = History(spark, table_path(tmp_path, "log_lines"))
+    lines = [{"line_id": n, "log_name": log, "line": f"{log}{n}"} for log in "ab" for n in (5, 6)]
+    for n_arrived in (1, 4, 4):
+        history.take_in(table(spark, "log_lines", lines[:n_arrived]))
+        history.add_entries(spark.range(1).withColumn("block", F.lit("own")), F.col("id"))
+    stored = rows_by(history.lines(), "line_id")
+    assert stored[5].line == "a5"
+    in_order = [row.line for _, row in sorted(stored.items()) if row.line]
+    assert in_order == ["a5", "own", "a6", "b5", "b6", "own", "own"]
+
+
+def test_a_table_is_not_replaced_by_what_is_read_from_it(spark, tmp_path):
+    written = write_table(spark.range(3), tmp_path / "a b", "log_lines")
+    with pytest.raises(ValueError, match="cannot be replaced"):
+        write_table(written.union(spark.range(1)), tmp_path / "a b", "log_lines")
+    assert written.count() == 3
+
+
 def test_two_points_stand_in_for_a_log_without_usable_entries(spark, tmp_path):
     unusable = table(spark, "log_lines", [{"line_id": 1, "log_name": "a", "line": "Context: x"}])
     stand_in = monitor.two_point_series(spark, monitor.AccuracyLoss(0.8, 0.7, 0.1), "1.0")

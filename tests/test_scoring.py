@@ -8,7 +8,7 @@ from cardiflow.models.screening import RESULT_COLUMNS, ScreeningModel
 from cardiflow.models.store import save_model
 from cardiflow.models.svc import KernelClassifier
 from cardiflow.plans import scoring
-from cardiflow.session import LOG_ENTRY_ROWS, configured, literal_table
+from cardiflow.session import configured
 from cardiflow.sources import prediction_log
 from cardiflow.sources.tables import read_table
 from cardiflow.sources.uploads import read_uploads, split_contents
@@ -84,16 +84,37 @@ def test_a_huge_upload_is_shared_by_several_tasks_and_keeps_its_numbering(spark)
     assert lines["task"].nunique() > 3
 
 
-def test_labels_are_logged_and_a_long_upload_goes_on_in_further_entries(
-    spark, chol_model, tmp_path
+def test_a_long_upload_is_logged_as_one_entry_with_its_labels(spark, chol_model, tmp_path):
+    numbers = range(1, 100_002)
+    lines = [f"50,1,2,130,{200 + n % 2 * 100},0,0,150,0,0" for n in numbers]
+    labels = spark.range(1, 100_002).selectExpr(
+        "1L AS upload_id", "int(id) AS row_no", "int(id % 3 = 0) AS true_label"
+    )
+    uploads = stored(spark, {1: "\n".join([HEADER, *lines]), 2: UPLOADS[2]})
+    score_uploads(uploads, chol_model, tmp_path, labels=labels)
+    assert logged(spark, tmp_path, "predictions", "true_labels") == [
+        ([1], None),
+        ([n % 2 for n in numbers], [int(n % 3 == 0) for n in numbers]),
+    ]
+
+
+def test_every_file_gets_a_written_verdict_without_an_output_folder(
+    spark, chol_model, tmp_path, caplog
 ):
-    lines = [f"50,1,2,130,{chol},0,0,150,0,0" for chol in (300, 200, 300)]
-    schema = "upload_id bigint, row_no int, true_label int"
-    labels = literal_table(spark, [(1, 1, 1), (1, 2, 1), (1, 3, 0)], schema)
-    upload = stored(spark, {1: "\n".join([HEADER, *lines])})
-    with configured(spark, {LOG_ENTRY_ROWS.setting: "2"}):
-        score_uploads(upload, chol_model, tmp_path, labels=labels)
-    assert logged(spark, tmp_path, "predictions", "true_labels") == [([1], [0]), ([1, 0], [1, 1])]
+    good = dict.fromkeys(["a b+%.csv", "_b.csv", ".c.csv", "ward/d.csv", "_old/e.csv"], UPLOADS[2])
+    bad = {"empty.csv": ""} | {f"bad{number}.csv": UPLOADS[3] for number in range(50)}
+    for name, content in (good | bad | {"_SUCCESS": ""}).items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text(content)
+    score_uploads(read_uploads(spark, tmp_path / "in"), chol_model, tmp_path / "log")
+    [path] = tmp_path.glob("log/_intake/*/intake.parquet")
+    verdicts = rows_by(spark.read.parquet(str(path)), "upload_id")
+    assert {name: (row.status, row.n_patients) for name, row in verdicts.items()} == {
+        f"file://{tmp_path}/in/{name}": ("ok", 1) if name in good else ("missing_columns", 0)
+        for name in good | bad
+    }
+    assert f"51 uploads need attention; every upload is listed in {path}" in caplog.text
+    assert read_uploads(spark, tmp_path / "in" / "_b.csv").lines.count() == 1
 
 
 def test_scoring_fails_early_without_a_model_or_an_input(spark, chol_model, tmp_path):
