@@ -15,9 +15,15 @@ from cardiflow.operators.joins import join_per_feature
 from cardiflow.operators.ranges import check_ranges
 from cardiflow.operators.splits import holdout, summarize_split
 from cardiflow.session import concurrently, materialize
-from cardiflow.sources.files import require
+from cardiflow.sources.files import is_table, require
 from cardiflow.sources.sinks import write_table
-from cardiflow.sources.site_files import IS_READABLE, parse_lines, read_lines_and_sites
+from cardiflow.sources.site_files import (
+    IS_READABLE,
+    folder_manifest,
+    manifest,
+    parse_lines,
+    read_lines_and_sites,
+)
 from cardiflow.sources.tables import read_table, table_path
 from cardiflow.spec import HEART_EXAMS, TableSpec
 
@@ -25,11 +31,17 @@ from cardiflow.spec import HEART_EXAMS, TableSpec
 def run_exploration(
     spark: SparkSession, data_dir: str, report_dir: str, sites_path: str | None = None
 ) -> DataFrame:
-    """Entry point of `explore`, for a folder's `exams` or, with a list of sites, for its files."""
+    """Entry point of `explore`, for a folder's `exams` or, with a list of sites, for its files.
+
+    With a list of sites, the table `manifest` also shows whose files arrived, and their sizes.
+    """
     if sites_path is None:
         require(spark, table_path(data_dir, "exams"), "table of exams")
         return explore(read_table(spark, data_dir, "exams"), report_dir)
-    readable = parse_lines(*read_lines_and_sites(spark, data_dir, sites_path)).where(IS_READABLE)
+    lines, sites = read_lines_and_sites(spark, data_dir, sites_path)
+    arrived = manifest(lines, sites) if is_table(data_dir) else folder_manifest(data_dir, sites)
+    write_table(arrived, report_dir, "manifest")
+    readable = parse_lines(lines, sites).where(IS_READABLE)
     raw = readable.selectExpr("line_id AS record_id", "source", *HEART_EXAMS.fields)
     return explore(materialize(raw), report_dir)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardiflow.functions.structs import evaluated_once
 from cardiflow.functions.text import NUMBER, PADDING, is_blank, matches
 from cardiflow.session import literal_table
-from cardiflow.sources.files import file_metadata, is_table, require
+from cardiflow.sources.files import file_metadata, is_table, list_files, qualified, require
 from cardiflow.sources.tables import SCHEMAS, doubles
 from cardiflow.spec import HEART_EXAMS, TableSpec
 
@@ -128,12 +128,11 @@ def manifest(lines: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def folder_manifest(folder: str, sites: DataFrame) -> DataFrame:
-    """One row per site: whether its file lies in `folder` and its size, from the listing alone.
-
-    Spark lists no empty files, so those count as absent.
-    """
-    listing = sites.sparkSession.read.format("binaryFile").load(str(folder))
-    arrived = listing.select(file_metadata("file_name"), "length")
+    """One row per site: whether its file lies in `folder` and its size, from the listing alone."""
+    spark = sites.sparkSession
+    inside = f"{qualified(spark, folder)}/"
+    listing = ((path.removeprefix(inside), size) for path, size, _ in list_files(spark, folder))
+    arrived = literal_table(spark, listing, "file_name string, length bigint")
     return sites.join(arrived, "file_name", "left").selectExpr(
         "source", "file_name", "length IS NOT NULL AS present", "length AS size_bytes"
     )

@@ -123,6 +123,8 @@ def test_site_files_can_be_explored_before_they_are_loaded(spark, arrivals):
     chol = rows_by(overview, "feature")["chol"]
     assert (chol.n_records, chol.median, chol.out_of_range) == (3, -0.5, True)
     assert rows_by(read_table(spark, reports, "duplicates"), "source")["north"].n_dropped == 1
+    arrived = read_table(spark, reports, "manifest").select("source", "present")
+    assert dict(arrived.collect()) == {"north": True, "south": True, "west": False}
 
 
 def test_exploration_writes_every_report(spark, data_dir, tmp_path):
