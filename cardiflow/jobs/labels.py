@@ -1,21 +1,68 @@
-"""Merging confirmed diagnoses, which come late and get corrected, into the prediction table."""
+"""Merging confirmed diagnoses, which come late and get corrected, into the prediction table.
+
+A store holds, partitioned by `request_range`:
+
+    delivered_outcomes.parquet    each outcome that was its request's latest when it came
+    labelled_predictions.parquet  the result
+    merged_ranges/                how many predictions each range had when it was last written
+"""
+
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cardiflow.operators.predictions import (
+    REQUEST_RANGE,
+    label_predictions,
+    latest_outcomes,
+    request_ranges,
+    with_request_range,
+)
+from cardiflow.session import materialize
+from cardiflow.sources.sinks import latest_version, write_partitions, write_version
+from cardiflow.sources.tables import read_if_present, read_partitions, table_path
 
-from cardiflow.operators.predictions import label_predictions
-from cardiflow.sources.sinks import write_table
-from cardiflow.sources.tables import table_path
+_LABELLED = "labelled_predictions"
 
 
 def merge_outcomes(predictions: DataFrame, delivery: DataFrame, store_dir: str) -> DataFrame:
-    """Take in a delivery of outcomes, and write and return the labelled predictions.
+    """Take in a delivery of outcomes, and update and return the labelled predictions.
 
-    The store keeps all `delivered_outcomes`, and `labelled_predictions` is derived from each
-    request's latest one. So the order of deliveries does not matter, and neither does a delivery
-    that is merged twice, or merged again after a stop.
+    Only the ranges that the delivery touches, or that have gained predictions, are joined and
+    replaced; of the others just the request ids are counted. The order of deliveries does not
+    matter, and merging one again, also after a stop, adds nothing.
     """
-    ledger = table_path(store_dir, "delivered_outcomes")
-    delivery.write.parquet(ledger, mode="append")
-    outcomes = delivery.sparkSession.read.schema(delivery.schema).parquet(ledger)
-    labelled = label_predictions(predictions, outcomes)
-    return write_table(labelled, store_dir, "labelled_predictions")
+    spark, ranges_path = predictions.sparkSession, f"{store_dir}/merged_ranges"
+    predictions = with_request_range(predictions)
+    offered = materialize(with_request_range(latest_outcomes(delivery)))
+    extents = materialize(
+        predictions.groupBy(REQUEST_RANGE).agg(
+            F.count("*").alias("n_rows"),
+            F.min("request_id").alias("first_id"),
+            F.max("request_id").alias("last_id"),
+        )
+    )
+    recorded = latest_version(spark, ranges_path)
+    grown = extents.subtract(spark.read.parquet(recorded)) if recorded else extents
+    touched = {*request_ranges(offered), *request_ranges(grown)}
+
+    outcomes = _add_to_ledger(offered, table_path(store_dir, "delivered_outcomes"), touched)
+    is_touched = F.col(REQUEST_RANGE).isin(touched)
+    first_id, last_id = extents.where(is_touched).agg(F.min("first_id"), F.max("last_id")).first()
+    affected = predictions.where(is_touched & F.col("request_id").between(first_id, last_id))
+    labelled = label_predictions(affected, outcomes)
+    write_partitions(labelled, store_dir, _LABELLED, REQUEST_RANGE)
+    write_version(extents, ranges_path)
+    stored = read_if_present(spark, table_path(store_dir, _LABELLED), labelled.schema.toDDL())
+    return stored.drop(REQUEST_RANGE)
+
+
+def _add_to_ledger(offered: DataFrame, ledger: str, ranges: Collection[int]) -> DataFrame:
+    """Append the outcomes that are later than the stored ones; return the ranges' latest."""
+    spark, schema = offered.sparkSession, offered.schema.toDDL()
+    stored = read_partitions(spark, ledger, schema, REQUEST_RANGE, ranges)
+    latest = materialize(with_request_range(latest_outcomes(stored.unionByName(offered))))
+    news = latest.join(stored, ["request_id", "outcome_id"], "anti")
+    news.hint("rebalance", REQUEST_RANGE).write.parquet(ledger, "append", REQUEST_RANGE)
+    return latest

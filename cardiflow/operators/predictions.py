@@ -15,6 +15,11 @@ from cardiflow.session import materialize
 from cardiflow.spec import LIVE_CONTEXT
 
 CALL = ("batch_id", "scored_at", "model_version", "context")
+REQUEST_RANGE = "request_range"
+
+# Stored tables are laid out by these two numbers, so they must not change during a table's life.
+_RANGE_BITS = 20
+_N_RANGES = 4096
 
 # How far from 1 the sum of two probabilities may be after each was rounded to 4 decimals.
 _SUM_TOLERANCE = 1.5e-4
@@ -30,6 +35,21 @@ def live_predictions(predictions: DataFrame) -> DataFrame:
     return predictions.where(scoring_context() == LIVE_CONTEXT)
 
 
+def with_request_range(rows: DataFrame) -> DataFrame:
+    """Add the partition of each row's request: about a million consecutive ids share one.
+
+    Ids rise with time, so a day's rows touch few partitions. After a few thousand the numbering
+    starts again, which bounds their number however the ids are spread.
+    """
+    number = F.pmod(F.shiftright("request_id", _RANGE_BITS), _N_RANGES)
+    return rows.withColumn(REQUEST_RANGE, number)
+
+
+def request_ranges(rows: DataFrame) -> list[int]:
+    """The partitions that rows with a `request_range` belong to."""
+    return [number for (number,) in rows.select(REQUEST_RANGE).distinct().collect()]
+
+
 def class_totals() -> list[Column]:
     """Aggregates that count predictions in all and per class."""
     return [

@@ -61,7 +61,8 @@ def stream_log_series(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The balanced accuracy of each labelled log entry, as soon as the entry is complete."""
-    lines = stream_table(spark, data_dir, "log_lines")
+    # Files written together may hold a log's lines in any order, so they must be taken together.
+    lines = stream_table(spark, data_dir, "log_lines", files_per_batch=None)
     return follow_log(lines, output_dir or new_folder(spark, "stream")).result()
 
 

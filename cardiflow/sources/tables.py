@@ -1,11 +1,11 @@
 """The service's Parquet tables, read in batch or as streams with fixed schemas."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardiflow.session import literal_table
-from cardiflow.sources.files import exists
+from cardiflow.sources.files import exists, matching
 from cardiflow.spec import HEART_EXAMS
 
 
@@ -51,10 +51,24 @@ def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def read_partitions(
+    spark: SparkSession, path: str, schema: str, column: str, values: Collection[int]
+) -> DataFrame:
+    """Read some partitions of a table, as far as they exist, without listing the others' files."""
+    wanted = {f"{column}={value}" for value in values}
+    found = [it for it in matching(spark, f"{path}/{column}=*") if it.rpartition("/")[2] in wanted]
+    if not found:
+        return literal_table(spark, [], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*found)
+
+
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = 1_000
 ) -> DataFrame:
-    """Follow one of the service's tables as files are added to it, oldest file first."""
+    """Follow one of the service's tables as files are added to it, oldest file first.
+
+    A backlog is worked off `files_per_batch` at a time, so that a stop loses little work.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

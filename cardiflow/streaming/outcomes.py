@@ -4,8 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardiflow.functions.values import binary_label
-from cardiflow.operators.predictions import live_predictions
-from cardiflow.sources.tables import table_path
+from cardiflow.operators.predictions import (
+    REQUEST_RANGE,
+    live_predictions,
+    request_ranges,
+    with_request_range,
+)
+from cardiflow.session import materialize
+from cardiflow.sources.sinks import write_partitions
+from cardiflow.sources.tables import read_partitions, table_path
 from cardiflow.streaming.arrivals import first_arrivals
 from cardiflow.streaming.runner import BatchTable, RunningStream, start
 
@@ -19,8 +26,9 @@ def match_outcomes(
 
     Either side may come first, however late. A stream-stream join without a watermark would keep
     every row in its state forever, and all rows of a busy request in one task. So first arrivals
-    go to the table `arrivals`, and each micro-batch is joined with the part of it that is near
-    enough in time: a batch join, with pushed-down filters and adaptive skew handling.
+    go to the table `arrivals`, partitioned by ranges of requests, and each micro-batch is joined
+    with what is near enough in time in the ranges that it touches: a batch join, with pushed-down
+    filters and adaptive skew handling.
     """
     spark = predictions.sparkSession
     live = live_predictions(predictions).selectExpr(
@@ -39,19 +47,21 @@ def match_outcomes(
         "target",
     )
     feed = live.unionByName(conclusive, allowMissingColumns=True)
-    arrivals = BatchTable(spark, table_path(output_dir, "arrivals"), feed.schema.toDDL())
+    stored = f"{feed.schema.toDDL()}, {REQUEST_RANGE} bigint, micro_batch bigint"
     pairs = BatchTable(spark, table_path(output_dir, "pairs"), _pair(feed, feed).schema.toDDL())
 
     def match(batch: DataFrame, batch_no: int) -> None:
-        arrivals.write(batch, batch_no)
-        new = arrivals.read_batch(batch_no)
+        new = materialize(with_request_range(batch).withColumn("micro_batch", F.lit(batch_no)))
         first, last = new.selectExpr("string(min(happened_at))", "string(max(happened_at))").first()
         if first is None:
             return
         since, until = (F.lit(time).cast("timestamp_ntz") for time in (first, last))
         is_near = F.col("happened_at").between(since - _match_window(), until + _match_window())
-        earlier = arrivals.read(before=batch_no).where(is_near)
-        pairs.write(_pair(new, new.union(earlier)).union(_pair(earlier, new)), batch_no)
+        arrivals = table_path(output_dir, "arrivals")
+        earlier = read_partitions(spark, arrivals, stored, REQUEST_RANGE, request_ranges(new))
+        earlier = earlier.where(is_near & (F.col("micro_batch") < batch_no))
+        pairs.write(_pair(new, new.unionByName(earlier)).union(_pair(earlier, new)), batch_no)
+        write_partitions(new, output_dir, "arrivals", REQUEST_RANGE, "micro_batch")
 
     writer = first_arrivals(feed, ["is_outcome", "id"]).writeStream.foreachBatch(match)
     return RunningStream([start(spark, writer, f"{output_dir}/checkpoint", interval)], pairs.read)

@@ -100,3 +100,20 @@ def test_outcomes_may_be_merged_in_any_order_and_again(spark, tmp_path, order):
         3: (0, "outcome"),
         4: (None, "none"),
     }
+
+
+def test_a_small_delivery_replaces_only_its_partitions(spark, tmp_path):
+    def merge(n_predictions, *outcomes):
+        logged = ({"prediction_id": n, "request_id": n << 20} for n in range(n_predictions))
+        known = ({"outcome_id": n, "request_id": n % 3 << 20, "target": n % 2} for n in outcomes)
+        tables = table(spark, "predictions", logged), table(spark, "outcomes", known)
+        labels = merge_outcomes(*tables, tmp_path).orderBy("prediction_id").collect()
+        return [row.true_label for row in labels], set(tmp_path.glob("*.parquet/*/*.parquet"))
+
+    labels, first = merge(3, 0, 1)
+    assert labels == [0, 1, None]
+    labels, second = merge(4, 4)
+    assert labels == [0, 0, None, None]
+    assert {path.parent.name for path in first ^ second} == {"request_range=1", "request_range=3"}
+    assert merge(4, 0, 1, 4)[0] == merge(4)[0] == labels
+    assert spark.read.parquet(f"{tmp_path}/delivered_outcomes.parquet").count() == 3
