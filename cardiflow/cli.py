@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from cardiflow.jobs.cycle import run_cycle
 from cardiflow.jobs.explore import run_exploration
 from cardiflow.jobs.ingest import run_ingest
 from cardiflow.jobs.monitor import run_monitoring
+from cardiflow.jobs.retrain import run_retraining
 from cardiflow.jobs.score import run_scoring
 from cardiflow.jobs.train import run_training
 from cardiflow.plans.catalog import all_queries, takes_output_dir
@@ -61,6 +63,11 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("data_dir", help=_DATA_HELP)
     train.add_argument("model_dir")
 
+    retrain = command("retrain", run_retraining, "Challenge a model with confirmed diagnoses.")
+    retrain.add_argument("data_dir", help="a folder with the tables exams, requests and outcomes")
+    retrain.add_argument("model_path", help=_MODEL_HELP)
+    retrain.add_argument("model_dir")
+
     score = command("score", _score, "Check and score CSV files, and log each call.")
     score.add_argument("input_path", help="a CSV file, a folder of them, or a table of uploads")
     score.add_argument("model_path", help=_MODEL_HELP)
@@ -75,6 +82,8 @@ def _parser() -> argparse.ArgumentParser:
     monitor.add_argument("report_dir")
     monitor.add_argument("--logs", dest="log_paths", nargs="*", default=[], help="prediction logs")
     monitor.add_argument("--split-dir", help="the model_dir in which training stored its split")
+    monitor.add_argument("--history-dir", help="where the growing log lies; by default report_dir")
+    monitor.add_argument("--run-time", type=datetime.fromisoformat, help="in UTC; by default now")
     monitor.add_argument("--version", default=DEPLOYED_VERSION, help="the model version to load")
 
     cycle = command("cycle", run_cycle, "Train, score and monitor in turn.")

@@ -5,6 +5,7 @@ A model folder holds:
     best/                       the model that scoring and monitoring load
     comparison.parquet          the runs from which `best` was chosen
     split.parquet               the hold-out that `best` was judged on
+    grid_search.parquet         the cross-validated recall of each forest tried in tuning
     run_records.parquet         every run's tags, params and metrics; only ever appended to
     runs/<round_id>/<run_name>/ each run's model, confusion matrix and per-class report
 """
@@ -16,6 +17,7 @@ from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from cardiflow.functions.scores import CONFUSION, SCORES
 from cardiflow.jobs.features import write_split
@@ -32,7 +34,7 @@ from cardiflow.operators.splits import holdout_and_folds
 from cardiflow.session import concurrently, literal_table, materialize
 from cardiflow.sources.run_log import RunRecord, append_runs, clock_id, write_confusion_matrices
 from cardiflow.sources.sinks import write_csv, write_table
-from cardiflow.sources.tables import doubles
+from cardiflow.sources.tables import doubles, read_table
 from cardiflow.spec import HEART_EXAMS, SEED, TableSpec
 
 logger = logging.getLogger(__name__)
@@ -70,6 +72,7 @@ FOREST = forest_candidate("RandomForest", RandomForest())
 CANDIDATES = (LOGISTIC, SVC, FOREST)
 
 TUNED_RUN = "RandomForest_Tuned"
+GRID_TABLE = "grid_search"
 
 # The forests tried in tuning, in order: by maximum depth, minimum split and number of trees.
 FOREST_GRID = tuple(
@@ -80,11 +83,12 @@ FOREST_GRID = tuple(
 
 @dataclass(frozen=True)
 class Run:
-    """A fitted candidate with its hold-out figures: confusion counts, scores and n_records."""
+    """A fitted candidate, its hold-out counts and scores, and the records that it `predicted`."""
 
     candidate: Candidate
     model: ScreeningModel
     holdout: Row
+    predicted: DataFrame
 
     def as_record(self, cv_means: Mapping[str, float]) -> RunRecord:
         """What the tracker keeps of this run."""
@@ -110,15 +114,16 @@ class Experiment:
     """One execution of training: a split, the inputs learned from its training side, and its runs.
 
     Preprocessing and feature selection do not depend on the classifier, so they are learned once
-    for all runs. Hold-out records never influence either them or a classifier.
+    for all runs. Hold-out records never influence either them or a classifier. The split has
+    `is_test` and `fold`, and is read many times: it should rest on a table or materialised rows.
     """
 
-    def __init__(self, records: DataFrame, model_dir: str, spec: TableSpec = HEART_EXAMS):
-        self.spark = records.sparkSession
+    def __init__(self, split: DataFrame, model_dir: str, spec: TableSpec = HEART_EXAMS):
+        self.spark = split.sparkSession
         self.model_dir = model_dir
         self.spec = spec
         self.round_id = clock_id()
-        self.split = materialize(holdout_and_folds(records))
+        self.split = split
         self.training = self.split.where("NOT is_test")
         self.inputs = fit_inputs(self.training, spec)
 
@@ -128,11 +133,12 @@ class Experiment:
         means = sorted(evaluation.fold_means(fold_scores, ["learner_no"]).collect())
         return [{f"cv_{name}_mean": row[f"cv_{name}_mean"] for name in SCORES} for row in means]
 
-    def run(self, candidate: Candidate) -> Run:
+    def run(self, candidate: Candidate, predict_all: bool = False) -> Run:
         """Fit a candidate, judge it on the hold-out and store its model and reports."""
         model = fit_classifier(candidate.learner, self.inputs, self.training)
-        predicted = model.transform(self.split.where("is_test"))
-        scores = materialize(evaluation.with_matrix_json(evaluation.evaluate(predicted)))
+        predicted = model.transform(self.split if predict_all else self.split.where("is_test"))
+        scores = evaluation.evaluate(predicted.where("is_test"))
+        scores = materialize(evaluation.with_matrix_json(scores))
         run_dir = f"{self.model_dir}/runs/{self.round_id}/{candidate.name}"
         per_class = evaluation.per_class_report(scores, [])
         holdout, *_ = concurrently(
@@ -146,7 +152,44 @@ class Experiment:
         )
         figures = ", ".join(f"{name} {holdout[name]:.4f}" for name in SCORES)
         logger.info("%s on the hold-out: %s, %s", candidate.name, figures, holdout.matrix_json)
-        return Run(candidate, model, holdout)
+        return Run(candidate, model, holdout, predicted)
+
+    def compete(
+        self, candidates: Sequence[Candidate], grid: Sequence[RandomForest]
+    ) -> tuple[list[Run], dict[str, dict[str, float]]]:
+        """Run the candidates and the grid's best forest; also give their cross-validated means."""
+        learners = [candidate.learner for candidate in candidates]
+        means, *runs = concurrently(
+            self.spark,
+            [
+                partial(self.cross_validate, [*learners, *grid]),
+                *(partial(self.run, candidate) for candidate in candidates),
+            ],
+        )
+        cv_means = {candidate.name: it for candidate, it in zip(candidates, means)}
+        if grid:
+            best = self._report_grid(grid, means[len(candidates) :])
+            runs.append(self.run(forest_candidate(TUNED_RUN, grid[best], tuned=True)))
+            cv_means[TUNED_RUN] = means[len(candidates) + best]
+        return runs, cv_means
+
+    def _report_grid(
+        self, grid: Sequence[RandomForest], means: Sequence[Mapping[str, float]]
+    ) -> int:
+        """Write each grid point's mean recall, and return the first point with the highest."""
+        recalls = [point["cv_recall_mean"] for point in means]
+        best = recalls.index(max(recalls))
+        search = [
+            (point, forest.max_depth, forest.min_split, forest.n_trees, recall, point == best)
+            for point, (forest, recall) in enumerate(zip(grid, recalls))
+        ]
+        schema = """grid_point int, max_depth int, min_samples_split int, n_estimators int,
+            cv_recall_mean double, is_best boolean"""
+        table = literal_table(self.spark, search, schema).coalesce(1)
+        write_table(table, self.model_dir, GRID_TABLE)
+        params = forest_candidate(TUNED_RUN, grid[best]).params
+        logger.info("Best forest: %s, with cross-validated recall %.4f", params, recalls[best])
+        return best
 
     def record(
         self, runs: Sequence[Run], cv_means: Mapping[str, Mapping[str, float]] | None = None
@@ -173,19 +216,11 @@ def train_and_select(
     Returns the comparison of the runs, in the order in which they are listed; `is_best` marks
     the earliest of those with the highest recall. An empty `grid` skips tuning.
     """
-    experiment = Experiment(records, model_dir, spec)
-    spark, learners = experiment.spark, [candidate.learner for candidate in candidates]
-    means, *runs = concurrently(
-        spark,
-        [
-            partial(experiment.cross_validate, [*learners, *grid]),
-            *(partial(experiment.run, candidate) for candidate in candidates),
-        ],
-    )
-    if grid:
-        winner = grid[_best_grid_point(means[len(candidates) :])]
-        runs.append(experiment.run(forest_candidate(TUNED_RUN, winner, tuned=True)))
-    experiment.record(runs, {candidate.name: it for candidate, it in zip(candidates, means)})
+    experiment = Experiment(holdout_and_folds(records), model_dir, spec)
+    spark = experiment.spark
+    runs, cv_means = experiment.compete(candidates, grid)
+    # The tuned forest was chosen for its cross-validated recall, so that is no fair score of it.
+    experiment.record(runs, {candidate.name: cv_means[candidate.name] for candidate in candidates})
 
     best = max(runs, key=lambda run: run.holdout.recall)
     logger.info("Best model: %s, with recall %.4f", best.candidate.name, best.holdout.recall)
@@ -216,10 +251,10 @@ def train_candidate(
     records: DataFrame, candidate: Candidate, model_dir: str, spec: TableSpec = HEART_EXAMS
 ) -> DataFrame:
     """Train and record one candidate; return all records with `is_test` and its predictions."""
-    experiment = Experiment(records, model_dir, spec)
-    run = experiment.run(candidate)
+    experiment = Experiment(holdout_and_folds(records), model_dir, spec)
+    run = experiment.run(candidate, predict_all=True)
     experiment.record([run])
-    return run.model.transform(experiment.split)
+    return run.predicted
 
 
 def tune_forest(
@@ -232,26 +267,12 @@ def tune_forest(
 
     Returns one row per `grid_point`; only the best has a `test_balanced_accuracy`.
     """
-    experiment = Experiment(records, model_dir, spec)
-    means = experiment.cross_validate(grid)
-    best = _best_grid_point(means)
-    run = experiment.run(forest_candidate(TUNED_RUN, grid[best], tuned=True))
+    experiment = Experiment(holdout_and_folds(records), model_dir, spec)
+    [run], _ = experiment.compete([], grid)
     experiment.record([run])
-    search = [
-        (
-            point,
-            forest.max_depth,
-            forest.min_split,
-            forest.n_trees,
-            means[point]["cv_recall_mean"],
-            point == best,
-            run.holdout.balanced_accuracy if point == best else None,
-        )
-        for point, forest in enumerate(grid)
-    ]
-    schema = """grid_point int, max_depth int, min_samples_split int, n_estimators int,
-        cv_recall_mean double, is_best boolean, test_balanced_accuracy double"""
-    return literal_table(experiment.spark, search, schema)
+    on_holdout = F.when(F.col("is_best"), run.holdout.balanced_accuracy)
+    search = read_table(experiment.spark, model_dir, GRID_TABLE)
+    return search.withColumn("test_balanced_accuracy", on_holdout)
 
 
 def cross_validate_candidates(
@@ -266,9 +287,3 @@ def cross_validate_candidates(
     names = enumerate(candidate.name for candidate in candidates)
     named = literal_table(dealt.sparkSession, names, "learner_no int, run_name string")
     return fold_scores.join(named, "learner_no").select("run_name", "fold", *CONFUSION, *SCORES)
-
-
-def _best_grid_point(means: Sequence[Mapping[str, float]]) -> int:
-    """The first point with the highest mean recall."""
-    recalls = [point["cv_recall_mean"] for point in means]
-    return recalls.index(max(recalls))
