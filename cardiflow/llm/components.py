@@ -19,7 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     first, second = (F.col(name) for name in links.columns)
     edges = _oriented(links, first, second, F.lit(True))
-    while edges.where("moved").count():
+    while not edges.where("moved").isEmpty():
         parents = as_lookup(edges.groupBy("item").agg(F.min("root")))
         known = edges.join(parents.toDF("item", "parent"), "item").join(
             parents.toDF("root", "onward"), "root", "left"

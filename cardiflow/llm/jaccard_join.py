@@ -19,7 +19,7 @@ from cardiflow.llm.components import connected_components
 from cardiflow.llm.linking import verified_links
 from cardiflow.llm.prefixes import signatures
 from cardiflow.llm.rows import KEY, KEY_FIELD, attach, doc_key, once_each, unused_name
-from cardiflow.llm.shingles import Shingles, as_sets, word_shingles
+from cardiflow.llm.shingles import as_sets, word_shingles
 from cardiflow.llm.sieve import shared_tokens
 from cardiflow.llm.texts import run_starts, slices
 from cardiflow.operators.joins import as_lookup, broadcast_if_small
@@ -121,14 +121,15 @@ def _candidates(
 ) -> DataFrame:
     """The sets that may link with another, with their texts and their signatures as buckets."""
 
-    def tokens_of(texts: pa.Array) -> Shingles:
-        shingles, counts = word_shingles(texts, width)
-        return shingles >> _LEVEL_BITS << _LEVEL_BITS, counts
+    def postings_of(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        shingles, counts = word_shingles(rows["text"], width)
+        return shingles >> _LEVEL_BITS << _LEVEL_BITS, np.repeat(rows["item"].to_numpy(), counts)
 
-    texts = attach(docs, broadcast_if_small(sets.select(KEY, "item"), n_sets), "inner")
+    items = broadcast_if_small(sets.select(KEY, "item"), n_sets)
+    texts = docs.select(doc_key(), "text").join(items, KEY)
     n_tokens = sets.agg(F.sum("n_tokens")).first()[0] or 0
     linkable = materialize(
-        shared_tokens(texts, tokens_of, n_tokens)
+        shared_tokens(texts, postings_of, n_tokens)
         .join(broadcast_if_small(sets.drop("digest"), n_sets), "item")
         .withColumn("n_private", F.col("n_tokens") - F.size("tokens"))
         .where(100 * F.col("n_private") <= (100 - percent) * F.col("n_shingles"))

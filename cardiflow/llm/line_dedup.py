@@ -7,22 +7,27 @@ first occurrence stays.
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardiflow.llm.components import connected_components
 from cardiflow.llm.linking import verified_links
-from cardiflow.llm.rows import KEY, attach, doc_key, unused_name, with_fields
-from cardiflow.llm.shingles import Shingles, character_shingles, scrambled
+from cardiflow.llm.minhash import Banding
+from cardiflow.llm.rows import KEY, attach, doc_key, unused_name, with_results
+from cardiflow.llm.shingles import character_shingles
 from cardiflow.llm.sieve import shared_tokens
-from cardiflow.llm.texts import WHITE_SPACE, bounds_of
+from cardiflow.llm.texts import WHITE_SPACE, as_lists, bounds_of, utf8_bytes
 from cardiflow.operators.joins import as_lookup, broadcast_if_small
 from cardiflow.session import materialize, materialize_counted
 
 _LINE_NUMBERS_PER_ROW = 16
+_UNUSED_BAND_BITS = 8
 
 
 @dataclass(frozen=True)
@@ -37,110 +42,120 @@ class LineMatch:
     n_bands: int = 22
     band_rows: int = 7
 
-    def bands(self, lines: pa.Array) -> Shingles:
-        """The 56-bit hashes of each line's bands in a row, and how many each line has."""
-        shingles, counts = character_shingles(lines, self.width)
-        values, starts = shingles.astype(np.uint32), bounds_of(counts)[:-1]
-        factors = scrambled(np.arange(1, self.n_bands * self.band_rows + 1, dtype=np.uint64)) | 1
-        permuted = np.empty_like(values)
-        minima = np.empty((len(factors), len(lines)), np.uint32)
-        for factor, row in zip(factors.astype(np.uint32), minima, strict=True):
-            np.minimum.reduceat(np.multiply(values, factor, out=permuted), starts, out=row)
-        bands = (minima.T * factors).reshape(len(lines), self.n_bands, -1).sum(axis=2)
-        return scrambled(bands.ravel()) << 8, np.full(len(lines), self.n_bands)
-
 
 def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
-    """Rewrite `text` without its repeated lines, and add `n_lines` and `n_dropped`.
+    """Rewrite `text` without its repeated lines, and add their number `n_dropped`.
 
     Lines end at LF and are compared in lower case, without surrounding white space. A line shorter
     than a shingle is one shingle, and long lines count whole. Of each component the line in the
     document with the smallest `doc_id` stays, and there the earliest. Blank lines always stay.
-    Every row is returned: a null text stays null and has no lines, and a text that loses all its
-    lines becomes empty. A repeated row does not count as a repeat of its own lines.
+    Every row is returned: a null text stays null, and a text that loses all its lines becomes
+    empty. A repeated row does not count as a repeat of its own lines.
     """
-    edited, counts = _rewritten(docs, match)
-    return with_fields(edited, F.col(counts)).drop(counts)
+    edited, dropped = _rewritten(docs, match)
+    n_dropped = F.coalesce(F.array_size(F.col(dropped)["line_nos"]), F.lit(0))
+    return with_results(edited, {"n_dropped": n_dropped}).drop(dropped)
 
 
 def drop_repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
-    """As `dedup_lines`, but adding no columns and dropping the rows that it leaves blank."""
-    edited, counts = _rewritten(docs, match)
-    has_text = F.btrim("text", F.lit(WHITE_SPACE)) != ""
-    return edited.where((F.col(counts)["n_dropped"] == 0) | has_text).drop(counts)
+    """As `dedup_lines`, but adding no column and dropping the rows that it leaves blank."""
+    edited, dropped = _rewritten(docs, match)
+    return edited.where(~F.col(dropped)["is_all"].eqNullSafe(True)).drop(dropped)
 
 
 def _rewritten(docs: DataFrame, match: LineMatch) -> tuple[DataFrame, str]:
-    """The rows with their new texts, and the name of an added struct of line counts."""
-    line_nos, lines, counts = (unused_name(docs, name) for name in ("line_nos", "lines", "counts"))
-    dropped = _repeats(docs, match)
-    bulk = dropped.agg(F.sum(1 + F.size("line_nos") / _LINE_NUMBERS_PER_ROW)).first()[0] or 0
-    marked = attach(docs, broadcast_if_small(dropped.withColumnRenamed("line_nos", line_nos), bulk))
-
-    def without_dropped(own: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(own) - 1), line_nos)
-        return F.array_join(F.transform(kept, lambda line_no: F.get(own, line_no)), "\n")
-
-    # As the argument of a lambda the lines are split once, wherever the expression is inlined.
-    shortened = F.transform(F.array(lines), without_dropped)[0]
-    changes = {
-        "text": F.when(F.col(line_nos).isNull(), F.col("text")).otherwise(shortened),
-        counts: F.struct(
-            F.coalesce(F.array_size(lines), F.lit(0)).alias("n_lines"),
-            F.coalesce(F.array_size(line_nos), F.lit(0)).alias("n_dropped"),
-        ),
-    }
-    edited = marked.withColumn(lines, F.split("text", "\n")).withColumns(changes)
-    return edited.drop(line_nos, lines), counts
-
-
-def _repeats(docs: DataFrame, match: LineMatch) -> DataFrame:
-    """(doc_key, line_nos): the lines of each document that are not their component's first."""
-    lines = _lines(docs)
-    occurrences, n_occurrences = materialize_counted(lines.drop("text"))
-    counts = occurrences.groupBy("item").agg(F.count("*").alias("n_copies"))
-    repeated = materialize(counts.where(F.col("n_copies") > 1))
-    candidates = _candidates(lines, n_occurrences, repeated, match)
+    """The rows with their new texts, and the name of an added column about the dropped lines."""
+    texts, dropped = docs.select(doc_key(), "text"), unused_name(docs, "dropped")
+    occurrences = _occurrences(texts)
     shingles_of = partial(character_shingles, width=match.width)
-    components = connected_components(verified_links(candidates, shingles_of, match.percent))
-    return _later_occurrences(occurrences, repeated, components)
-
-
-def _lines(docs: DataFrame) -> DataFrame:
-    """(doc_key, line_no, text, item) of the lines that are not blank; `item` is a fingerprint."""
-    return (
-        docs.select(doc_key(), "text")
-        .select(KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-        .withColumn("text", F.btrim("text", F.lit(WHITE_SPACE)))
-        .where(F.col("text") != "")
-        .withColumn("item", F.xxhash64("text"))
+    links = verified_links(_candidates(texts, occurrences, match), shingles_of, match.percent)
+    later = _later_occurrences(occurrences, connected_components(links))
+    is_all = F.size("line_nos") == F.col("n_lines")
+    losses = _line_lists(later, "n_lines").select(
+        KEY, F.struct("line_nos", is_all.alias("is_all")).alias(dropped)
     )
 
+    def without_dropped(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(dropped)["line_nos"])
+        return F.array_join(F.transform(kept, lambda line_no: F.get(lines, line_no)), "\n")
+
+    # As the argument of a lambda the text is split once, not once for each line that is kept.
+    shortened = F.transform(F.array(F.split("text", "\n")), without_dropped)[0]
+    text = F.when(F.col(dropped).isNull(), F.col("text")).otherwise(shortened)
+    return attach(docs, losses).withColumn("text", text), dropped
+
+
+def _lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The trimmed lines of some texts in a row, their fingerprints, and how many each text has."""
+    lists = pc.split_pattern(texts.fill_null(""), "\n")
+    lines = pc.ascii_trim_whitespace(lists.flatten())
+    data, sizes = utf8_bytes(lines)
+    view, spans = data.data, pairwise(bounds_of(sizes).tolist())
+    items = np.array([xxhash.xxh3_64_intdigest(view[start:end]) for start, end in spans], np.uint64)
+    return lines, items.view(np.int64), lists.value_lengths().to_numpy()
+
+
+def _occurrences(texts: DataFrame) -> DataFrame:
+    """(doc_key, n_lines, line_no, item) for the lines that are not blank, known by fingerprint."""
+
+    @F.arrow_udf("array<bigint>")
+    def fingerprints(some: pa.Array) -> pa.Array:
+        lines, items, counts = _lines(some)
+        return as_lists(pa.array(items, mask=utf8_bytes(lines)[1] == 0), counts)
 
-def _candidates(lines: DataFrame, n_lines: int, repeated: DataFrame, match: LineMatch) -> DataFrame:
+    listed = texts.select(KEY, fingerprints("text").alias("items"))
+    listed = materialize(listed.withColumn("n_lines", F.size(F.array_compact("items"))))
+    return listed.select(KEY, "n_lines", F.posexplode("items").alias("line_no", "item")).dropna()
+
+
+def _candidates(texts: DataFrame, occurrences: DataFrame, match: LineMatch) -> DataFrame:
     """The distinct lines that share a band with another. Originals recur and share the most."""
-    banded, n_banded = materialize_counted(
-        shared_tokens(lines, match.bands, n_lines * match.n_bands)
+    banding = Banding.of(match.n_bands, match.band_rows)
+
+    def postings_of(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        lines, items, _ = _lines(rows["text"])
+        shingles, counts = character_shingles(lines, match.width, np.uint32)
+        bands = banding.bands((shingles, counts[counts > 0])) << _UNUSED_BAND_BITS
+        return bands.ravel(), np.repeat(items[counts > 0], match.n_bands)
+
+    banded = shared_tokens(texts, postings_of, occurrences.count() * match.n_bands)
+    banded, n_banded = materialize_counted(banded)
+    wanted = occurrences.join(broadcast_if_small(banded.select("item"), n_banded), "item", "semi")
+    wanted = materialize(wanted.groupBy("item").agg(F.min(_place()).alias("at"), F.count("*")))
+    line = F.btrim(F.get("lines", F.col("line_no")), F.lit(WHITE_SPACE))
+    found = (
+        texts.join(_line_lists(wanted.select("at.*")), KEY)
+        .withColumn("lines", F.split("text", "\n"))
+        .withColumn("line_no", F.explode("line_nos"))
+        .select(_place().alias("at"), line.alias("text"))
     )
-    texts = lines.join(broadcast_if_small(banded.select("item"), n_banded), "item", "semi")
-    centrality = F.coalesce("n_copies", F.lit(1)) + F.size("tokens")
+    centrality = F.col("n_copies") + F.size("tokens")
+    described = wanted.toDF("item", "at", "n_copies").join(banded, "item")
     return materialize(
-        texts.select("item", "text")
-        .dropDuplicates(["item"])
-        .join(banded, "item")
-        .join(repeated, "item", "left")
+        found.dropDuplicates(["at"])
+        .join(described, "at")
         .select("item", "text", F.col("tokens").alias("buckets"), centrality.alias("centrality"))
     )
 
 
-def _later_occurrences(
-    occurrences: DataFrame, repeated: DataFrame, components: DataFrame
-) -> DataFrame:
+def _later_occurrences(occurrences: DataFrame, components: DataFrame) -> DataFrame:
+    """The occurrences that are not the first of their line or of its component."""
+    repeated = occurrences.groupBy("item").count().where(F.col("count") > 1)
     own_roots = repeated.select("item").union(components.select("root"))
     classes = components.union(own_roots.withColumn("root", F.col("item")))
     classes = as_lookup(classes.groupBy("item").agg(F.min("root").alias("root")))
     contested = occurrences.join(classes, "item")
-    place = F.struct(KEY, "line_no")
-    firsts = as_lookup(contested.groupBy("root").agg(F.min(place).alias("first")))
-    later = contested.join(firsts, "root").where(place != F.col("first"))
-    return materialize(later.groupBy(KEY).agg(F.collect_list("line_no").alias("line_nos")))
+    firsts = as_lookup(contested.groupBy("root").agg(F.min(_place()).alias("first")))
+    return contested.join(firsts, "root").where(_place() != F.col("first"))
+
+
+def _place() -> Column:
+    return F.struct(KEY, "line_no")
+
+
+def _line_lists(places: DataFrame, *per_document: str) -> DataFrame:
+    """Each document's `line_nos`, marked for broadcast if there are few of them in all."""
+    lists = places.groupBy(KEY, *per_document).agg(F.collect_set("line_no").alias("line_nos"))
+    lists = materialize(lists)
+    bulk = lists.agg(F.sum(1 + F.size("line_nos") / _LINE_NUMBERS_PER_ROW)).first()[0]
+    return broadcast_if_small(lists, bulk or 0)

@@ -96,7 +96,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that came before, exactly or nearly."""
     cleaned = dedup_lines(read_table(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", "text", "n_lines", "n_dropped")
+    return cleaned.select("doc_id", "text", "n_dropped")
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,39 +10,32 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from cardiflow.functions.draws import scrambled
 from cardiflow.llm.texts import bounds_of, eight_bytes_at, run_starts, split_words, utf8_bytes
 
 Shingles = tuple[np.ndarray, np.ndarray]
 
-# The increment and the multipliers of the SplitMix64 generator.
+# Odd numbers with well-mixed bits, from the SplitMix64 generator.
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_FIRST_FACTOR = np.uint64(0xBF58476D1CE4E5B9)
-_SECOND_FACTOR = np.uint64(0x94D049BB133111EB)
+_FACTOR = np.uint64(0xBF58476D1CE4E5B9)
 
 _LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 
 
-def scrambled(values: np.ndarray) -> np.ndarray:
-    """A one-to-one mix of unsigned 64-bit values in which every bit affects every other."""
-    mixed = values ^ (values >> 30)
-    mixed *= _FIRST_FACTOR
-    mixed ^= mixed >> 27
-    mixed *= _SECOND_FACTOR
-    mixed ^= mixed >> 31
-    return mixed
-
-
 def word_shingles(texts: pa.Array, width: int) -> Shingles:
     """The shingles of `width` words of all texts in a row, and how many each text has."""
     words, counts = split_words(texts)
     return _windows(_fingerprints(words), counts, width)
 
 
-def character_shingles(texts: pa.Array, width: int) -> Shingles:
-    """The shingles of `width` lower-cased characters in a row, and how many each text has."""
+def character_shingles(texts: pa.Array, width: int, dtype: type = np.uint64) -> Shingles:
+    """The shingles of `width` lower-cased characters in a row, and how many each text has.
+
+    32-bit fingerprints are quicker to make, and enough for a sketch.
+    """
     lowered = pc.utf8_lower(texts)
     wide = str(utf8_bytes(lowered)[0], "utf-8").encode("utf-32-le")
-    code_points = np.frombuffer(wide, "<u4").astype(np.uint64)
+    code_points = np.frombuffer(wide, "<u4").astype(dtype, copy=False)
     return _windows(code_points, pc.utf8_length(lowered).to_numpy(), width)
 
 
@@ -69,14 +62,19 @@ def _windows(units: np.ndarray, counts: np.ndarray, width: int) -> Shingles:
     """Hash every run of `width` units that lies within one text."""
     if not len(units):
         return units, counts
+    step, factor = _STEP.astype(units.dtype), _FACTOR.astype(units.dtype)
     missing = np.where(counts > 0, np.maximum(width - counts, 0), 0)
     if missing.any():
-        units = np.insert(units, np.repeat(np.cumsum(counts), missing), _STEP)
+        units = np.insert(units, np.repeat(np.cumsum(counts), missing), step)
         counts = counts + missing
     ends = np.cumsum(counts)[counts > 0]
-    hashes, is_inside = units.copy(), np.ones(len(units), bool)
+    hashes, is_inside = units * factor, np.ones(len(units), bool)
     for ahead in range(1, width):
-        hashes *= _FIRST_FACTOR
         hashes[:-ahead] += units[ahead:]
+        hashes *= factor
         is_inside[ends - ahead] = False
-    return scrambled(hashes[is_inside]), np.maximum(counts - width + 1, 0)
+    half = 4 * units.itemsize
+    hashes ^= hashes >> half
+    hashes *= step
+    hashes ^= hashes >> half
+    return hashes[is_inside], np.maximum(counts - width + 1, 0)

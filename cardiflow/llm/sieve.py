@@ -18,14 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardiflow.llm.shingles import scrambled
+from cardiflow.functions.draws import scrambled
+from cardiflow.llm.rows import KEY
 from cardiflow.llm.texts import as_lists, run_starts, slices
 
-Tokenizer = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+PostingReader = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
-_SLICE_BYTES = 2**17
-_WINDOW_POSTINGS = 2**20
-_RANGE_POSTINGS = 2**20
+_SLICE_BYTES = 2**18
+_WINDOW_POSTINGS = 450_000
+_RANGE_POSTINGS = 400_000
 _MIN_RANGES = 64
 _MANY_ITEMS = np.iinfo(np.int64).min
 _PACKED = "token_range int, is_shared boolean, postings binary"
@@ -43,28 +44,24 @@ class _Postings(NamedTuple):
     def packed(self) -> bytes:
         """All first bytes, then all second bytes and so on, which the shuffle compresses well."""
         pairs = np.stack([self.tokens, self.items.view(np.uint64)], axis=1)
-        return pairs.view(np.uint8).T.tobytes()
+        return pairs.view(np.uint8).T.copy().tobytes()
 
 
-def shared_tokens(texts: DataFrame, tokens_of: Tokenizer, n_tokens: int) -> DataFrame:
+def shared_tokens(texts: DataFrame, postings_of: PostingReader, n_tokens: int) -> DataFrame:
     """(item, tokens): each item's tokens that another item holds too, if it has any.
 
     Args:
-        texts: (item bigint, text). An item may come several times, with the same text.
-        tokens_of: gives the tokens of some texts in a row, and how many each text has. Tokens are
-            unsigned 64-bit hashes. Low bytes that are always zero cost nothing.
+        texts: rows with a `doc_key` and a `text`.
+        postings_of: gives the tokens in some rows, and beside each the item that holds it. Tokens
+            are unsigned 64-bit hashes; low bytes that are always zero cost nothing. Items are
+            bigints, and one may come several times.
         n_tokens: roughly how many tokens all texts hold, which sets the number of ranges.
     """
     n_ranges = max(math.ceil(n_tokens / _RANGE_POSTINGS), _MIN_RANGES)
 
-    def postings(batches: Iterable[pa.RecordBatch]) -> Iterator[_Postings]:
-        for piece in slices(batches, _SLICE_BYTES):
-            distinct = piece.take(run_starts(piece["item"].to_numpy()))
-            tokens, counts = tokens_of(distinct["text"])
-            yield _Postings(tokens, np.repeat(distinct["item"].to_numpy(), counts))
-
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for window in _windows(postings(batches)):
+        postings = (_Postings(*postings_of(piece)) for piece in slices(batches, _SLICE_BYTES))
+        for window in _windows(postings):
             shared, summary = _sift(window)
             yield from _deal(summary, summary.tokens, n_ranges, is_shared=False)
             by_item = scrambled(shared.items.view(np.uint64))
@@ -72,8 +69,7 @@ def shared_tokens(texts: DataFrame, tokens_of: Tokenizer, n_tokens: int) -> Data
 
     # Sorted input gives a retried task the same windows, and so the same output for every range.
     return (
-        texts.select("item", "text")
-        .sortWithinPartitions("item")
+        texts.sortWithinPartitions(KEY)
         .mapInArrow(scatter, _PACKED)
         .groupBy("token_range", "is_shared")
         .applyInArrow(_gather, "item bigint, tokens array<bigint>")
