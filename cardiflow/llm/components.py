@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardiflow.operators.joins import as_lookup
+from cardiflow.llm.rows import bounded_lookup
 from cardiflow.session import materialize
 
 
@@ -19,8 +19,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     first, second = (F.col(name) for name in links.columns)
     edges = _oriented(links, first, second, F.lit(True))
-    while not edges.where("moved").isEmpty():
-        parents = as_lookup(edges.groupBy("item").agg(F.min("root")))
+    n_edges = edges.count()
+    while n_edges and not edges.where("moved").isEmpty():
+        parents = bounded_lookup(edges.groupBy("item").agg(F.min("root")), n_edges)
         known = edges.join(parents.toDF("item", "parent"), "item").join(
             parents.toDF("root", "onward"), "root", "left"
         )

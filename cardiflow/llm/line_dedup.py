@@ -5,6 +5,7 @@ by their exact Jaccard similarity, a union-find joins the links, and of each com
 first occurrence stays.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -19,15 +20,17 @@ from pyspark.sql import functions as F
 from cardiflow.llm.components import connected_components
 from cardiflow.llm.linking import verified_links
 from cardiflow.llm.minhash import Banding
-from cardiflow.llm.rows import KEY, attach, doc_key, unused_name, with_results
+from cardiflow.llm.rows import KEY, KEY_FIELD, attach, doc_key, unused_name, with_results
 from cardiflow.llm.shingles import character_shingles
 from cardiflow.llm.sieve import shared_tokens
-from cardiflow.llm.texts import WHITE_SPACE, as_lists, bounds_of, utf8_bytes
+from cardiflow.llm.texts import WHITE_SPACE, as_lists, bounds_of, slices, utf8_bytes
 from cardiflow.operators.joins import as_lookup, broadcast_if_small
 from cardiflow.session import materialize, materialize_counted
 
 _LINE_NUMBERS_PER_ROW = 16
 _UNUSED_BAND_BITS = 8
+_SLICE_BYTES = 2**20
+_LINES_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
@@ -98,12 +101,13 @@ def _lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 def _occurrences(texts: DataFrame) -> DataFrame:
     """(doc_key, n_lines, line_no, item) for the lines that are not blank, known by fingerprint."""
 
-    @F.arrow_udf("array<bigint>")
-    def fingerprints(some: pa.Array) -> pa.Array:
-        lines, items, counts = _lines(some)
-        return as_lists(pa.array(items, mask=utf8_bytes(lines)[1] == 0), counts)
+    def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in slices(batches, _SLICE_BYTES):
+            lines, items, counts = _lines(piece["text"])
+            filled = pa.array(items, mask=utf8_bytes(lines)[1] == 0)
+            yield pa.record_batch({KEY: piece[KEY], "items": as_lists(filled, counts)})
 
-    listed = texts.select(KEY, fingerprints("text").alias("items"))
+    listed = texts.mapInArrow(fingerprint, f"{KEY_FIELD}, items array<bigint>")
     listed = materialize(listed.withColumn("n_lines", F.size(F.array_compact("items"))))
     return listed.select(KEY, "n_lines", F.posexplode("items").alias("line_no", "item")).dropna()
 
@@ -112,11 +116,15 @@ def _candidates(texts: DataFrame, occurrences: DataFrame, match: LineMatch) -> D
     """The distinct lines that share a band with another. Originals recur and share the most."""
     banding = Banding.of(match.n_bands, match.band_rows)
 
+    def bands_of(lines: pa.Array) -> np.ndarray:
+        shingles, counts = character_shingles(lines, match.width, np.uint32)
+        return banding.bands((shingles, counts[counts > 0])).ravel() << _UNUSED_BAND_BITS
+
     def postings_of(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         lines, items, _ = _lines(rows["text"])
-        shingles, counts = character_shingles(lines, match.width, np.uint32)
-        bands = banding.bands((shingles, counts[counts > 0])) << _UNUSED_BAND_BITS
-        return bands.ravel(), np.repeat(items[counts > 0], match.n_bands)
+        runs = (lines.slice(at, _LINES_AT_ONCE) for at in range(0, len(lines), _LINES_AT_ONCE))
+        holders = np.repeat(items[utf8_bytes(lines)[1] > 0], match.n_bands)
+        return np.concatenate([bands_of(run) for run in runs]), holders
 
     banded = shared_tokens(texts, postings_of, occurrences.count() * match.n_bands)
     banded, n_banded = materialize_counted(banded)

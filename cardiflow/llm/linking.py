@@ -56,15 +56,17 @@ def verified_links(
             )
         )
 
-    members = materialize(_circles(candidates))
+    members, n_members = materialize_counted(_circles(candidates))
     followers = members.where(F.col("item") != F.col("leader"))
     sized = followers.groupBy("leader").agg(_n_blocks(F.col("load"), block_bytes).alias("n_blocks"))
     large, n_large = materialize_counted(sized.where(F.col("n_blocks") > 1))
     members = members.join(broadcast_if_small(large, n_large), "leader", "left")
-    links = compare(_seats_with_leader(members.fillna({"n_blocks": 1})))
+    n_seats = n_members + (large.agg(F.sum("n_blocks")).first()[0] if n_large else 0)
+    links = compare(broadcast_if_small(_seats_with_leader(members.fillna(1)), n_seats))
     if n_large:
         links = materialize(links)
-        links = links.union(compare(_seats_across_blocks(members.dropna(), links, block_bytes)))
+        seats = as_lookup(_seats_across_blocks(members.dropna(), links, block_bytes))
+        links = links.union(compare(seats))
     return links.select("item", "root")
 
 
@@ -144,8 +146,9 @@ def _link_tiles(
 def _roots(sets: Sequence[np.ndarray], percent: int) -> Sequence[int]:
     """For each set, the position of the first one that a chain of similar sets leads to."""
     if len(sets) == 2:
-        common = len(np.intersect1d(*sets, assume_unique=True))
-        return 0, int(100 * common < percent * (len(sets[0]) + len(sets[1]) - common))
+        both = np.sort(np.concatenate(sets))
+        common = np.count_nonzero(both[1:] == both[:-1])
+        return 0, int(100 * common < percent * (len(both) - common))
     sizes = np.array([len(own) for own in sets])
     common = _intersections(sets, sizes)
     is_similar = 100 * common >= percent * (sizes[:, None] + sizes - common)

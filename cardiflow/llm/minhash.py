@@ -16,6 +16,8 @@ from cardiflow.spec import SEED
 
 _EMPTY = np.uint32(2**32 - 1)
 _FIRST_LENDERS = 4
+# One half of a 32-bit shingle chooses its bin, and the other is its value there.
+_VALUE_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -39,21 +41,23 @@ class Banding:
         """A row of band hashes for each text, which must have some 32-bit shingles."""
         values, counts = shingles
         n_bins, n_texts = len(self.lenders), len(counts)
-        cells = (((values & 0xFFFF) * n_bins) >> 16) * n_texts
+        cells = ((values & 2**_VALUE_BITS - 1) * n_bins >> _VALUE_BITS) * n_texts
         cells += np.repeat(np.arange(n_texts, dtype=np.uint32), counts)
         minima = np.full(n_bins * n_texts, _EMPTY)
-        np.minimum.at(minima, cells, values >> 1)
+        np.minimum.at(minima, cells, values >> _VALUE_BITS)
         terms = self._densified(minima.reshape(n_bins, n_texts)) * self.factors
         sums = terms.reshape(self.n_bands, n_bins // self.n_bands, n_texts).sum(axis=1)
         return scrambled(sums.T)
 
     def _densified(self, minima: np.ndarray) -> np.ndarray:
         """Fill the empty bins, going on in ever longer runs with the texts that still have some."""
-        filled, texts, asked = minima.copy(), np.arange(minima.shape[1]), 0
-        while len(texts := texts[filled[:, texts].max(axis=0) == _EMPTY]):
-            own, so_far = minima.take(texts, axis=1), filled.take(texts, axis=1)
-            turns = self.lenders[asked : 2 * asked + _FIRST_LENDERS]
-            for lenders in turns:
-                so_far -= (_EMPTY - own[lenders]) * (so_far == _EMPTY)
-            filled[:, texts], asked = so_far, asked + len(turns)
-        return filled
+        filled, texts, asked = minima.T.copy(), np.arange(minima.shape[1]), 0
+        own = so_far = minima
+        while (has_gap := so_far.max(axis=0) == _EMPTY).any():
+            texts, own, so_far = (it.compress(has_gap, axis=-1) for it in (texts, own, so_far))
+            turns = np.arange(asked, min(2 * asked + _FIRST_LENDERS, len(minima)), dtype=np.uint32)
+            # With its turn in the high bits, the earliest offer is the smallest.
+            for turn in turns:
+                np.minimum(so_far, own[self.lenders[turn]] | (turn + 1) << _VALUE_BITS, out=so_far)
+            filled[texts], asked = so_far.T, asked + len(turns)
+        return filled.T

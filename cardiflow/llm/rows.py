@@ -5,6 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardiflow.operators.joins import as_lookup
+from cardiflow.session import BROADCAST_ROWS
+
 KEY = "doc_key"
 KEY_FIELD = f"{KEY} struct<doc_id: bigint, text_hash: bigint>"
 
@@ -34,6 +37,12 @@ def attach(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
     return keyed.join(results.withColumnRenamed(KEY, key), key, how).drop(key)
 
 
+def bounded_lookup(table: DataFrame, max_rows: int) -> DataFrame:
+    """As `as_lookup`, but a table that is known to be small is neither stored nor counted."""
+    is_small = max_rows <= BROADCAST_ROWS.of(table.sparkSession)
+    return F.broadcast(table) if is_small else as_lookup(table)
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of `struct` as the last columns, in place of any namesakes."""
     name = unused_name(rows, "fields")
