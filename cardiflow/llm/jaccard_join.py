@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 from cardiflow.llm.components import connected_components
 from cardiflow.llm.linking import verified_links
 from cardiflow.llm.prefixes import signatures
-from cardiflow.llm.rows import KEY, KEY_FIELD, attach, doc_key, once_each, unused_name
+from cardiflow.llm.rows import (
+    KEY,
+    KEY_FIELD,
+    attach,
+    bounded_lookup,
+    doc_key,
+    once_each,
+    unused_name,
+)
 from cardiflow.llm.shingles import as_sets, word_shingles
 from cardiflow.llm.sieve import shared_tokens
 from cardiflow.llm.texts import run_starts, slices
@@ -30,6 +38,8 @@ _SETS_PER_BATCH = 256
 # The index knows a shingle by the high 48 bits of its fingerprint, its token. Shingles that
 # collide there only add candidates. The low bits are free to carry the token's frequency level.
 _LEVEL_BITS = 16
+_INDEX = f"""{KEY_FIELD}, item bigint, n_shingles bigint,
+    centrality bigint, reach map<bigint, bigint>"""
 
 
 def near_duplicate_groups(
@@ -134,33 +144,38 @@ def _candidates(
         .withColumn("n_private", F.col("n_tokens") - F.size("tokens"))
         .where(100 * F.col("n_private") <= (100 - percent) * F.col("n_shingles"))
     )
-    buckets = materialize(_buckets(materialize(_index(linkable, percent, combine_from))))
-    centrality = F.floor(10_000 * (1 - F.col("n_private") / F.col("n_tokens")))
-    wanted = linkable.select(KEY, "item", centrality.alias("centrality"))
-    wanted = as_lookup(wanted.join(buckets, "item", "semi"))
-    return materialize(attach(docs, wanted, "inner").dropDuplicates(["item"]).join(buckets, "item"))
+    index = materialize(_index(linkable, percent, combine_from))
+    buckets, n_candidates = materialize_counted(_buckets(index))
+    wanted = index.select(KEY, "item", "centrality").join(buckets, "item", "semi")
+    found = attach(docs, bounded_lookup(wanted, n_candidates), "inner")
+    return materialize(found.dropDuplicates(["item"]).join(buckets, "item"))
 
 
 def _index(linkable: DataFrame, percent: int, combine_from: tuple[int, ...]) -> DataFrame:
-    """(item, n_shingles, reach): `reach` maps a set's signatures to its largest partner there."""
+    """Per set, `reach` maps its signatures to the size of its largest partner there.
+
+    Its `centrality` grows with the frequency of its tokens, which is highest in an original.
+    """
     first_levels = sorted(max(frequency, 2).bit_length() - 1 for frequency in combine_from)
+    signed = pa.struct({"centrality": pa.int64(), "reach": pa.map_(pa.int64(), pa.int64())})
+    kept = [KEY, "item", "n_shingles"]
 
-    def reach(tokens: np.ndarray, n_private: int, size: int) -> dict[int, int]:
+    def sign_one(tokens: np.ndarray, n_private: int, size: int) -> tuple[int, dict[int, int]]:
         values, levels = tokens >> _LEVEL_BITS, tokens & (2**_LEVEL_BITS - 1)
         order = np.lexsort((values, levels))
         arities = 1 + np.searchsorted(first_levels, levels[order], side="right")
         ordered = list(zip(values[order].tolist(), arities.tolist(), strict=True))
-        return signatures(ordered, n_private, size, percent)
+        return 1000 * (levels + 1).sum() // size, signatures(ordered, n_private, size, percent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pa.table(batch).to_batches(_SETS_PER_BATCH):
                 tokens = (own.values.to_numpy() for own in piece["tokens"])
                 sizes = piece["n_private"].to_pylist(), piece["n_shingles"].to_pylist()
-                found = pa.array(map(reach, tokens, *sizes), pa.map_(pa.int64(), pa.int64()))
-                yield piece.select(["item", "n_shingles"]).append_column("reach", found)
+                found = pa.array(map(sign_one, tokens, *sizes), signed).flatten()
+                yield pa.record_batch(piece.select(kept).columns + found, kept + signed.names)
 
-    held = linkable.select("item", "n_shingles", "n_private", F.explode("tokens").alias("token"))
+    held = linkable.select(*kept, "n_private", F.explode("tokens").alias("token"))
     frequent = (
         held.groupBy("token")
         .agg((F.length(F.bin(F.count("*"))) - 1).alias("level"))
@@ -168,9 +183,9 @@ def _index(linkable: DataFrame, percent: int, combine_from: tuple[int, ...]) ->
     )
     return (
         held.join(as_lookup(frequent), "token", "left")
-        .groupBy("item", "n_shingles", "n_private")
+        .groupBy(*kept, "n_private")
         .agg(F.collect_list(F.col("token") + F.coalesce("level", F.lit(0))).alias("tokens"))
-        .mapInArrow(sign, "item bigint, n_shingles bigint, reach map<bigint, bigint>")
+        .mapInArrow(sign, _INDEX)
     )
 
 
