@@ -29,7 +29,7 @@ from cardiflow.llm.rows import (
 )
 from cardiflow.llm.shingles import as_sets, word_shingles
 from cardiflow.llm.sieve import shared_tokens
-from cardiflow.llm.texts import run_starts, slices
+from cardiflow.llm.texts import run_starts, slices, small_batches
 from cardiflow.operators.joins import as_lookup, broadcast_if_small
 from cardiflow.session import materialize, materialize_counted
 
@@ -55,7 +55,8 @@ def near_duplicate_groups(
     Shingles that `combine_from[0]` sets hold are indexed in pairs, from `combine_from[1]` in
     triples, and so on. These frequencies, rounded down to powers of two, affect only the speed.
     """
-    groups = _groups(docs, width, percent, combine_from)
+    with small_batches(docs.sparkSession):
+        groups = _groups(docs, width, percent, combine_from)
     added = groups.select(KEY, "n_shingles", "component_id", "component_size")
     return attach(docs, as_lookup(added))
 
@@ -64,7 +65,8 @@ def drop_near_duplicates(
     docs: DataFrame, width: int = 5, percent: int = 80, combine_from: tuple[int, ...] = (16, 1024)
 ) -> DataFrame:
     """Keep one row of each group of `near_duplicate_groups`, that with the smallest `doc_id`."""
-    groups = _groups(docs, width, percent, combine_from)
+    with small_batches(docs.sparkSession):
+        groups = _groups(docs, width, percent, combine_from)
     repeats = unused_name(docs, "repeats")
     kept = groups.where(F.col(KEY) == F.col("first")).select(KEY, F.col("n_rows").alias(repeats))
     return once_each(attach(docs, as_lookup(kept), "inner"), F.col(repeats) > 1).drop(repeats)

@@ -23,7 +23,7 @@ from cardiflow.llm.minhash import Banding
 from cardiflow.llm.rows import KEY, KEY_FIELD, attach, doc_key, unused_name, with_results
 from cardiflow.llm.shingles import character_shingles
 from cardiflow.llm.sieve import shared_tokens
-from cardiflow.llm.texts import WHITE_SPACE, as_lists, bounds_of, slices, utf8_bytes
+from cardiflow.llm.texts import WHITE_SPACE, as_lists, bounds_of, slices, small_batches, utf8_bytes
 from cardiflow.operators.joins import as_lookup, broadcast_if_small
 from cardiflow.session import materialize, materialize_counted
 
@@ -69,10 +69,11 @@ def drop_repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> Data
 def _rewritten(docs: DataFrame, match: LineMatch) -> tuple[DataFrame, str]:
     """The rows with their new texts, and the name of an added column about the dropped lines."""
     texts, dropped = docs.select(doc_key(), "text"), unused_name(docs, "dropped")
-    occurrences = _occurrences(texts)
     shingles_of = partial(character_shingles, width=match.width)
-    links = verified_links(_candidates(texts, occurrences, match), shingles_of, match.percent)
-    later = _later_occurrences(occurrences, connected_components(links))
+    with small_batches(docs.sparkSession):
+        occurrences = _occurrences(texts)
+        links = verified_links(_candidates(texts, occurrences, match), shingles_of, match.percent)
+        later = _later_occurrences(occurrences, connected_components(links))
     is_all = F.size("line_nos") == F.col("n_lines")
     losses = _line_lists(later, "n_lines").select(
         KEY, F.struct("line_nos", is_all.alias("is_all")).alias(dropped)

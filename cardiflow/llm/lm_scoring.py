@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from cardiflow.llm.ppm import PpmModel
 from cardiflow.llm.rows import KEY, attach
+from cardiflow.llm.texts import small_batches
 from cardiflow.llm.unigram import UnigramModel
 from cardiflow.operators.joins import as_lookup
 from cardiflow.session import concurrently
@@ -17,11 +18,10 @@ def score_language(docs: DataFrame, training: DataFrame, order: int = 4) -> Data
     Bytes and words that training never saw have a small chance, so scores are always finite, even
     with no training rows at all. A repeated training row counts each time.
     """
-    baseline, scores = concurrently(
-        docs.sparkSession,
-        [
-            lambda: UnigramModel.fit(training).scores(docs),
-            lambda: PpmModel.fit(training, order).scores(docs),
-        ],
-    )
+    scorings = [
+        lambda: UnigramModel.fit(training).scores(docs),
+        lambda: PpmModel.fit(training, order).scores(docs),
+    ]
+    with small_batches(docs.sparkSession):
+        baseline, scores = concurrently(docs.sparkSession, scorings)
     return attach(docs, as_lookup(baseline.join(scores, KEY)))

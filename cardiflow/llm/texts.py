@@ -5,16 +5,30 @@ that results do not depend on a locale or a Unicode version.
 """
 
 from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from cardiflow.session import configured
+
 WHITE_SPACE = " \t\n\v\f\r"
 
+_SMALL_BATCHES = {
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8000000",
+}
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """For a `with` block, batch sizes that suit whole texts, unless the session has set its own."""
+    chosen = {name: spark.conf.get(name, None) or size for name, size in _SMALL_BATCHES.items()}
+    return configured(spark, chosen)
+
 
 def word_count(text: Column) -> Column:
     """The number of words; 0 for null."""

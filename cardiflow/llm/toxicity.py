@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardiflow.llm.lexicon import STEM_MARK, Folder, Lexicon, Matcher, hit_rate
 from cardiflow.llm.rows import bounded_sample, with_fields
-from cardiflow.llm.texts import slices
+from cardiflow.llm.texts import slices, small_batches
 from cardiflow.session import materialize_counted
 
 # Plain English insults, and everyday phrases in which they mean no harm. It is a starting point:
@@ -86,7 +86,8 @@ def fit_lexicon(
     n_toxic, n_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     if not n_toxic or not n_clean:
         return start
-    terms = _overused_terms(examples, n_toxic, n_clean, max_terms)
+    with small_batches(docs.sparkSession):
+        terms = _overused_terms(examples, n_toxic, n_clean, max_terms)
     extended = replace(start, weights=dict.fromkeys(terms, 0.0) | dict(start.weights))
     # Copies of a text are one piece of evidence.
     evidence = score_toxicity(examples, extended).select(
