@@ -51,6 +51,7 @@ def near_duplicate_groups(
     `percent` or more. `component_id` is the smallest `doc_id` that links lead to, null if none of
     those documents has one, and `component_size` counts their rows. A text of fewer words is one
     shingle; a null or blank text has none and links with nothing. Texts of any length count whole.
+    Every row is returned with the columns that no result replaces; repeated rows share a component.
 
     Shingles that `combine_from[0]` sets hold are indexed in pairs, from `combine_from[1]` in
     triples, and so on. These frequencies, rounded down to powers of two, affect only the speed.

@@ -2,7 +2,8 @@
 
 Lines get MinHash signatures of their character shingles. Those that agree in a band are verified
 by their exact Jaccard similarity, a union-find joins the links, and of each component only the
-first occurrence stays.
+first occurrence stays. Lines are told apart by 64-bit fingerprints, so that only candidates' texts
+are shuffled.
 """
 
 from collections.abc import Iterator
@@ -53,7 +54,8 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
     than a shingle is one shingle, and long lines count whole. Of each component the line in the
     document with the smallest `doc_id` stays, and there the earliest. Blank lines always stay.
     Every row is returned: a null text stays null, and a text that loses all its lines becomes
-    empty. A repeated row does not count as a repeat of its own lines.
+    empty. A repeated row does not count as a repeat of its own lines. A null id comes last, texts
+    that share an id are taken in a fixed order, and other columns pass through.
     """
     edited, dropped = _rewritten(docs, match)
     n_dropped = F.coalesce(F.array_size(F.col(dropped)["line_nos"]), F.lit(0))
@@ -130,7 +132,8 @@ def _candidates(texts: DataFrame, occurrences: DataFrame, match: LineMatch) -> D
     banded = shared_tokens(texts, postings_of, occurrences.count() * match.n_bands)
     banded, n_banded = materialize_counted(banded)
     wanted = occurrences.join(broadcast_if_small(banded.select("item"), n_banded), "item", "semi")
-    wanted = materialize(wanted.groupBy("item").agg(F.min(_place()).alias("at"), F.count("*")))
+    first, n_copies = F.min(_place()).alias("at"), F.count("*").alias("n_copies")
+    wanted = materialize(wanted.groupBy("item").agg(first, n_copies))
     line = F.btrim(F.get("lines", F.col("line_no")), F.lit(WHITE_SPACE))
     found = (
         texts.join(_line_lists(wanted.select("at.*")), KEY)
@@ -139,10 +142,9 @@ def _candidates(texts: DataFrame, occurrences: DataFrame, match: LineMatch) -> D
         .select(_place().alias("at"), line.alias("text"))
     )
     centrality = F.col("n_copies") + F.size("tokens")
-    described = wanted.toDF("item", "at", "n_copies").join(banded, "item")
     return materialize(
         found.dropDuplicates(["at"])
-        .join(described, "at")
+        .join(wanted.join(banded, "item"), "at")
         .select("item", "text", F.col("tokens").alias("buckets"), centrality.alias("centrality"))
     )
 

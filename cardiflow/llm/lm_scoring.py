@@ -16,7 +16,8 @@ def score_language(docs: DataFrame, training: DataFrame, order: int = 4) -> Data
     Both models read a whole text as its lower-cased words followed by an end, so `score` and
     `base_score` are log10 probabilities of the same event. A null or blank text is just the end.
     Bytes and words that training never saw have a small chance, so scores are always finite, even
-    with no training rows at all. A repeated training row counts each time.
+    with no training rows at all. A repeated training row counts each time. Every row of `docs`
+    is returned, also a repeated one or one without an id, with the columns that no result replaces.
     """
     scorings = [
         lambda: UnigramModel.fit(training).scores(docs),

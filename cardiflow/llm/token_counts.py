@@ -37,7 +37,8 @@ def count_tokens(
 
     The count is that of encoding the whole text at once, without added special tokens, truncation
     or padding. A null or empty text has no bytes and no tokens. A text that fits into one chunk is
-    counted where it is read; only the chunks of longer ones are shuffled.
+    counted where it is read; only the chunks of longer ones are shuffled. Every row is returned,
+    also a repeated one or one without an id, with the columns that no result replaces.
 
     Args:
         tokenizer_path: a `tokenizers` .json file or a SentencePiece .model file.
