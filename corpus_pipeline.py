@@ -2,6 +2,10 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables. Its
 result is written as Parquet to the shared folder and read back for the next stage.
+
+Every stage reads whole texts, takes nulls in any column and passes other columns on; a null text
+counts as blank, and an empty table gives an empty one. Repeated rows share their fate until the
+third stage keeps one of them. The mix adds `copy` and `size`, in place of any such columns.
 """
 
 from pyspark.sql import DataFrame, SparkSession
