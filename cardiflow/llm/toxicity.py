@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardiflow.llm.lexicon import STEM_MARK, Folder, Lexicon, Matcher, hit_rate
 from cardiflow.llm.rows import bounded_sample, with_fields
 from cardiflow.llm.texts import slices, small_batches
-from cardiflow.session import materialize_counted
+from cardiflow.session import materialize, materialize_counted
 
 # Plain English insults, and everyday phrases in which they mean no harm. It is a starting point:
 # other words and languages come from `fit_lexicon`.
@@ -37,7 +37,9 @@ ENGLISH_INSULTS = Lexicon(
 )
 THRESHOLD = 0.5
 
-_STEM_LENGTHS = range(4, 9)
+# The empty stem matches any word, and so counts them all.
+_STEM_LENGTHS = (0, 4, 5, 6, 7, 8)
+_ANY_WORD = STEM_MARK
 _MAX_TERM_LENGTH = 40
 _SLICE_BYTES = 2**23
 _MIN_SIGNIFICANCE = 10.83  # The likelihood-ratio statistic at p = 0.001.
@@ -72,7 +74,7 @@ def fit_lexicon(
     The words and stems that are most clearly overused in toxic texts become terms. A logistic
     regression then weighs them, and its L1 penalty drops those that others explain. Labels without
     an id, a value or a document are ignored, and of conflicting ones the toxic one holds. Unless
-    both classes occur, `start` is returned.
+    both classes have some words, `start` is returned.
 
     Args:
         max_labelled: the size of the sample of labelled documents that is learned from. It bounds
@@ -83,11 +85,12 @@ def fit_lexicon(
     known = known.agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic"))
     sample, _ = materialize_counted(bounded_sample(*materialize_counted(known), max_labelled))
     examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    n_toxic, n_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    if not n_toxic or not n_clean:
-        return start
     with small_batches(docs.sparkSession):
-        terms = _overused_terms(examples, n_toxic, n_clean, max_terms)
+        uses = materialize(_term_uses(examples))
+    totals = uses.where(F.col("term") == _ANY_WORD).first()
+    if totals is None or not totals.clean:
+        return start
+    terms = _overused_terms(uses, totals.toxic, totals.clean, max_terms)
     extended = replace(start, weights=dict.fromkeys(terms, 0.0) | dict(start.weights))
     # Copies of a text are one piece of evidence.
     evidence = score_toxicity(examples, extended).select(
@@ -114,45 +117,57 @@ def _findings(lexicon: Lexicon) -> Column:
     return read("text")
 
 
-def _overused_terms(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> list[str]:
-    """The words and stems whose share among toxic texts is highest above chance, best first."""
-    toxic, clean = F.sum("toxic"), F.sum("clean")
+def _term_uses(examples: DataFrame) -> DataFrame:
+    """For the words and stems of toxic texts, how many `toxic` and `clean` words they match."""
+    sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
+    length = F.length("word")
+    whole = F.when(length <= _MAX_TERM_LENGTH, F.col("word"))
+    stems = (
+        F.when(length >= n, F.concat(F.substring("word", 1, n), F.lit(STEM_MARK)))
+        for n in _STEM_LENGTHS
+    )
+    return (
+        examples.mapInArrow(_count_words, "word string, toxic bigint, clean bigint")
+        .groupBy("word")
+        .agg(*sums)
+        .withColumn("term", F.explode(F.array(whole, *stems)))
+        .dropna()
+        .groupBy("term")
+        .agg(*sums)
+        .where(F.col("toxic") > 0)
+    )
+
+
+def _overused_terms(uses: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> list[str]:
+    """The terms whose share of the words of toxic texts is highest above chance, best first."""
+    toxic, clean = F.col("toxic"), F.col("clean")
     significance = 2 * (
         _log_likelihood(toxic, n_toxic)
         + _log_likelihood(clean, n_clean)
         - _log_likelihood(toxic + clean, n_toxic + n_clean)
     )
     is_overused = toxic / n_toxic > _MIN_RATE_RATIO * clean / n_clean
-    best = (
-        examples.mapInArrow(_count_terms, "term string, toxic bigint, clean bigint")
-        .groupBy("term")
-        .agg(F.when(is_overused, significance).alias("significance"))
-        .where(F.col("significance") >= _MIN_SIGNIFICANCE)
-        .orderBy(F.desc("significance"), "term")
-    )
-    return [row.term for row in best.take(max_terms)]
+    best = uses.where(is_overused & (significance >= _MIN_SIGNIFICANCE))
+    return [row.term for row in best.orderBy(significance.desc(), "term").take(max_terms)]
 
 
 def _log_likelihood(n_with: Column, n_all: int) -> Column:
     return sum(n * F.log(F.greatest(n, F.lit(1)) / n_all) for n in (n_with, n_all - n_with))
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many toxic and clean texts hold each word and each beginning of a word."""
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many toxic and how many clean texts hold each folded word."""
     folder = Folder()
     for piece in slices(batches, _SLICE_BYTES):
         in_any, in_toxic = Counter(), Counter()
-        for text, is_toxic in zip(piece["text"].to_pylist(), piece["toxic"].to_pylist()):
-            words = set(folder.words(text))
-            stems = {word[:n] for n in _STEM_LENGTHS for word in words if len(word) >= n}
-            terms = [word for word in words if len(word) <= _MAX_TERM_LENGTH]
-            terms += [stem + STEM_MARK for stem in stems]
-            in_any.update(terms)
-            in_toxic.update(terms if is_toxic else ())
-        toxic = np.array([in_toxic.get(term, 0) for term in in_any], np.int64)
+        for text, is_toxic in zip(piece["text"], piece["toxic"].to_pylist(), strict=True):
+            words = set(folder.words(text.as_py()))
+            in_any.update(words)
+            in_toxic.update(words if is_toxic else ())
+        toxic = np.array([in_toxic.get(word, 0) for word in in_any], np.int64)
         clean = np.fromiter(in_any.values(), np.int64) - toxic
         names = pa.array(list(in_any), pa.string())
-        yield pa.record_batch({"term": names, "toxic": toxic, "clean": clean})
+        yield pa.record_batch({"word": names, "toxic": toxic, "clean": clean})
 
 
 def _distinct_columns(lexicon: Lexicon, evidence: pa.Table) -> dict[str, tuple[np.ndarray, ...]]:

@@ -73,8 +73,9 @@ def test_without_both_classes_nothing_is_learned(spark, labels):
     assert fit_lexicon(docs, literal_table(spark, labels, LABELS)) == ENGLISH_INSULTS
 
 
-def test_labels_without_any_evidence_leave_the_weights_alone(spark):
-    docs = documents(spark, [(1, None), (2, "")])
+@pytest.mark.parametrize("texts", [(None, ""), ("same", "same")])
+def test_labels_without_any_evidence_leave_the_weights_alone(spark, texts):
+    docs = documents(spark, enumerate(texts, 1))
     lexicon = fit_lexicon(docs, literal_table(spark, [(1, 0), (2, 1)], LABELS))
     assert lexicon.weights == ENGLISH_INSULTS.weights
     assert drop_toxic(docs, lexicon).count() == 2
