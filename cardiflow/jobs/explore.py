@@ -58,6 +58,7 @@ def explore(raw: DataFrame, report_dir: str, spec: TableSpec = HEART_EXAMS) -> D
     records = materialize(labelled.select(*kept))
     by_label = ValueCounts.of(records, spec.features, ["label"])
     continuous = by_label.only(spec.continuous)
+    categories = by_label.only(spec.categorical).table.dropna()
 
     reports: dict[str, Callable[[], DataFrame]] = {
         "kernel_densities": lambda: densities.kernel_densities(continuous),
@@ -66,8 +67,10 @@ def explore(raw: DataFrame, report_dir: str, spec: TableSpec = HEART_EXAMS) -> D
         "outliers": lambda: distributions.outlier_summary(continuous.regrouped()),
         "description": lambda: distributions.summarize(by_label.regrouped()).drop("squares"),
         "correlations": lambda: profiling.correlations(records, [*spec.continuous, "label"]),
-        "category_counts": lambda: profiling.category_counts(records, spec.categorical),
-        "class_ratio": lambda: profiling.class_shares(records),
+        "category_counts": lambda: categories.selectExpr(
+            "feature", "value AS category", "label", "n AS n_records"
+        ),
+        "class_ratio": lambda: profiling.class_shares(by_label.only(spec.features[:1]).table, "n"),
         "ranges": lambda: check_ranges(records, spec),
         "split_summary": lambda: summarize_split(holdout(records)),
         "duplicates": lambda: duplicates_by_source(records),

@@ -86,12 +86,13 @@ def sorted_value_counts(rows: DataFrame, column: str) -> DataFrame:
     return ranked.select("sort_no", column, "n_records")
 
 
-def class_shares(labelled: DataFrame) -> DataFrame:
-    """Size and percentage of each class that occurs."""
-    sizes = {name: F.count_if(F.col("label") == label) for label, name in enumerate(CLASS_NAMES)}
+def class_shares(labelled: DataFrame, weight: str | None = None) -> DataFrame:
+    """Size and percentage of each class that occurs; a row stands for `weight` records, or one."""
+    n = F.col(weight) if weight else F.lit(1)
+    sizes = (F.sum(F.when(F.col("label") == label, n)) for label in range(len(CLASS_NAMES)))
     classes = (
-        record(class_name=name, n_records=size, ratio_pct=percent(size, F.count("*")))
-        for name, size in sizes.items()
+        record(class_name=name, n_records=size, ratio_pct=percent(size, F.sum(n)))
+        for name, size in zip(CLASS_NAMES, sizes)
     )
     return labelled.agg(as_rows(classes)).where("n_records > 0")
 
