@@ -8,7 +8,8 @@ WITH RECURSIVE words AS (
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(w) - 3, 1) + 1), i -> array_to_string(w[i:i + 3], ' '))) AS shingle
+        range(1, greatest(len(w) - 3, 1) + 1),
+        lambda i: array_to_string(w[i:i + 3], ' '))) AS shingle
     FROM words WHERE len(w) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1
@@ -33,7 +34,8 @@ WITH words AS (
           UNION ALL SELECT false, doc_id, text FROM documents)
 ), shingles AS (
     SELECT DISTINCT is_item, id, unnest(list_transform(
-        range(1, greatest(len(w) - 4, 1) + 1), i -> array_to_string(w[i:i + 4], ' '))) AS shingle
+        range(1, greatest(len(w) - 4, 1) + 1),
+        lambda i: array_to_string(w[i:i + 4], ' '))) AS shingle
     FROM words WHERE len(w) > 0
 ), items AS (
     SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS n FROM shingles WHERE is_item
