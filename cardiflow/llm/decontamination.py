@@ -82,12 +82,12 @@ def _shingles(texts: DataFrame, width: int) -> DataFrame:
     """A row per position in each text, with its `shingle`, its `hash` and `n_positions`."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
     n_positions = F.greatest(F.size("words") - (width - 1), F.lit(1))
+    positions = F.when(F.size("words") > 0, F.sequence(F.lit(0), F.col("n_positions") - 1))
     window = [F.get("words", F.col("position") + ahead) for ahead in range(width)]
     return (
         texts.withColumn("words", words)
         .withColumn("n_positions", n_positions)
-        .withColumn("position", F.explode(F.sequence(F.lit(0), F.col("n_positions") - 1)))
-        .where(window[0].isNotNull())
+        .withColumn("position", F.explode(positions))
         .withColumns({"shingle": F.concat_ws(" ", *window), "hash": F.xxhash64(*window)})
         .drop("text", "words", "position")
     )
