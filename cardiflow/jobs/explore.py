@@ -49,9 +49,9 @@ def run_exploration(
 def explore(raw: DataFrame, report_dir: str, spec: TableSpec = HEART_EXAMS) -> DataFrame:
     """Write the report tables to `report_dir` and return an overview with one row per feature.
 
-    Duplicates are removed once and values are counted once; the tables that follow from those
-    two results are then written side by side. Preprocessing is tried out as well, and the run
-    fails if it loses rows, leaves gaps or does not repeat.
+    Duplicates are removed once, and values are counted and ranked once; the tables that follow
+    from those results are then written side by side. Preprocessing is tried out as well, and the
+    run fails if it loses rows, leaves gaps or does not repeat.
     """
     labelled = with_label(distinct_records(raw, spec), spec)
     kept = ["record_id", "source", "n_copies", *spec.features, "label"]
@@ -59,13 +59,15 @@ def explore(raw: DataFrame, report_dir: str, spec: TableSpec = HEART_EXAMS) -> D
     by_label = ValueCounts.of(records, spec.features, ["label"])
     continuous = by_label.only(spec.continuous)
     categories = by_label.only(spec.categorical).table.dropna()
+    summary = materialize(distributions.summarize(by_label.with_pooled()).drop("squares"))
+    overall = summary.where("label IS NULL").drop("label")
 
     reports: dict[str, Callable[[], DataFrame]] = {
-        "kernel_densities": lambda: densities.kernel_densities(continuous),
-        "box_plots": lambda: distributions.box_plots(continuous),
+        "kernel_densities": lambda: densities.kernel_densities(continuous, summary=summary),
+        "box_plots": lambda: distributions.box_plots(continuous, summary),
         "histograms": lambda: densities.histograms(continuous),
-        "outliers": lambda: distributions.outlier_summary(continuous.regrouped()),
-        "description": lambda: distributions.summarize(by_label.regrouped()).drop("squares"),
+        "outliers": lambda: distributions.outlier_summary(continuous.regrouped(), overall),
+        "description": lambda: overall,
         "correlations": lambda: profiling.correlations(records, [*spec.continuous, "label"]),
         "category_counts": lambda: categories.selectExpr(
             "feature", "value AS category", "label", "n AS n_records"

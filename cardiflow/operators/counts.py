@@ -78,6 +78,11 @@ class ValueCounts:
         table = sum_counts(self.table.withColumns(groups), list(groups))
         return replace(self, table=table, by=tuple(groups))._with_every_feature()
 
+    def with_pooled(self) -> "ValueCounts":
+        """These counts, and their sums over all groups as a further group whose keys are null."""
+        pooled = self.regrouped().table
+        return replace(self, table=self.table.unionByName(pooled, allowMissingColumns=True))
+
     def beside(self, figures: DataFrame) -> DataFrame:
         """The counts, each with the one row that `figures` has for its distribution."""
         if not self.by:

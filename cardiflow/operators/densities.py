@@ -34,8 +34,10 @@ def histograms(counts: ValueCounts, n_bins: int = 50) -> DataFrame:
     )
 
 
-def kernel_densities(counts: ValueCounts, n_points: int = 200) -> DataFrame:
-    """Gaussian kernel densities with Scott's bandwidth.
+def kernel_densities(
+    counts: ValueCounts, n_points: int = 200, summary: DataFrame | None = None
+) -> DataFrame:
+    """Gaussian kernel densities with Scott's bandwidth, taken from `summary` if one is at hand.
 
     Values within 1/256 of a bandwidth are merged at their mean, and each such bin is spread only
     over the grid points that its kernel reaches. Every density is then within 0.3% of the exact
@@ -44,7 +46,8 @@ def kernel_densities(counts: ValueCounts, n_points: int = 200) -> DataFrame:
     n, value, center, bandwidth = map(F.col, ("n", "value", "center", "bandwidth"))
     origin, step, n_values = map(F.col, ("origin", "step", "n_values"))
     curve = [*counts.keys, "n_values", "bandwidth"]
-    bandwidths = summarize(counts).withColumn("bandwidth", F.col("std") * n_values**-0.2)
+    summary = summarize(counts) if summary is None else summary
+    bandwidths = summary.withColumn("bandwidth", F.col("std") * n_values**-0.2)
     bins = (
         counts.beside(bandwidths.where(bandwidth > 0).select(*curve))
         .where(value.isNotNull())

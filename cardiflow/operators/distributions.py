@@ -79,13 +79,14 @@ def is_outlier() -> Column:
     return ~F.col("value").between(F.col("lower_bound") - SLACK, F.col("upper_bound") + SLACK)
 
 
-def fence(counts: ValueCounts) -> DataFrame:
-    """Apply the 1.5 * IQR rule to each distribution.
+def fence(counts: ValueCounts, summary: DataFrame | None = None) -> DataFrame:
+    """Apply the 1.5 * IQR rule to each distribution; a `summary` at hand spares ranking them.
 
     Gives n_values, the quartiles, iqr, both bounds, outlier_count, outlier_ratio_pct (of all
     records, with or without a value) and the whiskers, the most extreme values inside the bounds.
     """
-    fences = with_fences(summarize(counts).select(*counts.keys, "n_values", *QUARTILES))
+    summary = summarize(counts) if summary is None else summary
+    fences = with_fences(summary.select(*counts.keys, "n_values", *QUARTILES))
     outside = is_outlier()
     n_outside = F.sum(F.when(outside, F.col("n")).otherwise(0))
     inside = F.when(~outside, F.col("value"))
@@ -102,10 +103,11 @@ def fence(counts: ValueCounts) -> DataFrame:
     )
 
 
-def outlier_summary(counts: ValueCounts) -> DataFrame:
+def outlier_summary(counts: ValueCounts, summary: DataFrame | None = None) -> DataFrame:
     """Quartiles, fences and the number and percentage of outliers of each distribution."""
     fences = ["q1", "q3", "iqr", "lower_bound", "upper_bound"]
-    return fence(counts).select(*counts.keys, *fences, "outlier_count", "outlier_ratio_pct")
+    outliers = ["outlier_count", "outlier_ratio_pct"]
+    return fence(counts, summary).select(*counts.keys, *fences, *outliers)
 
 
 def outlying_values(rows: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
@@ -119,10 +121,13 @@ def outlying_values(rows: DataFrame, features: Sequence[str], keep: Sequence[str
     )
 
 
-def box_plots(counts_by_label: ValueCounts) -> DataFrame:
-    """Box-plot figures of each feature for each class and for the cohort 'All'."""
-    cohorts = F.explode(F.array(class_name(F.col("label")), F.lit("All")))
-    boxes = fence(counts_by_label.regrouped(cohort=cohorts)).where("n_values > 0")
+def box_plots(counts_by_label: ValueCounts, summary: DataFrame | None = None) -> DataFrame:
+    """Box-plot figures of each feature for each class and for the cohort 'All'.
+
+    A `summary` is that of the counts `with_pooled`.
+    """
+    cohort = F.when(F.isnull("label"), "All").otherwise(class_name(F.col("label"))).alias("cohort")
+    boxes = fence(counts_by_label.with_pooled(), summary).where("n_values > 0")
     return boxes.withColumnRenamed("outlier_count", "n_fliers").select(
-        "feature", "cohort", "n_values", *QUARTILES, "whisker_low", "whisker_high", "n_fliers"
+        "feature", cohort, "n_values", *QUARTILES, "whisker_low", "whisker_high", "n_fliers"
     )
