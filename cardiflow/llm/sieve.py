@@ -6,6 +6,9 @@ the shared ones become rows.
 
 No token can overload a range. A token that repeats within a task's window is known to be shared
 already: its holders are dealt out by item, and the range gets one marker in their place.
+
+A corpus can need more ranges than a window has postings to fill. The postings then travel in two
+hops, first to wide ranges that are each split into lanes, so that they stay packed on both.
 """
 
 import math
@@ -28,6 +31,7 @@ _SLICE_BYTES = 2**18
 _WINDOW_POSTINGS = 450_000
 _RANGE_POSTINGS = 400_000
 _MIN_RANGES = 64
+_MAX_FAN_OUT = 2**15
 _MANY_ITEMS = np.iinfo(np.int64).min
 _PACKED = "token_range int, is_shared boolean, postings binary"
 
@@ -58,20 +62,29 @@ def shared_tokens(texts: DataFrame, postings_of: PostingReader, n_tokens: int) -
         n_tokens: roughly how many tokens all texts hold, which sets the number of ranges.
     """
     n_ranges = max(math.ceil(n_tokens / _RANGE_POSTINGS), _MIN_RANGES)
+    n_lanes = math.isqrt(n_ranges) if n_ranges > _MAX_FAN_OUT else 1
+    fan_out = math.ceil(n_ranges / n_lanes)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         postings = (_Postings(*postings_of(piece)) for piece in slices(batches, _SLICE_BYTES))
         for window in _windows(postings):
             shared, summary = _sift(window)
-            yield from _deal(summary, summary.tokens, n_ranges, is_shared=False)
-            by_item = scrambled(shared.items.view(np.uint64))
-            yield from _deal(shared, by_item, n_ranges, is_shared=True)
+            lane = int(summary.tokens.sum() >> 32) % n_lanes
+            yield from _deal(summary, fan_out, is_shared=False, lane=lane)
+            yield from _deal(shared, fan_out, is_shared=True, lane=lane)
+
+    def relay(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        for window in _arrivals(batches):
+            yield from _deal(window, n_ranges, is_shared=key[1].as_py())
 
     # Sorted input gives a retried task the same windows, and so the same output for every range.
+    packed = texts.sortWithinPartitions(KEY).mapInArrow(scatter, _PACKED)
+    if n_lanes > 1:
+        packed = packed.groupBy("token_range", "is_shared").applyInArrow(relay, _PACKED)
     return (
-        texts.sortWithinPartitions(KEY)
-        .mapInArrow(scatter, _PACKED)
-        .groupBy("token_range", "is_shared")
+        packed.groupBy("token_range", "is_shared")
         .applyInArrow(_gather, "item bigint, tokens array<bigint>")
         .groupBy("item")
         .agg(F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("tokens"))
@@ -83,9 +96,8 @@ def _gather(
 ) -> Iterator[pa.RecordBatch]:
     """Stream through one range, remembering no more than one posting of each token."""
     is_shared = key[1].as_py()
-    arrivals = (_unpacked(blob.as_py()) for batch in batches for blob in batch["postings"])
     seen: list[_Postings] = []
-    for window in _windows(arrivals):
+    for window in _arrivals(batches):
         if is_shared:
             yield _by_item(window)
         else:
@@ -106,9 +118,11 @@ def _sift(postings: _Postings) -> tuple[_Postings, _Postings]:
 
 
 def _deal(
-    postings: _Postings, hashes: np.ndarray, n_ranges: int, is_shared: bool
+    postings: _Postings, n_ranges: int, is_shared: bool, lane: int = 0
 ) -> Iterator[pa.RecordBatch]:
-    ranges = ((hashes >> 32) * np.uint64(n_ranges) >> 32).astype(np.int32)
+    """Pack postings for a lane's ranges: by item if they are known to be shared, else by token."""
+    hashes = scrambled(postings.items.view(np.uint64)) if is_shared else postings.tokens
+    ranges = ((hashes >> 32) * np.uint64(n_ranges) >> 32).astype(np.int32) + lane * n_ranges
     order = np.argsort(ranges, kind="stable")
     ordered, starts = postings.take(order), run_starts(ranges[order])
     blobs = [ordered.take(slice(*span)).packed() for span in pairwise([*starts, len(order)])]
@@ -129,6 +143,10 @@ def _by_item(postings: _Postings) -> pa.RecordBatch:
     return pa.record_batch({"item": items[starts], "tokens": lists})
 
 
+def _arrivals(batches: Iterable[pa.RecordBatch]) -> Iterator[_Postings]:
+    return _windows(_unpacked(blob.as_py()) for batch in batches for blob in batch["postings"])
+
+
 def _windows(parts: Iterable[_Postings]) -> Iterator[_Postings]:
     held, n_held = [], 0
     for part in parts:
