@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardiflow.llm.components import connected_components
-from cardiflow.llm.linking import verified_links
+from cardiflow.llm.linking import similar_weights, verified_links
 from cardiflow.llm.prefixes import signatures
 from cardiflow.llm.rows import (
     KEY,
@@ -33,6 +33,7 @@ from cardiflow.llm.texts import run_starts, slices, small_batches
 from cardiflow.operators.joins import as_lookup, broadcast_if_small
 from cardiflow.session import materialize, materialize_counted
 
+_RESULTS = ("n_shingles", "component_id", "component_size")
 _SLICE_BYTES = 2**18
 _SETS_PER_BATCH = 256
 # The index knows a shingle by the high 48 bits of its fingerprint, its token. Shingles that
@@ -58,8 +59,30 @@ def near_duplicate_groups(
     """
     with small_batches(docs.sparkSession):
         groups = _groups(docs, width, percent, combine_from)
-    added = groups.select(KEY, "n_shingles", "component_id", "component_size")
-    return attach(docs, as_lookup(added))
+    return attach(docs, as_lookup(groups.select(KEY, *_RESULTS)))
+
+
+def count_links(
+    docs: DataFrame, width: int = 5, percent: int = 80, combine_from: tuple[int, ...] = (16, 1024)
+) -> DataFrame:
+    """As `near_duplicate_groups`, adding `n_links`: how many other rows each row links with.
+
+    The count is exact, and no pair becomes a row. Equal sets are compared as one, but the work
+    grows with the square of a component's different sets, which finding the component avoids.
+    """
+    with small_batches(docs.sparkSession):
+        groups = materialize(_groups(docs, width, percent, combine_from))
+        sets = (
+            groups.where((F.col("component_size") > 1) & (F.col("n_shingles") > 0))
+            .groupBy(F.col("root").alias("leader"), "item")
+            .agg(F.min(KEY).alias(KEY), F.sum("n_rows").alias("weight"))
+        )
+        members = attach(docs.select("doc_id", "text"), as_lookup(sets), "inner")
+        members = materialize(members.drop("doc_id").dropDuplicates(["item"]))
+        similar = similar_weights(members, partial(word_shingles, width=width), percent)
+        counted = groups.join(as_lookup(similar), "item", "left")
+    n_links = F.coalesce(F.col("weight") - 1, F.lit(0)).alias("n_links")
+    return attach(docs, as_lookup(counted.select(KEY, *_RESULTS, n_links)))
 
 
 def drop_near_duplicates(
@@ -68,9 +91,12 @@ def drop_near_duplicates(
     """Keep one row of each group of `near_duplicate_groups`, that with the smallest `doc_id`."""
     with small_batches(docs.sparkSession):
         groups = _groups(docs, width, percent, combine_from)
-    repeats = unused_name(docs, "repeats")
-    kept = groups.where(F.col(KEY) == F.col("first")).select(KEY, F.col("n_rows").alias(repeats))
-    return once_each(attach(docs, as_lookup(kept), "inner"), F.col(repeats) > 1).drop(repeats)
+    # Documents without a copy need no verdict, so the lookup grows only with the copies.
+    is_first = unused_name(docs, "is_first")
+    contested = groups.where((F.col(KEY) != F.col("first")) | (F.col("n_rows") > 1))
+    verdicts = contested.select(KEY, (F.col(KEY) == F.col("first")).alias(is_first))
+    kept = attach(docs, as_lookup(verdicts)).where(~F.col(is_first).eqNullSafe(False))
+    return once_each(kept, F.col(is_first).isNotNull()).drop(is_first)
 
 
 def _groups(docs: DataFrame, width: int, percent: int, combine_from: tuple[int, ...]) -> DataFrame:
@@ -91,7 +117,8 @@ def _groups(docs: DataFrame, width: int, percent: int, combine_from: tuple[int,
         .agg(F.count("*").alias("n_rows"))
         .join(sets.select("digest", "item"), "digest")
         .join(as_lookup(connected_components(links)), "item", "left")
-        .select(KEY, "doc_id", "n_shingles", "n_rows", F.coalesce("root", "item").alias("root"))
+        .withColumn("root", F.coalesce("root", "item"))
+        .drop("digest")
     )
     components = members.groupBy("root").agg(
         F.min("doc_id").alias("component_id"),

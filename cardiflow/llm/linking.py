@@ -70,12 +70,41 @@ def verified_links(
     return links.select("item", "root")
 
 
+def similar_weights(
+    members: DataFrame, shingles_of: Callable[[pa.Array], Shingles], percent: int
+) -> DataFrame:
+    """(item, weight): the summed weights of the similar members of its group, itself included.
+
+    `members` are materialised rows of (leader, item, weight, text), grouped by `leader`. Any two
+    of a group meet in exactly one tile of two blocks, and only sums leave a tile.
+    """
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tiles = _tiles(batches, shingles_of, "item", "block", "partner", "weight")
+        for _, items, blocks, partners, weights, sets in tiles:
+            is_counted = _similarities(sets, percent) & np.equal.outer(partners, blocks)
+            yield pa.record_batch({"item": list(items), "weight": is_counted @ np.array(weights)})
+
+    n_blocks = _n_blocks(_load(), BLOCK_BYTES.of(members.sparkSession)).alias("n_blocks")
+    tile = F.least("block", "partner") * F.col("n_blocks") + F.greatest("block", "partner")
+    return (
+        members.join(as_lookup(members.groupBy("leader").agg(n_blocks)), "leader")
+        .withColumn("block", _block("n_blocks"))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .withColumn("tile", tile)
+        .repartition("leader", "tile")
+        .sortWithinPartitions("leader", "tile")
+        .mapInArrow(weigh, "item bigint, weight bigint")
+        .groupBy("item")
+        .agg(F.sum("weight").alias("weight"))
+    )
+
+
 def _circles(candidates: DataFrame) -> DataFrame:
     """(leader, item, load) for each circle's members, the leader among them."""
     centrality = F.least(F.col("centrality").cast("bigint"), F.lit(_MAX_CENTRALITY))
     standing = F.shiftleft(centrality, 48) + F.shiftrightunsigned(F.xxhash64("text"), 16)
-    load = F.greatest(F.octet_length("text"), F.lit(_MIN_TEXT_BYTES))
-    entries = candidates.select("item", "buckets", standing.alias("standing"), load.alias("load"))
+    entries = candidates.select("item", "buckets", standing.alias("standing"), _load())
     entries = entries.withColumn("bucket", F.explode("buckets"))
     leaders = (
         entries.groupBy("bucket")
@@ -86,6 +115,10 @@ def _circles(candidates: DataFrame) -> DataFrame:
     return entries.join(as_lookup(leaders), "bucket").select("leader", "item", "load").distinct()
 
 
+def _load() -> Column:
+    return F.greatest(F.octet_length("text"), F.lit(_MIN_TEXT_BYTES)).alias("load")
+
+
 def _n_blocks(load: Column, block_bytes: int) -> Column:
     return F.least(F.ceil(F.sum(load) / block_bytes), F.count(load))
 
@@ -122,19 +155,28 @@ def _seats_across_blocks(members: DataFrame, links: DataFrame, block_bytes: int)
     )
 
 
-def _link_tiles(
-    batches: Iterator[pa.RecordBatch], shingles_of: Callable[[pa.Array], Shingles], percent: int
-) -> Iterator[pa.RecordBatch]:
-    """Link each member of a tile to the first one that it is connected to there."""
+def _tiles(
+    batches: Iterator[pa.RecordBatch], shingles_of: Callable[[pa.Array], Shingles], *columns: str
+) -> Iterator[tuple]:
+    """Per tile of sorted seats: its leader, the values of each of `columns`, and the sets."""
 
     def seats() -> Iterator[tuple]:
         for piece in slices(batches, _SLICE_BYTES):
-            ids = (piece[name].to_numpy().tolist() for name in ("leader", "tile", "item"))
+            ids = (piece[name].to_numpy().tolist() for name in ("leader", "tile", *columns))
             yield from zip(*ids, as_sets(shingles_of(piece["text"])), strict=True)
 
+    for (leader, _), tile in groupby(seats(), key=lambda seat: seat[:2]):
+        _, _, *values = zip(*tile, strict=True)
+        yield leader, *values
+
+
+def _link_tiles(
+    batches: Iterator[pa.RecordBatch], shingles_of: Callable[[pa.Array], Shingles], percent: int
+) -> Iterator[pa.RecordBatch]:
+    """Link each member of a tile to the first one that it is connected to there."""
+
     def links() -> Iterator[tuple[int, int, int]]:
-        for (leader, _), tile in groupby(seats(), key=lambda seat: seat[:2]):
-            _, _, items, sets = zip(*tile, strict=True)
+        for leader, items, sets in _tiles(batches, shingles_of, "item"):
             for item, root in zip(items, _roots(sets, percent), strict=True):
                 if item != items[root]:
                     yield leader, item, items[root]
@@ -149,9 +191,7 @@ def _roots(sets: Sequence[np.ndarray], percent: int) -> Sequence[int]:
         both = np.sort(np.concatenate(sets))
         common = np.count_nonzero(both[1:] == both[:-1])
         return 0, int(100 * common < percent * (len(both) - common))
-    sizes = np.array([len(own) for own in sets])
-    common = _intersections(sets, sizes)
-    is_similar = 100 * common >= percent * (sizes[:, None] + sizes - common)
+    is_similar = _similarities(sets, percent)
     roots = np.full(len(sets), -1)
     for first in range(len(sets)):
         reached = [first] if roots[first] < 0 else []
@@ -161,6 +201,14 @@ def _roots(sets: Sequence[np.ndarray], percent: int) -> Sequence[int]:
     return roots.tolist()
 
 
+def _similarities(sets: Sequence[np.ndarray], percent: int) -> np.ndarray:
+    """Whether each two sets are similar; a set is similar to itself."""
+    sizes = np.array([len(own) for own in sets])
+    common = _intersections(sets, sizes)
+    np.fill_diagonal(common, sizes)
+    return 100 * common >= percent * (sizes[:, None] + sizes - common)
+
+
 def _intersections(sets: Sequence[np.ndarray], sizes: np.ndarray) -> np.ndarray:
     """How many shingles each two different sets share, as a product of 0/1 matrices."""
     shingles = np.concatenate(sets)

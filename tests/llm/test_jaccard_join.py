@@ -5,12 +5,13 @@ from collections import Counter
 
 import pytest
 
-from cardiflow.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from cardiflow.llm.jaccard_join import count_links, drop_near_duplicates, near_duplicate_groups
 from cardiflow.llm.linking import BLOCK_BYTES
 from cardiflow.session import configured
 from tests.llm.support import (
     documents,
     edited,
+    is_similar,
     prose,
     shingle_set,
     similarity_components,
@@ -48,6 +49,20 @@ def test_components_match_brute_force(spark, width, percent, combine_from, block
     assert sorted(rows) == [(n, len(sets[n]), root, sizes[root]) for n, root in roots.items()]
 
 
+@pytest.mark.parametrize("block_bytes", [2**20, 2**14])
+def test_link_counts_match_brute_force(spark, block_bytes):
+    rows = list(enumerate(corpus()))
+    rows += [rows[0], (None, rows[1][1]), (2, "the same id"), (900, ""), *[(901, None)] * 2]
+    sets = {text: shingle_set(words(text), 5) for _, text in rows}
+    expected = [
+        (doc_id, text, max(sum(is_similar(sets[text], sets[it], 80) for _, it in rows) - 1, 0))
+        for doc_id, text in rows
+    ]
+    with configured(spark, {BLOCK_BYTES.setting: str(block_bytes)}):
+        found = count_links(with_clashes(documents(spark, rows)))
+    assert unordered(found.select("doc_id", "text", "n_links").collect()) == unordered(expected)
+
+
 def test_odd_rows(spark, tight_limits):
     long = prose("long", 60_000)
     expected = [
@@ -66,3 +81,4 @@ def test_odd_rows(spark, tight_limits):
 
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
+    assert count_links(documents(spark, [])).isEmpty()
