@@ -8,6 +8,8 @@ counts as blank, and an empty table gives an empty one. Repeated rows share thei
 third stage keeps one of them. The mix adds `copy` and `size`, in place of any such columns.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from cardiflow.llm.line_dedup import drop_repeated_lines
 from cardiflow.llm.mixing import mix_sources
 from cardiflow.llm.queries import SOURCE_WEIGHTS, training_labels
 from cardiflow.llm.toxicity import drop_toxic, fit_lexicon
-from cardiflow.session import new_folder
+from cardiflow.session import build_session, new_folder
 from cardiflow.sources.sinks import write_table
 from cardiflow.sources.tables import read_table
 
@@ -68,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 def _recounted(docs: DataFrame) -> DataFrame:
     """Bring `n_chars` up to date after texts were shortened."""
     return docs.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("data_dir", help="a folder with the tables documents, labels and benchmark")
+    parser.add_argument("output_dir")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data_dir, options.output_dir).show()

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cardiflow.llm import queries, statements
+from cardiflow.llm.__main__ import main
 from tests.llm.support import words
 from tests.llm.test_neighbours import true_neighbours
 from tests.llm.test_token_counts import tokenizer_path, whole_count
@@ -93,3 +94,11 @@ def test_no_line_is_left_twice(spark, corpus_dir):
     lines = [line for row in cleaned.values() for line in row.text.split("\n") if line.strip()]
     assert cleaned.keys() == sample(corpus_dir, "documents", "doc_id", "text").keys()
     assert len(lines) == len(set(lines))
+
+
+def test_the_command_line_writes_a_result_and_its_archives(spark, data_dir, tmp_path):
+    main(["archived_pages", data_dir, str(tmp_path)])
+    written = sample(str(tmp_path), "archived_pages", "page_id", "payload_bytes")
+    pages = sample(data_dir, "pages", "page_id", "html")
+    assert written == {page_id: len(html.encode()) for page_id, html in pages.items()}
+    assert any((tmp_path / "archives").glob("*.warc.gz"))
