@@ -10,7 +10,7 @@ from cardiflow.operators.joins import as_lookup
 from cardiflow.session import concurrently
 
 
-def score_language(docs: DataFrame, training: DataFrame, order: int = 4) -> DataFrame:
+def score_language(docs: DataFrame, training: DataFrame, order: int = 5) -> DataFrame:
     """Learn from all of `training`, then add the scores of `PpmModel` and `UnigramModel` to `docs`.
 
     Both models read a whole text as its lower-cased words followed by an end, so `score` and

@@ -45,7 +45,7 @@ class PpmModel:
     order: int
 
     @classmethod
-    def fit(cls, docs: DataFrame, order: int = 4) -> "PpmModel":
+    def fit(cls, docs: DataFrame, order: int = 5) -> "PpmModel":
         """Count every n-gram of every row. Without rows, all bytes are equally likely."""
         if not _TRUNK_ORDER < order <= _MAX_ORDER:
             raise ValueError(f"order must be from {_TRUNK_ORDER + 1} to {_MAX_ORDER}")

@@ -59,6 +59,13 @@ def test_language_scores_cover_every_token_and_learn_from_four_folds(spark, corp
     assert np.median([row.bits_per_byte for row in scores.values() if row.held_out]) < 2.5
 
 
+def test_the_language_model_beats_word_frequencies_on_held_out_texts(spark, data_dir):
+    scores = queries.language_model_scores(spark, str(Path(data_dir).with_name("sf0.1")))
+    held_out = scores.where("held_out").toPandas()
+    assert held_out["score"].sum() > held_out["base_score"].sum()
+    assert (held_out["score"] > held_out["base_score"]).mean() > 0.8
+
+
 def test_token_counts_equal_the_tokenizer(spark, corpus_dir):
     count = whole_count(tokenizer_path(queries.TOKENIZER_FILE))
     expected = {n: count(t) for n, t in sample(corpus_dir, "documents", "doc_id", "text").items()}
