@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardiflow.functions.structs import record
 from cardiflow.llm.encoders import Encoder, Encoding, load_encoder
 from cardiflow.llm.rows import KEY, KEY_FIELD, attach, doc_key, unused_name, with_results
 from cardiflow.llm.texts import slices
@@ -57,15 +58,17 @@ def count_tokens(
     is_long = n_bytes > chunk_chars
     long_texts = docs.where(is_long).select(doc_key(), "text")
     counted = _count_long(long_texts, encoder, chunk_chars, overlap)
-    spliced = unused_name(docs, "spliced")
+    whole, spliced = unused_name(docs, "whole"), unused_name(docs, "spliced")
     counted = counted.select(KEY, F.struct("n_tokens", "n_chunks").alias(spliced))
+    # Measured below the join, a text need not cross it unless the caller keeps that column.
     in_one_chunk = count_whole(F.when(~is_long, F.col("text")))
+    measured = docs.withColumn(whole, record(n_bytes=n_bytes, n_tokens=in_one_chunk))
     results = {
-        "n_bytes": n_bytes,
-        "n_tokens": F.coalesce(F.col(spliced)["n_tokens"], in_one_chunk),
+        "n_bytes": F.col(whole)["n_bytes"],
+        "n_tokens": F.coalesce(F.col(spliced)["n_tokens"], F.col(whole)["n_tokens"]),
         "n_chunks": F.coalesce(F.col(spliced)["n_chunks"], F.lit(1)),
     }
-    return with_results(attach(docs, as_lookup(counted)), results).drop(spliced)
+    return with_results(attach(measured, as_lookup(counted)), results).drop(whole, spliced)
 
 
 def _count_long(texts: DataFrame, encoder: Encoder, chunk_chars: int, overlap: int) -> DataFrame:

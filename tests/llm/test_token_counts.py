@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from cardiflow.llm.token_counts import count_tokens
+from cardiflow.session import materialize
 from tests.llm.support import documents, prose, with_clashes
 
 # Scraps that tokenizers treat specially, to be strung together at random.
@@ -50,6 +52,16 @@ def test_counts_equal_those_of_whole_texts(spark, name):
     assert 1 < n_chunks[203] < 30
 
 
+def test_only_counts_cross_the_join_when_nothing_is_broadcast(spark, tight_limits, capsys):
+    texts, path = [prose(0, 5), prose(1, 300)], tokenizer_path("word_bpe_49k.json")
+    docs = materialize(documents(spark, enumerate(texts)))
+    counted = count_tokens(docs, path, chunk_chars=200, overlap=80).select("doc_id", "n_tokens")
+    counted.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+    assert sorted(counted.collect()) == list(enumerate(map(whole_count(path), texts)))
+
+
 def test_an_empty_table_and_wrong_settings(spark):
     docs, path = documents(spark, []), tokenizer_path("word_bpe_49k.json")
     assert count_tokens(docs, path).isEmpty()
