@@ -1,6 +1,6 @@
 """Scoring texts for toxicity with a weighted lexicon, and learning that lexicon from labels."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import replace
 
@@ -9,10 +9,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardiflow.llm.examples import weighted_examples
 from cardiflow.llm.lexicon import STEM_MARK, Folder, Lexicon, Matcher, hit_rate
-from cardiflow.llm.rows import bounded_sample, with_fields
+from cardiflow.llm.rows import with_fields
 from cardiflow.llm.texts import slices, small_batches
-from cardiflow.session import materialize, materialize_counted
+from cardiflow.session import materialize
 
 # Plain English insults, and everyday phrases in which they mean no harm. It is a starting point:
 # other words and languages come from `fit_lexicon`.
@@ -67,41 +68,38 @@ def fit_lexicon(
     labels: DataFrame,
     start: Lexicon = ENGLISH_INSULTS,
     max_labelled: int = 200_000,
-    max_terms: int = 5_000,
 ) -> Lexicon:
     """Extend and reweigh `start` so that it predicts `labels` (doc_id, toxic).
 
-    The words and stems that are most clearly overused in toxic texts become terms. A logistic
-    regression then weighs them, and its L1 penalty drops those that others explain. Labels without
-    an id, a value or a document are ignored, and of conflicting ones the toxic one holds. Unless
-    both classes have some words, `start` is returned.
+    All words and stems that are clearly overused in toxic texts become terms. A logistic
+    regression then weighs them, and its L1 penalty drops those that others explain. In both steps
+    the copies and near copies of a text are one piece of evidence. Labels without an id, a value or
+    a document are ignored, and of conflicting ones the toxic one holds. Unless both classes have
+    some words, `start` is returned.
 
     Args:
-        max_labelled: the size of the sample of labelled documents that is learned from. It bounds
-            what is broadcast and what the regression gathers.
-        max_terms: how many new terms the regression may choose from.
+        max_labelled: the size of the sample of distinct labelled texts that is learned from. It
+            bounds what is broadcast and what the regression gathers.
     """
-    known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id")
-    known = known.agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic"))
-    sample, _ = materialize_counted(bounded_sample(*materialize_counted(known), max_labelled))
-    examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     with small_batches(docs.sparkSession):
+        examples = weighted_examples(docs, labels, max_labelled)
         uses = materialize(_term_uses(examples))
     totals = uses.where(F.col("term") == _ANY_WORD).first()
     if totals is None or not totals.clean:
         return start
-    terms = _overused_terms(uses, totals.toxic, totals.clean, max_terms)
+    terms = _overused_terms(uses, totals.toxic, totals.clean)
     extended = replace(start, weights=dict.fromkeys(terms, 0.0) | dict(start.weights))
-    # Copies of a text are one piece of evidence.
     evidence = score_toxicity(examples, extended).select(
         F.xxhash64("text").alias("text_hash"),
         "toxic",
+        "weight",
         "n_words",
         F.map_keys("hits").alias("terms"),
         F.map_values("hits").alias("counts"),
     )
-    evidence = bounded_sample(*materialize_counted(evidence.distinct()), max_labelled)
-    return _reweighed(extended, evidence.drop("text_hash").toArrow())
+    with small_batches(docs.sparkSession):
+        gathered = evidence.toArrow().sort_by([("text_hash", "ascending"), ("toxic", "ascending")])
+    return _reweighed(extended, gathered)
 
 
 def _findings(lexicon: Lexicon) -> Column:
@@ -127,7 +125,7 @@ def _term_uses(examples: DataFrame) -> DataFrame:
         for n in _STEM_LENGTHS
     )
     return (
-        examples.mapInArrow(_count_words, "word string, toxic bigint, clean bigint")
+        examples.mapInArrow(_count_words, "word string, toxic double, clean double")
         .groupBy("word")
         .agg(*sums)
         .withColumn("term", F.explode(F.array(whole, *stems)))
@@ -138,8 +136,8 @@ def _term_uses(examples: DataFrame) -> DataFrame:
     )
 
 
-def _overused_terms(uses: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> list[str]:
-    """The terms whose share of the words of toxic texts is highest above chance, best first."""
+def _overused_terms(uses: DataFrame, n_toxic: float, n_clean: float) -> list[str]:
+    """The terms whose share of the words of toxic texts is clearly above chance, best first."""
     toxic, clean = F.col("toxic"), F.col("clean")
     significance = 2 * (
         _log_likelihood(toxic, n_toxic)
@@ -147,27 +145,26 @@ def _overused_terms(uses: DataFrame, n_toxic: int, n_clean: int, max_terms: int)
         - _log_likelihood(toxic + clean, n_toxic + n_clean)
     )
     is_overused = toxic / n_toxic > _MIN_RATE_RATIO * clean / n_clean
-    best = uses.where(is_overused & (significance >= _MIN_SIGNIFICANCE))
-    return [row.term for row in best.orderBy(significance.desc(), "term").take(max_terms)]
+    overused = uses.where(is_overused & (significance >= _MIN_SIGNIFICANCE))
+    return [term for _, term in sorted(overused.select(-significance, "term").collect())]
 
 
-def _log_likelihood(n_with: Column, n_all: int) -> Column:
-    return sum(n * F.log(F.greatest(n, F.lit(1)) / n_all) for n in (n_with, n_all - n_with))
+def _log_likelihood(n_with: Column, n_all: float) -> Column:
+    return sum(F.when(n > 0, n * F.log(n / n_all)).otherwise(0) for n in (n_with, n_all - n_with))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many toxic and how many clean texts hold each folded word."""
+    """The weight of the toxic and of the clean texts that hold each folded word."""
     folder = Folder()
     for piece in slices(batches, _SLICE_BYTES):
-        in_any, in_toxic = Counter(), Counter()
-        for text, is_toxic in zip(piece["text"], piece["toxic"].to_pylist(), strict=True):
-            words = set(folder.words(text.as_py()))
-            in_any.update(words)
-            in_toxic.update(words if is_toxic else ())
-        toxic = np.array([in_toxic.get(word, 0) for word in in_any], np.int64)
-        clean = np.fromiter(in_any.values(), np.int64) - toxic
-        names = pa.array(list(in_any), pa.string())
-        yield pa.record_batch({"word": names, "toxic": toxic, "clean": clean})
+        alike = defaultdict(Counter)
+        kinds = zip(piece["toxic"].to_pylist(), piece["weight"].to_pylist(), strict=True)
+        for text, kind in zip(piece["text"], kinds, strict=True):
+            alike[kind].update(set(folder.words(text.as_py())))
+        for (is_toxic, weight), counts in alike.items():
+            held = weight * np.fromiter(counts.values(), np.float64)
+            toxic, names = held * is_toxic, pa.array(list(counts), pa.string())
+            yield pa.record_batch({"word": names, "toxic": toxic, "clean": held - toxic})
 
 
 def _distinct_columns(lexicon: Lexicon, evidence: pa.Table) -> dict[str, tuple[np.ndarray, ...]]:
@@ -186,14 +183,14 @@ def _reweighed(lexicon: Lexicon, evidence: pa.Table) -> Lexicon:
     """Coordinate descent to weights that are not negative and move only if the labels insist."""
     toxic, columns = evidence["toxic"].to_numpy(), _distinct_columns(lexicon, evidence)
     weights, bias = dict(lexicon.weights), lexicon.bias
-    log_odds = np.full(len(toxic), bias)
+    log_odds, say = np.full(len(toxic), bias), evidence["weight"].to_numpy()
     for term, (own, rate) in columns.items():
         log_odds[own] += weights[term] * rate
 
     def step(own: np.ndarray, rate: np.ndarray, moved: float, penalty: float) -> float:
         chance = (1 + np.tanh(log_odds[own] / 2)) / 2
-        curvature = (chance * (1 - chance)) @ rate**2 + 1e-6
-        free = moved + (toxic[own] - chance) @ rate / curvature
+        curvature = (say[own] * chance * (1 - chance)) @ rate**2 + 1e-6
+        free = moved + (say[own] * (toxic[own] - chance)) @ rate / curvature
         shrunk = np.sign(free) * max(abs(free) - penalty / curvature, 0)
         return float(min(max(shrunk - moved, -1), 1))
 

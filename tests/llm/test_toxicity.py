@@ -8,7 +8,7 @@ import pytest
 from cardiflow.llm.lexicon import Lexicon, Matcher
 from cardiflow.llm.toxicity import ENGLISH_INSULTS, drop_toxic, fit_lexicon, score_toxicity
 from cardiflow.session import literal_table
-from tests.llm.support import documents, prose, unordered, with_clashes
+from tests.llm.support import documents, edited, prose, unordered, with_clashes
 
 LABELS = "doc_id bigint, toxic int"
 
@@ -67,6 +67,32 @@ def test_learned_stems_catch_unseen_forms_in_held_out_texts(spark):
     assert fit_lexicon(docs.repartition(5), labels, max_labelled=300) == lexicon
 
 
+@pytest.mark.parametrize(("n_edits", "max_labelled"), [(0, 200), (40, 300), (40, 150)])
+def test_a_long_toxic_text_in_a_third_of_the_rows_hides_no_term(spark, n_edits, max_labelled):
+    rng, rant = random.Random(0), prose("rant", 3_000)
+
+    def text(doc_id: int) -> str:
+        insults = ["gwarp"] * 3 * (doc_id % 7 == 0)
+        return " ".join([prose(rng.randrange(300), 1) for _ in range(80)] + insults)
+
+    copies = [(n, edited(rant, n_edits, n)) for n in range(-100, 0)]
+    docs = documents(spark, [*copies, *((n, text(n)) for n in range(280))])
+    labels = literal_table(spark, [(n, int(n < 0 or n % 7 == 0)) for n in range(-100, 200)], LABELS)
+    lexicon = fit_lexicon(docs, labels, max_labelled=max_labelled)
+    flagged = score_toxicity(docs, lexicon).where("doc_id >= 200 AND score >= 0.5")
+    assert sorted(row.doc_id for row in flagged.collect()) == list(range(203, 280, 7))
+    assert not Matcher(lexicon).read(rant).hits
+
+
+def test_every_overused_term_reaches_the_regression(spark):
+    insults = prose("insults", 2_000).split()
+    toxic = [f"{insult} {prose((insult, n), 1)}" for insult in insults for n in range(4)]
+    texts = toxic + [prose(n, 12) for n in range(len(toxic))]
+    labels = literal_table(spark, [(n, int(n < len(toxic))) for n in range(len(texts))], LABELS)
+    matcher = Matcher(fit_lexicon(documents(spark, enumerate(texts)), labels))
+    assert sum(matcher.read(insult).score >= 0.5 for insult in insults) == len(insults)
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)], [(1, 0), (9, 1)]])
 def test_without_both_classes_nothing_is_learned(spark, labels):
     docs = documents(spark, [(1, "a"), (2, "b")])
