@@ -22,12 +22,13 @@ _STOCK_PHRASE_ITEMS = 8
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, width: int = 5, percent: int = 80
+    docs: DataFrame, benchmark: DataFrame, width: int = 5, percent: int = 80, passage: int = 13
 ) -> DataFrame:
     """Add `contaminated`, the sorted `item_ids` found and the highest `containment` among them.
 
     A document holds an item of `benchmark` (item_id, text) if it has `percent` or more of the
-    item's distinct `width`-word shingles, anywhere in its whole text. Words are runs of letters and
+    item's distinct `width`-word shingles, or as many of them as a passage of `passage` words has,
+    however long the item is. They may lie anywhere in its whole text. Words are runs of letters and
     digits, in lower case. A text of fewer words is one shingle, so such a short item matches only
     a document that says nothing else. Null and wordless texts match nothing, and with an empty
     benchmark every document is clean. Items that repeat an id are searched separately and listed
@@ -38,7 +39,8 @@ def find_leaks(
         F.sort_array(F.collect_set("item.item_id")).alias("item_ids"),
         F.max("containment").alias("containment"),
     )
-    found = _matches(docs, benchmark, width, percent).groupBy(KEY).agg(summary.alias(leaks))
+    matches = _matches(docs, benchmark, width, percent, passage)
+    found = matches.groupBy(KEY).agg(summary.alias(leaks))
     results = {
         "contaminated": F.col(leaks).isNotNull(),
         "item_ids": F.coalesce(F.col(leaks)["item_ids"], F.array()),
@@ -48,20 +50,24 @@ def find_leaks(
 
 
 def drop_leaks(
-    docs: DataFrame, benchmark: DataFrame, width: int = 5, percent: int = 80
+    docs: DataFrame, benchmark: DataFrame, width: int = 5, percent: int = 80, passage: int = 13
 ) -> DataFrame:
     """Keep, unchanged, the rows in which `find_leaks` finds nothing."""
-    leaking = _matches(docs, benchmark, width, percent).select(KEY).distinct()
+    leaking = _matches(docs, benchmark, width, percent, passage).select(KEY).distinct()
     return attach(docs, as_lookup(leaking), "anti")
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, width: int, percent: int) -> DataFrame:
+def _matches(
+    docs: DataFrame, benchmark: DataFrame, width: int, percent: int, passage: int
+) -> DataFrame:
     """(doc_key, item, containment) for each item that a document holds."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive, and percent from 1 to 100")
     texts = docs.select(doc_key(), "text")
-    items = _item_shingles(benchmark, width, percent)
-    candidates = materialize(_candidates(texts, materialize(_signatures(items, percent)), width))
+    enough = max(passage - width + 1, 1)
+    items = _item_shingles(benchmark, width, percent, enough)
+    signatures = materialize(_signatures(items, percent, enough))
+    candidates = materialize(_candidates(texts, signatures, width))
     suspects = texts.join(as_lookup(candidates.select(KEY).distinct()), KEY, "semi")
     held = (
         _shingles(suspects, width)
@@ -93,20 +99,19 @@ def _shingles(texts: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _item_shingles(benchmark: DataFrame, width: int, percent: int) -> DataFrame:
+def _item_shingles(benchmark: DataFrame, width: int, percent: int, enough: int) -> DataFrame:
     """Each item's distinct shingles, with its `size` and how many of them make a match."""
     item = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item")
     shingles = _shingles(benchmark.select(item, "text"), width).drop("n_positions").distinct()
     sized = shingles.withColumn("size", F.count("*").over(Window.partitionBy("item")))
-    size = F.col("size")
-    return materialize(sized.withColumn("n_needed", size - _allowed_misses(size, percent)))
+    return materialize(sized.withColumn("n_needed", _needed(F.col("size"), percent, enough)))
 
 
-def _allowed_misses(size: Column, percent: int) -> Column:
-    return F.floor(size * (100 - percent) / 100)
+def _needed(size: Column, percent: int, enough: int) -> Column:
+    return F.least(size - F.floor(size * (100 - percent) / 100), F.lit(enough))
 
 
-def _signatures(items: DataFrame, percent: int) -> DataFrame:
+def _signatures(items: DataFrame, percent: int, enough: int) -> DataFrame:
     """Each item's lowest hashes, with its partition and how many of them a match must have.
 
     Partitions are half an octave of sizes wide. A stock phrase that many items share is used only
@@ -115,7 +120,7 @@ def _signatures(items: DataFrame, percent: int) -> DataFrame:
     uses = items.groupBy("hash").count().where(F.col("count") > _STOCK_PHRASE_ITEMS)
     lowest_first = Window.partitionBy("item").orderBy(F.col("count").isNotNull(), "hash")
     upper_size = F.ceil(F.pow(2, F.col("partition") / 2))
-    length = F.least(_allowed_misses(upper_size, percent) + _SPARE_HASHES, "size")
+    length = F.least(upper_size - _needed(upper_size, percent, enough) + _SPARE_HASHES, "size")
     min_hits = length - (F.col("size") - F.col("n_needed"))
     return (
         items.join(as_lookup(uses), "hash", "left")

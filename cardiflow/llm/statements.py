@@ -42,7 +42,7 @@ WITH words AS (
 ), held AS (
     SELECT id AS doc_id, item_id, count(*) / n AS share
     FROM shingles JOIN items USING (shingle) WHERE NOT is_item
-    GROUP BY id, item_id, n HAVING 100 * count(*) >= 80 * n
+    GROUP BY id, item_id, n HAVING 100 * count(*) >= 80 * n OR count(*) >= 9
 )
 SELECT doc_id, count(share) > 0 AS contaminated,
     coalesce(list(item_id ORDER BY item_id) FILTER (item_id IS NOT NULL), []) AS item_ids,

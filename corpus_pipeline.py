@@ -40,7 +40,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Blank documents pass."""
+    """Drop the documents that hold a benchmark item or a long passage of one. Blank documents pass."""
     return drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 

@@ -11,7 +11,8 @@ from tests.llm.support import documents, edited, prose, shingle_set, unordered,
 ITEMS = "item_id bigint, text string"
 
 
-def test_matches_equal_brute_force_around_the_threshold(spark, any_limits):
+@pytest.mark.parametrize("passage", [13, 1_000])
+def test_matches_equal_brute_force_around_the_threshold(spark, any_limits, passage):
     rng, stock = random.Random(0), prose("stock", 9)
     items = [f"{stock} {prose(n, rng.choice([3, 5, 20, 50, 300]))}" for n in range(30)]
 
@@ -21,16 +22,26 @@ def test_matches_equal_brute_force_around_the_threshold(spark, any_limits):
 
     texts = [f"{prose(-n, 40)} {quote(n)} {stock} {quote(n + 1)}" for n in range(1, 200)]
     benchmark = literal_table(spark, enumerate(items), ITEMS)
-    found = find_leaks(documents(spark, enumerate(texts)), benchmark).collect()
+    found = find_leaks(documents(spark, enumerate(texts)), benchmark, passage=passage).collect()
     item_sets = [shingle_set(item.split(), 5) for item in items]
     assert len(found) == len(texts) > sum(row.contaminated for row in found) > 50
     for row in found:
         held = shingle_set(row.text.split(), 5)
         shares = {n: len(own & held) / len(own) for n, own in enumerate(item_sets)}
-        assert row.item_ids == [n for n, share in shares.items() if share >= 0.8]
+        quoted = {n for n, own in enumerate(item_sets) if len(own & held) >= passage - 4}
+        assert row.item_ids == [n for n, share in shares.items() if share >= 0.8 or n in quoted]
         assert row.containment == pytest.approx(max(map(shares.get, row.item_ids), default=0))
 
 
+def test_thirteen_words_from_anywhere_in_a_long_item_are_a_leak_and_twelve_are_not(spark):
+    item = prose("item", 300).split()
+    quotes = [" ".join(item[start : start + n]) for n in (13, 12) for start in range(288)]
+    docs = documents(spark, [(n, f"{prose(n, n % 3)} {quote}") for n, quote in enumerate(quotes)])
+    found = find_leaks(docs, literal_table(spark, [(1, " ".join(item))], ITEMS))
+    leaks = {row.doc_id: row.containment for row in found.where("contaminated").collect()}
+    assert leaks == pytest.approx(dict.fromkeys(range(288), 9 / 296))
+
+
 def test_odd_rows(spark):
     question, nameless = prose("question", 12), prose("nameless", 12)
     items = [(1, question), (1, question), (2, None), (3, "?!"), (4, "Yes, sir"), (None, nameless)]

@@ -9,11 +9,11 @@ from tests.support import deliver
 QUESTION, FOOTER, STORY = prose("question", 20), prose("footer", 12), prose("story", 200)
 
 
-def run(spark, tmp_path, rows, labels=()):
+def run(spark, tmp_path, rows, labels=(), item=QUESTION):
     docs = with_clashes(documents(spark, rows))
     deliver(tmp_path, "documents", docs)
     deliver(tmp_path, "labels", literal_table(spark, labels, "doc_id bigint, toxic int"))
-    items = literal_table(spark, [(1, QUESTION)], "item_id bigint, text string")
+    items = literal_table(spark, [(1, item)], "item_id bigint, text string")
     deliver(tmp_path, "benchmark", items)
     return docs, corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).collect()
 
@@ -41,5 +41,15 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert sum(row.size for row in mix) == sum(len((it.text or "").split()) for it in kept.values())
 
 
+def test_a_quote_is_still_a_leak_after_losing_its_repeated_lines(spark, tmp_path):
+    item = "\n".join(prose(("line", n), 16) for n in range(3))
+    quoting = [(n, f"{prose(n, 40)} {item} {prose(-n, 40)}") for n in (1, 2)]
+    _, mix = run(spark, tmp_path, [*quoting, (3, STORY)], item=item)
+
+    shortened = read_table(spark, tmp_path / "out", "jaccard_join").where("doc_id = 2").first()
+    assert [line in shortened.text for line in item.split("\n")] == [True, False, True]
+    assert {row.doc_id for row in mix} == {3}
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert run(spark, tmp_path, [])[1] == []
