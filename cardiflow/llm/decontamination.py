@@ -29,10 +29,10 @@ def find_leaks(
     A document holds an item of `benchmark` (item_id, text) if it has `percent` or more of the
     item's distinct `width`-word shingles, or as many of them as a passage of `passage` words has,
     however long the item is. They may lie anywhere in its whole text. Words are runs of letters and
-    digits, in lower case. A text of fewer words is one shingle, so such a short item matches only
-    a document that says nothing else. Null and wordless texts match nothing, and with an empty
-    benchmark every document is clean. Items that repeat an id are searched separately and listed
-    once; an item without an id contaminates but is not listed.
+    digits, in lower case. An item of fewer than `width` words is one shingle, found wherever its
+    words stand in a row. Null and wordless texts match nothing, and with an empty benchmark every
+    document is clean. Items that repeat an id are searched separately and listed once; an item
+    without an id contaminates but is not listed.
     """
     leaks = unused_name(docs, "leaks")
     summary = F.struct(
@@ -67,10 +67,12 @@ def _matches(
     enough = max(passage - width + 1, 1)
     items = _item_shingles(benchmark, width, percent, enough)
     signatures = materialize(_signatures(items, percent, enough))
-    candidates = materialize(_candidates(texts, signatures, width))
+    in_use = sorted(row.width for row in items.select("width").distinct().collect())
+    widths = F.lit(in_use or [width])
+    candidates = materialize(_candidates(_shingles(texts, widths, width), signatures))
     suspects = texts.join(as_lookup(candidates.select(KEY).distinct()), KEY, "semi")
     held = (
-        _shingles(suspects, width)
+        _shingles(suspects, widths, width)
         .join(as_lookup(items.select("hash").distinct()), "hash", "semi")
         .select(KEY, "shingle")
     )
@@ -84,14 +86,17 @@ def _matches(
     )
 
 
-def _shingles(texts: DataFrame, width: int) -> DataFrame:
-    """A row per position in each text, with its `shingle`, its `hash` and `n_positions`."""
+def _shingles(texts: DataFrame, widths: Column, max_width: int) -> DataFrame:
+    """A row per `width` and position in each text, with its `shingle`, `hash` and `n_positions`."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
-    n_positions = F.greatest(F.size("words") - (width - 1), F.lit(1))
-    positions = F.when(F.size("words") > 0, F.sequence(F.lit(0), F.col("n_positions") - 1))
-    window = [F.get("words", F.col("position") + ahead) for ahead in range(width)]
+    width = F.col("width")
+    n_positions = F.size("words") - width + 1
+    fits = width.between(1, F.size("words"))
+    positions = F.when(fits, F.sequence(F.lit(0), F.col("n_positions") - 1))
+    window = [F.when(width > n, F.get("words", F.col("position") + n)) for n in range(max_width)]
     return (
         texts.withColumn("words", words)
+        .withColumn("width", F.explode(widths))
         .withColumn("n_positions", n_positions)
         .withColumn("position", F.explode(positions))
         .withColumns({"shingle": F.concat_ws(" ", *window), "hash": F.xxhash64(*window)})
@@ -102,7 +107,8 @@ def _shingles(texts: DataFrame, width: int) -> DataFrame:
 def _item_shingles(benchmark: DataFrame, width: int, percent: int, enough: int) -> DataFrame:
     """Each item's distinct shingles, with its `size` and how many of them make a match."""
     item = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item")
-    shingles = _shingles(benchmark.select(item, "text"), width).drop("n_positions").distinct()
+    texts, own_width = benchmark.select(item, "text"), F.least(F.size("words"), F.lit(width))
+    shingles = _shingles(texts, F.array(own_width), width).drop("n_positions").distinct()
     sized = shingles.withColumn("size", F.count("*").over(Window.partitionBy("item")))
     return materialize(sized.withColumn("n_needed", _needed(F.col("size"), percent, enough)))
 
@@ -127,22 +133,21 @@ def _signatures(items: DataFrame, percent: int, enough: int) -> DataFrame:
         .withColumn("partition", F.ceil(2 * F.log2("size")))
         .withColumn("place", F.row_number().over(lowest_first))
         .where(F.col("place") <= length)
-        .select("hash", "item", "partition", "n_needed", min_hits.alias("min_hits"))
+        .select("hash", "item", "width", "partition", "n_needed", min_hits.alias("min_hits"))
     )
 
 
-def _candidates(texts: DataFrame, signatures: DataFrame, width: int) -> DataFrame:
+def _candidates(shingles: DataFrame, signatures: DataFrame) -> DataFrame:
     """(doc_key, item) where the document has enough of the item's signature."""
-    partitions = signatures.groupBy("partition").agg(F.min("n_needed"), F.max("hash")).collect()
+    partitions = signatures.groupBy("width", "partition").agg(F.min("n_needed"), F.max("hash"))
     ceilings = [
-        F.when(F.col("n_positions") >= shortest, F.lit(highest).cast("bigint"))
-        for _, shortest, highest in sorted(partitions)
+        F.when((F.col("width") == width) & (F.col("n_positions") >= shortest), F.lit(highest))
+        for width, _, shortest, highest in sorted(partitions.collect())
     ]
     ceiling = F.greatest(F.lit(None), F.lit(None), *ceilings)
     return (
-        _shingles(texts, width)
-        .where(F.col("hash") <= ceiling)
-        .join(as_lookup(signatures), "hash")
+        shingles.where(F.col("hash") <= ceiling)
+        .join(as_lookup(signatures.drop("width")), "hash")
         .where(F.col("n_positions") >= F.col("n_needed"))
         .groupBy(KEY, "item", "min_hits")
         .count()

@@ -32,11 +32,13 @@ WITH words AS (
     SELECT is_item, id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS w
     FROM (SELECT true AS is_item, item_id AS id, text FROM benchmark
           UNION ALL SELECT false, doc_id, text FROM documents)
+), widths AS (
+    SELECT DISTINCT least(len(w), 5) AS width FROM words WHERE is_item AND len(w) > 0
 ), shingles AS (
     SELECT DISTINCT is_item, id, unnest(list_transform(
-        range(1, greatest(len(w) - 4, 1) + 1),
-        lambda i: array_to_string(w[i:i + 4], ' '))) AS shingle
-    FROM words WHERE len(w) > 0
+        range(1, len(w) - width + 2),
+        lambda i: array_to_string(w[i:i + width - 1], ' '))) AS shingle
+    FROM words, widths WHERE NOT is_item OR width = least(len(w), 5)
 ), items AS (
     SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS n FROM shingles WHERE is_item
 ), held AS (

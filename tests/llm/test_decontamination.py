@@ -42,13 +42,23 @@ def test_thirteen_words_from_anywhere_in_a_long_item_are_a_leak_and_twelve_are_n
     assert leaks == pytest.approx(dict.fromkeys(range(288), 9 / 296))
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_texts(spark):
+    items = [*(prose(("item", n), n) for n in range(1, 7)), "水は何度で沸騰しますか"]
+    forms = ["{}", "{} and so on", "it says: {}", f"{prose(1, 30)} {{}} {prose(2, 30)}"]
+    cases = [(form.format(item), [n]) for n, item in enumerate(items) for form in forms]
+    cases += [(items[1].replace(" ", " not "), []), (f"{items[0]}s", []), (items[3][7:], [])]
+    docs = documents(spark, enumerate(text for text, _ in cases))
+    found = find_leaks(docs, literal_table(spark, enumerate(items), ITEMS))
+    assert unordered(found.select("text", "item_ids").collect()) == unordered(cases)
+
+
 def test_odd_rows(spark):
     question, nameless = prose("question", 12), prose("nameless", 12)
     items = [(1, question), (1, question), (2, None), (3, "?!"), (4, "Yes, sir"), (None, nameless)]
     cases = [
         *((1, None, None), (2, "", None), (3, "?!", None), (4, "yes sir", [4])),
         *[(5, f'"{question.upper().replace(" ", ", ")}"', [1])] * 2,
-        *((6, "well yes sir I do think so", None), (7, nameless, []), (None, question, [1])),
+        *((6, "well yes sir I do think so", [4]), (7, nameless, []), (None, question, [1])),
         *((8, f"{prose(0, 200_000)} {question}", [1]), (8, "same id but clean", None)),
     ]
     docs = with_clashes(documents(spark, [case[:2] for case in cases]))
@@ -59,6 +69,6 @@ def test_odd_rows(spark):
     )
     kept = drop_leaks(docs, benchmark)
     assert kept.columns == docs.columns
-    assert sorted(row.doc_id for row in kept.collect()) == [1, 2, 3, 6, 8]
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 2, 3, 8]
     assert drop_leaks(docs, benchmark.limit(0)).count() == len(cases)
     assert find_leaks(docs.limit(0), benchmark).isEmpty()
