@@ -4,7 +4,7 @@ import math
 import re
 import unicodedata
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -42,7 +42,10 @@ _PLAIN = {variant: plain for plain, variants in _LOOKALIKES.items() for variant
 # Digits and signs that are written for letters.
 _STAND_INS = str.maketrans("01345789@$!", "oieastbgasi")
 _STAND_IN_RUN = re.compile(r"[0-9@$!][0-9@$!]*")
-_MAX_STAND_INS = 2
+# A run this long may as well be a number or punctuation ("trash2024", "you!!!idiot"). Seams, which
+# no valid text holds, mark it until the rest of its word is known.
+_AMBIGUOUS_RUN = 3
+_SEAM = "\ud800"
 # A hit counts per 100 words, in a text taken to be this much longer, so that one word in a very
 # short text does not outweigh everything.
 _EXTRA_WORDS = 50
@@ -80,6 +83,9 @@ class Folder(dict):
     punctuation separates words. Because 1, I and l pass for each other, all become i.
     """
 
+    def __init__(self):
+        super().__init__({ord(_SEAM): _SEAM})
+
     def __missing__(self, code_point: int) -> str:
         parts = unicodedata.normalize("NFKD", chr(code_point))
         visible = (part for part in parts if unicodedata.category(part) not in ("Mn", "Me", "Cf"))
@@ -87,18 +93,32 @@ class Folder(dict):
         self[code_point] = plain.casefold().replace("l", "i")
         return self[code_point]
 
-    def words(self, text: str | None) -> list[str]:
-        """The folded words of a text."""
-        return _STAND_IN_RUN.sub(_as_letters, text or "").translate(self).split()
+    def words(self, text: str | None, is_known: Callable[[str], bool] | None = None) -> list[str]:
+        """The folded words of a text.
+
+        A long run of stand-ins is read as letters too, unless more words pass `is_known` when it
+        is read as a gap.
+        """
+        folded = _STAND_IN_RUN.sub(_as_letters, text or "").translate(self)
+        if is_known is None or _SEAM not in folded:
+            return folded.replace(_SEAM, "").split()
+        return " ".join(_reading(w, is_known) if _SEAM in w else w for w in folded.split()).split()
 
 
 def _as_letters(run: re.Match) -> str:
-    """Read a few digits or signs as letters if they touch a letter; a closing "!" is just that."""
+    """Read digits or signs as letters if they touch a letter; a closing "!" is just that."""
     before, after = run.string[run.start() - 1 : run.start()], run.string[run.end() : run.end() + 1]
     signs = run[0] if after.isalpha() else run[0].rstrip("!")
-    if len(signs) > _MAX_STAND_INS or not (before.isalpha() or after.isalpha()):
+    if not (before.isalpha() or after.isalpha()):
         return f" {run[0]} "
-    return signs.translate(_STAND_INS) + run[0][len(signs) :]
+    seam = _SEAM if len(signs) >= _AMBIGUOUS_RUN else ""
+    return f"{seam}{signs.translate(_STAND_INS)}{seam}{run[0][len(signs) :]}"
+
+
+def _reading(word: str, is_known: Callable[[str], bool]) -> str:
+    """A word with seams as a whole, or else the pieces around its runs."""
+    whole, pieces = word.replace(_SEAM, ""), word.split(_SEAM)[::2]
+    return " ".join(pieces) if sum(map(is_known, pieces)) > is_known(whole) else whole
 
 
 class Matcher:
@@ -108,20 +128,27 @@ class Matcher:
         self._lexicon = lexicon
         self._folder = Folder()
         self._automaton = ahocorasick.Automaton()
+        self._vocabulary = ahocorasick.Automaton()
         for term in lexicon.weights:
             self._add(term, term)
         for phrase in lexicon.exceptions:
             self._add(phrase, None)
         self._automaton.make_automaton()
+        self._vocabulary.make_automaton()
 
     def _add(self, phrase: str, term: str | None) -> None:
         if words := self._folder.words(phrase):
             pattern = f" {' '.join(words)}{'' if phrase.endswith(STEM_MARK) else ' '}"
             self._automaton.add_word(pattern, (len(pattern), term))
+            for word in re.findall(r"\S+ ?", pattern):
+                self._vocabulary.add_word(f" {word}", None)
+
+    def _is_known(self, word: str) -> bool:
+        return len(self._vocabulary) > 0 and any(self._vocabulary.iter(f" {word} "))
 
     def read(self, text: str | None) -> Findings:
         """Count the hits that lie in no exception phrase, and score them."""
-        words = self._folder.words(text)
+        words = self._folder.words(text, self._is_known)
         found = self._automaton.iter(f" {' '.join(words)} ") if len(self._automaton) else ()
         spans = [(end - length, term is not None, end, term) for end, (length, term) in found]
         hits, excused_to = Counter(), -1

@@ -24,6 +24,9 @@ LABELS = "doc_id bigint, toxic int"
         ("an oxymoron, a dumbbell, the year 1975", {}),
         ("The tr4sh can holds pond scum, you trash", {"trash": 1}),
         ("trash trash$$$ trash", {"trash": 3}),
+        ("l053r, 1d107 and @$$hole", {"loser*": 1, "idiot*": 1, "asshole*": 1}),
+        ("b4574rd, dumb@$$!!!", {"bastard*": 1, "dumbass*": 1}),
+        ("you!!!idiot, 2024trash and a trash can2024", {"idiot*": 1, "trash": 1}),
     ],
 )
 def test_disguises_are_undone_and_exceptions_respected(text, hits):
