@@ -8,6 +8,7 @@ import pytest
 from cardiflow.models.forest import RandomForest, validate_forests, voting
 from cardiflow.models.forest.chance import bootstrap, root_keys
 from cardiflow.models.forest.growing import CellPoints, Limits, grow_trees
+from cardiflow.models.forest.regions import Regions
 from cardiflow.models.forest.trees import LEAF, Trees
 from cardiflow.session import CELL_POINTS, configured
 from tests.support import column, labelled_points
@@ -158,6 +159,36 @@ def test_many_rows_are_scored_in_blocks_with_the_same_votes(spark, fitted, sides
         assert column(predicted, "probability_disease") == pytest.approx(probabilities.repeat(2))
 
 
+def test_blocks_get_only_the_nodes_that_they_can_reach(spark, fitted, sides, monkeypatch):
+    received, sum_votes = spark.sparkContext.accumulator(0), voting._sum_votes
+
+    def counting(x, voters, limits):
+        voters = list(voters)
+        received.add(sum(len(trees.feature) for _, trees in voters))
+        return sum_votes(x, voters, limits)
+
+    expected = column(fitted.predict(sides[0], INPUTS), "probability_disease")
+    monkeypatch.setattr(voting, "_sum_votes", counting)
+    with configured(spark, {CELL_POINTS.setting: "100"}):
+        found = column(fitted.predict(sides[0], INPUTS), "probability_disease")
+    n_nodes = sum(len(Trees.from_bytes(row.nodes).feature) for row in fitted.trees.collect())
+    assert found == pytest.approx(expected)
+    assert n_nodes < received.value < 10 * n_nodes
+
+
+def test_regions_keep_the_votes_of_points_on_borders_and_beyond_all_values(points):
+    x, labels = (side[1000:] for side in points)
+    tree, root = plain_tree(x, labels), np.zeros((1, 1), int)
+    values = np.r_[tree.threshold[:20], np.nan, np.inf, -np.inf].astype(np.float32)
+    odd = np.random.default_rng(2).choice(values, size=(4, 3000))
+    regions = Regions.of(odd[:, :500], 10)
+    for number, (low, high) in enumerate(zip(regions.low, regions.high)):
+        own = np.ascontiguousarray(odd[:, regions.locate(odd) == number])
+        part = tree.within(low, high, root[0])
+        for found, expected in zip(part[3:], tree[3:]):
+            assert (found[part.descend(own, root)] == expected[tree.descend(own, root)]).all()
+
+
 def test_a_grid_is_served_by_pruning_one_forest_however_rows_are_stored(points, fitted, sides):
     grid = [FOREST, RandomForest(12, 1), RandomForest(7, 9, 5), RandomForest(15, None, 30)]
     voted = validate_forests(grid, sides[0].repartition(7), sides[1], INPUTS)
