@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from cardiflow.models.forest import RandomForest, validate_forests, voting
+from cardiflow.models.forest import RandomForest, growing, validate_forests, voting
 from cardiflow.models.forest.chance import bootstrap, root_keys
 from cardiflow.models.forest.growing import CellPoints, Limits, grow_trees
 from cardiflow.models.forest.regions import Regions
@@ -106,6 +106,23 @@ def test_a_fully_grown_tree_reproduces_its_training_labels(points):
     assert tree.impurity_decrease(4).sum() == pytest.approx(2 * len(x) * labels.var(), rel=1e-4)
 
 
+def test_histograms_shrink_with_the_nodes_and_give_the_tree_that_sorting_gives(monkeypatch):
+    rng = np.random.default_rng(3)
+    x, labels = rng.integers(500, size=(20_000, 4)).astype(np.float32), rng.random(20_000) < 0.3
+    sizes, running_sums = [], growing._running_sums
+
+    def watched(bins, sums, n_bins):
+        sizes.append((n_bins, len(bins)))
+        return running_sums(bins, sums, n_bins)
+
+    monkeypatch.setattr(growing, "_running_sums", watched)
+    counted = plain_tree(x, labels)
+    n_bins, n_draws = np.sum(sizes, axis=0)
+    assert n_bins < 2 * n_draws
+    monkeypatch.setattr(growing, "_BINS_PER_DRAW", 0)
+    assert plain_tree(x, labels).to_bytes() == counted.to_bytes()
+
+
 def test_limits_stop_a_tree(points):
     tree = plain_tree(*(side[1000:] for side in points), max_depth=6, min_split=40)
     assert tree.depth.max() == 6
