@@ -6,7 +6,7 @@ Here only the large nodes cost a pass:
 
 1. Records with equal inputs are aggregated into weighted *points* (`points`).
 2. A node with too many points for one task is split from class counts that Spark aggregates per
-   tree, node and value (`tops`).
+   tree, node and value (`tops`), in passes over the packed points (`blocks`).
 3. Each smaller node is a *cell*: its points are shuffled to a task that grows the rest (`growing`).
 4. The trees are kept as a table (`learner`), which rows to score are brought to (`voting`).
 

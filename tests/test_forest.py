@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from cardiflow.models.forest import RandomForest, growing, validate_forests, voting
+from cardiflow.models.forest import RandomForest, growing, learner, validate_forests, voting
 from cardiflow.models.forest.chance import bootstrap, root_keys
 from cardiflow.models.forest.growing import CellPoints, Limits, grow_trees
 from cardiflow.models.forest.regions import Regions
@@ -148,6 +148,21 @@ def test_small_cells_give_the_same_hundred_independent_trees(spark, sides, max_d
     assert len({root for root, *_ in whole}) == 100
 
 
+def test_drawn_points_reach_their_cells_in_a_few_bytes_each(spark, sides, monkeypatch):
+    shuffled, deal = {}, learner.deal
+
+    def watched(rows, key, n_tasks):
+        shuffled[key] = rows
+        return deal(rows, key, n_tasks)
+
+    monkeypatch.setattr(learner, "deal", watched)
+    with configured(spark, {CELL_POINTS.setting: "1500"}):
+        FOREST.fit(sides[0], INPUTS)
+    n_points = sides[0].select(INPUTS).distinct().count()
+    sent = [len(it) for row in shuffled["cell"].collect() for it in row["columns"]]
+    assert 0 < sum(sent) < 8 * n_points * FOREST.n_trees
+
+
 def test_a_bound_on_the_records_bounds_the_trees(sides):
     fitted = RandomForest(n_trees=5, max_records=300).fit(sides[0], INPUTS)
     assert all(200 < trees.weight[root] < 400 for trees, root in roots_of(fitted))
