@@ -234,3 +234,16 @@ def test_importance_goes_to_the_informative_inputs(sides):
     first, second, noise, constant = FOREST.importances(sides[0], INPUTS)
     assert first + second + noise == pytest.approx(1)
     assert min(first, second) > 3 * noise > constant == 0
+
+
+def test_importances_are_measured_in_the_cells_without_moving_any_tree(spark, sides, monkeypatch):
+    whole, shuffled, deal = FOREST.importances(sides[0], INPUTS), [], learner.deal
+
+    def watched(rows, key, n_tasks):
+        shuffled.extend(rows.columns)
+        return deal(rows, key, n_tasks)
+
+    monkeypatch.setattr(learner, "deal", watched)
+    with configured(spark, {CELL_POINTS.setting: "1000"}):
+        assert FOREST.importances(sides[0], INPUTS) == pytest.approx(whole, abs=1e-12)
+    assert shuffled and "nodes" not in shuffled
