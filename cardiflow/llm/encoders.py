@@ -37,7 +37,7 @@ class JsonEncoder:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._drops_white_space = _drops_white_space(tokenizer)
+        self.drops_white_space = _drops_white_space(tokenizer)
         self._tokenizer = spark.sparkContext.broadcast(tokenizer)
 
     def encode(self, text: str) -> Encoding:
@@ -48,7 +48,7 @@ class JsonEncoder:
     def counts(self, texts: pa.Array) -> Sequence[int]:
         """Each text's number of tokens. If words encode apart, each distinct one is done once."""
         encode = self._tokenizer.value.encode
-        if not self._drops_white_space:
+        if not self.drops_white_space:
             return [len(encode(text.as_py(), add_special_tokens=False)) for text in texts]
         lists = pc.ascii_split_whitespace(texts)
         words = lists.flatten().dictionary_encode()
@@ -64,6 +64,8 @@ class JsonEncoder:
 class PieceEncoder:
     """A SentencePiece model. Units are words, unless some piece reaches across a space."""
 
+    drops_white_space = False
+
     def __init__(self, spark: SparkSession, path: str):
         model = SentencePieceProcessor(model_file=path)
         pieces = model.id_to_piece(list(range(model.get_piece_size())))

@@ -6,6 +6,9 @@ right up to there, because it was right at its own splice and its cut lies beyon
 look-ahead. The right chunk is right from there on, because a tokenizer that begins a unit has
 forgotten what came before. A document with a seam that has no such unit, say inside a huge word,
 is encoded again with a wider overlap, in the end as a single chunk.
+
+If a tokenizer encodes words apart, the words far from both seams are only counted, each distinct
+one once per batch.
 """
 
 import math
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 from cardiflow.functions.structs import record
 from cardiflow.llm.encoders import Encoder, Encoding, load_encoder
 from cardiflow.llm.rows import KEY, KEY_FIELD, attach, doc_key, unused_name, with_results
-from cardiflow.llm.texts import slices
+from cardiflow.llm.texts import WHITE_SPACE, slices
 from cardiflow.operators.joins import as_lookup
 from cardiflow.session import materialize
 
@@ -107,15 +110,28 @@ def _encoded(chunks: DataFrame, encoder: Encoder, chunk_chars: int, overlap: int
     summary = pa.struct({"n_tokens": pa.int64(), "head": anchors, "tail": anchors})
     reach = overlap - _MARGIN
 
-    def summarise(chunk_no: int, text: str) -> tuple:
-        tokens = encoder.encode(text)
+    def hollowed(chunk_no: int, text: str) -> tuple[str, str]:
+        """A chunk without its core, and that core: the words between the seams' surroundings."""
+        if not encoder.drops_white_space:
+            return text, ""
+        inside = 2 * overlap, chunk_chars - overlap
+        start = min((at for it in WHITE_SPACE if (at := text.find(it, *inside)) >= 0), default=0)
+        end = max(start, *(text.rfind(it, *inside) for it in WHITE_SPACE))
+        return text[:start] + text[end:], text[start:end]
+
+    def summarise(chunk_no: int, shell: str, core: str, n_core: int) -> tuple:
+        tokens = encoder.encode(shell)
         first_seam = overlap if chunk_no else 0
         head = _anchors(tokens, first_seam, reach) if chunk_no else {}
-        return len(tokens.ids), head, _anchors(tokens, first_seam + chunk_chars, reach)
+        tail = _anchors(tokens, first_seam + chunk_chars - len(core), reach)
+        return len(tokens.ids) + n_core, head, {unit: n + n_core for unit, n in tail.items()}
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, _SLICE_BYTES):
-            found = map(summarise, piece["chunk_no"].to_pylist(), piece["text"].to_pylist())
+            chunk_nos = piece["chunk_no"].to_pylist()
+            shells, cores = zip(*map(hollowed, chunk_nos, piece["text"].to_pylist()))
+            n_cores = map(int, encoder.counts(pa.array(cores, pa.string())))
+            found = map(summarise, chunk_nos, shells, cores, n_cores)
             columns = [piece[KEY], piece["chunk_no"], *pa.array(found, summary).flatten()]
             yield pa.record_batch(columns, [KEY, "chunk_no", *summary.names])
 

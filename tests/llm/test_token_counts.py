@@ -9,6 +9,8 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from cardiflow.llm import token_counts
+from cardiflow.llm.encoders import JsonEncoder
 from cardiflow.llm.token_counts import count_tokens
 from cardiflow.session import materialize
 from tests.llm.support import documents, prose, with_clashes
@@ -52,6 +54,22 @@ def test_counts_equal_those_of_whole_texts(spark, name):
     assert 1 < n_chunks[203] < 30
 
 
+def test_only_the_surroundings_of_seams_are_encoded_in_full(spark, monkeypatch):
+    encoded = spark.sparkContext.accumulator(0)
+
+    class Watched(JsonEncoder):
+        def encode(self, text):
+            encoded.add(len(text))
+            return super().encode(text)
+
+    monkeypatch.setattr(token_counts, "load_encoder", Watched)
+    texts = [prose(0, 20_000), "".join(random.Random(1).choices(SCRAPS, k=60_000))]
+    path = tokenizer_path("word_bpe_49k.json")
+    counted = count_tokens(documents(spark, enumerate(texts)), path).select("doc_id", "n_tokens")
+    assert sorted(counted.collect()) == list(enumerate(map(whole_count(path), texts)))
+    assert 0 < encoded.value < sum(map(len, texts)) / 5
+
+
 def test_only_counts_cross_the_join_when_nothing_is_broadcast(spark, tight_limits, capsys):
     texts, path = [prose(0, 5), prose(1, 300)], tokenizer_path("word_bpe_49k.json")
     docs = materialize(documents(spark, enumerate(texts)))
