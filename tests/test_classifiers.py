@@ -5,7 +5,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from cardiflow.models import svc
+from cardiflow.models import hinge, svc
 from cardiflow.models.calibration import fit_sigmoids
 from cardiflow.models.hinge import fit_machines
 from cardiflow.models.logistic import LogisticRegression
@@ -72,6 +72,27 @@ def test_each_machine_minimises_the_hinge_loss_of_its_own_subset(spark):
         assert objective(*machines[name], n_rows) == pytest.approx(lowest, rel=1e-3)
 
 
+def test_a_large_table_takes_fewer_passes_to_the_same_machine(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(20_000, 2))
+    rows = labelled_points(spark, x, x.sum(axis=1) > rng.normal(size=len(x)))
+    rows, passes, sum_over_rows = rows.selectExpr("*", "true AS all_rows"), [], hinge._sum_over_rows
+
+    def watched(table, *others):
+        passes[-1] += table is rows
+        return sum_over_rows(table, *others)
+
+    def fit():
+        passes.append(0)
+        return fit_machines(rows, ["x0", "x1"], ["all_rows"], np.asarray, c=1.0)["all_rows"]
+
+    monkeypatch.setattr(hinge, "_sum_over_rows", watched)
+    from_zero = fit()
+    monkeypatch.setattr(hinge, "_COLD_START_ROWS", 10_000)
+    assert fit() == pytest.approx(from_zero, abs=1e-6)
+    assert passes[1] <= passes[0] / 2
+
+
 def test_the_kernel_machine_does_not_depend_on_how_rows_are_stored(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(500, 2))
