@@ -5,8 +5,9 @@ import math
 import numpy as np
 import pytest
 
+from cardiflow.functions.draws import scrambled
 from cardiflow.models.forest import RandomForest, growing, learner, validate_forests, voting
-from cardiflow.models.forest.chance import bootstrap, root_keys
+from cardiflow.models.forest.chance import bootstrap, candidate_features, root_keys
 from cardiflow.models.forest.growing import CellPoints, Limits, grow_trees
 from cardiflow.models.forest.regions import Regions
 from cardiflow.models.forest.trees import LEAF, Trees
@@ -123,6 +124,28 @@ def test_histograms_shrink_with_the_nodes_and_give_the_tree_that_sorting_gives(m
     assert plain_tree(x, labels).to_bytes() == counted.to_bytes()
 
 
+def test_constant_features_are_not_counted(monkeypatch):
+    x = np.zeros((500, 9), np.float32)
+    x[:, 4] = np.arange(500)
+    counted, running_sums = [], growing._running_sums
+
+    def watched(bins, sums, n_bins):
+        counted.append(len(bins))
+        return running_sums(bins, sums, n_bins)
+
+    monkeypatch.setattr(growing, "_running_sums", watched)
+    assert plain_tree(x, x[:, 4] < 200).threshold[0] == 199.5
+    assert counted == [500]
+
+
+@pytest.mark.parametrize("n_features", [1, 4, 5, 10, 16, 70])
+def test_the_candidates_are_the_features_with_the_lowest_lots(n_features):
+    keys = root_keys(0, 2000)
+    lots = scrambled(~keys + np.arange(n_features, dtype=np.uint64)[:, None])
+    expected = lots.argsort(axis=0)[: math.isqrt(n_features)]
+    assert np.array_equal(candidate_features(keys, n_features), expected)
+
+
 def test_limits_stop_a_tree(points):
     tree = plain_tree(*(side[1000:] for side in points), max_depth=6, min_split=40)
     assert tree.depth.max() == 6
