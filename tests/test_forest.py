@@ -186,6 +186,20 @@ def test_drawn_points_reach_their_cells_in_a_few_bytes_each(spark, sides, monkey
     assert 0 < sum(sent) < 8 * n_points * FOREST.n_trees
 
 
+def test_trees_are_put_together_without_shuffling_their_nodes(spark, sides, fitted, monkeypatch):
+    shuffled, deal = [], learner.deal
+
+    def watched(rows, key, n_tasks):
+        shuffled.extend(rows.columns)
+        return deal(rows, key, n_tasks)
+
+    monkeypatch.setattr(learner, "deal", watched)
+    with configured(spark, SMALL_CELLS):
+        divided = FOREST.fit(sides[0], INPUTS)
+    assert [nested(*it) for it in roots_of(divided)] == [nested(*it) for it in roots_of(fitted)]
+    assert shuffled and "nodes" not in shuffled
+
+
 def test_a_bound_on_the_records_bounds_the_trees(sides):
     fitted = RandomForest(n_trees=5, max_records=300).fit(sides[0], INPUTS)
     assert all(200 < trees.weight[root] < 400 for trees, root in roots_of(fitted))
