@@ -245,6 +245,13 @@ def test_blocks_get_only_the_nodes_that_they_can_reach(spark, fitted, sides, mon
     assert n_nodes < received.value < 10 * n_nodes
 
 
+def test_the_points_of_a_block_carry_no_null_arrays(spark, fitted, sides):
+    axes = sides[1].select(INPUTS)
+    with configured(spark, {CELL_POINTS.setting: "100"}):
+        rows = voting._blocks_with_trees(axes, 300, fitted.trees).toArrow()
+    assert (rows["first_tree"].null_count, rows["nodes"].null_count) == (300, 0)
+
+
 def test_regions_keep_the_votes_of_points_on_borders_and_beyond_all_values(points):
     x, labels = (side[1000:] for side in points)
     tree, root = plain_tree(x, labels), np.zeros((1, 1), int)
