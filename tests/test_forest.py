@@ -161,6 +161,14 @@ def test_bootstraps_are_poisson_and_independent(mean):
     assert not none.any()
 
 
+@pytest.mark.parametrize(("mean", "n_bytes"), [(1, 1), (120, 2), (32_700, 4)])
+def test_draws_take_no_more_bytes_than_they_need(mean, n_bytes):
+    drawn = bootstrap(root_keys(0, 2), root_keys(1, 20_000), np.full((2, 20_000), mean))
+    assert drawn.itemsize == n_bytes
+    assert drawn.min() >= 0
+    assert (drawn.mean(), drawn.var()) == pytest.approx((mean, mean), rel=0.04)
+
+
 @pytest.mark.parametrize("max_depth", [None, 10, 1])
 def test_small_cells_give_the_same_hundred_independent_trees(spark, sides, max_depth):
     forest = RandomForest(max_depth=max_depth)
